@@ -1,0 +1,76 @@
+"""Safe SQL text for names and values."""
+
+from __future__ import annotations
+
+import datetime
+import math
+import numbers
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The dollar sign is escaped because Spark substitutes ${...} in SQL text before parsing it.
+_STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def quote(name: str) -> str:
+    """A column name as an identifier, so that dots and spaces in it mean nothing special."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_all(names: Iterable[str]) -> list[str]:
+    """Several column names as identifiers."""
+    return [quote(name) for name in names]
+
+
+def literal(value: object) -> str:
+    """A Python value as a SQL literal. Floats keep every bit, and sequences become arrays."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, numbers.Integral):
+        return str(value)
+    if isinstance(value, numbers.Real):
+        number = float(value)
+        return f"{number!r}D" if math.isfinite(number) else f"CAST('{number}' AS DOUBLE)"
+    if isinstance(value, str):
+        return f"'{value.translate(_STRING_ESCAPES)}'"
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, (list, tuple)):
+        return array_of(map(literal, value))
+    raise TypeError(f"no SQL literal for a value of type {type(value).__name__}")
+
+
+def double(value: float | None) -> str:
+    """A number or ``None`` as a literal that is typed DOUBLE either way."""
+    return "CAST(NULL AS DOUBLE)" if value is None else literal(float(value))
+
+
+def array_of(expressions: Iterable[str]) -> str:
+    """An array of the given expressions."""
+    return f"array({', '.join(expressions)})"
+
+
+def rows_of(rows: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns each input row into one row per mapping of name to expression."""
+    structs = (
+        "named_struct(" + ", ".join(f"{literal(name)}, {sql}" for name, sql in row.items()) + ")"
+        for row in rows
+    )
+    return f"inline({array_of(structs)})"
+
+
+def number(name: str) -> str:
+    """A numeric column as a double in which NaN is null."""
+    return f"nanvl(CAST({quote(name)} AS DOUBLE), NULL)"
+
+
+def square(expression: str) -> str:
+    """The square of an expression, by multiplication, which is much cheaper than ``pow``."""
+    return f"(({expression}) * ({expression}))"
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select`` or ``agg``, one per ``name="SQL expression"`` argument."""
+    return [F.expr(f"{sql} AS {quote(name)}") for name, sql in expressions.items()]

@@ -1,0 +1,53 @@
+"""The figures behind box plots."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tablewright.functions.schema import Names, as_list, numeric_columns
+from tablewright.functions.sql import double, named, quote_all
+from tablewright.operators.columnwise import collect_by_column, grouped_numbers, stack_numbers
+from tablewright.operators.joins import join_lookup
+from tablewright.operators.outliers import INNER_FENCE
+from tablewright.operators.quantiles import QUARTILES, group_quantiles
+from tablewright.workspace import small_table
+
+_BOXES = """column_name string, n bigint, min_value double, q1 double, median double, q3 double,
+    max_value double, whisker_low double, whisker_high double, n_outliers bigint"""
+
+
+def box_stats(
+    df: DataFrame, columns: Sequence[str] | None = None, k: float = INNER_FENCE
+) -> DataFrame:
+    """Extremes, exact quartiles, whiskers and the number of outliers of each measure.
+
+    The whiskers are the furthest values on or inside the fences, which lie ``k`` interquartile
+    ranges beyond the quartiles. Outliers lie strictly outside them.
+    """
+    columns = numeric_columns(df) if columns is None else columns
+    boxes = collect_by_column(_boxes(stack_numbers(df, columns), ["_slot"], k), columns)
+    rows = [{"column_name": name, **box} for name, box in boxes.items()]
+    return small_table(df.sparkSession, rows, _BOXES)
+
+
+def grouped_box_stats(df: DataFrame, column: str, by: Names, k: float = INNER_FENCE) -> DataFrame:
+    """:func:`box_stats` of one column in every group, however many and however large."""
+    return _boxes(grouped_numbers(df, column, as_list(by)), as_list(by), k)
+
+
+def _boxes(values: DataFrame, by: Sequence[str], k: float) -> DataFrame:
+    reach = f"{double(k)} * (q3 - q1)"
+    inside = f"_value BETWEEN q1 - {reach} AND q3 + {reach}"
+    figures = named(
+        n="count(1)",
+        min_value="min(_value)",
+        **{name: f"first({name})" for name in QUARTILES},
+        max_value="max(_value)",
+        whisker_low=f"min(_value) FILTER (WHERE {inside})",
+        whisker_high=f"max(_value) FILTER (WHERE {inside})",
+        n_outliers=f"count_if(NOT ({inside}))",
+    )
+    quartiles = group_quantiles(values, by, QUARTILES)
+    return join_lookup(values, quartiles, by).groupBy(*quote_all(by)).agg(*figures)

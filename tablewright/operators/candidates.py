@@ -1,0 +1,82 @@
+"""The models that a comparison tries unless it is given others.
+
+They are sized for a first look: every boosting step and tree level is a pass over the training set.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    GBTClassifier,
+    LinearSVC,
+    LogisticRegression,
+    NaiveBayes,
+    OneVsRest,
+    RandomForestClassifier,
+)
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+class _Constant(Transformer):
+    def __init__(self, prediction: float) -> None:
+        super().__init__()
+        self._prediction = float(prediction)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("prediction", F.lit(self._prediction))
+
+
+class MajorityClass(Estimator):
+    """Always predicts the most frequent label, the lowest on ties."""
+
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        return _Constant(dataset.agg(F.mode("label", deterministic=True)).first()[0])
+
+
+class MeanValue(Estimator):
+    """Always predicts the mean label."""
+
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        return _Constant(dataset.agg(F.avg("label")).first()[0])
+
+
+def classifiers(n_classes: int, seed: int) -> dict[str, Estimator]:
+    """Classifiers by name. Those that know only two classes are fitted once per class if need be."""
+
+    def for_all_classes(binary: Estimator) -> Estimator:
+        return binary if n_classes <= 2 else OneVsRest(classifier=binary)
+
+    return {
+        "baseline": MajorityClass(),
+        "logistic": LogisticRegression(maxIter=50, tol=1e-5),
+        "linear_svm": for_all_classes(LinearSVC(maxIter=20, regParam=1e-3, tol=1e-4)),
+        "naive_bayes": NaiveBayes(modelType="gaussian"),
+        "decision_tree": DecisionTreeClassifier(maxDepth=6, seed=seed),
+        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed),
+        "boosted_trees": for_all_classes(
+            GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=seed)
+        ),
+    }
+
+
+def regressors(target_deviation: float, seed: int) -> dict[str, Estimator]:
+    """Regressors by name. MLlib's penalties are in the target's unit, so they follow its spread."""
+    penalty = 0.01 * target_deviation
+    return {
+        "baseline": MeanValue(),
+        "least_squares": LinearRegression(),
+        "ridge": LinearRegression(regParam=penalty, elasticNetParam=0.0),
+        "lasso": LinearRegression(regParam=penalty, elasticNetParam=1.0),
+        "elastic_net": LinearRegression(regParam=penalty, elasticNetParam=0.5),
+        "decision_tree": DecisionTreeRegressor(maxDepth=6, seed=seed),
+        "random_forest": RandomForestRegressor(numTrees=20, maxDepth=6, seed=seed),
+        "boosted_trees": GBTRegressor(maxIter=10, maxDepth=3, stepSize=0.3, seed=seed),
+    }

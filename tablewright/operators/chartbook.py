@@ -1,0 +1,130 @@
+"""Many charts at once: each as its own table, and all of them as one long report."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.functions.sql import literal, quote, rows_of
+from tablewright.operators import boxes, density, grids, histograms, profile
+from tablewright.sources.outputs import deliver
+from tablewright.workspace import concurrently
+
+_FIVE_NUMBERS = ("min_value", "q1", "median", "q3", "max_value")
+
+
+class _Chart(NamedTuple):
+    """How to compute a chart's table, and which of its columns fill the report's."""
+
+    kind: str
+    compute: Callable[[], DataFrame]
+    measures: Sequence[str] = ("n",)
+    panel: str | None = None
+    series: str | None = None
+    x: str | None = None
+    y: str | None = None
+
+
+class ChartBook:
+    """A named collection of charts. They are computed side by side when first needed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._charts: dict[str, _Chart] = {}
+        self._tables: dict[str, DataFrame] = {}
+
+    def bars(self, name: str, df: DataFrame, columns: Sequence[str]) -> None:
+        """The frequency of each value, one panel per category column."""
+        compute = partial(profile.value_counts, df, columns)
+        self._add(name, _Chart("bars", compute, panel="column_name", series="value"))
+
+    def histograms(self, name: str, df: DataFrame, columns: Sequence[str]) -> None:
+        """Ten bins, one panel per measure."""
+        compute = partial(histograms.histograms, df, columns)
+        measures = ("n", "upper_edge")
+        self._add(name, _Chart("histogram", compute, measures, panel="column_name", x="lower_edge"))
+
+    def statistics(self, name: str, df: DataFrame, columns: Sequence[str]) -> None:
+        """The description of each measure, as a caption for the other charts."""
+        compute = partial(profile.describe, df, columns)
+        measures = ("n", "mean", "std", *_FIVE_NUMBERS)
+        self._add(name, _Chart("statistics", compute, measures, panel="column_name"))
+
+    def boxes(self, name: str, df: DataFrame, column: str, by: str) -> None:
+        """A box per group."""
+        compute = partial(boxes.grouped_box_stats, df, column, by)
+        measures = ("n", *_FIVE_NUMBERS, "whisker_low", "whisker_high", "n_outliers")
+        self._add(name, _Chart("box", compute, measures, series=by))
+
+    def violins(self, name: str, df: DataFrame, column: str, by: str) -> None:
+        """A density curve per group."""
+        compute = partial(density.grouped_density, df, column, by)
+        self._add(name, _Chart("violin", compute, ("density",), series=by, x="x"))
+
+    def swarms(self, name: str, df: DataFrame, column: str, by: str) -> None:
+        """The pile of rows at each value, per group."""
+        compute = partial(profile.grouped_value_counts, df, column, by)
+        self._add(name, _Chart("swarm", compute, series=by, x=column))
+
+    def scatter(
+        self,
+        name: str,
+        df: DataFrame,
+        x: str,
+        y: str,
+        facet: str | None = None,
+        colour: str | None = None,
+        shade: str | None = None,
+    ) -> None:
+        """A grid with a panel per ``facet``, a series per ``colour``, and the mean of ``shade``."""
+        by = [column for column in (facet, colour) if column]
+        means = {f"mean_{shade}": f"avg({quote(shade)})"} if shade else {}
+        compute = partial(grids.scatter_grid, df, x, y, by, **means)
+        kind = "facets" if facet else "scatter"
+        self._add(name, _Chart(kind, compute, ("n", *means), facet, colour, "x_lower", "y_lower"))
+
+    def pairs(self, name: str, df: DataFrame, columns: Sequence[str]) -> None:
+        """A corner pair plot: panel and series name the two columns, ``x`` and ``y`` their bins."""
+        compute = partial(grids.pair_grid, df, columns)
+        self._add(name, _Chart("pairs", compute, ("n",), "col_x", "col_y", "x_bin", "y_bin"))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Each chart's own table."""
+        new = [name for name in self._charts if name not in self._tables]
+        computed = concurrently(self._spark, [self._charts[name].compute for name in new])
+        self._tables.update(zip(new, computed))
+        return dict(self._tables)
+
+    def report(self) -> DataFrame:
+        """Rows of ``chart``, ``kind``, ``panel``, ``series``, ``x``, ``y``, ``measure``, ``value``."""
+        return reduce(DataFrame.union, (self._as_rows(*named) for named in self.tables().items()))
+
+    def save(self, path: str) -> None:
+        """Write each chart's table below ``path``."""
+        deliver(path, **self.tables())
+
+    def _add(self, name: str, chart: _Chart) -> None:
+        if name in self._charts:
+            raise ValueError(f"there already is a chart named {name}")
+        self._charts[name] = chart
+
+    def _as_rows(self, name: str, table: DataFrame) -> DataFrame:
+        chart = self._charts[name]
+        places = [
+            ("panel", chart.panel, "STRING"),
+            ("series", chart.series, "STRING"),
+            ("x", chart.x, "DOUBLE"),
+            ("y", chart.y, "DOUBLE"),
+        ]
+        return table.selectExpr(
+            f"{literal(name)} AS chart",
+            f"{literal(chart.kind)} AS kind",
+            *(
+                f"CAST({quote(column) if column else 'NULL'} AS {kind}) AS {place}"
+                for place, column, kind in places
+            ),
+            rows_of({"measure": literal(m), "value": f"double({quote(m)})"} for m in chart.measures),
+        )

@@ -1,0 +1,59 @@
+"""Aggregating many numeric columns in one pass.
+
+The columns are stacked into ``(_slot, _value)`` rows, the slot being a column's place in the list.
+One small ``groupBy`` then serves any number of columns: the generated code stays short enough for
+the JVM to compile, and each task reduces its rows to a few figures per column before the shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType
+
+from tablewright.functions.schema import require_columns
+from tablewright.functions.sql import array_of, named, number, quote_all
+
+Figures = dict[str, Any]
+
+
+def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row of ``keep``, ``_slot`` and ``_value`` per known value of the columns."""
+    require_columns(df, [*keep, *columns])
+    if len(columns) == 1:
+        stacked = ["0 AS _slot", f"{number(columns[0])} AS _value"]
+    else:
+        values = f"CAST({array_of(map(number, columns))} AS ARRAY<DOUBLE>)"
+        stacked = [f"posexplode({values}) AS (_slot, _value)"]
+    return df.selectExpr(*quote_all(keep), *stacked).where("_value IS NOT NULL")
+
+
+def grouped_numbers(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """The ``by`` columns and ``_value``, for the rows in which all of them are known."""
+    return stack_numbers(df, [column], keep=by).drop("_slot").dropna(subset=quote_all(by))
+
+
+def collect_slots(per_slot: DataFrame, count: int, slot: str = "_slot") -> list[Figures]:
+    """Fetch the rows of ``count`` slots. An absent one gets 0 for counts and otherwise ``None``."""
+    blank = {f.name: 0 if isinstance(f.dataType, LongType) else None for f in per_slot.schema}
+    found = {row[slot]: row.asDict() for row in per_slot.collect()}
+    return [found.get(place, blank | {slot: place}) for place in range(count)]
+
+
+def collect_by_column(per_slot: DataFrame, columns: Sequence[str]) -> dict[str, Figures]:
+    """:func:`collect_slots`, keyed by the names of the stacked columns."""
+    return dict(zip(columns, collect_slots(per_slot, len(columns))))
+
+
+def column_figures(df: DataFrame, columns: Sequence[str], **aggregates: str) -> dict[str, Figures]:
+    """Evaluate the same SQL aggregates of ``_value`` for every column."""
+    per_slot = stack_numbers(df, columns).groupBy("_slot").agg(*named(**aggregates))
+    return collect_by_column(per_slot, columns)
+
+
+def column_extremes(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """The smallest and largest value of each column that has a value."""
+    figures = column_figures(df, columns, low="min(_value)", high="max(_value)")
+    return {name: (f["low"], f["high"]) for name, f in figures.items() if f["low"] is not None}

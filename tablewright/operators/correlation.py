@@ -1,0 +1,135 @@
+"""Pearson's and Spearman's correlation, with p-values."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import combinations, combinations_with_replacement
+
+from pyspark.sql import DataFrame
+
+from tablewright.functions.moments import variance
+from tablewright.functions.schema import Names, as_list, numeric_columns, require_columns
+from tablewright.functions.significance import ALPHA, correlation_p_value
+from tablewright.functions.sql import array_of, double, literal, named, number, quote_all, rows_of
+from tablewright.operators.columnwise import stack_numbers
+from tablewright.operators.joins import HotKeys, join_lookup
+from tablewright.operators.ordering import ascending, descending, rank_report, running_total
+from tablewright.workspace import pin, small_table
+
+# A correlation this close to 1 or -1 differs from it by rounding alone.
+_PERFECT = 1 - 1e-14
+
+_CO_MOMENTS = {
+    "n": "count(_x)",
+    "mean_a": "avg(_x)",
+    "mean_b": "avg(_y)",
+    "var_a": variance("_x"),
+    "var_b": variance("_y"),
+    "covariance": "covar_pop(_x, _y)",
+}
+
+_RATIO = "try_divide(covariance, sqrt(var_a) * sqrt(var_b))"
+_COEFFICIENT = f"IF(abs({_RATIO}) > {double(_PERFECT)}, signum({_RATIO}), {_RATIO})"
+
+
+def pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per pair of columns: ``n``, means, population variances, ``covariance`` and ``r``.
+
+    Each pair uses the rows in which its own two columns are known. ``r`` is null if either is
+    constant there. All pairs are served by one pass, and the sums are centred, so large values with
+    a small spread lose no precision.
+    """
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    require_columns(df, columns)
+    if not pairs:
+        raise ValueError("there is no pair of numeric columns to correlate")
+    slot_of = {name: slot for slot, name in enumerate(columns)}
+    slots = [{"a": slot_of[a], "b": slot_of[b]} for a, b in pairs]
+    observed = (
+        df.selectExpr(f"{array_of(map(number, columns))} AS numbers")
+        .selectExpr("numbers", rows_of(slots))
+        .selectExpr("a", "b", "numbers[a] AS _x", "numbers[b] AS _y")
+        .where("_x IS NOT NULL AND _y IS NOT NULL")
+    )
+    # One row of nulls per pair keeps the pairs that have no complete row in the result.
+    listed = small_table(df.sparkSession, slots, "a int, b int, _x double, _y double")
+    return (
+        observed.union(listed)
+        .groupBy("a", "b")
+        .agg(*named(**_CO_MOMENTS))
+        .selectExpr(
+            f"{literal(columns)}[a] AS col_a",
+            f"{literal(columns)}[b] AS col_b",
+            *_CO_MOMENTS,
+            f"{_COEFFICIENT} AS r",
+        )
+    )
+
+
+def pearson_tests(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per pair of columns: ``n``, Pearson's ``r`` and its two-sided ``p_value``."""
+    return pair_moments(df, pairs).selectExpr(
+        "col_a", "col_b", "n", "r", f"{correlation_p_value('r', 'n')} AS p_value"
+    )
+
+
+def corr_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """:func:`pearson_tests` for every ordered pair of measures. One half is computed and mirrored."""
+    columns = numeric_columns(df) if columns is None else columns
+    half = pearson_tests(df, list(combinations_with_replacement(columns, 2)))
+    both_ways = "array_distinct(array(array(col_a, col_b), array(col_b, col_a)))"
+    return half.selectExpr(f"explode({both_ways}) AS pair", "n", "r", "p_value").selectExpr(
+        "pair[0] AS col_a", "pair[1] AS col_b", "n", "r", "p_value"
+    )
+
+
+def significant_correlations(
+    df: DataFrame, columns: Sequence[str] | None = None, alpha: float = ALPHA
+) -> DataFrame:
+    """The pairs below the matrix's diagonal whose p-value is under ``alpha``, uncorrected."""
+    columns = numeric_columns(df) if columns is None else columns
+    pairs = [(later, earlier) for earlier, later in combinations(columns, 2)]
+    return pearson_tests(df, pairs).where(f"p_value < {double(alpha)}")
+
+
+def target_correlations(
+    df: DataFrame, target: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The measures, and the target itself, ranked by the strength of their correlation with it."""
+    columns = dict.fromkeys([*(numeric_columns(df) if columns is None else columns), target])
+    tests = pearson_tests(df, [(name, target) for name in columns]).selectExpr(
+        "col_a AS column_name", "n", "r AS corr_coef", "p_value", "abs(r) AS strength"
+    )
+    return rank_report(tests, [descending("strength"), ascending("column_name")]).drop("strength")
+
+
+def spearman_test(df: DataFrame, x: str, y: str, by: Names = ()) -> DataFrame:
+    """``n``, Spearman's ``rho`` and its two-sided ``p_value``, overall or within each group.
+
+    Equal values share the mean of their ranks. Ranks are worked out on the distinct values and
+    joined back, so a column with few of them causes no shuffle of the rows at all.
+    """
+    by = as_list(by)
+    require_columns(df, [*by, x, y])
+    groups = quote_all(by)
+    points = df.selectExpr(*groups, f"{number(x)} AS _x", f"{number(y)} AS _y").dropna()
+    sides = ["_x", "_y"]
+    ranks = _mid_ranks(stack_numbers(points, sides, keep=by), [*by, "_slot"])
+    ranked = points
+    for slot, side in enumerate(sides):
+        lookup = ranks.where(f"_slot = {slot}").selectExpr(*groups, f"_value AS {side}", "_rank")
+        ranked = join_lookup(ranked, lookup, [side, *by], hot=HotKeys(points, side))
+        ranked = ranked.drop(side).withColumnRenamed("_rank", side)
+    return (
+        ranked.groupBy(*groups)
+        .agg(*named(**_CO_MOMENTS))
+        .selectExpr(*groups, "n", f"{_COEFFICIENT} AS rho")
+        .selectExpr("*", f"{correlation_p_value('rho', 'n')} AS p_value")
+    )
+
+
+def _mid_ranks(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The mean ``_rank`` of each distinct ``_value`` within its group."""
+    ties = values.groupBy(*quote_all(by), "_value").agg(*named(_ties="count(1)"))
+    totals = running_total(pin(ties), "_ties", [ascending("_value")], within=by, name="_last")
+    return totals.selectExpr("* EXCEPT (_last, _ties)", "_last - (_ties - 1) / 2 AS _rank")

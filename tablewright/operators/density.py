@@ -1,0 +1,48 @@
+"""Smooth density curves, as drawn in violin plots."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tablewright.functions.schema import Names, as_list
+from tablewright.functions.sql import double, named, quote_all, square
+from tablewright.operators.columnwise import grouped_numbers
+from tablewright.operators.joins import join_lookup
+from tablewright.workspace import pin
+
+# Densities below this are reported as 0.
+SMALLEST_DENSITY = 1e-12
+
+
+def grouped_density(
+    df: DataFrame, column: str, by: Names, points: int = 100, reach: float = 2.0
+) -> DataFrame:
+    """A Gaussian kernel density of ``column`` for each group that has two distinct values.
+
+    The bandwidth follows Scott's rule. The curve is evaluated at ``points`` evenly spaced places
+    that extend ``reach`` bandwidths beyond the group's extremes. Equal values are counted first, so
+    the kernel is evaluated once per distinct value and not once per row.
+    """
+    if points < 2:
+        raise ValueError(f"a curve needs at least two points, not {points}")
+    groups = quote_all(as_list(by))
+    values = grouped_numbers(df, column, as_list(by))
+    figures = named(
+        n="count(1)",
+        bandwidth="stddev_samp(_value) * pow(count(1), -0.2D)",
+        _low="min(_value)",
+        _high="max(_value)",
+    )
+    curves = pin(values.groupBy(*groups).agg(*figures).where("_low < _high"))
+    weighted = values.groupBy(*groups, "_value").agg(*named(_weight="count(1)"))
+
+    first, last = f"(_low - {double(reach)} * bandwidth)", f"(_high + {double(reach)} * bandwidth)"
+    kernel = f"exp(-0.5D * {square('(x - _value) / bandwidth')})"
+    density = f"sum(_weight * {kernel}) / (n * bandwidth * sqrt(2 * pi()))"
+    return (
+        join_lookup(weighted, curves, by)
+        .selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
+        .selectExpr("*", f"{first} + point * (({last} - {first}) / {points - 1}) AS x")
+        .groupBy(*groups, "point", "n", "bandwidth", "x")
+        .agg(*named(density=f"IF({density} < {double(SMALLEST_DENSITY)}, 0D, {density})"))
+    )

@@ -1,0 +1,57 @@
+"""Rows that repeat one another: removing the copies, or telling them apart."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
+
+from tablewright.functions.schema import fields_except, known, require_distinct_names
+from tablewright.functions.sql import named, quote, quote_all
+from tablewright.operators.missing import nan_to_null
+
+# A row with more copies than this is written out again by several tasks, this many at a time.
+COPIES_PER_BLOCK = 65_536
+
+
+def drop_duplicates(df: DataFrame, key: str | None = None, count_as: str | None = None) -> DataFrame:
+    """Keep one row of each set that is equal in every column but ``key``: that with the least key.
+
+    Missing values equal each other. ``count_as`` names a further column for the size of the set.
+    Copies are merged within each task first, so a row with very many of them overloads no task.
+    """
+    compared = [field.name for field in fields_except(df, key or ())]
+    figures = {key: f"min({quote(key)})"} if key else {}
+    merged = nan_to_null(df).groupBy(*quote_all(compared)).agg(*named(**figures, _copies="count(1)"))
+    size = [f"_copies AS {quote(count_as)}"] if count_as else []
+    return merged.selectExpr(*quote_all(df.columns), *size)
+
+
+def fingerprint(fields: Iterable[StructField]) -> str:
+    """A 64-bit hash of the columns. Spark's hash skips nulls, so where they are is hashed too."""
+    return f"xxhash64({', '.join(f'{known(f)}, {known(f)} IS NULL' for f in fields)})"
+
+
+def identify_rows(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Give a table without a key an id that depends on nothing but the table's content.
+
+    The id hashes a row's values with the number of the copy, so repeated rows get different ids.
+    Copies are counted and then written out again, since numbering them with a window would take all
+    copies of a row to one task. NaN comes back as null.
+    """
+    require_distinct_names([*df.columns, name])
+    columns = quote_all(df.columns)
+    counted = drop_duplicates(df, count_as="_copies")
+    few = counted.where(f"_copies <= {COPIES_PER_BLOCK}").selectExpr("*", "0L AS _from")
+    many = (
+        counted.where(f"_copies > {COPIES_PER_BLOCK}")
+        .selectExpr("*", f"explode(sequence(0L, _copies - 1, {COPIES_PER_BLOCK}L)) AS _from")
+        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_from")
+    )
+    copy_numbers = f"sequence(_from, least(_from + {COPIES_PER_BLOCK}, _copies) - 1)"
+    return (
+        few.union(many)
+        .selectExpr(*columns, f"explode({copy_numbers}) AS _copy")
+        .selectExpr(*columns, f"xxhash64({fingerprint(df.schema)}, _copy) AS {quote(name)}")
+    )

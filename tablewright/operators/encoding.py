@@ -1,0 +1,140 @@
+"""Turning categories into 0/1 indicators, and measures into ordered bands."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from tablewright.functions.bins import Bands
+from tablewright.functions.schema import (
+    Names,
+    as_list,
+    category_columns,
+    fields_except,
+    known,
+    require_columns,
+)
+from tablewright.functions.sql import array_of, literal, quote, quote_all
+from tablewright.operators.profile import value_counts
+from tablewright.operators.projection import derive_columns
+from tablewright.operators.stages import Stage, setting
+
+
+def cut(df: DataFrame, column: str, bands: Bands, name: str) -> DataFrame:
+    """Append the label of a value's band as ``name`` and its place as ``<name>_order``."""
+    require_columns(df, [column])
+    return derive_columns(df, {name: bands.label(column), f"{name}_order": bands.place(column)})
+
+
+def add_indicator(df: DataFrame, column: str, value: object, name: str) -> DataFrame:
+    """Append one indicator: 1 where ``column`` is exactly ``value``, else 0, also for null."""
+    require_columns(df, [column])
+    return derive_columns(df, {name: f"CAST({quote(column)} <=> {literal(value)} AS INT)"})
+
+
+class Indicator(NamedTuple):
+    """The 0/1 column that stands for one level of a category."""
+
+    column: str
+    level: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.column}_{self.level}"
+
+
+class IndicatorEncoder(Stage, Estimator):
+    """Learns the levels of ``inputCols``, by default of all categories.
+
+    Numbers are put in numeric order and text in code point order.
+    """
+
+    dropFirst = setting("dropFirst", "give the first level of each column no indicator")
+    maxLevels = setting("maxLevels", "fail if the columns together have more levels than this")
+    defaults = {"dropFirst": False, "maxLevels": 10_000}
+
+    def _fit(self, dataset: DataFrame) -> IndicatorEncoderModel:
+        columns = self.getInputCols() if self.isSet(self.inputCols) else category_columns(dataset)
+        limit = self.getOrDefault(self.maxLevels)
+        found = value_counts(dataset, columns).take(limit + 1)
+        if len(found) > limit:
+            raise ValueError(
+                f"{', '.join(columns)} have over {limit} levels, too many for a column each; "
+                "raise maxLevels or leave out the columns that are identifiers or free text"
+            )
+        first = 1 if self.getOrDefault(self.dropFirst) else 0
+        levels = {}
+        for name in columns:
+            order = _numeric_order if isinstance(dataset.schema[name].dataType, NumericType) else str
+            texts = [row.value for row in found if row.column_name == name]
+            levels[name] = sorted(texts, key=order)[first:]
+        return IndicatorEncoderModel(inputCols=columns, encodedLevels=levels)
+
+
+class IndicatorEncoderModel(Stage, Model):
+    """Replaces each encoded column by one indicator per level, after the other columns.
+
+    A missing value, or one that was not seen in fitting, gives all zeros. Spark ignores case in
+    column names, so where only case tells two names apart the later gets ``__2``, ``__3`` and so on.
+    """
+
+    encodedLevels = setting("encodedLevels", "per column, the levels that get an indicator, as text")
+
+    @property
+    def levels(self) -> dict[str, list[str]]:
+        return self.getOrDefault(self.encodedLevels)
+
+    @property
+    def indicators(self) -> list[Indicator]:
+        return [Indicator(name, level) for name in self.getInputCols() for level in self.levels[name]]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        others = [field.name for field in fields_except(dataset, self.getInputCols())]
+        taken = {name.lower() for name in others}
+        columns = []
+        for indicator in self.indicators:
+            name, attempt = indicator.name, 1
+            while name.lower() in taken:
+                attempt += 1
+                name = f"{indicator.name}__{attempt}"
+            taken.add(name.lower())
+            is_level = f"{_as_text(dataset, indicator.column)} <=> {literal(indicator.level)}"
+            columns.append(F.expr(f"CAST({is_level} AS INT)").alias(name))
+        return dataset.select(*quote_all(others), *columns)
+
+    def as_lists(self, dataset: DataFrame, keep: Names = ()) -> DataFrame:
+        """The encoding in a layout that does not depend on the data.
+
+        ``indicators`` lists all 0/1 values of a row and ``hot_names`` the names of those that are 1.
+        """
+        require_columns(dataset, [*as_list(keep), *self.getInputCols()])
+        places, flags, names = [], ["CAST(array() AS ARRAY<INT>)"], ["CAST(NULL AS STRING)"]
+        for slot, column in enumerate(name for name in self.getInputCols() if self.levels[name]):
+            levels, place = self.levels[column], f"_place_{slot}"
+            found = f"array_position({literal(levels)}, {_as_text(dataset, column)})"
+            places.append(f"CAST(coalesce({found}, 0) AS INT) AS {place}")
+            flags += [
+                f"array_repeat(0, {place} - 1)",
+                f"array_repeat(1, least({place}, 1))",
+                f"array_repeat(0, {len(levels)} - {place})",
+            ]
+            labels = literal([Indicator(column, level).name for level in levels])
+            names.append(f"get({labels}, {place} - 1)")
+        kept = quote_all(as_list(keep))
+        return dataset.selectExpr(*kept, *places).selectExpr(
+            *kept,
+            f"concat({', '.join(flags)}) AS indicators",
+            f"array_compact({array_of(names)}) AS hot_names",
+        )
+
+
+def _as_text(df: DataFrame, column: str) -> str:
+    return f"CAST({known(df.schema[column])} AS STRING)"
+
+
+def _numeric_order(text: str) -> int | float:
+    return int(text) if text.lstrip("-").isdigit() else float(text)

@@ -1,0 +1,99 @@
+"""How well predictions match actual values, overall or per group.
+
+Every measure here comes from a single aggregate, so it takes one pass and also works on a stream.
+Rows that lack the actual or the predicted value are left out.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tablewright.functions.moments import squared_deviations
+from tablewright.functions.schema import Names, as_list, require_columns
+from tablewright.functions.sql import double, named, number, quote_all, square
+from tablewright.operators.grids import scatter_grid
+from tablewright.operators.projection import derive_columns
+
+# Two errors closer than this, relatively, differ by rounding alone.
+_TIE = 1e-12
+
+
+def beats(model_error: str, baseline_error: str) -> str:
+    """The condition that a model's error is strictly below the baseline's."""
+    return f"{model_error} < {baseline_error} * {double(1 - _TIE)}"
+
+
+def with_residuals(df: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """Append ``residual``, which is positive where the prediction was too low."""
+    require_columns(df, [actual, predicted])
+    return derive_columns(df, {"residual": f"{number(actual)} - {number(predicted)}"})
+
+
+def residual_grid(df: DataFrame, actual: str, predicted: str, bins: int = 20) -> DataFrame:
+    """The plot of residuals against predictions as a grid, which shows bias and uneven spread."""
+    return scatter_grid(
+        with_residuals(df, actual, predicted),
+        predicted,
+        "residual",
+        bins=bins,
+        n_positive="count_if(residual > 0)",
+        mean_residual="avg(residual)",
+    )
+
+
+def regression_errors(df: DataFrame, actual: str, predicted: str, by: Names = ()) -> DataFrame:
+    """``n``, the squared error ``sse``, the explained sum ``ess``, ``tss``, ``mse`` and ``rmse``.
+
+    ``tss`` is ``sse + ess``. That equals the actual values' own sum of squares only for a
+    least-squares fit on these same rows.
+    """
+    explained = f"{squared_deviations('_yhat')} + count(1) * {square('avg(_yhat - _y)')}"
+    sums = _error_sums(df, actual, predicted, by, ess=explained)
+    return sums.selectExpr("*", "sse + ess AS tss", "sse / n AS mse", "sqrt(sse / n) AS rmse")
+
+
+def baseline_errors(df: DataFrame, actual: str, by: Names = ()) -> DataFrame:
+    """The errors of always predicting the mean, which is returned as ``baseline``."""
+    require_columns(df, [actual, *as_list(by)])
+    y = number(actual)
+    figures = named(n=f"count({y})", baseline=f"avg({y})", sse=squared_deviations(y))
+    sums = df.groupBy(*quote_all(as_list(by))).agg(*figures)
+    return sums.selectExpr("*", "sse / n AS mse", "sqrt(sse / n) AS rmse")
+
+
+def compare_with_baseline(df: DataFrame, actual: str, predicted: str, by: Names = ()) -> DataFrame:
+    """Whether the predictions are ``better`` than the mean, with SSE, R² and RMSE of both.
+
+    If the actual values are constant, R² is 1 for perfect predictions and otherwise 0.
+    """
+    sums = _error_sums(
+        df,
+        actual,
+        predicted,
+        by,
+        sse_baseline=squared_deviations("_y"),
+        mean_residual="avg(_y - _yhat)",
+    )
+    return sums.selectExpr(
+        *quote_all(as_list(by)),
+        "n",
+        f"{beats('sse', 'sse_baseline')} AS better",
+        "sse AS sse_model",
+        "sse_baseline",
+        "IF(sse_baseline = 0, double(sse = 0), 1 - sse / sse_baseline) AS r2_model",
+        "IF(n > 0, 0D, NULL) AS r2_baseline",
+        "sqrt(sse / n) AS rmse_model",
+        "sqrt(sse_baseline / n) AS rmse_baseline",
+        "mean_residual",
+    )
+
+
+def _error_sums(df: DataFrame, actual: str, predicted: str, by: Names, **more: str) -> DataFrame:
+    require_columns(df, [actual, predicted, *as_list(by)])
+    groups = quote_all(as_list(by))
+    return (
+        df.selectExpr(*groups, f"{number(actual)} AS _y", f"{number(predicted)} AS _yhat")
+        .where("_y IS NOT NULL AND _yhat IS NOT NULL")
+        .groupBy(*groups)
+        .agg(*named(n="count(1)", sse=f"sum({square('_y - _yhat')})", **more))
+    )

@@ -1,0 +1,72 @@
+"""Scatter plots reduced to grids of counts, which stay small however many points there are."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
+from pyspark.sql import DataFrame
+
+from tablewright.functions.bins import Axis
+from tablewright.functions.schema import Names, as_list
+from tablewright.functions.sql import array_of, literal, named, number, quote_all, rows_of
+from tablewright.operators.columnwise import column_extremes
+from tablewright.operators.missing import drop_incomplete
+
+
+def scatter_grid(
+    df: DataFrame, x: str, y: str, by: Names = (), bins: int = 20, **aggregates: str
+) -> DataFrame:
+    """One row per occupied cell, with its bins, lower edges, count ``n`` and further aggregates.
+
+    The ``by`` columns give facets or colours, which all share the same axes. Rows that lack ``x``,
+    ``y`` or one of those columns are left out.
+    """
+    points = drop_incomplete(df, [x, y, *as_list(by)])
+    x_axis, y_axis = _axes(points, [x, y], bins)
+    facets = quote_all(as_list(by))
+    return (
+        points.selectExpr("*", f"{number(x)} AS _x", f"{number(y)} AS _y")
+        .selectExpr("*", f"{x_axis.index('_x')} AS x_bin", f"{y_axis.index('_y')} AS y_bin")
+        .groupBy(*facets, "x_bin", "y_bin")
+        .agg(*named(n="count(1)", **aggregates))
+        .selectExpr(
+            *facets,
+            "x_bin",
+            "y_bin",
+            f"{x_axis.lower_edge('x_bin')} AS x_lower",
+            f"{y_axis.lower_edge('y_bin')} AS y_lower",
+            "n",
+            *quote_all(aggregates),
+        )
+    )
+
+
+def pair_grid(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+    """The occupied cells of every panel of a corner pair plot.
+
+    A panel pairs ``col_x`` with itself, which gives its histogram, or with a later column. It uses
+    the rows in which its own two columns are known.
+    """
+    slots = [f"bin_{slot}" for slot in range(len(columns))]
+    axes = _axes(df, columns, bins)
+    panels = rows_of(
+        {"x": str(x), "y": str(y)} for x, y in combinations_with_replacement(range(len(columns)), 2)
+    )
+    names = literal(list(columns))
+    # Rows that agree in all their bins are counted together before being dealt to the panels.
+    return (
+        df.select(*named(**{slot: number(name) for slot, name in zip(slots, columns)}))
+        .select(*named(**{slot: axis.index(slot) for slot, axis in zip(slots, axes)}))
+        .groupBy(*slots)
+        .count()
+        .selectExpr(f"{array_of(slots)} AS bins", "count", panels)
+        .groupBy(*named(col_x=f"{names}[x]", col_y=f"{names}[y]", x_bin="bins[x]", y_bin="bins[y]"))
+        .agg(*named(n="sum(count)"))
+        .dropna()
+    )
+
+
+def _axes(df: DataFrame, columns: Sequence[str], bins: int) -> list[Axis]:
+    extremes = column_extremes(df, columns)
+    return [Axis.spanning(*extremes.get(name, (0.0, 0.0)), bins) for name in columns]

@@ -1,0 +1,75 @@
+"""Counts in equal-width bins, for any number of columns in two passes."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from tablewright.functions.bins import Axis, bin_index
+from tablewright.functions.schema import numeric_columns
+from tablewright.functions.sql import literal
+from tablewright.operators.columnwise import column_extremes, stack_numbers
+from tablewright.workspace import small_table
+
+_BIN_ROWS = "column_name string, bin int, lower_edge double, upper_edge double, n bigint"
+
+# Right-closed bins reach this share of the range below the minimum, so that they hold it.
+_SLACK = 0.001
+
+
+def histograms(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 10) -> DataFrame:
+    """``bins`` rows per measure that has a value, empty bins included.
+
+    A bin holds its lower edge, and the last one the maximum too. The bins of a constant column
+    reach 0.5 to either side.
+    """
+    extremes = column_extremes(df, numeric_columns(df) if columns is None else columns)
+    axes = {name: Axis.spanning(low, high, bins) for name, (low, high) in extremes.items()}
+    return small_table(df.sparkSession, _count_bins(df, axes, right_closed=False), _BIN_ROWS)
+
+
+def binned_counts(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 10) -> DataFrame:
+    """Like :func:`histograms`, but a bin holds its upper edge.
+
+    The first edge lies 0.1% of the range below the minimum. The bins of a constant column reach
+    0.1% of its value to either side instead.
+    """
+    extremes = column_extremes(df, numeric_columns(df) if columns is None else columns)
+    axes = {
+        name: Axis.spanning(low, high, bins, margin=_SLACK * (abs(low) or 1))
+        for name, (low, high) in extremes.items()
+    }
+    rows = _count_bins(df, axes, right_closed=True)
+    for first_bin in rows[::bins]:
+        low, high = extremes[first_bin["column_name"]]
+        first_bin["lower_edge"] -= _SLACK * (high - low)
+    return small_table(df.sparkSession, rows, _BIN_ROWS)
+
+
+def _count_bins(df: DataFrame, axes: Mapping[str, Axis], right_closed: bool) -> list[dict]:
+    if not axes:
+        return []
+    lows = literal([axis.low for axis in axes.values()])
+    widths = literal([axis.width for axis in axes.values()])
+    bins = next(iter(axes.values())).bins
+    index = bin_index("_value", [f"low + {i} * width" for i in range(bins)], right_closed)
+    counted = (
+        stack_numbers(df, list(axes))
+        .selectExpr("*", f"{lows}[_slot] AS low", f"{widths}[_slot] AS width")
+        .selectExpr("_slot", f"{index} AS bin")
+        .groupBy("_slot", "bin")
+        .count()
+    )
+    counts = {(slot, place): n for slot, place, n in counted.collect()}
+    return [
+        {
+            "column_name": name,
+            "bin": place,
+            "lower_edge": lower,
+            "upper_edge": upper,
+            "n": counts.get((slot, place), 0),
+        }
+        for slot, (name, axis) in enumerate(axes.items())
+        for place, (lower, upper) in enumerate(zip(axis.edges, axis.edges[1:]))
+    ]

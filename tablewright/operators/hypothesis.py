@@ -1,0 +1,138 @@
+"""Tests of whether two samples differ in mean or in spread.
+
+The rows are first reduced to one row of figures per comparison, by :func:`two_samples` or
+:func:`all_group_pairs`. The tests are expressions over those figures, so any number of them costs
+no further pass. A figure that would divide by zero is null, and so is everything derived from it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from tablewright.functions.moments import squared_deviations
+from tablewright.functions.schema import require_columns
+from tablewright.functions.significance import ALPHA, f_tail, t_tails
+from tablewright.functions.sql import double, literal, named, number, quote, rows_of, square
+from tablewright.operators.columnwise import grouped_numbers
+from tablewright.operators.joins import join_lookup
+from tablewright.operators.ordering import ascending, number_rows
+from tablewright.operators.quantiles import column_quantiles, group_quantiles
+from tablewright.workspace import pin
+
+_POOLED_DF = "(n_a + n_b - 2)"
+_BALANCE = "try_divide(double(n_a) * n_b, n_a + n_b)"
+_STUDENT_T = (
+    f"try_divide(mean_a - mean_b, sqrt(try_divide(squares_a + squares_b, {_POOLED_DF} * {_BALANCE})))"
+)
+
+_VAR_A, _VAR_B = "try_divide(squares_a, n_a - 1)", "try_divide(squares_b, n_b - 1)"
+_ERROR_A, _ERROR_B = f"try_divide({_VAR_A}, n_a)", f"try_divide({_VAR_B}, n_b)"
+_WELCH_T = f"try_divide(mean_a - mean_b, sqrt({_ERROR_A} + {_ERROR_B}))"
+_WELCH_DF = f"""try_divide({square(f"{_ERROR_A} + {_ERROR_B}")},
+    try_divide({square(_ERROR_A)}, n_a - 1) + try_divide({square(_ERROR_B)}, n_b - 1))"""
+
+_LEVENE_W = f"""try_divide({_POOLED_DF} * {_BALANCE} * {square("spread_a - spread_b")},
+    spread_squares_a + spread_squares_b)"""
+
+
+def two_samples(
+    df: DataFrame,
+    column: str,
+    comparisons: Mapping[str, tuple[str, str]],
+    with_medians: bool = False,
+) -> DataFrame:
+    """Figures of ``column`` for each named ``comparison`` of two samples, all in one pass.
+
+    A comparison is given by two SQL conditions that choose the rows of samples ``a`` and ``b``.
+    :func:`levene` and :func:`mean_test` need ``with_medians``, which first finds the exact medians.
+    """
+    require_columns(df, [column])
+    samples = {
+        f"{side}{place}": f"IF({condition}, {number(column)}, NULL)"
+        for place, conditions in enumerate(comparisons.values())
+        for side, condition in zip("ab", conditions, strict=True)
+    }
+    values = df.select(*named(**samples))
+    medians = column_quantiles(values, list(samples), [0.5]) if with_medians else {}
+
+    def figures(side: str, place: int) -> dict[str, str]:
+        sample = f"{side}{place}"
+        median = double(medians[sample].values[0]) if with_medians else None
+        return {f"{name}_{side}": sql for name, sql in _sample_figures(sample, median).items()}
+
+    return values.selectExpr(
+        rows_of(
+            {"comparison": literal(name), **figures("a", place), **figures("b", place)}
+            for place, name in enumerate(comparisons)
+        )
+    )
+
+
+def all_group_pairs(df: DataFrame, column: str, group: str) -> DataFrame:
+    """Figures of ``column``, medians included, for every two groups ``group_a < group_b``.
+
+    Each group is reduced once; only those single rows of figures are then paired.
+    """
+    values = grouped_numbers(df, column, [group]).toDF("group", "_value")
+    centred = join_lookup(values, group_quantiles(values, ["group"], {"_median": 0.5}), "group")
+    figures = centred.groupBy("group", "_median").agg(*named(**_sample_figures("_value", "_median")))
+    figures = pin(figures.drop("_median"))
+    numbered = number_rows(figures, [ascending("group")], name="place")
+
+    def as_side(side: str) -> list[str]:
+        return [f"{quote(name)} AS {name}_{side}" for name in figures.columns]
+
+    earlier_places = "explode(sequence(1, place - 1)) AS place"
+    second = numbered.where("place > 1").selectExpr(*as_side("b"), earlier_places)
+    return numbered.selectExpr(*as_side("a"), "place").join(second, "place").drop("place")
+
+
+def levene(samples: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Append Levene's test of equal variances, centred on the medians (Brown and Forsythe, 1974)."""
+    tested = samples.selectExpr("*", f"{_LEVENE_W} AS w_stat")
+    return _with_verdict(tested, f_tail("w_stat", _POOLED_DF), alpha)
+
+
+def student(samples: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Append the two-sided t-test of ``a`` minus ``b`` that assumes equal variances."""
+    tested = samples.selectExpr("*", f"{_STUDENT_T} AS t_stat", f"{_POOLED_DF} AS df")
+    return _with_verdict(tested, t_tails("t_stat", "df"), alpha)
+
+
+def welch(samples: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Append both sample variances and the two-sided t-test that lets them differ."""
+    figures = named(var_a=_VAR_A, var_b=_VAR_B, t_stat=_WELCH_T, df=_WELCH_DF)
+    return _with_verdict(samples.select("*", *figures), t_tails("t_stat", "df"), alpha)
+
+
+def mean_test(samples: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Append Levene's test and the t-test it calls for: Welch's if it rejects, else Student's."""
+    unequal = f"levene_p < {double(alpha)}"
+    tested = (
+        samples.selectExpr("*", f"{_LEVENE_W} AS levene_w")
+        .selectExpr("*", f"{f_tail('levene_w', _POOLED_DF)} AS levene_p")
+        .selectExpr(
+            "*",
+            f"IF({unequal}, 'welch', 'student') AS method",
+            f"IF({unequal}, {_WELCH_T}, {_STUDENT_T}) AS t_stat",
+            f"IF({unequal}, {_WELCH_DF}, {_POOLED_DF}) AS df",
+        )
+    )
+    return _with_verdict(tested, t_tails("t_stat", "df"), alpha)
+
+
+def _sample_figures(value: str, median: str | None) -> dict[str, str]:
+    figures = {"n": f"count({value})", "mean": f"avg({value})", "squares": squared_deviations(value)}
+    if median is None:
+        return figures
+    distance = f"abs({value} - {median})"
+    spread = {"spread": f"avg({distance})", "spread_squares": squared_deviations(distance)}
+    return {**figures, "median": median, **spread}
+
+
+def _with_verdict(tested: DataFrame, p_value: str, alpha: float) -> DataFrame:
+    return tested.selectExpr("*", f"{p_value} AS p_value").selectExpr(
+        "*", f"p_value < {double(alpha)} AS reject"
+    )

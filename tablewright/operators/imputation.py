@@ -1,0 +1,38 @@
+"""Filling gaps with exact medians. MLlib's imputer takes an approximate, uninterpolated one."""
+
+from __future__ import annotations
+
+from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame
+
+from tablewright.functions.sql import double, number
+from tablewright.operators.projection import replace_columns
+from tablewright.operators.quantiles import column_quantiles
+from tablewright.operators.stages import Stage, setting
+
+
+class MedianImputer(Stage, Estimator):
+    """Learns the median of each of ``inputCols``."""
+
+    def _fit(self, dataset: DataFrame) -> MedianImputerModel:
+        columns = self.getInputCols()
+        found = column_quantiles(dataset, columns, [0.5])
+        medians = {name: found[name].values[0] for name in columns}
+        return MedianImputerModel(inputCols=columns, fillValues=medians)
+
+
+class MedianImputerModel(Stage, Model):
+    """Replaces missing values by the learned medians. The columns become doubles."""
+
+    fillValues = setting("fillValues", "the median of each column, or None if it had no value")
+
+    @property
+    def medians(self) -> dict[str, float | None]:
+        return self.getOrDefault(self.fillValues)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        filled = {
+            name: f"coalesce({number(name)}, {double(median)})"
+            for name, median in self.medians.items()
+        }
+        return replace_columns(dataset, filled)

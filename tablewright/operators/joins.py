@@ -1,0 +1,129 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.schema import Names, as_list, require_columns, require_distinct_names
+from tablewright.functions.sql import literal, named, quote, quote_all
+
+# A lookup table that Spark sizes at no more than this is broadcast; a larger one is shuffled.
+BROADCAST_BYTES = 10 * 1024 * 1024
+
+# A key with at least this share of the rows is spread over many tasks in a shuffled join.
+HOT_SHARE = 0.002
+
+
+class HotKeys:
+    """The frequent values of a join column, found on first use by one pass without a shuffle.
+
+    There are at most ``1 / HOT_SHARE`` of them. A value that is wrongly taken for frequent costs a
+    few copies of its lookup row and never changes a result.
+    """
+
+    def __init__(self, df: DataFrame, column: str) -> None:
+        self._df = df
+        self._column = column
+
+    @cached_property
+    def values(self) -> list:
+        keys = self._df.selectExpr(f"{quote(self._column)} AS key")
+        return keys.freqItems(["key"], HOT_SHARE).first()[0]
+
+    def is_hot(self) -> Column:
+        key = F.col(quote(self._column))
+        return key.isNull() | key.isin([value for value in self.values if value is not None])
+
+
+def join_lookup(
+    df: DataFrame, lookup: DataFrame, on: Names, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join a table whose keys may be badly skewed to one that has few rows per key.
+
+    A small ``lookup`` is broadcast. Otherwise rows with a frequent value in the first join column
+    are salted by the partition they come from, and their lookup rows are copied to every salt.
+    Pass ``hot`` to share the search for those values between joins.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot be joined with how={how!r}")
+    on = as_list(on)
+    if _estimated_bytes(lookup) <= BROADCAST_BYTES:
+        return df.join(F.broadcast(lookup), on, how)
+
+    is_hot = (hot or HotKeys(df, on[0])).is_hot()
+    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = df.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def latest_per_key(df: DataFrame, key: Names, time: str, hot: HotKeys | None = None) -> DataFrame:
+    """Keep every row that lies on its key's latest ``time``, ties and repeats included.
+
+    Rows without a key or a time never count. The latest times come from an aggregate that is joined
+    back, because a window would send all rows of a frequent key to one task.
+    """
+    key = as_list(key)
+    require_columns(df, [*key, time])
+    timed = df.where(f"{quote(time)} IS NOT NULL")
+    latest = timed.groupBy(*quote_all(key)).agg(*named(**{time: f"max({quote(time)})"}))
+    kept = join_lookup(timed, latest, [*key, time], "left_semi", hot)
+    return kept.selectExpr(*quote_all(df.columns))
+
+
+def add_descriptions(df: DataFrame, code_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Append the other columns of each code table, matched on the id column that names it.
+
+    Every row stays; a null or unknown id gives null descriptions.
+    """
+    require_columns(df, code_tables)
+    described, names = df, list(df.columns)
+    for id_column, codes in code_tables.items():
+        require_columns(codes, [id_column], "the code table")
+        names += [name for name in codes.columns if name != id_column]
+        described = join_lookup(described, codes, id_column, "left", HotKeys(df, id_column))
+    require_distinct_names(names)
+    return described.selectExpr(*quote_all(names))
+
+
+def flag_members(df: DataFrame, other: DataFrame, key: Names, name: str) -> DataFrame:
+    """Append a boolean that says whether a row's key occurs in ``other``, however often."""
+    members = other.selectExpr(*quote_all(as_list(key)), "true AS _member").distinct()
+    return join_lookup(df, members, key, "left").selectExpr(
+        *quote_all(df.columns), f"_member IS NOT NULL AS {quote(name)}"
+    )
+
+
+def align_by_key(
+    left: DataFrame,
+    right: DataFrame,
+    key: Names,
+    how: str = "outer",
+    side_names: tuple[str, str] = ("left_only", "right_only"),
+) -> DataFrame:
+    """Put two tables that have one row per key side by side.
+
+    The ``side`` column is ``"both"``, or the one of ``side_names`` for the table that has the key.
+    """
+    key = as_list(key)
+    require_columns(left, key, "the left table")
+    require_columns(right, key, "the right table")
+    others = [name for name in [*left.columns, *right.columns] if name not in key]
+    require_distinct_names([*key, "side", *others])
+    left_only, right_only = map(literal, side_names)
+    side = f"CASE WHEN _left AND _right THEN 'both' WHEN _left THEN {left_only} ELSE {right_only} END"
+    return (
+        left.selectExpr("*", "true AS _left")
+        .join(right.selectExpr("*", "true AS _right"), key, how)
+        .selectExpr(*quote_all(key), f"{side} AS side", *quote_all(others))
+    )
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark derives from the input files; it assumes that filters remove nothing."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,0 +1,98 @@
+"""Lloyd's algorithm as Spark aggregates, for several sets of centres at once.
+
+Unlike MLlib's k-means it can start from given centres, allows a single cluster, and lets every
+``k`` of a sweep share the same passes over the data.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from contextlib import ExitStack
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tablewright.functions.distance import nearest, squared_distances
+from tablewright.functions.sql import literal, named
+from tablewright.workspace import cached
+
+MAX_ITERATIONS = 300
+
+# A fit that needs more passes than this is worth merging equal points and caching them.
+_DIRECT_PASSES = 2
+
+
+class Fit(NamedTuple):
+    """Final centres, one per row of the array, and how many iterations led to them."""
+
+    centres: np.ndarray
+    iterations: int
+
+
+class Totals(NamedTuple):
+    """Per centre: the number of points nearest to it, their squared distances, and their sum."""
+
+    sizes: np.ndarray
+    inertias: np.ndarray
+    sums: np.ndarray
+
+
+def refine(
+    points: DataFrame,
+    starts: Sequence[np.ndarray],
+    tolerance: float,
+    max_iterations: int = MAX_ITERATIONS,
+) -> list[Fit]:
+    """Move each set of centres to the means of their points until none moves over ``tolerance``.
+
+    A point goes to its nearest centre, the first on ties. A centre without points stays put.
+    """
+    fits = [Fit(centres, 0) for centres in starts]
+    moving = [place for place, centres in enumerate(starts) if len(centres)]
+    weighted = points.selectExpr("*", "1L AS weight")
+    with ExitStack() as resources:
+        for iteration in range(1, max_iterations + 1):
+            if not moving:
+                break
+            if iteration == _DIRECT_PASSES + 1:
+                merged = points.groupBy(*points.columns).agg(*named(weight="count(1)"))
+                weighted = resources.enter_context(cached(merged))
+            current = {place: fits[place].centres for place in moving}
+            totals = _weighted_totals(weighted, list(current.values()))
+            for (place, centres), (sizes, _, sums) in zip(current.items(), totals):
+                means = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+                fits[place] = Fit(means, iteration)
+                if np.linalg.norm(means - centres, axis=1).max() <= tolerance:
+                    moving.remove(place)
+    return fits
+
+
+def cluster_totals(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Totals]:
+    """Assign the points to each set of centres and add up the clusters, all in one pass."""
+    return _weighted_totals(points.selectExpr("*", "1L AS weight"), centre_sets)
+
+
+def _weighted_totals(weighted: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Totals]:
+    axes = [name for name in weighted.columns if name != "weight"]
+    tables = [np.zeros((len(centres), 2 + len(axes))) for centres in centre_sets]
+    most = max(map(len, centre_sets))
+    if most:
+        # The centres travel as data, not as constants in the expression, so every iteration reuses
+        # the same compiled code. Short sets repeat their centres, which then lose every tie.
+        flat = [np.resize(centres, most * len(axes)).tolist() for centres in centre_sets]
+        slots = [[f"centres[{c * len(axes) + a}]" for a in range(len(axes))] for c in range(most)]
+        figures = named(
+            size="sum(weight)",
+            inertia="sum(weight * array_min(distances))",
+            **{axis: f"sum(weight * {axis})" for axis in axes},
+        )
+        clusters = (
+            weighted.selectExpr("*", f"posexplode({literal(flat)}) AS (place, centres)")
+            .selectExpr("*", f"{squared_distances(axes, slots)} AS distances")
+            .groupBy("place", *named(cluster=nearest("distances")))
+            .agg(*figures)
+        )
+        for place, cluster, *totals in clusters.collect():
+            tables[place][cluster] = totals
+    return [Totals(table[:, 0], table[:, 1], table[:, 2:]) for table in tables]

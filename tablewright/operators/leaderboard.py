@@ -1,0 +1,213 @@
+"""Fitting several kinds of model on one split and ranking them on the held-out rows.
+
+The features are prepared once, from the training rows alone, and the models are then fitted side by
+side on the same cached vectors. A model that fails is logged and listed, and the others go on.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+import time
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
+
+import numpy as np
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.schema import Names, as_list, fields_except
+from tablewright.functions.sql import number, quote, quote_all
+from tablewright.operators import candidates
+from tablewright.operators.evaluation import baseline_errors, compare_with_baseline
+from tablewright.operators.missing import drop_incomplete
+from tablewright.operators.profile import distinct_values
+from tablewright.operators.splits import train_test_split
+from tablewright.operators.vectors import Vectorizer, VectorizerModel
+from tablewright.sources.outputs import deliver
+from tablewright.workspace import cached, concurrently, small_table
+
+log = logging.getLogger(__name__)
+
+# MLlib's classifiers take no more classes than this.
+MAX_CLASSES = 100
+
+_MIN_ROWS_PER_TASK = 25_000
+_MAX_ROWS_PER_TASK = 1_000_000
+
+_CLASSIFIER_MEASURES = """tp bigint, fp bigint, tn bigint, fn bigint,
+    accuracy double, balanced_accuracy double, roc_auc double, f1 double"""
+_REGRESSOR_MEASURES = "adjusted_r2 double, r2 double, rmse double"
+
+
+class _Contest:
+    """One split of a table, as the ``label`` and ``features`` that every candidate gets."""
+
+    def __init__(
+        self, df: DataFrame, target: str, key: Names, label: Column, test_size: float, seed: int
+    ) -> None:
+        self.key, self.target, self._label = as_list(key), target, label
+        self.features = [field.name for field in fields_except(df, [*self.key, target])]
+        self.splits = train_test_split(df, key, test_size, seed)
+        self.vectorizer = Vectorizer(inputCols=self.features).fit(self.splits.train)
+
+    def vectors(self, name: str, *keep: Column) -> DataFrame:
+        rows = self.splits[name].withColumn("_label", self._label)
+        return self.vectorizer.transform(rows).select(
+            *keep, F.col("_label").alias("label"), "features"
+        )
+
+    def run(
+        self, estimators: Mapping[str, Estimator], measure: Callable[[DataFrame], dict]
+    ) -> dict[str, tuple[Transformer, dict] | None]:
+        """Fit and measure every candidate; ``None`` stands for one that failed."""
+        spark, n_train = self.splits.rows.sparkSession, self.splits.sizes["train"]
+        busy = min(spark.sparkContext.defaultParallelism, n_train // _MIN_ROWS_PER_TASK)
+        tasks = max(1, busy, math.ceil(n_train / _MAX_ROWS_PER_TASK))
+        with (
+            cached(self.vectors("train").repartition(tasks)) as train,
+            cached(self.vectors("test")) as test,
+        ):
+
+            def attempt(name: str) -> tuple[Transformer, dict] | None:
+                try:
+                    started = time.monotonic()
+                    model = estimators[name].fit(train)
+                    seconds = time.monotonic() - started
+                    return model, {**measure(model.transform(test)), "fit_seconds": seconds}
+                except Exception:
+                    log.exception("model %s failed; going on with the others", name)
+                    return None
+
+            concurrently(spark, [train.count, test.count])
+            outcomes = concurrently(spark, [partial(attempt, name) for name in estimators])
+        return dict(zip(estimators, outcomes))
+
+
+@dataclass(frozen=True)
+class Leaderboard:
+    """The ranked ``scores``, the fitted ``models``, and the ``vectorizer`` that feeds them."""
+
+    scores: DataFrame
+    models: dict[str, Transformer]
+    vectorizer: VectorizerModel
+    _test: DataFrame
+    _prediction: Column
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        """Each model's ``prediction`` for each test row, beside the row's key and target."""
+        if not self.models:
+            raise ValueError("every model failed, so there are no predictions")
+        per_model = (
+            model.transform(self._test).select(
+                F.lit(name).alias("model"), "row.*", self._prediction.alias("prediction")
+            )
+            for name, model in self.models.items()
+        )
+        return reduce(DataFrame.union, per_model)
+
+    def save(self, path: str) -> None:
+        """Write the test predictions and the vectorizer below ``path``."""
+        deliver(path, predictions=self.predictions, vectorizer=self.vectorizer)
+
+
+def compare_classifiers(
+    df: DataFrame,
+    target: str,
+    key: Names = (),
+    test_size: float = 0.3,
+    seed: int = 42,
+    estimators: Mapping[str, Estimator] | None = None,
+) -> Leaderboard:
+    """Predict ``target``, where it is known, from all other columns but the key.
+
+    Models are ranked by balanced accuracy, the mean recall of the classes. With two classes the
+    larger value is the positive one; with more, the confusion counts and ``roc_auc`` are null.
+    """
+    labelled = drop_incomplete(df, target)
+    classes = sorted(row[0] for row in distinct_values(labelled, target).take(MAX_CLASSES + 1))
+    if not 2 <= len(classes) <= MAX_CLASSES:
+        raise ValueError(f"{target} must have between 2 and {MAX_CLASSES} distinct values")
+    label = (F.array_position(F.lit(classes), F.col(quote(target))) - 1).cast("double")
+    contest = _Contest(labelled, target, key, label, test_size, seed)
+    outcomes = contest.run(
+        estimators or candidates.classifiers(len(classes), seed),
+        partial(_measure_classifier, n_classes=len(classes)),
+    )
+    prediction = F.lit(classes)[F.col("prediction").cast("int")]
+    return _rank(contest, outcomes, "balanced_accuracy", _CLASSIFIER_MEASURES, prediction)
+
+
+def compare_regressors(
+    df: DataFrame,
+    target: str,
+    key: Names = (),
+    test_size: float = 0.3,
+    seed: int = 42,
+    estimators: Mapping[str, Estimator] | None = None,
+) -> Leaderboard:
+    """Predict ``target``, where it is known, from all other columns but the key.
+
+    Models are ranked by R², adjusted for the number of those columns.
+    """
+    labelled = drop_incomplete(df, target)
+    contest = _Contest(labelled, target, key, F.expr(number(target)), test_size, seed)
+    if estimators is None:
+        deviation = baseline_errors(contest.splits.train, target).first().rmse
+        estimators = candidates.regressors(deviation or 0.0, seed)
+    outcomes = contest.run(estimators, partial(_measure_regressor, features=contest.features))
+    return _rank(contest, outcomes, "r2", _REGRESSOR_MEASURES, F.col("prediction"))
+
+
+def _measure_classifier(predicted: DataFrame, n_classes: int) -> dict:
+    confusion = np.zeros((n_classes, n_classes), dtype=np.int64)
+    for actual, guess, count in predicted.groupBy("label", "prediction").count().collect():
+        confusion[int(actual), int(guess)] = count
+    hits, actuals, guesses = confusion.diagonal(), confusion.sum(axis=1), confusion.sum(axis=0)
+    seen = actuals > 0
+    measures = {
+        "accuracy": hits.sum() / actuals.sum(),
+        "balanced_accuracy": np.mean(hits[seen] / actuals[seen]),
+        "f1": np.average(2 * hits[seen] / (actuals + guesses)[seen], weights=actuals[seen]),
+    }
+    if n_classes == 2:
+        measures.update(zip(("tn", "fp", "fn", "tp"), confusion.ravel().tolist()))
+        score = next(c for c in ("probability", "rawPrediction", "prediction") if c in predicted.columns)
+        exact_area = BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0)
+        measures["roc_auc"] = exact_area.evaluate(predicted)
+    return measures
+
+
+def _measure_regressor(predicted: DataFrame, features: Sequence[str]) -> dict:
+    errors = compare_with_baseline(predicted, "label", "prediction").first()
+    freedom = errors.n - len(features) - 1
+    adjusted = 1 - (1 - errors.r2_model) * (errors.n - 1) / freedom if freedom > 0 else None
+    return {"adjusted_r2": adjusted, "r2": errors.r2_model, "rmse": errors.rmse_model}
+
+
+def _rank(
+    contest: _Contest,
+    outcomes: Mapping[str, tuple[Transformer, dict] | None],
+    by: str,
+    measures: str,
+    prediction: Column,
+) -> Leaderboard:
+    finished = {name: outcome for name, outcome in outcomes.items() if outcome}
+    order = sorted(finished, key=lambda name: (-finished[name][1][by], name))
+    rows = [
+        {"model": name, "status": "ok", "position": position, **finished[name][1]}
+        for position, name in enumerate(order, start=1)
+    ]
+    rows += [{"model": name, "status": "failed"} for name in outcomes if name not in finished]
+    sizes = {f"n_{name}": size for name, size in contest.splits.sizes.items()}
+    schema = f"""model string, status string, position int, n_train bigint, n_test bigint,
+        {measures}, fit_seconds double"""
+    scores = small_table(contest.splits.rows.sparkSession, [row | sizes for row in rows], schema)
+    identity = F.struct(*quote_all([*(contest.key or contest.features), contest.target]))
+    test = contest.vectors("test", identity.alias("row"))
+    models = {name: finished[name][0] for name in order}
+    return Leaderboard(scores, models, contest.vectorizer, test, prediction)

@@ -1,0 +1,154 @@
+"""Counting missing values, and dropping the columns and rows that have too many."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.schema import (
+    Names,
+    as_list,
+    fields_except,
+    is_floating,
+    known,
+    require_columns,
+    text_columns,
+)
+from tablewright.functions.sql import array_of, literal, named, quote, quote_all
+from tablewright.operators.ordering import ascending, descending, rank_report
+from tablewright.operators.projection import replace_columns, select_columns
+from tablewright.workspace import small_table
+
+# The share of its cells that a column, and then a row, must have filled in order to stay.
+COLUMN_SHARE = 0.5
+ROW_SHARE = 0.75
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Turn NaN into null in every floating-point column."""
+    return replace_columns(df, {f.name: known(f) for f in df.schema if is_floating(f)})
+
+
+def blank_to_null(df: DataFrame) -> DataFrame:
+    """Turn empty text into null in every text column."""
+    return replace_columns(df, {name: f"nullif({quote(name)}, '')" for name in text_columns(df)})
+
+
+def fill_counts(df: DataFrame, key: Names = ()) -> DataFrame:
+    """One row per column but the key: ``column_name``, ``position``, ``non_null``, ``n_rows``.
+
+    This is a single aggregate, so it also works on a stream.
+    """
+    fields = fields_except(df, key)
+    counts = array_of(f"count({known(field)})" for field in fields)
+    return (
+        df.agg(*named(n_rows="count(1)", counts=counts))
+        .selectExpr("posexplode(counts) AS (position, non_null)", "n_rows")
+        .selectExpr(f"{literal([field.name for field in fields])}[position] AS column_name", "*")
+    )
+
+
+def missing_counts(df: DataFrame, key: Names = ()) -> DataFrame:
+    """Per column, ``n_rows`` and how many of them are missing, also in percent. Works on streams."""
+    return fill_counts(df, key).selectExpr(
+        "column_name",
+        "n_rows",
+        "n_rows - non_null AS num_rows_missing",
+        "try_divide(100D * (n_rows - non_null), n_rows) AS percent_rows_missing",
+    )
+
+
+def nulls_by_col(df: DataFrame, key: Names = ()) -> DataFrame:
+    """The missing values of each column, with ``position`` 1 for the column that lacks most."""
+    order = [descending("num_rows_missing"), ascending("column_name")]
+    return rank_report(missing_counts(df, key).drop("n_rows"), order)
+
+
+def missing_in_row(df: DataFrame, key: Names = ()) -> str:
+    """The expression for a row's number of missing values outside the key."""
+    flags = [f"CAST({known(field)} IS NULL AS INT)" for field in fields_except(df, key)]
+    # Adding in pairs keeps the expression shallow however wide the table is.
+    while len(flags) > 1:
+        flags = [f"({' + '.join(flags[i : i + 2])})" for i in range(0, len(flags), 2)]
+    return flags[0] if flags else "0"
+
+
+def nulls_by_row(df: DataFrame, key: Names = ()) -> DataFrame:
+    """The missing values of each row, emptiest first, beside its key or else the whole row."""
+    identity = quote_all(as_list(key))
+    width = len(df.columns) - len(identity)
+    counted = df.selectExpr(
+        *(identity or ["*"]), f"{missing_in_row(df, key)} AS num_cols_missing"
+    ).selectExpr("*", f"try_divide(100D * num_cols_missing, {width}) AS percent_cols_missing")
+    # Most rows share a handful of counts; a second sort key lets each count span many tasks.
+    return counted.orderBy(descending("num_cols_missing"), *(identity or [F.spark_partition_id()]))
+
+
+def drop_incomplete(df: DataFrame, columns: Names | None = None) -> DataFrame:
+    """Keep the rows that have a value in all the named columns, by default in every column."""
+    names = df.columns if columns is None else as_list(columns)
+    require_columns(df, names)
+    return df.dropna(subset=quote_all(names))
+
+
+class Thinned(NamedTuple):
+    """What :func:`drop_sparse` kept, and the counts on which it decided."""
+
+    rows: DataFrame
+    rows_before: int
+    non_null_before: dict[str, int]
+
+    def before_and_after(self) -> DataFrame:
+        """One row per original column: whether it is ``kept``, and its gaps before and after."""
+        rows_after, non_null_after = _count_filled(self.rows)
+
+        def gaps(moment: str, rows: int, non_null: int | None) -> dict:
+            missing = None if non_null is None else rows - non_null
+            percent = 100 * missing / rows if rows and missing is not None else None
+            figures = {"rows": rows, "missing": missing, "percent": percent}
+            return {f"{name}_{moment}": figure for name, figure in figures.items()}
+
+        report = [
+            {
+                "column_name": name,
+                "kept": name in non_null_after,
+                **gaps("before", self.rows_before, non_null),
+                **gaps("after", rows_after, non_null_after.get(name)),
+            }
+            for name, non_null in self.non_null_before.items()
+        ]
+        schema = """column_name string, kept boolean,
+            rows_before bigint, missing_before bigint, percent_before double,
+            rows_after bigint, missing_after bigint, percent_after double"""
+        return small_table(self.rows.sparkSession, report, schema)
+
+
+def drop_sparse(
+    df: DataFrame,
+    column_share: float = COLUMN_SHARE,
+    row_share: float = ROW_SHARE,
+    key: Names = (),
+) -> Thinned:
+    """Drop columns filled in under ``column_share`` of the rows, then rows likewise.
+
+    A row is judged by the columns that stay, apart from ``key``. Both thresholds are whole numbers,
+    with halves going to the even one: a share of 0.75 asks for 4 of 6 values but for 8 of 10.
+    """
+    if not (0 <= column_share <= 1 and 0 <= row_share <= 1):
+        raise ValueError(f"shares must lie between 0 and 1, not {column_share} and {row_share}")
+    key = as_list(key)
+    require_columns(df, key)
+    n_rows, non_null = _count_filled(df)
+    enough = round(column_share * n_rows)
+    kept = [name for name in df.columns if name in key or non_null[name] >= enough]
+    judged = quote_all(name for name in kept if name not in key)
+    rows = select_columns(df, kept).dropna(thresh=round(row_share * len(judged)), subset=judged)
+    return Thinned(rows, n_rows, non_null)
+
+
+def _count_filled(df: DataFrame) -> tuple[int, dict[str, int]]:
+    counts = (f"count({known(field)})" for field in df.schema)
+    n_rows, *non_null = df.selectExpr("count(1)", *counts).first()
+    return n_rows, dict(zip(df.columns, non_null))

@@ -1,0 +1,143 @@
+"""Outliers by Tukey's fences, which lie ``k`` interquartile ranges beyond the quartiles."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tablewright.functions.schema import numeric_columns
+from tablewright.functions.sql import double, literal, named, number, rows_of
+from tablewright.operators.profile import describe
+from tablewright.operators.projection import derive_columns
+from tablewright.operators.quantiles import column_quantiles
+
+INNER_FENCE = 1.5
+OUTER_FENCE = 3.0
+
+
+@dataclass(frozen=True)
+class Fences:
+    """The fences of one column. All figures are ``None`` if it has no value."""
+
+    column: str
+    n: int
+    q1: float | None
+    q3: float | None
+    k: float
+
+    @property
+    def lower(self) -> float | None:
+        return self.q1 - self.k * (self.q3 - self.q1) if self.n else None
+
+    @property
+    def upper(self) -> float | None:
+        return self.q3 + self.k * (self.q3 - self.q1) if self.n else None
+
+    @property
+    def strictly_inside(self) -> str:
+        """The condition that a row's value is known and lies between the fences, not on them."""
+        value = number(self.column)
+        return f"{value} > {double(self.lower)} AND {value} < {double(self.upper)}"
+
+    @property
+    def excess(self) -> str:
+        """How far a row's value lies above the upper fence: 0 if it doesn't, null if missing."""
+        value, fence = number(self.column), double(self.upper)
+        return f"IF({value} <= {fence}, 0D, {value} - {fence})"
+
+
+def find_fences(
+    df: DataFrame, columns: Sequence[str], k: float = INNER_FENCE, rank_error: float = 0.0
+) -> list[Fences]:
+    """The fences of each column, all taken over the whole table."""
+    quartiles = column_quantiles(df, columns, [0.25, 0.75], rank_error)
+    return [Fences(name, found.n, *found.values, k) for name, found in quartiles.items()]
+
+
+@dataclass(frozen=True)
+class Trim:
+    """The outcome of :func:`trim_outliers`: the surviving ``rows`` and the fences of each step."""
+
+    source: DataFrame
+    rows: DataFrame
+    fences: Sequence[Fences]
+
+    def report(self) -> DataFrame:
+        """One row per step with its fences and the rows it cut, counted in a single pass."""
+        verdicts = " ".join(
+            f"WHEN ({fences.strictly_inside}) IS NOT TRUE THEN "
+            f"named_struct('step', {step}, 'low', {number(fences.column)} <= {double(fences.lower)})"
+            for step, fences in enumerate(self.fences, start=1)
+        )
+        counts, rows = {"left_0": "count(1)"}, []
+        for step, fences in enumerate(self.fences, start=1):
+            counts[f"left_{step}"] = f"count_if(cut IS NULL OR cut.step > {step})"
+            counts[f"low_{step}"] = f"count_if(cut.step = {step} AND cut.low)"
+            rows.append(
+                {
+                    "step": str(step),
+                    "column_name": literal(fences.column),
+                    "rows_in": f"left_{step - 1}",
+                    "n": f"{fences.n}L",
+                    "q1": double(fences.q1),
+                    "q3": double(fences.q3),
+                    "lower_fence": double(fences.lower),
+                    "upper_fence": double(fences.upper),
+                    "n_missing": f"left_{step - 1} - {fences.n}L",
+                    "n_low": f"low_{step}",
+                    "n_high": f"{fences.n}L - low_{step} - left_{step}",
+                    "rows_out": f"left_{step}",
+                }
+            )
+        cuts = self.source.selectExpr(f"CASE {verdicts} END AS cut")
+        return cuts.agg(*named(**counts)).selectExpr(rows_of(rows))
+
+
+def trim_outliers(
+    df: DataFrame, columns: Sequence[str], k: float = INNER_FENCE, rank_error: float = 0.0
+) -> Trim:
+    """Keep the rows strictly inside the fences, one column after another.
+
+    Each column's quartiles come from the rows that survived the earlier columns, so the order
+    matters. A missing value drops its row, and equal quartiles drop every row. The fences become
+    plain filters, so the surviving rows are never shuffled. A positive ``rank_error`` accepts
+    approximate quartiles and takes exactly one pass per column.
+    """
+    rows, steps = df, []
+    for column in columns:
+        (fences,) = find_fences(rows, [column], k, rank_error)
+        steps.append(fences)
+        rows = rows.where(fences.strictly_inside)
+    return Trim(df, rows, steps)
+
+
+@dataclass(frozen=True)
+class UpperOutliers:
+    """A table together with the upper fences of its measures."""
+
+    source: DataFrame
+    fences: Sequence[Fences]
+
+    def with_distances(self, suffix: str = "_outliers") -> DataFrame:
+        """The table with one more column per measure: its distance above the fence, or 0."""
+        return derive_columns(self.source, {f.column + suffix: f.excess for f in self.fences})
+
+    def report(self) -> DataFrame:
+        """Per measure, its ``upper_fence``, ``n_outliers`` and a description of their distances."""
+        distances = named(**{f.column: f"nullif({f.excess}, 0D)" for f in self.fences})
+        entries = ", ".join(f"{literal(f.column)}, {double(f.upper)}" for f in self.fences)
+        return describe(self.source.select(*distances)).selectExpr(
+            "column_name",
+            f"CAST(map({entries}) AS MAP<STRING, DOUBLE>)[column_name] AS upper_fence",
+            "n AS n_outliers",
+            "* EXCEPT (column_name, n)",
+        )
+
+
+def upper_outliers(
+    df: DataFrame, columns: Sequence[str] | None = None, k: float = INNER_FENCE
+) -> UpperOutliers:
+    """Find the upper fence of each of the columns, by default of every measure."""
+    return UpperOutliers(df, find_fences(df, numeric_columns(df) if columns is None else columns, k))

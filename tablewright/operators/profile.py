@@ -1,0 +1,172 @@
+"""What a table holds: types, statistics, frequencies and distinct values of its columns."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType
+
+from tablewright.functions.moments import sample_deviation
+from tablewright.functions.schema import (
+    Names,
+    as_list,
+    category_columns,
+    is_number,
+    known,
+    numeric_columns,
+    require_columns,
+)
+from tablewright.functions.sql import array_of, literal, named, quote, quote_all, rows_of
+from tablewright.operators.columnwise import collect_by_column, column_figures
+from tablewright.operators.joins import join_lookup
+from tablewright.operators.missing import drop_incomplete, fill_counts, nan_to_null
+from tablewright.operators.ordering import ascending, descending, number_rows
+from tablewright.operators.projection import select_columns
+from tablewright.operators.quantiles import QUARTILES, approximate_quantiles, column_quantiles
+from tablewright.workspace import concurrently, pin, small_table
+
+_MOMENTS = {
+    "n": "count(1)",
+    "mean": "avg(_value)",
+    "std": sample_deviation("_value"),
+    "min_value": "min(_value)",
+    "max_value": "max(_value)",
+}
+
+_DESCRIPTION = """column_name string, n bigint, mean double, std double,
+    min_value double, q1 double, median double, q3 double, max_value double"""
+
+# 2 ** 14 registers give a distinct count with a standard error of 0.8%.
+_SKETCH_BITS = 14
+
+
+def table_info(df: DataFrame, key: Names = ()) -> DataFrame:
+    """Each column's place, type, kind (key, number or category) and fill, and the table's shape."""
+    key = as_list(key)
+    require_columns(df, key)
+    types = [field.dataType.simpleString() for field in df.schema]
+    kinds = [
+        "key" if field.name in key else "number" if is_number(field) else "category"
+        for field in df.schema
+    ]
+    return fill_counts(df).selectExpr(
+        "column_name",
+        "position",
+        f"{literal(types)}[position] AS data_type",
+        f"{literal(kinds)}[position] AS kind",
+        "non_null",
+        "n_rows",
+        f"{len(df.columns)} AS n_columns",
+    )
+
+
+def describe(
+    df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.0
+) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles of each measure.
+
+    The quartiles are exact. A positive ``rank_error`` lets them be off by that share of the values,
+    and everything is then done in one pass.
+    """
+    columns = numeric_columns(df) if columns is None else columns
+    probabilities = list(QUARTILES.values())
+    if rank_error:
+        sketch = approximate_quantiles(probabilities, rank_error)
+        figures = column_figures(df, columns, **_MOMENTS, quartiles=sketch)
+        quartiles = {name: figures[name]["quartiles"] or [] for name in columns}
+    else:
+        figures, exact = concurrently(
+            df.sparkSession,
+            [
+                lambda: column_figures(df, columns, **_MOMENTS),
+                lambda: column_quantiles(df, columns, probabilities),
+            ],
+        )
+        quartiles = {name: exact[name].values for name in columns}
+    rows = [
+        {"column_name": name, **figures[name], **dict(zip(QUARTILES, quartiles[name]))}
+        for name in columns
+    ]
+    return small_table(df.sparkSession, rows, _DESCRIPTION)
+
+
+def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """How often each known ``value`` occurs, as text, in each column; by default the categories."""
+    columns = category_columns(df) if columns is None else list(columns)
+    require_columns(df, columns)
+    texts = array_of(f"CAST({known(df.schema[name])} AS STRING)" for name in columns)
+    names = f"CAST({literal(columns)} AS ARRAY<STRING>)"
+    return (
+        df.selectExpr(f"posexplode(CAST({texts} AS ARRAY<STRING>)) AS (_slot, value)")
+        .where("value IS NOT NULL")
+        .groupBy("_slot", "value")
+        .agg(*named(n="count(1)"))
+        .selectExpr(f"{names}[_slot] AS column_name", "value", "n")
+    )
+
+
+def ranked_value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """:func:`value_counts` with each value's ``position`` in its column, most frequent first."""
+    order = [descending("n"), ascending("value")]
+    return number_rows(pin(value_counts(df, columns)), order, within="column_name")
+
+
+def grouped_value_counts(df: DataFrame, column: str, by: Names) -> DataFrame:
+    """The count ``n`` of each value of ``column`` in each group, and its ``share`` of the group."""
+    groups = quote_all(as_list(by))
+    complete = drop_incomplete(df, [*as_list(by), column])
+    counts = pin(complete.groupBy(*groups, quote(column)).agg(*named(n="count(1)")))
+    totals = counts.groupBy(*groups).agg(*named(_total="sum(n)"))
+    return join_lookup(counts, totals, by).selectExpr(
+        *quote_all(counts.columns), "n / _total AS share"
+    )
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The values that occur in a column, with one null if any is missing."""
+    return nan_to_null(select_columns(df, column)).distinct()
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """The exact number of distinct known values in every column.
+
+    Columns of one type are stacked and deduplicated together. Each column is read once, values keep
+    their type, and a frequent value is down to one row per task before the shuffle.
+    """
+    slots_by_type: dict[DataType, list[int]] = defaultdict(list)
+    for slot, field in enumerate(df.schema):
+        slots_by_type[field.dataType].append(slot)
+
+    def distinct_cells(slots: list[int]) -> DataFrame:
+        values = array_of(known(df.schema[slot]) for slot in slots)
+        stacked = df.selectExpr(f"posexplode({values}) AS (place, value)")
+        return (
+            stacked.where("value IS NOT NULL")
+            .distinct()
+            .selectExpr(f"{literal(slots)}[place] AS _slot")
+        )
+
+    cells = reduce(DataFrame.union, map(distinct_cells, slots_by_type.values()))
+    counts = collect_by_column(cells.groupBy("_slot").count(), df.columns)
+    rows = [{"column_name": name, "n_distinct": found["count"]} for name, found in counts.items()]
+    return small_table(df.sparkSession, rows, "column_name string, n_distinct bigint")
+
+
+def approx_distinct_counts(df: DataFrame) -> DataFrame:
+    """Every column's exact number of known values and an estimate of how many are distinct."""
+    aggregates, rows = {}, []
+    for slot, field in enumerate(df.schema):
+        digest = f"IF({known(field)} IS NULL, NULL, xxhash64({quote(field.name)}))"
+        aggregates[f"known_{slot}"] = f"count({known(field)})"
+        aggregates[f"sketch_{slot}"] = f"hll_sketch_agg({digest}, {_SKETCH_BITS})"
+        rows.append(
+            {
+                "column_name": literal(field.name),
+                "non_null": f"known_{slot}",
+                "approx_distinct": f"least(hll_sketch_estimate(sketch_{slot}), known_{slot})",
+            }
+        )
+    return df.agg(*named(**aggregates)).selectExpr(rows_of(rows))

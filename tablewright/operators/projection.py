@@ -1,0 +1,107 @@
+"""Choosing, naming, marking and deriving columns. Unknown names are errors, never ignored."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tablewright.functions.schema import (
+    CATEGORY_MARK,
+    Names,
+    as_list,
+    category_columns,
+    fields_except,
+    numeric_columns,
+    require_columns,
+    require_distinct_names,
+)
+from tablewright.functions.sql import named, quote, quote_all
+
+
+def select_columns(df: DataFrame, columns: Names) -> DataFrame:
+    """Keep the named columns, in the given order."""
+    require_columns(df, as_list(columns))
+    return df.selectExpr(*quote_all(as_list(columns)))
+
+
+def remove_columns(df: DataFrame, columns: Names) -> DataFrame:
+    """Drop the named columns."""
+    return df.selectExpr(*(quote(field.name) for field in fields_except(df, columns)))
+
+
+def select_by_kind(df: DataFrame, kind: str, key: Names = ()) -> DataFrame:
+    """Keep the key and the columns of one kind, ``"number"`` or ``"category"``."""
+    choosers = {"number": numeric_columns, "category": category_columns}
+    if kind not in choosers:
+        raise ValueError(f"kind must be 'number' or 'category', not {kind!r}")
+    return select_columns(df, [*as_list(key), *choosers[kind](df, exclude=key)])
+
+
+def rename_columns(df: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
+    """Rename columns all at once, so that two of them can swap names."""
+    require_columns(df, new_names)
+    names = [new_names.get(name, name) for name in df.columns]
+    require_distinct_names(names)
+    return df if names == df.columns else df.toDF(*names)
+
+
+def normal_name(name: str) -> str:
+    """A name in lower case with underscores for dots."""
+    return name.replace(".", "_").lower()
+
+
+def normalize_names(df: DataFrame) -> DataFrame:
+    """Give every column its :func:`normal_name`; fail if two of them then collide."""
+    return rename_columns(df, {name: normal_name(name) for name in df.columns})
+
+
+def as_categorical(df: DataFrame, columns: Names) -> DataFrame:
+    """Mark columns as categories, so that operators that look for measures skip them.
+
+    The mark is column metadata: it changes neither type nor values and is kept in Parquet.
+    """
+    require_columns(df, as_list(columns))
+    marked = {
+        name: F.col(quote(name)).alias(
+            name, metadata={**df.schema[name].metadata, CATEGORY_MARK: True}
+        )
+        for name in as_list(columns)
+    }
+    return df.select(*(marked.get(name, quote(name)) for name in df.columns))
+
+
+def derive_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Append one column per SQL expression."""
+    require_distinct_names([*df.columns, *expressions])
+    return df.select("*", *named(**expressions))
+
+
+def replace_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Give columns new values from SQL expressions; they keep their place and their marks."""
+    if not expressions:
+        return df
+    require_columns(df, expressions)
+    replaced = {
+        name: F.expr(sql).alias(name, metadata=df.schema[name].metadata)
+        for name, sql in expressions.items()
+    }
+    return df.select(*(replaced.get(name, quote(name)) for name in df.columns))
+
+
+def pad_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Lay ``df`` out like ``schema``, with nulls in the columns that it lacks.
+
+    This gives readers a fixed layout after a step that drops columns depending on the data.
+    """
+    present = set(df.columns)
+    return df.selectExpr(
+        *(
+            quote(field.name)
+            if field.name in present
+            else f"CAST(NULL AS {field.dataType.simpleString()}) AS {quote(field.name)}"
+            for field in schema
+        )
+    )

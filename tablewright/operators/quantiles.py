@@ -1,0 +1,191 @@
+"""Exact quantiles of any number of rows, without sorting them or gathering them in one task.
+
+The quantile ``p`` of ``n`` values lies at zero-based position ``(n - 1) * p`` in sorted order,
+interpolated linearly between its two neighbours. Those neighbours are found by narrowing:
+
+1. Values are counted in *cells* that share their leading bits. Running totals over the cells show
+   which cell holds each wanted position.
+2. Such a cell is settled once its smallest and largest value say all there is to know about it.
+   Every other one is cut into finer cells by another pass that looks only at the values inside it.
+
+A pass is a ``groupBy`` whose tasks emit at most one row per cell, so a frequent value or a huge
+group costs no more than any other. Small whole numbers settle in the first pass and millions of
+measurements in the second. The 53 bits of a double are used up after four.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.sql import double, literal, named, quote_all
+from tablewright.operators.columnwise import column_figures, stack_numbers
+from tablewright.operators.joins import join_lookup
+from tablewright.workspace import pin, small_table
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+_FINER_CELLS = 65_536
+
+# Veltkamp's splitting rounds a double to its 8 leading bits in three operations and keeps order.
+# The clamp prevents the product from overflowing.
+_CLAMPED = "greatest(least(_value, 1e290D), -1e290D)"
+_SHIFTED = f"({_CLAMPED} * {double(2**45 + 1)})"
+_LEADING_BITS = f"{_SHIFTED} - ({_SHIFTED} - {_CLAMPED})"
+
+_CELL_FIGURES = {"_size": "count(1)", "_low": "min(_value)", "_high": "max(_value)"}
+_UNSETTLED = "_size > 2 AND _low < _high"
+
+
+class Quantiles(NamedTuple):
+    """A column's number of values and its quantiles, which are ``None`` if it has no value."""
+
+    n: int
+    values: list[float | None]
+
+
+def column_quantiles(
+    df: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    rank_error: float = 0.0,
+) -> dict[str, Quantiles]:
+    """The quantiles of each column, ignoring missing values.
+
+    With a positive ``rank_error`` they come from a sketch in a single pass, and their rank may be
+    off by that share of the values.
+    """
+    _check(probabilities)
+    if rank_error:
+        sketch = approximate_quantiles(probabilities, rank_error)
+        figures = column_figures(df, columns, n="count(1)", found=sketch)
+        blank = [None] * len(probabilities)
+        return {name: Quantiles(f["n"], f["found"] or blank) for name, f in figures.items()}
+
+    cells = _settled_cells(stack_numbers(df, columns), ["_slot"], probabilities)
+    counts, values = {}, {}
+    for slot, n, *held in cells.selectExpr("_slot", "_n", *map(_read_off, probabilities)).collect():
+        counts[slot] = n
+        values.update({(slot, i): value for i, value in enumerate(held) if value is not None})
+    places = range(len(probabilities))
+    return {
+        name: Quantiles(counts.get(slot, 0), [values.get((slot, i)) for i in places])
+        for slot, name in enumerate(columns)
+    }
+
+
+def quantile_table(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
+    """One row per column and probability, with the column's ``n`` and the exact ``value``."""
+    rows = [
+        {"column_name": name, "probability": probability, "n": found.n, "value": value}
+        for name, found in column_quantiles(df, columns, probabilities).items()
+        for probability, value in zip(probabilities, found.values)
+    ]
+    schema = "column_name string, probability double, n bigint, value double"
+    return small_table(df.sparkSession, rows, schema)
+
+
+def group_quantiles(
+    values: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]
+) -> DataFrame:
+    """One row per group, with one column per named probability: its exact quantile of ``_value``.
+
+    ``values`` comes from ``stack_numbers`` or ``grouped_numbers``. There may be any number of
+    groups, of any size.
+    """
+    wanted = list(probabilities.values())
+    _check(wanted)
+    quantiles = {name: f"max({_read_off(p)})" for name, p in probabilities.items()}
+    return _settled_cells(values, by, wanted).groupBy(*quote_all(by)).agg(*named(**quantiles))
+
+
+def approximate_quantiles(probabilities: Sequence[float], rank_error: float) -> str:
+    """The aggregate that sketches quantiles of ``_value``, with room for the error of merging."""
+    accuracy = round(4 / rank_error)
+    return f"percentile_approx(_value, {literal([float(p) for p in probabilities])}, {accuracy})"
+
+
+def _check(probabilities: Sequence[float]) -> None:
+    if not probabilities or not all(0 <= p <= 1 for p in probabilities):
+        raise ValueError(f"probabilities must lie between 0 and 1, not {list(probabilities)}")
+
+
+def _settled_cells(values: DataFrame, by: Sequence[str], wanted: Sequence[float]) -> DataFrame:
+    """The settled cells that hold the wanted positions.
+
+    A cell has ``_size`` values from ``_low`` to ``_high``. Of its group's ``_n`` values,
+    ``_before`` are smaller, and ``_next`` is the first that is larger.
+    """
+    values = values.selectExpr(*quote_all(by), "_value", f"{_LEADING_BITS} AS _leading")
+    is_wanted = " OR ".join(map(_holds, wanted))
+    cells = pin(_coarse_cells(values, by).where(is_wanted))
+    while not (unsettled := cells.where(_UNSETTLED)).isEmpty():
+        finer = _finer_cells(values, by, unsettled).where(is_wanted)
+        cells = cells.where(f"NOT ({_UNSETTLED})").unionByName(finer)
+        cells = pin(cells)
+    return cells
+
+
+def _coarse_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    keys = quote_all(by)
+    group = f"PARTITION BY {', '.join(keys)}"
+    return (
+        values.groupBy(*keys, "_leading")
+        .agg(*named(**_CELL_FIGURES))
+        .selectExpr(
+            "*",
+            f"sum(_size) OVER ({group}) AS _n",
+            f"sum(_size) OVER ({group} ORDER BY _low) - _size AS _before",
+            f"lead(_low) OVER ({group} ORDER BY _low) AS _next",
+        )
+    )
+
+
+def _finer_cells(values: DataFrame, by: Sequence[str], cells: DataFrame) -> DataFrame:
+    keys = quote_all(by)
+    parent = f"PARTITION BY {', '.join(keys)}, _before ORDER BY _low"
+    # Both extremes get cells of their own, so that every pass narrows, whatever the values are.
+    part = f"""
+        CASE _value WHEN _low THEN -1 WHEN _high THEN {_FINER_CELLS + 1}
+        ELSE floor((_value - _low) / (_high - _low) * {_FINER_CELLS}) END AS _part"""
+    return (
+        join_lookup(values, cells, ["_leading", *by])
+        .where("_value BETWEEN _low AND _high")
+        .groupBy(*keys, "_leading", "_n", "_before", "_next", F.expr(part))
+        .agg(*named(**_CELL_FIGURES))
+        .selectExpr(
+            *keys,
+            "_leading",
+            *_CELL_FIGURES,
+            "_n",
+            f"_before + sum(_size) OVER ({parent}) - _size AS _before",
+            f"coalesce(lead(_low) OVER ({parent}), _next) AS _next",
+        )
+    )
+
+
+def _position(probability: float) -> str:
+    return f"((_n - 1) * {double(probability)})"
+
+
+def _holds(probability: float) -> str:
+    return f"({_position(probability)} >= _before AND {_position(probability)} < _before + _size)"
+
+
+def _read_off(probability: float) -> str:
+    """The quantile, in the settled cell that holds its lower neighbour; null in other cells."""
+    position = _position(probability)
+    fraction = f"({position} - floor({position}))"
+
+    def between(lower: str, upper: str) -> str:
+        interpolated = f"least({lower} + ({upper} - {lower}) * {fraction}, {upper})"
+        return f"IF({fraction} = 0, {lower}, {interpolated})"
+
+    is_last = f"floor({position}) = _before + _size - 1"
+    value = f"IF({is_last}, {between('_high', '_next')}, {between('_low', '_high')})"
+    return f"IF({_holds(probability)}, {value}, NULL)"

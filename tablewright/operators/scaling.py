@@ -1,0 +1,53 @@
+"""Min-max scaling of plain columns. MLlib's scaler needs vectors and maps constants to 0.5."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame
+
+from tablewright.functions.schema import require_columns
+from tablewright.functions.sql import double, number
+from tablewright.operators.columnwise import column_extremes
+from tablewright.operators.projection import derive_columns, replace_columns
+from tablewright.operators.stages import Stage, setting
+
+SCALED = "_scaled"
+
+
+def scaled(column: str, bounds: Sequence[float] | None) -> str:
+    """``(x - min) / (max - min)``, unclipped. A zero range divides by 1; no bounds give null."""
+    if bounds is None:
+        return double(None)
+    low, high = bounds
+    return f"({number(column)} - {double(low)}) / {double(high - low or 1)}"
+
+
+class _ScalerStage(Stage):
+    suffix = setting("suffix", "append scaled columns under this suffix; if empty, replace them")
+    defaults = {"suffix": ""}
+
+
+class RangeScaler(_ScalerStage, Estimator):
+    """Learns the smallest and largest value of each of ``inputCols``."""
+
+    def _fit(self, dataset: DataFrame) -> RangeScalerModel:
+        extremes = column_extremes(dataset, self.getInputCols())
+        return self._copyValues(RangeScalerModel(ranges=extremes))
+
+
+class RangeScalerModel(_ScalerStage, Model):
+    """Maps the learned range of each column to 0..1. Values beyond it leave that interval."""
+
+    ranges = setting("ranges", "the minimum and maximum of each column that had a value")
+
+    @property
+    def bounds(self) -> dict[str, tuple[float, float]]:
+        return {name: tuple(ends) for name, ends in self.getOrDefault(self.ranges).items()}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        columns, suffix = self.getInputCols(), self.getOrDefault(self.suffix)
+        require_columns(dataset, columns)
+        expressions = {name + suffix: scaled(name, self.bounds.get(name)) for name in columns}
+        return (derive_columns if suffix else replace_columns)(dataset, expressions)

@@ -1,0 +1,136 @@
+"""Starting centres for k-means.
+
+Lloyd's algorithm ends in a local optimum, and trying many starts on a large table would cost many
+passes each. So Spark first condenses the points into a few thousand grid cells, each a mean with a
+weight. The starts are tried on those cells, and only the best is refined on the real points. The
+cells do not depend on how the input is ordered or divided, so neither do the clusters.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.moments import squared_deviations
+from tablewright.functions.sql import double, named
+from tablewright.workspace import cached
+
+MAX_CELLS = 16_384
+RESTARTS = 8
+
+# With more features than this, a grid of MAX_CELLS is too coarse to tell clusters apart.
+MAX_GRID_FEATURES = 6
+
+# The grid is made finer while the spread inside its cells exceeds this share of the inertia.
+_ACCEPTABLE_BLUR = 0.1
+
+_FINEST_GRID = 2**50
+_TRIAL_STEPS = 15
+_POLISH_STEPS = 200
+
+
+class _Cells(NamedTuple):
+    means: np.ndarray
+    weights: np.ndarray
+    blur: float
+
+
+def seed_centres(
+    points: DataFrame, extremes: Sequence[Sequence[float]], ks: Sequence[int], seed: int
+) -> list[np.ndarray]:
+    """For each ``k``, an array of that many centres, or one per distinct point if those are fewer.
+
+    ``points`` has one double column per feature, and ``extremes`` bounds each of them.
+    """
+    if len(extremes) > MAX_GRID_FEATURES:
+        return _parallel_seeds(points, ks, seed)
+    steps = _steps_per_axis(MAX_CELLS, len(extremes))
+    while True:
+        cells = _condense(points, extremes, steps)
+        trials = [_best_start(cells, k, seed) for k in ks]
+        is_sharp = cells.blur <= _ACCEPTABLE_BLUR * min(inertia for _, inertia in trials)
+        # Far outliers leave most cells empty, and then there is room for a finer grid.
+        finer = _steps_per_axis(MAX_CELLS / max(len(cells.weights), 1), len(extremes))
+        if is_sharp or finer < 2 or steps * finer > _FINEST_GRID:
+            return [centres for centres, _ in trials]
+        steps *= finer
+
+
+def _steps_per_axis(cells: float, dimensions: int) -> int:
+    return math.floor(cells ** (1 / dimensions))
+
+
+def _condense(points: DataFrame, extremes: Sequence[Sequence[float]], steps: int) -> _Cells:
+    width = (max(high - low for low, high in extremes) or 1) / steps
+    cell = {
+        f"cell_{name}": f"least(floor(({name} - {double(low)}) / {double(width)}), {steps - 1})"
+        for name, (low, _) in zip(points.columns, extremes)
+    }
+    figures = named(
+        weight="count(1)",
+        blur=" + ".join(map(squared_deviations, points.columns)),
+        **{name: f"avg({name})" for name in points.columns},
+    )
+    table = points.groupBy(*named(**cell)).agg(*figures).toArrow()
+    table = table.sort_by([(name, "ascending") for name in cell])
+    means = np.column_stack([table[name].to_numpy() for name in points.columns])
+    return _Cells(means, table["weight"].to_numpy().astype(float), table["blur"].to_numpy().sum())
+
+
+def _best_start(cells: _Cells, k: int, seed: int) -> tuple[np.ndarray, float]:
+    if len(cells.weights) <= k:
+        return cells.means, 0.0
+    random = np.random.default_rng([seed, k])
+    trials = [_improve(cells, _spread_out(cells, k, random), _TRIAL_STEPS) for _ in range(RESTARTS)]
+    # In single precision, rounding in the cell means cannot decide between equally good trials.
+    centres, _ = min(trials, key=lambda trial: np.float32(trial[1]))
+    return _improve(cells, centres, _POLISH_STEPS)
+
+
+def _spread_out(cells: _Cells, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on the weighted cells."""
+    chosen = [random.choice(len(cells.weights), p=cells.weights / cells.weights.sum())]
+    gaps = _distances(cells, cells.means[chosen])[0]
+    while len(chosen) < k:
+        pull = gaps * cells.weights
+        candidates = random.choice(len(pull), size=2 + int(math.log(k)), p=pull / pull.sum())
+        outcomes = np.minimum(gaps, _distances(cells, cells.means[candidates]))
+        best = np.argmin((outcomes * cells.weights).sum(axis=1).astype(np.float32))
+        chosen.append(candidates[best])
+        gaps = outcomes[best]
+    return cells.means[chosen]
+
+
+def _improve(cells: _Cells, centres: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
+    k = len(centres)
+    for _ in range(steps):
+        owners = _distances(cells, centres).argmin(axis=0)
+        mass = np.bincount(owners, cells.weights, k)[:, None]
+        sums = np.column_stack([np.bincount(owners, x * cells.weights, k) for x in cells.means.T])
+        moved = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres, float((_distances(cells, centres).min(axis=0) * cells.weights).sum())
+
+
+def _distances(cells: _Cells, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, with one row per centre and one column per cell."""
+    return sum((c[:, None] - x) ** 2 for c, x in zip(centres.T, cells.means.T))
+
+
+def _parallel_seeds(points: DataFrame, ks: Sequence[int], seed: int) -> list[np.ndarray]:
+    """Starts from MLlib's k-means||, which suits many features but depends on the partitioning."""
+    if points.isEmpty():
+        return [np.empty((0, len(points.columns))) for _ in ks]
+    features = array_to_vector(F.array(*points.columns)).alias("features")
+    with cached(points.select(features)) as vectors:
+        fits = [KMeans(k=max(k, 2), seed=seed, maxIter=1).fit(vectors) for k in ks]
+        return [np.array(fit.clusterCenters()[:k]) for fit, k in zip(fits, ks)]

@@ -1,0 +1,222 @@
+"""Finding groups of similar rows with k-means, labelling rows, and describing the groups."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from statistics import fmean
+
+import numpy as np
+from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
+
+from tablewright.functions.distance import nearest, squared_distances
+from tablewright.functions.moments import squared_deviations
+from tablewright.functions.schema import require_columns
+from tablewright.functions.sql import array_of, double, literal, named, number, quote
+from tablewright.operators.columnwise import collect_slots, column_extremes
+from tablewright.operators.evaluation import beats
+from tablewright.operators.kmeans import MAX_ITERATIONS, Fit, cluster_totals, refine
+from tablewright.operators.missing import drop_incomplete
+from tablewright.operators.projection import derive_columns
+from tablewright.operators.scaling import SCALED, scaled
+from tablewright.operators.seeding import seed_centres
+from tablewright.operators.splits import SPLIT, Splits
+from tablewright.operators.stages import Stage, setting
+from tablewright.workspace import small_table
+
+CLUSTER = "cluster_assigned"
+
+TOLERANCE = 1e-3
+
+
+class _FeatureSpace:
+    """The complete rows of some columns as points, min-max scaled if asked for."""
+
+    def __init__(self, df: DataFrame, columns: Sequence[str], scale: bool) -> None:
+        found = column_extremes(df, columns)
+        self.ranges = found if scale else None
+        self.extremes = [(0.0, 1.0) if scale else found.get(name, (0.0, 0.0)) for name in columns]
+        axes = {f"x{place}": sql for place, sql in enumerate(_coordinates(columns, self.ranges))}
+        self.points = drop_incomplete(df, columns).select(*named(**axes))
+
+    def seeds(self, ks: Sequence[int], seed: int) -> list[np.ndarray]:
+        if not ks or min(ks) < 1:
+            raise ValueError(f"the number of clusters must be at least 1, not {list(ks)}")
+        return seed_centres(self.points, self.extremes, ks, seed)
+
+    def refine(self, starts: Sequence[np.ndarray], tolerance: float, limit: int) -> list[Fit]:
+        widest = max(high - low for low, high in self.extremes) or 1
+        return refine(self.points, starts, tolerance * widest, limit)
+
+
+def _coordinates(columns: Sequence[str], ranges: dict | None) -> list[str]:
+    if ranges is None:
+        return [number(name) for name in columns]
+    return [scaled(name, ranges.get(name)) for name in columns]
+
+
+class Segmenter(Stage, Estimator):
+    """Learns k-means centres from the rows that have all of ``inputCols``.
+
+    Clusters are numbered by their centres' ascending coordinates, and there are fewer than ``k``
+    only if there are fewer distinct points. With ``startCentres`` they keep those centres' numbers
+    instead, so that a cluster means the same after a refit on fresh data.
+    """
+
+    k = setting("k", "the number of clusters")
+    startCentres = setting("startCentres", "centres to start from, in place of k")
+    scale = setting("scale", "min-max scale each column over its known values first")
+    seed = setting("seed", "the seed for choosing starts")
+    tolerance = setting("tolerance", "stop when no centre moves over this share of the widest range")
+    maxIter = setting("maxIter", "stop after this many iterations at the latest")
+    defaults = {"scale": True, "seed": 0, "tolerance": TOLERANCE, "maxIter": MAX_ITERATIONS}
+
+    def _fit(self, dataset: DataFrame) -> SegmentModel:
+        value, columns = self.getOrDefault, self.getInputCols()
+        is_warm = self.isSet(self.startCentres)
+        if is_warm == self.isSet(self.k):
+            raise ValueError("give either k or startCentres")
+        if is_warm and any(len(centre) != len(columns) for centre in value(self.startCentres)):
+            raise ValueError(f"every starting centre needs {len(columns)} coordinates")
+        space = _FeatureSpace(dataset, columns, value(self.scale))
+        if is_warm:
+            starts = [np.array(value(self.startCentres), dtype=float)]
+        else:
+            starts = space.seeds([value(self.k)], value(self.seed))
+        (fit,) = space.refine(starts, value(self.tolerance), value(self.maxIter))
+        centres = fit.centres.tolist()
+        return SegmentModel(
+            inputCols=columns,
+            ranges=space.ranges,
+            clusterCentres=centres if is_warm else sorted(centres),
+            iterationsRun=fit.iterations,
+        )
+
+
+class SegmentModel(Stage, Model):
+    """Labels rows with their nearest centre, the lower number on ties, without any shuffle.
+
+    It appends ``<column>_scaled`` if it scales, then ``cluster_assigned`` and ``sq_distance``. Those
+    two are null for a row that lacks a feature. It works on streams too.
+    """
+
+    ranges = setting("ranges", "each column's minimum and maximum, or None to leave them unscaled")
+    clusterCentres = setting("clusterCentres", "the centres in cluster order, in scaled coordinates")
+    iterationsRun = setting("iterationsRun", "how many iterations the fit took")
+    defaults = {"ranges": None, "iterationsRun": 0}
+
+    @property
+    def centres(self) -> list[list[float]]:
+        return self.getOrDefault(self.clusterCentres)
+
+    @property
+    def iterations(self) -> int:
+        return self.getOrDefault(self.iterationsRun)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        columns, ranges = self.getInputCols(), self.getOrDefault(self.ranges)
+        require_columns(dataset, columns)
+        point = _coordinates(columns, ranges)
+        if ranges is not None:
+            dataset = derive_columns(dataset, {c + SCALED: sql for c, sql in zip(columns, point)})
+            point = [quote(name + SCALED) for name in columns]
+        centres = [[double(x) for x in centre] for centre in self.centres or [[None] * len(point)]]
+        measured = derive_columns(dataset, {"_distances": squared_distances(point, centres)})
+        labels = {CLUSTER: nearest("_distances"), "sq_distance": "array_min(_distances)"}
+        return derive_columns(measured, labels).drop("_distances")
+
+    def with_centres(self, labelled: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Append the coordinates of each row's centre under the given names."""
+        per_axis = (literal([centre[axis] for centre in self.centres]) for axis in range(len(names)))
+        lookups = (f"get(CAST({values} AS ARRAY<DOUBLE>), {CLUSTER})" for values in per_axis)
+        return derive_columns(labelled, dict(zip(names, lookups)))
+
+    def profile(self, dataset: DataFrame, **aggregates: str) -> DataFrame:
+        """One row per cluster, empty ones too, with ``n_rows``, ``inertia`` and the aggregates.
+
+        ``n_total`` and ``total_inertia`` are the sums over all clusters.
+        """
+        figures = named(n_rows="count(1)", inertia="sum(sq_distance)", **aggregates)
+        labelled = self.transform(drop_incomplete(dataset, self.getInputCols()))
+        per_cluster = labelled.groupBy(CLUSTER).agg(*figures)
+        rows = collect_slots(per_cluster, len(self.centres), slot=CLUSTER)
+        for row in rows:
+            row["inertia"] = row["inertia"] or 0.0
+        totals = {
+            "n_total": sum(row["n_rows"] for row in rows),
+            "total_inertia": sum(row["inertia"] for row in rows),
+        }
+        schema = StructType(
+            [*per_cluster.schema, *StructType.fromDDL("n_total bigint, total_inertia double")]
+        )
+        return small_table(dataset.sparkSession, [row | totals for row in rows], schema)
+
+    def against_labels(self, dataset: DataFrame, label: str) -> DataFrame:
+        """For every known label and every cluster: ``n_rows``, ``label_rows`` and their ``share``."""
+        labelled = self.transform(drop_incomplete(dataset, [label, *self.getInputCols()]))
+        counts = array_of(f"count_if({CLUSTER} = {place})" for place in range(len(self.centres)))
+        return (
+            labelled.groupBy(quote(label))
+            .agg(*named(counts=f"CAST({counts} AS ARRAY<BIGINT>)", label_rows="count(1)"))
+            .selectExpr(quote(label), f"posexplode(counts) AS ({CLUSTER}, n_rows)", "label_rows")
+            .selectExpr("*", "n_rows / label_rows AS share")
+        )
+
+
+def cluster_lift(model: SegmentModel, splits: Splits, target: str) -> DataFrame:
+    """Per set, whether the clusters' means on train predict ``target`` better than train's mean.
+
+    A cluster without a known target on train predicts that overall mean too. Both errors follow
+    from the count, mean and spread of each cluster in each set, so one pass is enough.
+    """
+    y = number(target)
+    cells = (
+        model.transform(drop_incomplete(splits.rows, target))
+        .groupBy(SPLIT, CLUSTER)
+        .agg(*named(n="count(1)", mean=f"avg({y})", squares=squared_deviations(y)))
+        .collect()
+    )
+    train = [cell for cell in cells if cell[SPLIT] == "train"]
+    means = {cell[CLUSTER]: cell.mean for cell in train if cell[CLUSTER] is not None}
+    overall = fmean([c.mean for c in train], [c.n for c in train]) if train else None
+    rows = []
+    for name in splits.sizes:
+        own = [cell for cell in cells if cell[SPLIT] == name]
+        rows.append({SPLIT: name, "n": sum(cell.n for cell in own)})
+        if own and train:
+            guesses = [means.get(cell[CLUSTER], overall) for cell in own]
+            rows[-1]["rmse_cluster"] = _rmse_of_constants(own, guesses)
+            rows[-1]["rmse_baseline"] = _rmse_of_constants(own, [overall] * len(own))
+    schema = f"{SPLIT} string, n bigint, rmse_cluster double, rmse_baseline double"
+    errors = small_table(splits.rows.sparkSession, rows, schema)
+    return errors.selectExpr("*", f"{beats('rmse_cluster', 'rmse_baseline')} AS better")
+
+
+def _rmse_of_constants(cells: Sequence[Row], guesses: Sequence[float]) -> float:
+    errors = (c.squares + c.n * (c.mean - guess) ** 2 for c, guess in zip(cells, guesses))
+    return math.sqrt(math.fsum(errors) / sum(cell.n for cell in cells))
+
+
+def elbow_curve(
+    df: DataFrame, columns: Sequence[str], ks: Sequence[int], scale: bool = True, seed: int = 0
+) -> DataFrame:
+    """For each ``k``: the rows used, the k-means ``inertia`` on them, and the sorted ``centres``.
+
+    The whole sweep shares its passes, so it reads the data about as often as a single fit does.
+    """
+    space = _FeatureSpace(df, columns, scale)
+    fits = space.refine(space.seeds(ks, seed), TOLERANCE, MAX_ITERATIONS)
+    centre_sets = [fit.centres for fit in fits]
+    rows = [
+        {
+            "k": k,
+            "n_rows": int(totals.sizes.sum()),
+            "inertia": totals.inertias.sum(),
+            "centres": sorted(centres.tolist()),
+        }
+        for k, centres, totals in zip(ks, centre_sets, cluster_totals(space.points, centre_sets))
+    ]
+    schema = "k int, n_rows bigint, inertia double, centres array<array<double>>"
+    return small_table(df.sparkSession, rows, schema)

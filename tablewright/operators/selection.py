@@ -1,0 +1,175 @@
+"""Choosing features for a linear model, and fitting one.
+
+One Spark pass reduces the table to its means and covariances. They determine every least-squares
+fit on any subset of the features, so trying subsets never goes back to the rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, Row
+
+from tablewright.functions.schema import require_columns
+from tablewright.functions.sql import double, number
+from tablewright.operators.correlation import pair_moments
+from tablewright.operators.missing import drop_incomplete
+from tablewright.operators.projection import derive_columns
+from tablewright.operators.stages import Stage, setting
+from tablewright.workspace import small_table
+
+# A direction of the correlation matrix with less weight than this is an exact dependence.
+_COLLINEAR = 1e-11
+
+
+class LinearModel(Stage, Model):
+    """Appends ``prediction``: the intercept plus each feature times its coefficient."""
+
+    offset = setting("offset", "the intercept, or None if there was no row to fit")
+    slopes = setting("slopes", "the coefficients, in the order of inputCols")
+
+    @property
+    def intercept(self) -> float | None:
+        return self.getOrDefault(self.offset)
+
+    @property
+    def coefficients(self) -> dict[str, float]:
+        return dict(zip(self.getInputCols(), self.getOrDefault(self.slopes)))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, self.getInputCols())
+        terms = [f"{double(slope)} * {number(name)}" for name, slope in self.coefficients.items()]
+        return derive_columns(dataset, {"prediction": " + ".join([double(self.intercept), *terms])})
+
+
+@dataclass(frozen=True)
+class Covariances:
+    """The joint moments of features and a target, over the rows in which all of them are known."""
+
+    target: str
+    pairs: dict[frozenset[str], Row]
+
+    @classmethod
+    def of(cls, df: DataFrame, features: Sequence[str], target: str) -> Covariances:
+        columns = [*features, target]
+        pairs = list(combinations_with_replacement(columns, 2))
+        moments = pair_moments(drop_incomplete(df, columns), pairs).collect()
+        return cls(target, {frozenset((row.col_a, row.col_b)): row for row in moments})
+
+    @property
+    def n(self) -> int:
+        return self._pair(self.target).n
+
+    def correlation(self, feature: str) -> float:
+        """Pearson's r with the target; 0 if either is constant."""
+        return self._pair(feature, self.target).r or 0.0
+
+    def least_squares(self, features: Sequence[str]) -> LinearModel:
+        """The unpenalised fit with an intercept; of several, the one with the smallest slopes."""
+        slopes = dict.fromkeys(features, 0.0)
+        varying = [name for name in features if self._pair(name).var_a]
+        if varying and self._pair(self.target).var_a:
+            slopes.update(zip(varying, self._solve(varying).tolist()))
+        intercept = None
+        if self.n:
+            explained = sum(slope * self._pair(name).mean_a for name, slope in slopes.items())
+            intercept = self._pair(self.target).mean_a - explained
+        return LinearModel(inputCols=list(features), offset=intercept, slopes=list(slopes.values()))
+
+    def _pair(self, *names: str) -> Row:
+        return self.pairs[frozenset(names)]
+
+    def _solve(self, features: Sequence[str]) -> np.ndarray:
+        """Solve in standard units, where rank does not depend on the features' own units."""
+        spread = np.sqrt([self._pair(name).var_a for name in features])
+        correlations = np.array([[self._pair(a, b).r for b in features] for a in features])
+        with_target = np.array([self._pair(name, self.target).covariance for name in features])
+        weights, directions = np.linalg.eigh(correlations)
+        is_real = weights > _COLLINEAR * weights[-1]
+        real, free = directions[:, is_real], directions[:, ~is_real] / spread[:, None]
+        slopes = real @ (real.T @ (with_target / spread) / weights[is_real]) / spread
+        return slopes - free @ np.linalg.lstsq(free, slopes)[0]
+
+
+class Selection(NamedTuple):
+    """The chosen features in input order, one row of evidence per candidate, and a fit on them."""
+
+    features: list[str]
+    report: DataFrame
+    model: LinearModel
+
+
+def select_k_best(df: DataFrame, features: Sequence[str], target: str, k: int) -> Selection:
+    """Choose the ``k`` features that, each taken alone, explain most of the target.
+
+    The later feature wins a tie. The reported ``f_score`` is that of a one-variable regression; it
+    is null for a perfect fit, and 0 for a constant or for fewer than three rows.
+    """
+    _check_count(k, features)
+    moments = Covariances.of(df, features, target)
+    scores = [_f_score(moments.correlation(name), moments.n) for name in features]
+    best = sorted(range(len(features)), key=lambda place: (scores[place], place))[-k:]
+    chosen = [name for place, name in enumerate(features) if place in best]
+    rows = [
+        {
+            "feature": name,
+            "position": place,
+            "n": moments.n,
+            "f_score": score if math.isfinite(score) else None,
+            "selected": place in best,
+        }
+        for place, (name, score) in enumerate(zip(features, scores))
+    ]
+    schema = "feature string, position int, n bigint, f_score double, selected boolean"
+    report = small_table(df.sparkSession, rows, schema)
+    return Selection(chosen, report, moments.least_squares(chosen))
+
+
+def eliminate_features(df: DataFrame, features: Sequence[str], target: str, k: int) -> Selection:
+    """Refit and drop the feature with the smallest absolute coefficient until ``k`` are left.
+
+    Features are not scaled, so their units matter. The earlier feature loses a tie. The chosen ones
+    have ``ranking`` 1, the last one dropped 2, and so on.
+    """
+    _check_count(k, features)
+    moments = Covariances.of(df, features, target)
+    remaining, ranking, coefficient = list(features), {}, {}
+    while True:
+        model = moments.least_squares(remaining)
+        coefficient.update(model.coefficients)
+        if len(remaining) == k:
+            break
+        weakest = min(remaining, key=lambda name: abs(coefficient[name]))
+        ranking[weakest] = len(remaining) - k + 1
+        remaining.remove(weakest)
+    rows = [
+        {
+            "feature": name,
+            "position": place,
+            "n": moments.n,
+            "ranking": ranking.get(name, 1),
+            "selected": name in remaining,
+            "coefficient": coefficient[name],
+        }
+        for place, name in enumerate(features)
+    ]
+    schema = """feature string, position int, n bigint, ranking int, selected boolean,
+        coefficient double"""
+    return Selection(remaining, small_table(df.sparkSession, rows, schema), model)
+
+
+def _f_score(r: float, n: int) -> float:
+    if n < 3:
+        return 0.0
+    return math.inf if abs(r) == 1 else r * r / (1 - r * r) * (n - 2)
+
+
+def _check_count(k: int, features: Sequence[str]) -> None:
+    if not 1 <= k <= len(features):
+        raise ValueError(f"cannot choose {k} of {len(features)} features")

@@ -1,0 +1,141 @@
+"""Random splits of exact sizes that are the same on every run and for every partitioning.
+
+Each row *draws* a 64-bit number from its key and the seed. The rows with the smallest draws are the
+test set, the next ones the validation set. The draws at which to cut are found by counting draws by
+their leading bits, usually in two narrow passes. After that a row's set is a plain expression: the
+table is neither sorted nor shuffled, and a task that runs again gives the same answer.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+from functools import partial
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row
+
+from tablewright.functions.schema import Names, as_list, require_columns, require_distinct_names
+from tablewright.functions.sql import literal, named
+from tablewright.operators.duplicates import fingerprint, identify_rows
+from tablewright.sources.outputs import deliver
+from tablewright.workspace import concurrently, stage
+
+SPLIT = "split"
+
+_BITS_PER_PASS = 12
+
+
+@dataclass(frozen=True)
+class Splits:
+    """A table whose ``split`` column names each row's set, and the size of every set."""
+
+    rows: DataFrame
+    sizes: Mapping[str, int]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.sizes:
+            raise KeyError(f"there is no {name} set, only {', '.join(self.sizes)}")
+        return self.rows.where(f"{SPLIT} = {literal(name)}").drop(SPLIT)
+
+    @property
+    def train(self) -> DataFrame:
+        return self["train"]
+
+    @property
+    def validate(self) -> DataFrame:
+        return self["validate"]
+
+    @property
+    def test(self) -> DataFrame:
+        return self["test"]
+
+    @property
+    def shapes(self) -> dict[str, tuple[int, int]]:
+        """The numbers of rows and columns of each set."""
+        return {name: (size, len(self.rows.columns) - 1) for name, size in self.sizes.items()}
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Splits:
+        """Apply a step that keeps every row, such as a model fitted on train, to all the sets."""
+        return Splits(step(self.rows), self.sizes)
+
+    def save(self, path: str) -> None:
+        """Write each set as a table of its own below ``path``."""
+        deliver(path, **{name: self[name] for name in self.sizes})
+
+
+def train_test_split(
+    df: DataFrame, key: Names = (), test_size: float = 0.3, seed: int = 42
+) -> Splits:
+    """Hold out ``test_size`` of the rows, rounded up.
+
+    A table without a ``key`` is shuffled once and staged, so that repeated rows can draw apart.
+    """
+    return _split(df, as_list(key), {"test": test_size}, seed)
+
+
+def train_validate_test_split(
+    df: DataFrame,
+    key: Names = (),
+    test_size: float = 0.2,
+    validate_size: float = 0.3,
+    seed: int = 123,
+) -> Splits:
+    """Hold out ``test_size`` of the rows, then ``validate_size`` of the rest, both rounded up."""
+    return _split(df, as_list(key), {"test": test_size, "validate": validate_size}, seed)
+
+
+def _split(df: DataFrame, key: list[str], held_out: Mapping[str, float], seed: int) -> Splits:
+    if not all(0 < share < 1 for share in held_out.values()):
+        raise ValueError(f"sizes must lie strictly between 0 and 1, not {dict(held_out)}")
+    require_columns(df, key)
+    require_distinct_names([*df.columns, SPLIT])
+    if not key:
+        identified = stage(identify_rows(df, "_row_id"))
+        splits = _split(identified, ["_row_id"], held_out, seed)
+        return splits.transform(lambda rows: rows.drop("_row_id"))
+
+    draw = f"xxhash64({fingerprint(df.schema[name] for name in key)}, {int(seed)}L)"
+    draws = df.selectExpr(f"{draw} AS draw")
+    cells = _count_draws(draws, 64 - _BITS_PER_PASS)
+    sizes = _set_sizes(sum(cell.size for cell in cells), held_out)
+    ends = accumulate(sizes[name] for name in held_out)
+    cuts = concurrently(df.sparkSession, [partial(_nth_draw, draws, cells, end) for end in ends])
+    sets = " ".join(
+        f"WHEN {draw} <= {literal(cut)} THEN {literal(name)}" for name, cut in zip(held_out, cuts)
+    )
+    labelled = df.selectExpr("*", f"CASE {sets} ELSE 'train' END AS {SPLIT}")
+    return Splits(labelled, sizes)
+
+
+def _set_sizes(n_rows: int, held_out: Mapping[str, float]) -> dict[str, int]:
+    """Give each held-out set its share of the rows still left, and train the rest."""
+    sizes, left = {}, n_rows
+    for name, share in held_out.items():
+        sizes[name] = math.ceil(Fraction(str(share)) * left)
+        left -= sizes[name]
+    return {"train": left, **dict(reversed(sizes.items()))}
+
+
+def _count_draws(draws: DataFrame, ignored_bits: int) -> list[Row]:
+    """Count and extremes of the draws per value of their leading bits, in rising order."""
+    cells = draws.groupBy(*named(leading=f"shiftright(draw, {ignored_bits})"))
+    return sorted(cells.agg(*named(size="count(1)", low="min(draw)", high="max(draw)")).collect())
+
+
+def _nth_draw(draws: DataFrame, cells: Sequence[Row], n: int) -> int | None:
+    """The ``n``-th smallest draw within ``cells``, counting from 1; ``None`` if there are none."""
+    for cell in cells:
+        if n > cell.size:
+            n -= cell.size
+        elif n == cell.size:
+            return cell.high
+        elif cell.low == cell.high:
+            raise ValueError("rows share a key, so the sizes cannot be exact; split without a key")
+        else:
+            varying_bits = (cell.low ^ cell.high).bit_length()
+            inside = draws.where(f"draw BETWEEN {cell.low} AND {cell.high}")
+            return _nth_draw(draws, _count_draws(inside, max(varying_bits - _BITS_PER_PASS, 0)), n)
+    return None

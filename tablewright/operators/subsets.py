@@ -1,0 +1,48 @@
+"""A table divided into one subset per value of a column."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.sql import named, quote
+from tablewright.operators.missing import drop_incomplete
+
+_FOLDER = "subset_digest"
+
+
+@dataclass(frozen=True)
+class Subsets:
+    """The subsets of ``table`` by ``column``. Rows in which it is missing belong to none."""
+
+    table: DataFrame
+    column: str
+
+    def __getitem__(self, value: object) -> DataFrame:
+        return self.table.where(F.col(quote(self.column)) == value)
+
+    def summarise(self, **aggregates: str) -> DataFrame:
+        """One row per subset with its value, ``n_rows`` and the given SQL aggregates."""
+        members = drop_incomplete(self.table, self.column)
+        return members.groupBy(quote(self.column)).agg(*named(n_rows="count(1)", **aggregates))
+
+    def save(self, path: str) -> None:
+        """Write one folder per subset, for :func:`read_subset`.
+
+        Folders are named by a digest, because the value itself may be empty, very long or differ
+        from another only in case. Rebalancing splits large subsets and gathers small ones.
+        """
+        members = drop_incomplete(self.table, self.column)
+        filed = members.withColumn(_FOLDER, _digest(F.col(quote(self.column))))
+        filed.hint("rebalance", _FOLDER).write.partitionBy(_FOLDER).parquet(path)
+
+
+def read_subset(spark: SparkSession, path: str, value: object) -> DataFrame:
+    """Read one saved subset without scanning the rows of the others."""
+    return spark.read.parquet(path).where(F.col(_FOLDER) == _digest(F.lit(value))).drop(_FOLDER)
+
+
+def _digest(value: Column) -> Column:
+    return F.concat(F.lit("sha256-"), F.sha2(value.cast("string"), 256))

@@ -1,0 +1,121 @@
+"""The whole profile of a table, as separate tables and as one long report."""
+
+from __future__ import annotations
+
+from functools import cached_property, reduce
+
+from pyspark.sql import DataFrame
+
+from tablewright.functions.schema import Names, as_list, category_columns, numeric_columns
+from tablewright.functions.sql import literal, rows_of
+from tablewright.operators import missing, profile
+from tablewright.operators.histograms import binned_counts
+from tablewright.operators.ordering import ascending
+from tablewright.sources.outputs import deliver
+from tablewright.workspace import concurrently
+
+PREVIEW_ROWS = 3
+
+
+class Summary:
+    """A table's profile. Each part is computed when it is first asked for.
+
+    The table is read several times, so stage it first if it is costly to compute.
+    """
+
+    def __init__(self, df: DataFrame, key: Names = ()) -> None:
+        self._df = df
+        self._key = as_list(key)
+        self._measures = numeric_columns(df, exclude=key)
+
+    @cached_property
+    def preview(self) -> DataFrame:
+        """A few rows: the first in key order if there is a key."""
+        ordered = self._df.orderBy(*map(ascending, self._key)) if self._key else self._df
+        return ordered.limit(PREVIEW_ROWS)
+
+    @cached_property
+    def columns(self) -> DataFrame:
+        """The columns with their types, kinds and numbers of known values."""
+        return profile.table_info(self._df, self._key)
+
+    @cached_property
+    def statistics(self) -> DataFrame:
+        """Mean, deviation, extremes and exact quartiles of the measures."""
+        return profile.describe(self._df, self._measures)
+
+    @cached_property
+    def values(self) -> DataFrame:
+        """The frequency of every value of the categories."""
+        return profile.value_counts(self._df, category_columns(self._df, exclude=self._key))
+
+    @cached_property
+    def bins(self) -> DataFrame:
+        """Ten-bin counts of the measures."""
+        return binned_counts(self._df, self._measures)
+
+    @cached_property
+    def nulls_by_col(self) -> DataFrame:
+        """Missing values per column."""
+        return missing.nulls_by_col(self._df, self._key)
+
+    @cached_property
+    def nulls_by_row(self) -> DataFrame:
+        """Missing values per row."""
+        return missing.nulls_by_row(self._df, self._key)
+
+    @cached_property
+    def report(self) -> DataFrame:
+        """All figures as rows of ``section``, ``column_name``, ``item`` and ``value``."""
+        statistics, bins = concurrently(
+            self._df.sparkSession, [lambda: self.statistics, lambda: self.bins]
+        )
+        gaps = f"{missing.missing_in_row(self._df, self._key)} AS gaps"
+        gap_counts = self._df.selectExpr(gaps).groupBy("gaps").count()
+        sections = {
+            "info": _as_items(
+                missing.missing_counts(self._df, self._key),
+                non_null="n_rows - num_rows_missing",
+                missing="num_rows_missing",
+                percent_missing="percent_rows_missing",
+            ),
+            "describe": _as_items(
+                statistics,
+                mean="mean",
+                std="std",
+                min="min_value",
+                q1="q1",
+                median="median",
+                q3="q3",
+                max="max_value",
+            ),
+            "values": self.values,
+            "bins": bins.selectExpr("column_name", "bin", "n"),
+            "row_nulls": gap_counts.selectExpr("'*'", "gaps", "count"),
+        }
+        return reduce(DataFrame.union, (_as_section(*section) for section in sections.items()))
+
+    def save(self, path: str) -> None:
+        """Write the report, and the parts that it does not contain, below ``path``."""
+        deliver(
+            path,
+            report=self.report,
+            preview=self.preview,
+            columns=self.columns,
+            nulls_by_col=self.nulls_by_col,
+            nulls_by_row=self.nulls_by_row,
+        )
+
+
+def _as_items(per_column: DataFrame, **items: str) -> DataFrame:
+    rows = [{"item": literal(item), "value": f"double({sql})"} for item, sql in items.items()]
+    return per_column.selectExpr("column_name", rows_of(rows))
+
+
+def _as_section(name: str, triples: DataFrame) -> DataFrame:
+    return triples.toDF("column_name", "item", "value").selectExpr(
+        f"{literal(name)} AS section",
+        "column_name",
+        "CAST(item AS STRING) AS item",
+        "CAST(value AS DOUBLE) AS value",
+    )

@@ -1,0 +1,69 @@
+"""From a table with gaps and categories to the feature vectors that MLlib trains on."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.moments import variance
+from tablewright.functions.schema import category_columns, known, numeric_columns, require_columns
+from tablewright.functions.sql import array_of, double, literal, number
+from tablewright.operators.columnwise import column_figures
+from tablewright.operators.profile import value_counts
+from tablewright.operators.projection import select_columns
+from tablewright.operators.stages import Stage, setting
+from tablewright.workspace import concurrently
+
+
+class Vectorizer(Stage, Estimator):
+    """Learns each measure's mean and deviation, and each category's most frequent levels."""
+
+    levelsPerColumn = setting("levelsPerColumn", "how many levels get an indicator of their own")
+    defaults = {"levelsPerColumn": 50}
+
+    def _fit(self, dataset: DataFrame) -> VectorizerModel:
+        inputs = select_columns(dataset, self.getInputCols())
+        spread = f"sqrt({variance('_value')})"
+        figures, levels = concurrently(
+            dataset.sparkSession,
+            [
+                lambda: column_figures(inputs, numeric_columns(inputs), mean="avg(_value)", std=spread),
+                lambda: self._frequent_levels(inputs, category_columns(inputs)),
+            ],
+        )
+        moments = [[name, f["mean"], f["std"] or 1.0] for name, f in figures.items()]
+        return VectorizerModel(inputCols=inputs.columns, moments=moments, levels=levels)
+
+    def _frequent_levels(self, df: DataFrame, columns: Sequence[str]) -> list[list[str]]:
+        # Spark applies this limit in each task before the window's shuffle.
+        place = "row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS place"
+        ranked = value_counts(df, columns).selectExpr("column_name", "value", place)
+        frequent = ranked.where(F.col("place") <= self.getOrDefault(self.levelsPerColumn))
+        return sorted([row.column_name, row.value] for row in frequent.collect())
+
+
+class VectorizerModel(Stage, Model):
+    """Appends ``features``: the standardised measures, then one indicator per learned level.
+
+    No row is lost. A missing number takes the learned mean, and a missing, rare or unseen level
+    gives all zeros.
+    """
+
+    moments = setting("moments", "name, mean and standard deviation of each measure")
+    levels = setting("levels", "column and level of each indicator")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, self.getInputCols())
+        measures = [
+            f"coalesce(({number(name)} - {double(mean)}) / {double(std)}, 0D)"
+            for name, mean, std in self.getOrDefault(self.moments)
+        ]
+        indicators = [
+            f"double(string({known(dataset.schema[name])}) <=> {literal(level)})"
+            for name, level in self.getOrDefault(self.levels)
+        ]
+        return dataset.withColumn("features", array_to_vector(F.expr(array_of(measures + indicators))))
