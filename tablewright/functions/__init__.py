@@ -1,5 +1,4 @@
-"""Builders of Spark SQL expressions, and helpers that inspect schemas.
+"""Column expressions that the operators share, and helpers that inspect schemas.
 
-Expressions are passed around as SQL text. A table of hundreds of columns then costs one call into
-the JVM per output column rather than one per operation, and everything stays in Catalyst.
+Nothing here runs a Spark job.
 """

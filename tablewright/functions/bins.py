@@ -10,21 +10,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from tablewright.functions.sql import double, literal, number
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tablewright.functions.columns import number
 
-def bin_index(value: str, lower_edges: Sequence[str], right_closed: bool = False) -> str:
-    """The zero-based bin of a value, by binary search. The outermost bins are open-ended."""
-    beyond = ">" if right_closed else ">="
 
-    def search(first: int, last: int) -> str:
-        if first == last:
-            return str(first)
-        middle = (first + last + 1) // 2
-        above, below = search(middle, last), search(first, middle - 1)
-        return f"IF({value} {beyond} {lower_edges[middle]}, {above}, {below})"
-
-    return f"IF({value} IS NULL, NULL, {search(0, len(lower_edges) - 1)})"
+def bin_index(
+    value: Column, inner_edges: Sequence[Column | float], right_closed: bool = False
+) -> Column:
+    """The zero-based bin of a value; null if it is. The outermost bins are open-ended."""
+    index = F.when(value.isNull(), None)
+    for place, edge in enumerate(inner_edges):
+        index = index.when(value <= edge if right_closed else value < edge, place)
+    return index.otherwise(len(inner_edges))
 
 
 @dataclass(frozen=True)
@@ -52,13 +51,13 @@ class Axis:
     def edges(self) -> list[float]:
         return [self.low + i * self.width for i in range(self.bins)] + [self.high]
 
-    def index(self, value: str) -> str:
+    def index(self, value: Column) -> Column:
         """The bin of a value. A bin holds its lower edge, and the last one its upper edge too."""
-        return bin_index(value, [double(edge) for edge in self.edges[:-1]])
+        return bin_index(value, self.edges[1:-1])
 
-    def lower_edge(self, index: str) -> str:
+    def lower_edge(self, index: Column) -> Column:
         """The lower edge of the bin with the given number."""
-        return f"{double(self.low)} + {index} * {double(self.width)}"
+        return self.low + index * self.width
 
 
 @dataclass(frozen=True)
@@ -81,12 +80,13 @@ class Bands:
             return list(self.labels)
         return [f"({low}, {high}]" for low, high in pairwise(self.edges)]
 
-    def place(self, column: str) -> str:
+    def place(self, column: str) -> Column:
         """The zero-based band of a column's value; null if it is missing or in no band."""
-        value, edges = number(column), [double(edge) for edge in self.edges]
-        inside = f"{value} > {edges[0]} AND {value} <= {edges[-1]}"
-        return f"IF({inside}, {bin_index(value, edges[:-1], right_closed=True)}, NULL)"
+        value = number(column)
+        lowest, *inner, highest = map(float, self.edges)
+        is_inside = (value > lowest) & (value <= highest)
+        return F.when(is_inside, bin_index(value, inner, right_closed=True))
 
-    def label(self, column: str) -> str:
+    def label(self, column: str) -> Column:
         """The name of that band."""
-        return f"get({literal(self.names)}, {self.place(column)})"
+        return F.get(F.lit(self.names), self.place(column))

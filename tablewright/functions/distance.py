@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from tablewright.functions.sql import array_of, square
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tablewright.functions.columns import square
 
-def squared_distances(point: Sequence[str], centres: Sequence[Sequence[str]]) -> str:
+Centre = Sequence[Column | float]
+
+
+def squared_distances(point: Sequence[Column], centres: Sequence[Centre]) -> Column:
     """An array with the squared distance to each centre; all null if a coordinate is."""
-    return array_of(
-        " + ".join(square(f"{x} - {c}") for x, c in zip(point, centre, strict=True))
-        for centre in centres
-    )
+
+    def distance_to(centre: Centre) -> Column:
+        return reduce(add, (square(x - c) for x, c in zip(point, centre, strict=True)))
+
+    return F.array(*map(distance_to, centres)).cast("array<double>")
 
 
-def nearest(distances: str) -> str:
+def nearest(distances: Column) -> Column:
     """The zero-based place of the smallest distance, the first on ties; null if there is none."""
-    return f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)"
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

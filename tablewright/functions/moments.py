@@ -1,4 +1,4 @@
-"""Aggregate expressions for spread that are exactly zero on constant input.
+"""Aggregates for spread that are exactly zero on constant input.
 
 Spark's own variance can leave a trace of rounding when it merges the partial results of a constant
 column. Many statistics are undefined at zero spread, so that trace would turn into a huge number.
@@ -6,17 +6,20 @@ column. Many statistics are undefined at zero spread, so that trace would turn i
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def variance(value: str) -> str:
+
+def variance(value: Column) -> Column:
     """Population variance; null without values."""
-    return f"IF(min({value}) = max({value}), 0D, var_pop({value}))"
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
 
 
-def squared_deviations(value: str) -> str:
+def squared_deviations(value: Column) -> Column:
     """Sum of squared differences from the mean; null without values."""
-    return f"({variance(value)} * count({value}))"
+    return variance(value) * F.count(value)
 
 
-def sample_deviation(value: str) -> str:
+def sample_deviation(value: Column) -> Column:
     """Standard deviation with ``n - 1`` in the denominator; null under two values."""
-    return f"sqrt(try_divide({squared_deviations(value)}, count({value}) - 1))"
+    return F.sqrt(F.try_divide(squared_deviations(value), F.count(value) - 1))

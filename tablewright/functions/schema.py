@@ -1,30 +1,23 @@
-"""Telling keys, numbers and categories apart, and checking that columns exist."""
+"""Telling numbers and categories apart, and checking that columns exist."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from tablewright.errors import ColumnCollisionError, MissingColumnError
-from tablewright.functions.sql import quote
+from tablewright.functions.columns import Names, as_list
 
 CATEGORY_MARK = "categorical"
 
-Names = str | Sequence[str]
 
-
-def as_list(names: Names) -> list[str]:
-    """One column name or several, as a list."""
-    return [names] if isinstance(names, str) else list(names)
-
-
-def require_columns(df: DataFrame, names: Iterable[str], table: str = "the table") -> None:
+def require_columns(df: DataFrame, names: str | Iterable[str], table: str = "the table") -> None:
     """Fail with a message that lists every one of ``names`` that ``df`` lacks."""
     present = set(df.columns)
-    absent = [name for name in names if name not in present]
+    absent = [name for name in as_list(names) if name not in present]
     if absent:
         raise MissingColumnError(
             f"{table} lacks the column(s) {', '.join(absent)}; it has {', '.join(df.columns)}"
@@ -38,11 +31,6 @@ def require_distinct_names(names: Iterable[str]) -> None:
         raise ColumnCollisionError(f"several columns would be named {', '.join(repeated)}")
 
 
-def is_floating(field: StructField) -> bool:
-    """Whether the column can hold NaN and negative zero."""
-    return isinstance(field.dataType, (DoubleType, FloatType))
-
-
 def is_number(field: StructField) -> bool:
     """Whether the column is a measure: numeric, and not marked as a category."""
     return isinstance(field.dataType, NumericType) and not field.metadata.get(CATEGORY_MARK)
@@ -65,12 +53,11 @@ def category_columns(df: DataFrame, exclude: Names = ()) -> list[str]:
     return [field.name for field in fields_except(df, exclude) if not is_number(field)]
 
 
-def text_columns(df: DataFrame, exclude: Names = ()) -> list[str]:
+def text_columns(df: DataFrame) -> list[str]:
     """The names of the string columns."""
-    fields = fields_except(df, exclude)
-    return [field.name for field in fields if isinstance(field.dataType, StringType)]
+    return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
-def known(field: StructField) -> str:
-    """The column in its own type, with NaN as null."""
-    return f"nanvl({quote(field.name)}, NULL)" if is_floating(field) else quote(field.name)
+def chosen_measures(df: DataFrame, columns: Names | None) -> list[str]:
+    """The named columns, or every measure if none are named."""
+    return numeric_columns(df) if columns is None else as_list(columns)

@@ -1,8 +1,11 @@
-"""P-values as SQL expressions, by way of the incomplete beta function that ships with Spark."""
+"""P-values as columns, by way of the incomplete beta function that ships with Spark."""
 
 from __future__ import annotations
 
-from tablewright.functions.sql import literal, square
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions.columns import square
 
 ALPHA = 0.05
 
@@ -13,31 +16,29 @@ SMALLEST_P_VALUE = 1e-12
 _NORMAL_DEGREES = 1e8
 
 
-def _beta(x: str, a: str, b: str) -> str:
-    method = "'org.apache.commons.math3.special.Beta', 'regularizedBeta'"
-    return f"CAST(reflect({method}, {x}, {a}, {b}) AS DOUBLE)"
+def f_tail(statistic: Column, degrees: Column) -> Column:
+    """Upper tail of F(1, degrees); null if an input is null or there is no degree of freedom."""
+    capped = F.least(degrees, F.lit(_NORMAL_DEGREES))
+    total, shape, half = capped + statistic, capped / 2, F.lit(0.5)
+    # The two forms are equal, but each keeps its digits only on its own side of 1.
+    near_centre = 1 - _beta(statistic / total, half, shape)
+    in_tail = _beta(capped / total, shape, half)
+    tail = F.when(statistic < 1, near_centre).when(in_tail < SMALLEST_P_VALUE, 0.0)
+    return F.when((degrees > 0) & statistic.isNotNull(), tail.otherwise(in_tail))
 
 
-def f_tail(statistic: str, degrees: str) -> str:
-    """Upper tail of F(1, degrees); null if an input is null or there is no degree of freedom."""
-    f = f"({statistic})"
-    d = f"least(CAST({degrees} AS DOUBLE), {literal(_NORMAL_DEGREES)})"
-    near_centre = "1 - " + _beta(f"{f} / ({d} + {f})", "0.5D", f"{d} / 2")
-    in_tail = _beta(f"{d} / ({d} + {f})", f"{d} / 2", "0.5D")
-    return f"""
-        CASE WHEN ({degrees}) > 0 AND {f} IS NOT NULL THEN
-            CASE WHEN {f} < 1 THEN {near_centre}
-                 WHEN {in_tail} < {literal(SMALLEST_P_VALUE)} THEN 0D
-                 ELSE {in_tail} END
-        END"""
-
-
-def t_tails(statistic: str, degrees: str) -> str:
+def t_tails(statistic: Column, degrees: Column) -> Column:
     """Two-sided tail of Student's t."""
     return f_tail(square(statistic), degrees)
 
 
-def correlation_p_value(r: str, n: str) -> str:
+def correlation_p_value(r: Column, n: Column) -> Column:
     """Two-sided p-value of a correlation ``r`` over ``n`` rows; null under three rows."""
-    statistic = f"try_divide({square(r)} * ({n} - 2), 1 - {square(r)})"
-    return f"CASE WHEN {n} >= 3 THEN IF(abs({r}) = 1, 0D, {f_tail(statistic, f'{n} - 2')}) END"
+    explained, degrees = square(r), n - 2
+    tail = f_tail(F.try_divide(explained * degrees, 1 - explained), degrees)
+    return F.when((degrees > 0) & (explained == 1), 0.0).otherwise(tail)
+
+
+def _beta(x: Column, a: Column, b: Column) -> Column:
+    owner, method = F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta")
+    return F.reflect(owner, method, x, a, b).cast("double")

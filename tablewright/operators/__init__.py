@@ -2,9 +2,10 @@
 
 They share these conventions:
 
-* Null and NaN both mean "missing". Empty text and zero are values.
+* Null and NaN both mean "missing". Empty text and zero are values. No number may be infinite.
 * Text compares exactly: case, outer spaces and Unicode form matter.
 * A ``key`` argument names the columns that identify a row. They take no part in statistics.
+* Column names that begin with an underscore are reserved for the operators' own use.
 * Results do not depend on the order or the partitioning of the input.
 * Only figures whose number is set by the arguments (columns, bins, clusters), or has been checked
   against a bound, are brought into the Python process.

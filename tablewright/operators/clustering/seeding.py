@@ -18,8 +18,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.moments import squared_deviations
-from tablewright.functions.sql import double, named
+from tablewright.functions.columns import named
+from tablewright.operators.clustering.lloyd import WEIGHT, axes_of, move_to_means
 from tablewright.workspace import cached
 
 MAX_CELLS = 16_384
@@ -28,36 +28,42 @@ RESTARTS = 8
 # With more features than this, a grid of MAX_CELLS is too coarse to tell clusters apart.
 MAX_GRID_FEATURES = 6
 
-# The grid is made finer while the spread inside its cells exceeds this share of the inertia.
+# The grid is made finer while the spread inside its cells may exceed this share of the inertia.
 _ACCEPTABLE_BLUR = 0.1
 
 _FINEST_GRID = 2**50
 _TRIAL_STEPS = 15
 _POLISH_STEPS = 200
 
+Bounds = Sequence[Sequence[float]]
+
 
 class _Cells(NamedTuple):
+    """Occupied cells, and the inertia that they would hide if they were filled evenly."""
+
     means: np.ndarray
     weights: np.ndarray
     blur: float
 
 
 def seed_centres(
-    points: DataFrame, extremes: Sequence[Sequence[float]], ks: Sequence[int], seed: int
+    points: DataFrame, bounds: Bounds, ks: Sequence[int], seed: int
 ) -> list[np.ndarray]:
     """For each ``k``, an array of that many centres, or one per distinct point if those are fewer.
 
-    ``points`` has one double column per feature, and ``extremes`` bounds each of them.
+    ``bounds`` gives the smallest and largest value that each coordinate of ``points`` may have.
     """
-    if len(extremes) > MAX_GRID_FEATURES:
+    if not ks or min(ks) < 1:
+        raise ValueError(f"the number of clusters must be at least 1, not {list(ks)}")
+    if len(bounds) > MAX_GRID_FEATURES:
         return _parallel_seeds(points, ks, seed)
-    steps = _steps_per_axis(MAX_CELLS, len(extremes))
+    steps = _steps_per_axis(MAX_CELLS, len(bounds))
     while True:
-        cells = _condense(points, extremes, steps)
+        cells = _condense(points, bounds, steps)
         trials = [_best_start(cells, k, seed) for k in ks]
         is_sharp = cells.blur <= _ACCEPTABLE_BLUR * min(inertia for _, inertia in trials)
         # Far outliers leave most cells empty, and then there is room for a finer grid.
-        finer = _steps_per_axis(MAX_CELLS / max(len(cells.weights), 1), len(extremes))
+        finer = _steps_per_axis(MAX_CELLS / max(len(cells.weights), 1), len(bounds))
         if is_sharp or finer < 2 or steps * finer > _FINEST_GRID:
             return [centres for centres, _ in trials]
         steps *= finer
@@ -67,21 +73,23 @@ def _steps_per_axis(cells: float, dimensions: int) -> int:
     return math.floor(cells ** (1 / dimensions))
 
 
-def _condense(points: DataFrame, extremes: Sequence[Sequence[float]], steps: int) -> _Cells:
-    width = (max(high - low for low, high in extremes) or 1) / steps
+def _condense(points: DataFrame, bounds: Bounds, steps: int) -> _Cells:
+    width = (max(high - low for low, high in bounds) or 1) / steps
+    weight, axes = F.col(WEIGHT), [F.col(name) for name in axes_of(points)]
     cell = {
-        f"cell_{name}": f"least(floor(({name} - {double(low)}) / {double(width)}), {steps - 1})"
-        for name, (low, _) in zip(points.columns, extremes)
+        f"cell_{place}": F.least(F.floor((x - low) / width), F.lit(steps - 1))
+        for place, (x, (low, _)) in enumerate(zip(axes, bounds))
     }
     figures = named(
-        weight="count(1)",
-        blur=" + ".join(map(squared_deviations, points.columns)),
-        **{name: f"avg({name})" for name in points.columns},
+        size=F.sum(weight),
+        mean=F.array(*(F.sum(weight * x) / F.sum(weight) for x in axes)),
+        span=F.array(*(F.max(x) - F.min(x) for x in axes)),
     )
     table = points.groupBy(*named(**cell)).agg(*figures).toArrow()
     table = table.sort_by([(name, "ascending") for name in cell])
-    means = np.column_stack([table[name].to_numpy() for name in points.columns])
-    return _Cells(means, table["weight"].to_numpy().astype(float), table["blur"].to_numpy().sum())
+    sizes = table["size"].to_numpy().astype(float)
+    means, spans = (np.reshape(table[c].to_pylist(), (-1, len(axes))) for c in ("mean", "span"))
+    return _Cells(np.asfortranarray(means), sizes, float((sizes @ spans**2).sum() / 12))
 
 
 def _best_start(cells: _Cells, k: int, seed: int) -> tuple[np.ndarray, float]:
@@ -112,9 +120,8 @@ def _improve(cells: _Cells, centres: np.ndarray, steps: int) -> tuple[np.ndarray
     k = len(centres)
     for _ in range(steps):
         owners = _distances(cells, centres).argmin(axis=0)
-        mass = np.bincount(owners, cells.weights, k)[:, None]
         sums = np.column_stack([np.bincount(owners, x * cells.weights, k) for x in cells.means.T])
-        moved = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
+        moved = move_to_means(centres, np.bincount(owners, cells.weights, k), sums)
         if np.array_equal(moved, centres):
             break
         centres = moved
@@ -123,14 +130,15 @@ def _improve(cells: _Cells, centres: np.ndarray, steps: int) -> tuple[np.ndarray
 
 def _distances(cells: _Cells, centres: np.ndarray) -> np.ndarray:
     """Squared distances, with one row per centre and one column per cell."""
-    return sum((c[:, None] - x) ** 2 for c, x in zip(centres.T, cells.means.T))
+    return np.array([((cells.means - centre) ** 2).sum(axis=1) for centre in centres])
 
 
 def _parallel_seeds(points: DataFrame, ks: Sequence[int], seed: int) -> list[np.ndarray]:
     """Starts from MLlib's k-means||, which suits many features but depends on the partitioning."""
+    axes = axes_of(points)
     if points.isEmpty():
-        return [np.empty((0, len(points.columns))) for _ in ks]
-    features = array_to_vector(F.array(*points.columns)).alias("features")
-    with cached(points.select(features)) as vectors:
-        fits = [KMeans(k=max(k, 2), seed=seed, maxIter=1).fit(vectors) for k in ks]
-        return [np.array(fit.clusterCenters()[:k]) for fit, k in zip(fits, ks)]
+        return [np.empty((0, len(axes))) for _ in ks]
+    features = array_to_vector(F.array(*axes)).alias("features")
+    with cached(points.select(features, WEIGHT)) as vectors:
+        starter = KMeans(seed=seed, maxIter=1, weightCol=WEIGHT)
+        return [np.array(starter.setK(max(k, 2)).fit(vectors).clusterCenters()[:k]) for k in ks]

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.sql import double, number
-from tablewright.operators.projection import replace_columns
-from tablewright.operators.quantiles import column_quantiles
+from tablewright.functions.columns import double, number
+from tablewright.operators.relational.projection import replace_columns
 from tablewright.operators.stages import Stage, setting
+from tablewright.operators.statistics.quantiles import Distributions
 
 
 class MedianImputer(Stage, Estimator):
     """Learns the median of each of ``inputCols``."""
 
     def _fit(self, dataset: DataFrame) -> MedianImputerModel:
-        columns = self.getInputCols()
-        found = column_quantiles(dataset, columns, [0.5])
-        medians = {name: found[name].values[0] for name in columns}
-        return MedianImputerModel(inputCols=columns, fillValues=medians)
+        found = Distributions(dataset, self.getInputCols()).quantiles([0.5])
+        medians = {name: median for name, (median,) in found.items()}
+        return MedianImputerModel(inputCols=self.getInputCols(), fillValues=medians)
 
 
 class MedianImputerModel(Stage, Model):
@@ -32,7 +32,6 @@ class MedianImputerModel(Stage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         filled = {
-            name: f"coalesce({number(name)}, {double(median)})"
-            for name, median in self.medians.items()
+            name: F.coalesce(number(name), double(median)) for name, median in self.medians.items()
         }
         return replace_columns(dataset, filled)

@@ -5,23 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from tablewright.functions.columns import double, number
 from tablewright.functions.schema import require_columns
-from tablewright.functions.sql import double, number
-from tablewright.operators.columnwise import column_extremes
-from tablewright.operators.projection import derive_columns, replace_columns
+from tablewright.operators.relational.projection import derive_columns, replace_columns
 from tablewright.operators.stages import Stage, setting
+from tablewright.operators.statistics.columnwise import Extremes, column_extremes
 
 SCALED = "_scaled"
 
 
-def scaled(column: str, bounds: Sequence[float] | None) -> str:
+def scaled(column: str, bounds: Sequence[float] | None) -> Column:
     """``(x - min) / (max - min)``, unclipped. A zero range divides by 1; no bounds give null."""
     if bounds is None:
         return double(None)
-    low, high = bounds
-    return f"({number(column)} - {double(low)}) / {double(high - low or 1)}"
+    low, high = map(float, bounds)
+    return (number(column) - low) / (high - low or 1.0)
 
 
 class _ScalerStage(Stage):
@@ -43,11 +43,11 @@ class RangeScalerModel(_ScalerStage, Model):
     ranges = setting("ranges", "the minimum and maximum of each column that had a value")
 
     @property
-    def bounds(self) -> dict[str, tuple[float, float]]:
+    def bounds(self) -> Extremes:
         return {name: tuple(ends) for name, ends in self.getOrDefault(self.ranges).items()}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         columns, suffix = self.getInputCols(), self.getOrDefault(self.suffix)
         require_columns(dataset, columns)
-        expressions = {name + suffix: scaled(name, self.bounds.get(name)) for name in columns}
-        return (derive_columns if suffix else replace_columns)(dataset, expressions)
+        values = {name + suffix: scaled(name, self.bounds.get(name)) for name in columns}
+        return (derive_columns if suffix else replace_columns)(dataset, values)

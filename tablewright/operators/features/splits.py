@@ -1,32 +1,30 @@
 """Random splits of exact sizes that are the same on every run and for every partitioning.
 
-Each row *draws* a 64-bit number from its key and the seed. The rows with the smallest draws are the
-test set, the next ones the validation set. The draws at which to cut are found by counting draws by
-their leading bits, usually in two narrow passes. After that a row's set is a plain expression: the
-table is neither sorted nor shuffled, and a task that runs again gives the same answer.
+Each row *draws* a number by hashing its key with the seed. The rows with the smallest draws are the
+test set, the next ones the validation set. The draws at which to cut are found like any quantile,
+by two or three passes over the key alone. After that a row's set is a plain expression: the table
+is neither sorted nor shuffled, and a task that runs again gives the same answer.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.schema import Names, as_list, require_columns, require_distinct_names
-from tablewright.functions.sql import literal, named
-from tablewright.operators.duplicates import fingerprint, identify_rows
+from tablewright.functions.columns import Names, as_list
+from tablewright.functions.schema import require_columns, require_distinct_names
+from tablewright.operators.cleaning.duplicates import fingerprint, identify_rows
+from tablewright.operators.statistics.quantiles import Distributions
 from tablewright.sources.outputs import deliver
-from tablewright.workspace import concurrently, stage
 
 SPLIT = "split"
 
-_BITS_PER_PASS = 12
-
 
 @dataclass(frozen=True)
 class Splits:
@@ -38,7 +36,7 @@ class Splits:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.sizes:
             raise KeyError(f"there is no {name} set, only {', '.join(self.sizes)}")
-        return self.rows.where(f"{SPLIT} = {literal(name)}").drop(SPLIT)
+        return self.rows.where(F.col(SPLIT) == name).drop(SPLIT)
 
     @property
     def train(self) -> DataFrame:
@@ -93,21 +91,18 @@ def _split(df: DataFrame, key: list[str], held_out: Mapping[str, float], seed: i
     require_columns(df, key)
     require_distinct_names([*df.columns, SPLIT])
     if not key:
-        identified = stage(identify_rows(df, "_row_id"))
-        splits = _split(identified, ["_row_id"], held_out, seed)
+        splits = _split(identify_rows(df, "_row_id"), ["_row_id"], held_out, seed)
         return splits.transform(lambda rows: rows.drop("_row_id"))
 
-    draw = f"xxhash64({fingerprint(df.schema[name] for name in key)}, {int(seed)}L)"
-    draws = df.selectExpr(f"{draw} AS draw")
-    cells = _count_draws(draws, 64 - _BITS_PER_PASS)
-    sizes = _set_sizes(sum(cell.size for cell in cells), held_out)
-    ends = accumulate(sizes[name] for name in held_out)
-    cuts = concurrently(df.sparkSession, [partial(_nth_draw, draws, cells, end) for end in ends])
-    sets = " ".join(
-        f"WHEN {draw} <= {literal(cut)} THEN {literal(name)}" for name, cut in zip(held_out, cuts)
-    )
-    labelled = df.selectExpr("*", f"CASE {sets} ELSE 'train' END AS {SPLIT}")
-    return Splits(labelled, sizes)
+    draw = F.xxhash64(fingerprint(key), F.lit(seed).cast("bigint")).cast("double")
+    drawn = df.withColumn("_draw", draw)
+    draws = Distributions(drawn, "_draw")
+    sizes = _set_sizes(draws.counts["_draw"], held_out)
+    ends = list(accumulate(sizes[name] for name in held_out))
+    label = F.lit("train")
+    for name, cut in reversed(list(zip(held_out, _cuts(draws, ends)))):
+        label = F.when(F.col("_draw") < cut, name).otherwise(label)
+    return Splits(drawn.withColumn(SPLIT, label).drop("_draw"), sizes)
 
 
 def _set_sizes(n_rows: int, held_out: Mapping[str, float]) -> dict[str, int]:
@@ -119,23 +114,11 @@ def _set_sizes(n_rows: int, held_out: Mapping[str, float]) -> dict[str, int]:
     return {"train": left, **dict(reversed(sizes.items()))}
 
 
-def _count_draws(draws: DataFrame, ignored_bits: int) -> list[Row]:
-    """Count and extremes of the draws per value of their leading bits, in rising order."""
-    cells = draws.groupBy(*named(leading=f"shiftright(draw, {ignored_bits})"))
-    return sorted(cells.agg(*named(size="count(1)", low="min(draw)", high="max(draw)")).collect())
-
-
-def _nth_draw(draws: DataFrame, cells: Sequence[Row], n: int) -> int | None:
-    """The ``n``-th smallest draw within ``cells``, counting from 1; ``None`` if there are none."""
-    for cell in cells:
-        if n > cell.size:
-            n -= cell.size
-        elif n == cell.size:
-            return cell.high
-        elif cell.low == cell.high:
-            raise ValueError("rows share a key, so the sizes cannot be exact; split without a key")
-        else:
-            varying_bits = (cell.low ^ cell.high).bit_length()
-            inside = draws.where(f"draw BETWEEN {cell.low} AND {cell.high}")
-            return _nth_draw(draws, _count_draws(inside, max(varying_bits - _BITS_PER_PASS, 0)), n)
-    return None
+def _cuts(draws: Distributions, ends: list[int]) -> list[float]:
+    """For each of ``ends``, the number that has exactly so many draws below it."""
+    ((column, n_rows),) = draws.counts.items()
+    inner = [end for end in ends if end < n_rows]
+    found = draws.values_at((column, place) for end in inner for place in (end - 1, end))
+    if any(found[column, end - 1] == found[column, end] for end in inner):
+        raise ValueError("rows share a key, so the sizes cannot be exact; split without a key")
+    return [found.get((column, end), math.inf) for end in ends]

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import double, number
 from tablewright.functions.moments import variance
-from tablewright.functions.schema import category_columns, known, numeric_columns, require_columns
-from tablewright.functions.sql import array_of, double, literal, number
-from tablewright.operators.columnwise import column_figures
-from tablewright.operators.profile import value_counts
-from tablewright.operators.projection import select_columns
+from tablewright.functions.schema import numeric_columns, require_columns
+from tablewright.operators.features.encoding import indicator
+from tablewright.operators.profiling.frequencies import as_text, value_counts
+from tablewright.operators.relational.projection import select_columns
 from tablewright.operators.stages import Stage, setting
+from tablewright.operators.statistics.columnwise import VALUE, column_figures
 from tablewright.workspace import concurrently
 
 
@@ -27,21 +28,19 @@ class Vectorizer(Stage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> VectorizerModel:
         inputs = select_columns(dataset, self.getInputCols())
-        spread = f"sqrt({variance('_value')})"
-        figures, levels = concurrently(
-            dataset.sparkSession,
-            [
-                lambda: column_figures(inputs, numeric_columns(inputs), mean="avg(_value)", std=spread),
-                lambda: self._frequent_levels(inputs, category_columns(inputs)),
-            ],
-        )
-        moments = [[name, f["mean"], f["std"] or 1.0] for name, f in figures.items()]
+        steps = [partial(self._moments, inputs), partial(self._frequent_levels, inputs)]
+        moments, levels = concurrently(dataset.sparkSession, steps)
         return VectorizerModel(inputCols=inputs.columns, moments=moments, levels=levels)
 
-    def _frequent_levels(self, df: DataFrame, columns: Sequence[str]) -> list[list[str]]:
+    def _moments(self, df: DataFrame) -> list[list]:
+        aggregates = {"mean": F.avg(VALUE), "std": F.sqrt(variance(F.col(VALUE)))}
+        figures = column_figures(df, numeric_columns(df), **aggregates)
+        return [[name, found["mean"], found["std"] or 1.0] for name, found in figures.items()]
+
+    def _frequent_levels(self, df: DataFrame) -> list[list[str]]:
         # Spark applies this limit in each task before the window's shuffle.
-        place = "row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS place"
-        ranked = value_counts(df, columns).selectExpr("column_name", "value", place)
+        place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n"), "value"))
+        ranked = value_counts(df).withColumn("place", place)
         frequent = ranked.where(F.col("place") <= self.getOrDefault(self.levelsPerColumn))
         return sorted([row.column_name, row.value] for row in frequent.collect())
 
@@ -59,11 +58,11 @@ class VectorizerModel(Stage, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.getInputCols())
         measures = [
-            f"coalesce(({number(name)} - {double(mean)}) / {double(std)}, 0D)"
+            F.coalesce((number(name) - double(mean)) / std, F.lit(0.0))
             for name, mean, std in self.getOrDefault(self.moments)
         ]
         indicators = [
-            f"double(string({known(dataset.schema[name])}) <=> {literal(level)})"
+            indicator(as_text(dataset.schema[name]), level).cast("double")
             for name, level in self.getOrDefault(self.levels)
         ]
-        return dataset.withColumn("features", array_to_vector(F.expr(array_of(measures + indicators))))
+        return dataset.withColumn("features", array_to_vector(F.array(*measures, *indicators)))

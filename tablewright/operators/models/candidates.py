@@ -49,7 +49,7 @@ class MeanValue(Estimator):
 
 
 def classifiers(n_classes: int, seed: int) -> dict[str, Estimator]:
-    """Classifiers by name. Those that know only two classes are fitted once per class if need be."""
+    """Classifiers by name. Those for two classes are fitted once per class if there are more."""
 
     def for_all_classes(binary: Estimator) -> Estimator:
         return binary if n_classes <= 2 else OneVsRest(classifier=binary)

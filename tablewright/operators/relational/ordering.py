@@ -1,7 +1,7 @@
-"""Sorting, numbering and running totals over whole tables.
+"""Sorting and numbering whole tables.
 
 A window without partitions would move a table into one task. Here the table is cut into ordered
-slices by a range shuffle instead; each slice is handled alone and shifted by the total of the
+slices by a range shuffle instead; each slice is numbered alone and shifted by the size of the
 slices before it. The slices are checkpointed because Spark draws their bounds anew for every job.
 """
 
@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.schema import Names, as_list, require_columns
-from tablewright.functions.sql import named, quote, quote_all
-from tablewright.workspace import broadcast_if_small, checkpoint, pin
+from tablewright.functions.columns import Names, as_list, named, quote, quoted
+from tablewright.functions.schema import require_columns, require_distinct_names
+from tablewright.operators.relational.joins import join_lookup
+from tablewright.workspace import checkpoint, is_small, pin
 
 # Up to this many leading rows are found with a heap in each task, without sorting the table.
 TOP_ROWS = 10_000
@@ -38,39 +39,23 @@ def number_rows(
     End ``order`` with a unique key: that makes the result repeatable and lets the rows of a
     frequent value spread over several slices.
     """
-    groups = quote_all(as_list(within))
-    if df.isLocal():
+    require_distinct_names([*df.columns, name])
+    groups = quoted(within)
+    if df.isLocal() and is_small(df):
         window = Window.partitionBy(*groups).orderBy(*order)
         return df.withColumn(name, F.row_number().over(window).cast("bigint"))
-    sliced = checkpoint(
-        df.orderBy(*groups, *order).selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
-        )
-    )
-    shifted = _with_earlier_slices(sliced, groups, "count(1)", _first="min(_serial)")
-    return shifted.selectExpr(
-        *quote_all(df.columns), f"_earlier + (_serial - _first) + 1 AS {quote(name)}"
-    )
-
-
-def running_total(
-    df: DataFrame, weight: str, order: Sequence[Column], within: Names = (), name: str = "total"
-) -> DataFrame:
-    """Append the sum of ``weight`` up to and including each row, within its group."""
-    groups = quote_all(as_list(within))
-
-    def total_within(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return F.sum(quote(weight)).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    if df.isLocal():
-        return df.withColumn(name, total_within(*groups))
-    sliced = checkpoint(
-        df.repartitionByRange(*groups, *order).selectExpr("*", "spark_partition_id() AS _slice")
+    place = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    sliced = checkpoint(df.orderBy(*groups, *order).withColumns(place))
+    # Structs are equal even where their fields are null, so null is a group like any other.
+    sliced = sliced.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_slice"))
+    shifts = (
+        sliced.groupBy("_slice", "_group")
+        .agg(*named(_rows=F.count("*"), _last=F.max("_serial")))
+        .select("_slice", "_group", (rows_so_far - F.col("_last")).alias("_shift"))
     )
-    shifted = _with_earlier_slices(sliced, groups, f"sum({quote(weight)})")
-    total = F.col("_earlier") + total_within("_slice", *groups)
-    return shifted.select(*quote_all(df.columns), total.alias(name))
+    shifted = join_lookup(sliced, pin(shifts), ["_slice", "_group"])
+    return shifted.select(*quoted(df.columns), (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def rank_report(report: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
@@ -87,7 +72,7 @@ def head(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
 
 def row_at(df: DataFrame, position: int, key: Names) -> DataFrame:
     """The row at a zero-based position in key order; no row if the table is shorter."""
-    require_columns(df, as_list(key))
+    require_columns(df, key)
     if position < 0:
         raise ValueError(f"position must not be negative, not {position}")
     order = [ascending(name) for name in as_list(key)]
@@ -95,15 +80,3 @@ def row_at(df: DataFrame, position: int, key: Names) -> DataFrame:
         return df.orderBy(*order).offset(position).limit(1)
     numbered = number_rows(df, order, name="_position")
     return numbered.where(F.col("_position") == position + 1).drop("_position")
-
-
-def _with_earlier_slices(
-    sliced: DataFrame, groups: Sequence[str], total: str, **figures: str
-) -> DataFrame:
-    """Give each row ``_earlier``, its group's total in the earlier slices, and slice figures."""
-    # Structs are equal even where their fields are null, so null is a group like any other.
-    keyed = sliced.selectExpr("*", f"struct({', '.join(groups) or '0'}) AS _group")
-    runs = keyed.groupBy("_slice", "_group").agg(*named(_total=total, **figures))
-    earlier = "sum(_total) OVER (PARTITION BY _group ORDER BY _slice) - _total AS _earlier"
-    offsets = pin(runs.selectExpr("_slice", "_group", *figures, earlier))
-    return keyed.join(broadcast_if_small(offsets), ["_slice", "_group"])

@@ -4,32 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from tablewright.functions.columns import Names, as_list, col, quote, quoted
 from tablewright.functions.schema import (
     CATEGORY_MARK,
-    Names,
-    as_list,
     category_columns,
     fields_except,
     numeric_columns,
     require_columns,
     require_distinct_names,
 )
-from tablewright.functions.sql import named, quote, quote_all
 
 
 def select_columns(df: DataFrame, columns: Names) -> DataFrame:
     """Keep the named columns, in the given order."""
-    require_columns(df, as_list(columns))
-    return df.selectExpr(*quote_all(as_list(columns)))
+    require_columns(df, columns)
+    return df if as_list(columns) == df.columns else df.select(*quoted(columns))
 
 
 def remove_columns(df: DataFrame, columns: Names) -> DataFrame:
     """Drop the named columns."""
-    return df.selectExpr(*(quote(field.name) for field in fields_except(df, columns)))
+    return select_columns(df, [field.name for field in fields_except(df, columns)])
 
 
 def select_by_kind(df: DataFrame, kind: str, key: Names = ()) -> DataFrame:
@@ -63,32 +60,18 @@ def as_categorical(df: DataFrame, columns: Names) -> DataFrame:
 
     The mark is column metadata: it changes neither type nor values and is kept in Parquet.
     """
-    require_columns(df, as_list(columns))
-    marked = {
-        name: F.col(quote(name)).alias(
-            name, metadata={**df.schema[name].metadata, CATEGORY_MARK: True}
-        )
-        for name in as_list(columns)
-    }
-    return df.select(*(marked.get(name, quote(name)) for name in df.columns))
+    return _rewrite(df, {name: col(name) for name in as_list(columns)}, {CATEGORY_MARK: True})
 
 
-def derive_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Append one column per SQL expression."""
-    require_distinct_names([*df.columns, *expressions])
-    return df.select("*", *named(**expressions))
+def derive_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Append columns; unlike ``withColumns``, fail rather than overwrite one that exists."""
+    require_distinct_names([*df.columns, *columns])
+    return df.withColumns(dict(columns))
 
 
-def replace_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Give columns new values from SQL expressions; they keep their place and their marks."""
-    if not expressions:
-        return df
-    require_columns(df, expressions)
-    replaced = {
-        name: F.expr(sql).alias(name, metadata=df.schema[name].metadata)
-        for name, sql in expressions.items()
-    }
-    return df.select(*(replaced.get(name, quote(name)) for name in df.columns))
+def replace_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Give columns new values; they keep their place and their marks."""
+    return _rewrite(df, columns, {}) if columns else df
 
 
 def pad_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
@@ -96,12 +79,13 @@ def pad_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
 
     This gives readers a fixed layout after a step that drops columns depending on the data.
     """
-    present = set(df.columns)
-    return df.selectExpr(
-        *(
-            quote(field.name)
-            if field.name in present
-            else f"CAST(NULL AS {field.dataType.simpleString()}) AS {quote(field.name)}"
-            for field in schema
-        )
-    )
+    return df.to(schema.toNullable())
+
+
+def _rewrite(df: DataFrame, columns: Mapping[str, Column], marks: dict) -> DataFrame:
+    require_columns(df, columns)
+    rewritten = {
+        name: column.alias(name, metadata=df.schema[name].metadata | marks)
+        for name, column in columns.items()
+    }
+    return df.select(*(rewritten.get(name, quote(name)) for name in df.columns))

@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import named, quote
-from tablewright.operators.missing import drop_incomplete
+from tablewright.functions.columns import col, named, quote
+from tablewright.functions.schema import require_columns
 
 _FOLDER = "subset_digest"
 
 
-@dataclass(frozen=True)
 class Subsets:
-    """The subsets of ``table`` by ``column``. Rows in which it is missing belong to none."""
+    """The subsets of ``df`` by ``column``. Rows in which it is missing belong to none."""
 
-    table: DataFrame
-    column: str
+    def __init__(self, df: DataFrame, column: str) -> None:
+        require_columns(df, column)
+        self._members = df.dropna(subset=quote(column))
+        self._key = col(column)
 
     def __getitem__(self, value: object) -> DataFrame:
-        return self.table.where(F.col(quote(self.column)) == value)
+        return self._members.where(self._key == value)
 
-    def summarise(self, **aggregates: str) -> DataFrame:
-        """One row per subset with its value, ``n_rows`` and the given SQL aggregates."""
-        members = drop_incomplete(self.table, self.column)
-        return members.groupBy(quote(self.column)).agg(*named(n_rows="count(1)", **aggregates))
+    def summarise(self, **aggregates: Column) -> DataFrame:
+        """One row per subset with its value, ``n_rows`` and the given aggregates."""
+        return self._members.groupBy(self._key).agg(*named(n_rows=F.count("*"), **aggregates))
 
     def save(self, path: str) -> None:
         """Write one folder per subset, for :func:`read_subset`.
@@ -34,8 +32,7 @@ class Subsets:
         Folders are named by a digest, because the value itself may be empty, very long or differ
         from another only in case. Rebalancing splits large subsets and gathers small ones.
         """
-        members = drop_incomplete(self.table, self.column)
-        filed = members.withColumn(_FOLDER, _digest(F.col(quote(self.column))))
+        filed = self._members.withColumn(_FOLDER, _digest(self._key))
         filed.hint("rebalance", _FOLDER).write.partitionBy(_FOLDER).parquet(path)
 
 

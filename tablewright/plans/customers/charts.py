@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tablewright.functions.sql import rows_of
-from tablewright.operators import boxes, density, grids, histograms, profile
-from tablewright.operators.encoding import cut
-from tablewright.plans.customers.columns import AGE_BINS, AGE_DECADES, INCOME, MEASURES, SPENDING
+from pyspark.sql import functions as F
+
+from tablewright.operators.charts import boxes, density, grids, histograms
+from tablewright.operators.profiling import frequencies
+from tablewright.plans.customers.columns import (
+    AGE_BINS,
+    AGE_DECADES,
+    INCOME,
+    MEASURES,
+    SPENDING,
+    VARIABLES,
+)
 from tablewright.plans.customers.preparation import with_is_male
 from tablewright.registry import job
 from tablewright.sources.catalog import CUSTOMERS, read_table
 
-PAIRED_VARIABLES = ["age", "is_male", INCOME, SPENDING]
-
 
 @job
 def binned_counts(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
@@ -24,11 +29,8 @@ def binned_counts(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFra
 @job
 def grouped_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the box plots of spending across genders and across age bands."""
-    groupings = [
-        {"grouped_by": "'gender'", "group_name": "gender"},
-        {"grouped_by": "'age_bins'", "group_name": AGE_BINS.label("age")},
-    ]
-    grouped = read_table(spark, data_dir, CUSTOMERS).selectExpr(rows_of(groupings), SPENDING)
+    customers = read_table(spark, data_dir, CUSTOMERS).withColumn("age_bins", AGE_BINS.label("age"))
+    grouped = customers.unpivot(SPENDING, ["gender", "age_bins"], "grouped_by", "group_name")
     plots = boxes.grouped_box_stats(grouped, SPENDING, by=["grouped_by", "group_name"])
     return plots.drop("min_value", "max_value")
 
@@ -42,25 +44,25 @@ def grouped_density(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def grouped_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers of each gender at each spending score, as in a swarm plot."""
-    return profile.grouped_value_counts(read_table(spark, data_dir, CUSTOMERS), SPENDING, "gender")
+    customers = read_table(spark, data_dir, CUSTOMERS)
+    return frequencies.grouped_value_counts(customers, SPENDING, by="gender")
 
 
 @job
 def scatter_grid(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Reduce the plot of income against spending, coloured by age, to a grid."""
     customers = read_table(spark, data_dir, CUSTOMERS)
-    return grids.scatter_grid(customers, INCOME, SPENDING, bins=bins, mean_age="avg(age)")
+    return grids.scatter_grid(customers, INCOME, SPENDING, bins=bins, mean_age=F.avg("age"))
 
 
 @job
 def faceted_grid(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Show income against spending for each age band and gender, on shared axes."""
-    banded = cut(read_table(spark, data_dir, CUSTOMERS), "age", AGE_DECADES, "age_band")
+    banded = read_table(spark, data_dir, CUSTOMERS).withColumn("age_band", AGE_DECADES.label("age"))
     return grids.scatter_grid(banded, INCOME, SPENDING, by=["age_band", "gender"], bins=bins)
 
 
 @job
 def pair_grid(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Give the joint counts of every two customer variables and each one's histogram."""
-    customers = with_is_male(read_table(spark, data_dir, CUSTOMERS))
-    return grids.pair_grid(customers, PAIRED_VARIABLES, bins)
+    return grids.pair_grid(with_is_male(read_table(spark, data_dir, CUSTOMERS)), VARIABLES, bins)

@@ -1,18 +1,17 @@
-"""Names, bands and comparisons that the customer jobs share."""
+"""Names and bands that the customer jobs share."""
 
 from __future__ import annotations
 
 from tablewright.functions.bins import Bands
 
-KEY = "customer_id"
+CUSTOMER = "customer_id"
 INCOME = "annual_income"
 SPENDING = "spending_score"
 MEASURES = ["age", INCOME, SPENDING]
 
+# The measures and the encoded gender, in the order in which charts show them.
+VARIABLES = ["age", "is_male", INCOME, SPENDING]
+
 AGE_BINS = Bands((0, 40, 80), labels=("40_and_under", "over_40"))
 AGE_DECADES = Bands((0, 30, 40, 80))
 INCOME_BINS = Bands((0, 50, 60, 90, 150))
-
-# The two groups of each comparison, as conditions on a customer.
-BY_GENDER = {"gender": ("gender = 'Male'", "gender = 'Female'")}
-BY_AGE = {"age": ("age <= 40", "age > 40")}

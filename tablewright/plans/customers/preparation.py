@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.encoding import IndicatorEncoder, add_indicator, cut
-from tablewright.operators.outliers import trim_outliers
-from tablewright.operators.projection import select_columns
-from tablewright.operators.scaling import SCALED, RangeScaler, RangeScalerModel
-from tablewright.operators.splits import Splits, train_validate_test_split
+from tablewright.operators.cleaning.outliers import trim_outliers
+from tablewright.operators.features.encoding import IndicatorEncoder, add_indicator, cut
+from tablewright.operators.features.scaling import SCALED, RangeScaler, RangeScalerModel
+from tablewright.operators.features.splits import Splits, train_validate_test_split
 from tablewright.plans.customers.columns import (
     AGE_BINS,
     AGE_DECADES,
+    CUSTOMER,
     INCOME,
     INCOME_BINS,
-    KEY,
     MEASURES,
 )
 from tablewright.registry import job
@@ -34,7 +34,7 @@ def with_is_male(customers: DataFrame) -> DataFrame:
 
 
 def with_bands(customers: DataFrame) -> DataFrame:
-    """Append label and place of the customer's ``age_bins``, ``age_decades`` and ``income_bins``."""
+    """Append label and place in ``age_bins``, ``age_decades`` and ``income_bins``."""
     return (
         customers.transform(cut, "age", AGE_BINS, "age_bins")
         .transform(cut, "age", AGE_DECADES, "age_decades")
@@ -51,7 +51,7 @@ class TrimmedCustomers(NamedTuple):
 
 def trim_and_split(customers: DataFrame, seed: int = 123) -> TrimmedCustomers:
     """Trim on age, income and spending, in that order, then split three ways."""
-    splits = train_validate_test_split(trim_outliers(customers, MEASURES).rows, KEY, seed=seed)
+    splits = train_validate_test_split(trim_outliers(customers, MEASURES).rows, CUSTOMER, seed=seed)
     encoding = IndicatorEncoder(inputCols=["gender"]).fit(splits.train)
     return TrimmedCustomers(splits, encoding.transform(splits.train))
 
@@ -66,7 +66,7 @@ class ScaledCustomers(NamedTuple):
 
 def exploration_splits(customers: DataFrame, seed: int = EXPLORATION_SEED) -> Splits:
     """The split under which variables may be compared, on train only."""
-    return train_validate_test_split(customers, KEY, seed=seed)
+    return train_validate_test_split(customers, CUSTOMER, seed=seed)
 
 
 def encode_split_scale(customers: DataFrame, seed: int = EXPLORATION_SEED) -> ScaledCustomers:
@@ -79,15 +79,14 @@ def encode_split_scale(customers: DataFrame, seed: int = EXPLORATION_SEED) -> Sc
 
 def saved_customers(spark: SparkSession, data_dir: str, cache_dir: str) -> saved_copy.Acquired:
     """The customers, without ids, from their CSV copy, which is built first if it is absent."""
-
-    def from_source() -> DataFrame:
-        return select_columns(read_table(spark, data_dir, CUSTOMERS), ["gender", *MEASURES])
-
-    return saved_copy.acquire(spark, cache_dir, from_source)
+    source = partial(read_table, spark, data_dir, CUSTOMERS, ["gender", *MEASURES])
+    return saved_copy.acquire(spark, cache_dir, source)
 
 
 @job
-def mall_acquire_cached(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+def mall_acquire_cached(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None
+) -> DataFrame:
     """Make sure that the customers are saved as CSV, then load them as every later run will."""
     cache_dir = cache_dir or scratch_path(spark, "customers")
     saved_customers(spark, data_dir, cache_dir)
@@ -100,7 +99,8 @@ def mall_trim_and_split(
 ) -> DataFrame:
     """Go from the customers to train, validate and test sets without outliers."""
     prepared = trim_and_split(read_table(spark, data_dir, CUSTOMERS), seed)
-    deliver(output_dir, **prepared._asdict(), shapes=report_shapes(spark, **prepared.splits.shapes))
+    shapes = report_shapes(spark, **prepared.splits.shapes)
+    deliver(output_dir, splits=prepared.splits, train_encoded=prepared.train_encoded, shapes=shapes)
     return prepared.splits.rows
 
 
@@ -109,11 +109,11 @@ def mall_encode_split_scale(
     spark: SparkSession, data_dir: str, seed: int = EXPLORATION_SEED, output_dir: str | None = None
 ) -> DataFrame:
     """Prepare the customers for exploration: encode gender, split, and scale age and income."""
-    prepared = encode_split_scale(read_table(spark, data_dir, CUSTOMERS), seed)
-    whole = (sum(prepared.splits.sizes.values()), len(prepared.unsplit.columns))
-    shapes = report_shapes(spark, unsplit=whole, **prepared.splits.shapes)
-    deliver(output_dir, **prepared._asdict(), shapes=shapes)
-    return prepared.splits.rows
+    unsplit, splits, scaler = encode_split_scale(read_table(spark, data_dir, CUSTOMERS), seed)
+    whole = (sum(splits.sizes.values()), len(unsplit.columns))
+    shapes = report_shapes(spark, unsplit=whole, **splits.shapes)
+    deliver(output_dir, unsplit=unsplit, splits=splits, scaler=scaler, shapes=shapes)
+    return splits.rows
 
 
 @job

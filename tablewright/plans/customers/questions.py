@@ -4,22 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import rows_of
 from tablewright.functions.significance import ALPHA
-from tablewright.functions.sql import double, literal, rows_of
-from tablewright.operators import evaluation
-from tablewright.operators.correlation import spearman_test
-from tablewright.operators.hypothesis import levene, mean_test, student, two_samples, welch
-from tablewright.plans.customers.columns import (
-    AGE_DECADES,
-    BY_AGE,
-    BY_GENDER,
-    INCOME,
-    INCOME_BINS,
-    SPENDING,
-)
+from tablewright.operators.models import evaluation
+from tablewright.operators.statistics.correlation import spearman_test
+from tablewright.operators.statistics.hypothesis import levene, mean_test, student, welch
+from tablewright.operators.statistics.samples import two_samples
+from tablewright.plans.customers.columns import AGE_DECADES, INCOME, INCOME_BINS, SPENDING
 from tablewright.plans.customers.preparation import exploration_splits
 from tablewright.registry import job
 from tablewright.sources.catalog import CUSTOMERS, read_table
@@ -27,16 +21,27 @@ from tablewright.workspace import concurrently, small_table
 
 # Each control variable, its bands, and the variable that is correlated with spending inside them.
 CONTROLS = [("age", AGE_DECADES, INCOME), (INCOME, INCOME_BINS, "age")]
+ALL_BANDS = "all"
 
 _SIZES_AND_MEANS = ["n_a", "n_b", "mean_a", "mean_b"]
 _T_TEST = ["t_stat", "df", "p_value", "reject"]
 
 
+def by_gender() -> dict[str, tuple[Column, Column]]:
+    """Men against women. Other spellings and genders are in neither group."""
+    return {"gender": (F.col("gender") == "Male", F.col("gender") == "Female")}
+
+
+def by_age() -> dict[str, tuple[Column, Column]]:
+    """Customers up to 40 against older ones."""
+    return {"age": (F.col("age") <= 40, F.col("age") > 40)}
+
+
 @job
 def levene_test(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
     """Test whether spending varies equally among men and women, and among young and old."""
     customers = read_table(spark, data_dir, CUSTOMERS)
-    samples = two_samples(customers, SPENDING, BY_GENDER | BY_AGE, with_medians=True)
+    samples = two_samples(customers, SPENDING, by_gender() | by_age(), with_medians=True)
     return levene(samples, alpha).select(
         "comparison", "n_a", "n_b", "median_a", "median_b", "w_stat", "p_value", "reject"
     )
@@ -45,57 +50,67 @@ def levene_test(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> Dat
 @job
 def student_ttest(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
     """Test whether mean spending differs between men and women, assuming equal variances."""
-    samples = two_samples(read_table(spark, data_dir, CUSTOMERS), SPENDING, BY_GENDER)
+    samples = two_samples(read_table(spark, data_dir, CUSTOMERS), SPENDING, by_gender())
     return student(samples, alpha).select(*_SIZES_AND_MEANS, *_T_TEST)
 
 
 @job
 def welch_ttest(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
     """Test whether mean spending differs up to and over age 40, allowing unequal variances."""
-    samples = two_samples(read_table(spark, data_dir, CUSTOMERS), SPENDING, BY_AGE)
+    samples = two_samples(read_table(spark, data_dir, CUSTOMERS), SPENDING, by_age())
     return welch(samples, alpha).select(*_SIZES_AND_MEANS, "var_a", "var_b", *_T_TEST)
 
 
 @job
 def mall_explore_tests(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
-    """Answer all three questions on train, checking variances before choosing each t-test."""
-    train = exploration_splits(read_table(spark, data_dir, CUSTOMERS)).train
-    samples, ranks = concurrently(
-        spark,
-        [
-            partial(two_samples, train, SPENDING, BY_GENDER | BY_AGE, with_medians=True),
-            partial(spearman_test, train, INCOME, SPENDING),
-        ],
-    )
-
-    def answer(name: str, method: str, n: str, statistic: str, p_value: str) -> dict[str, str]:
-        return {"test_name": name, "method": method, "n": n, "statistic": statistic, "p_value": p_value}
+    """Answer on train whether spending differs by gender or age, and whether it follows income.
 
-    variances = answer("comparison || '_variance'", "'levene'", "n_a + n_b", "levene_w", "levene_p")
-    means = answer("comparison || '_mean'", "method", "n_a + n_b", "t_stat", "p_value")
-    income = answer("'income_rank'", "'spearman'", "n", "rho", "p_value")
+    Each comparison of means comes after one of variances, which decides the kind of t-test.
+    """
+    train = exploration_splits(read_table(spark, data_dir, CUSTOMERS)).train
+    steps = [
+        partial(two_samples, train, SPENDING, by_gender() | by_age(), with_medians=True),
+        partial(spearman_test, train, INCOME, SPENDING),
+    ]
+    samples, ranks = concurrently(spark, steps)
+
+    def answer(suffix: str, method: Column, statistic: str, p_value: str) -> dict[str, Column]:
+        return {
+            "test_name": F.concat("comparison", F.lit(suffix)),
+            "method": method,
+            "n": F.col("n_a") + F.col("n_b"),
+            "statistic": F.col(statistic),
+            "p_value": F.col(p_value),
+        }
+
+    variances = answer("_variance", F.lit("levene"), "levene_w", "levene_p")
+    means = answer("_mean", F.col("method"), "t_stat", "p_value")
     return (
         mean_test(samples, alpha)
-        .selectExpr(rows_of([variances, means]))
-        .union(ranks.selectExpr(rows_of([income])))
-        .selectExpr("*", f"p_value < {double(alpha)} AS reject")
+        .select(rows_of([variances, means]))
+        .union(ranks.select(F.lit("income_rank"), F.lit("spearman"), "n", "rho", "p_value"))
+        .withColumn("reject", F.col("p_value") < alpha)
     )
 
 
 @job
 def spearman_within_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control for age or income: test rank correlation with spending in each band and overall."""
-    views, expected = [], []
+    """Control for age or income: test rank correlation with spending in each band and overall.
+
+    Every band has a row. One with fewer than three customers has no correlation.
+    """
+    views, all_bands = [], []
     for control, bands, variable in CONTROLS:
-        for band in (bands.label(control), "'all'"):
-            views.append({"control": literal(control), "band": band, "variable": variable})
-        expected += [{"control": control, "band": band} for band in [*bands.names, "all"]]
-    banded = read_table(spark, data_dir, CUSTOMERS).selectExpr(rows_of(views), SPENDING)
+        for band in (bands.label(control), F.lit(ALL_BANDS)):
+            views.append({"control": F.lit(control), "band": band, "variable": F.col(variable)})
+        all_bands += [{"control": control, "band": band} for band in [*bands.names, ALL_BANDS]]
+    banded = read_table(spark, data_dir, CUSTOMERS).select(rows_of(views), SPENDING)
     tests = spearman_test(banded, "variable", SPENDING, by=["control", "band"])
     return (
-        small_table(spark, expected, "control string, band string")
+        small_table(spark, all_bands, "control string, band string")
         .join(F.broadcast(tests), ["control", "band"], "left")
-        .selectExpr("control", "band", "coalesce(n, 0) AS n", "IF(n >= 3, rho, NULL) AS rho", "p_value")
+        .fillna({"n": 0})
+        .withColumn("rho", F.when(F.col("n") >= 3, F.col("rho")))
     )
 
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.chartbook import ChartBook
-from tablewright.plans.customers.charts import PAIRED_VARIABLES
-from tablewright.plans.customers.columns import INCOME, MEASURES, SPENDING
+from tablewright.operators.charts.book import ChartBook, Charts
+from tablewright.plans.customers.columns import INCOME, MEASURES, SPENDING, VARIABLES
 from tablewright.plans.customers.preparation import exploration_splits, with_bands, with_is_male
 from tablewright.registry import job
 from tablewright.sources.catalog import CUSTOMERS, read_table
@@ -15,38 +14,36 @@ from tablewright.sources.outputs import deliver
 
 def explore_customers(customers: DataFrame) -> ChartBook:
     """Chart single variables on all customers, and every relation between them on train only."""
-    train = with_bands(with_is_male(exploration_splits(customers).train))
-    book = ChartBook(customers.sparkSession)
-
-    book.bars("all_genders", customers, ["gender"])
-    book.histograms("all_distributions", customers, MEASURES)
-    book.histograms("train_distributions", train, MEASURES)
-    book.statistics("train_statistics", train, MEASURES)
-
-    book.boxes("spending_by_gender_box", train, SPENDING, by="gender")
-    book.violins("spending_by_gender_violin", train, SPENDING, by="gender")
-    book.swarms("spending_by_gender_swarm", train, SPENDING, by="gender")
-    book.boxes("spending_by_age_bins_box", train, SPENDING, by="age_bins")
-
-    book.scatter("income_vs_age", train, INCOME, "age", shade=SPENDING)
-    book.scatter("income_vs_spending", train, INCOME, SPENDING, shade="age")
-    book.scatter("age_vs_spending", train, "age", SPENDING)
-
-    book.scatter("income_vs_spending_by_age_bins", train, INCOME, SPENDING, facet="age_bins")
-    book.scatter(
-        "income_vs_spending_by_decade", train, INCOME, SPENDING, facet="age_decades", colour="gender"
-    )
-    book.scatter("age_vs_spending_by_income_bins", train, "age", SPENDING, facet="income_bins")
-
-    book.pairs("all_pairs", train, PAIRED_VARIABLES)
-    return book
+    everyone = Charts(customers, MEASURES)
+    train = Charts(with_bands(with_is_male(exploration_splits(customers).train)), VARIABLES)
+    charts = {
+        "all_genders": everyone.bars(["gender"]),
+        "all_distributions": everyone.histograms(MEASURES),
+        "train_distributions": train.histograms(MEASURES),
+        "train_statistics": train.statistics(MEASURES),
+        "spending_by_gender_box": train.boxes(SPENDING, by="gender"),
+        "spending_by_gender_violin": train.violins(SPENDING, by="gender"),
+        "spending_by_gender_swarm": train.swarms(SPENDING, by="gender"),
+        "spending_by_age_bins_box": train.boxes(SPENDING, by="age_bins"),
+        "income_vs_age": train.scatter(INCOME, "age", shade=SPENDING),
+        "income_vs_spending": train.scatter(INCOME, SPENDING, shade="age"),
+        "age_vs_spending": train.scatter("age", SPENDING),
+        "income_vs_spending_by_age_bins": train.scatter(INCOME, SPENDING, facet="age_bins"),
+        "income_vs_spending_by_decade": train.scatter(INCOME, SPENDING, "age_decades", "gender"),
+        "age_vs_spending_by_income_bins": train.scatter("age", SPENDING, facet="income_bins"),
+        "all_pairs": train.pairs(VARIABLES),
+    }
+    return ChartBook(customers.sparkSession, charts)
 
 
 @job
 def mall_explore_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give the figures behind every histogram, box, violin, swarm, scatter, facet and pair chart."""
+    """Give the figures behind every histogram, box, violin, swarm, scatter, facet and pair chart.
+
+    The result has one row per figure. Each chart is also delivered as a table of its own.
+    """
     book = explore_customers(read_table(spark, data_dir, CUSTOMERS))
     deliver(output_dir, charts=book)
     return book.report()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.functions.moments import sample_deviation
-from tablewright.operators.segments import CLUSTER, Segmenter
+from tablewright.operators.clustering.diagnostics import cluster_profile
+from tablewright.operators.clustering.segments import CLUSTER, Segmenter
 from tablewright.plans.customers.columns import INCOME, SPENDING
 from tablewright.plans.customers.preparation import with_is_male
 from tablewright.registry import job
@@ -17,14 +19,18 @@ from tablewright.sources.outputs import deliver
 def mall_segments(
     spark: SparkSession, data_dir: str, k: int = 5, output_dir: str | None = None
 ) -> DataFrame:
-    """Find segments in income and spending, and give each one's centre, size, age and gender mix."""
+    """Find segments in income and spending, and give each one's centre, size, age and gender mix.
+
+    Each customer's segment is delivered, and so is the model that labels new customers.
+    """
     customers = read_table(spark, data_dir, CUSTOMERS)
     model = Segmenter(inputCols=[INCOME, SPENDING], k=k).fit(customers)
     deliver(output_dir, customers=model.transform(customers), model=model)
-    segments = model.profile(with_is_male(customers), mean_age="avg(age)", share_male="avg(is_male)")
+    people = {"mean_age": F.avg("age"), "share_male": F.avg("is_male")}
+    segments = cluster_profile(model, with_is_male(customers), **people)
     centres = ["centre_income", "centre_spending"]
     return model.with_centres(segments, centres).select(
-        CLUSTER, *centres, "n_rows", "inertia", "mean_age", "share_male", "n_total"
+        CLUSTER, *centres, "n_rows", "inertia", *people, "n_total"
     )
 
 
@@ -36,8 +42,9 @@ def mall_age_segments(
     customers = read_table(spark, data_dir, CUSTOMERS)
     model = Segmenter(inputCols=["age"], k=k, scale=False).fit(customers)
     deliver(output_dir, model=model)
-    spending = {"mean_spending": f"avg({SPENDING})", "std_spending": sample_deviation(SPENDING)}
-    groups = model.profile(customers, min_age="min(age)", max_age="max(age)", **spending)
+    ages = {"min_age": F.min("age"), "max_age": F.max("age")}
+    spending = {"mean_spending": F.avg(SPENDING), "std_spending": sample_deviation(F.col(SPENDING))}
+    groups = cluster_profile(model, customers, **ages, **spending)
     return model.with_centres(groups, ["centre_age"]).select(
-        CLUSTER, "centre_age", "min_age", "max_age", "n_rows", "inertia", *spending, "n_total"
+        CLUSTER, "centre_age", *ages, "n_rows", "inertia", *spending, "n_total"
     )

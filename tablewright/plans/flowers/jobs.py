@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-
-from tablewright.functions.sql import rows_of
-from tablewright.operators.grids import scatter_grid
-from tablewright.operators.segments import CLUSTER, Segmenter, SegmentModel, elbow_curve
-from tablewright.operators.subsets import Subsets
+from pyspark.sql import functions as F
+
+from tablewright.operators.charts.grids import scatter_grid
+from tablewright.operators.clustering.diagnostics import (
+    cluster_profile,
+    clusters_against_labels,
+    elbow_curve,
+)
+from tablewright.operators.clustering.segments import CLUSTER, Segmenter, SegmentModel
+from tablewright.operators.features.scaling import SCALED
+from tablewright.operators.relational.subsets import Subsets
 from tablewright.registry import job
 from tablewright.sources.catalog import FLOWERS, read_table
 from tablewright.sources.outputs import deliver
 
-log = logging.getLogger(__name__)
-
+SPECIMEN = "specimen_id"
 PETALS = ["petal_length", "petal_width"]
 CENTRE = ["centre_length", "centre_width"]
 KINDS = 3
@@ -30,15 +33,15 @@ def fit_kinds(flowers: DataFrame, k: int = KINDS) -> SegmentModel:
 def flower_clustering(
     spark: SparkSession, data_dir: str, k: int = KINDS, output_dir: str | None = None
 ) -> DataFrame:
-    """Find the kinds of flower without their labels, and give every specimen its kind."""
+    """Find the kinds of flower without their labels, and give every specimen its kind.
+
+    Sizes and inertia of the kinds are reported, and the model that labels new rows is delivered.
+    """
     flowers = read_table(spark, data_dir, FLOWERS)
     model = fit_kinds(flowers, k)
-    clusters = model.profile(flowers)
-    for cluster in clusters.collect():
-        log.info("%s", cluster)
-    deliver(output_dir, model=model, clusters=clusters)
+    deliver(output_dir, model=model, clusters=cluster_profile(model, flowers))
     return model.with_centres(model.transform(flowers), CENTRE).select(
-        "specimen_id", "species", *(f"{name}_scaled" for name in PETALS), CLUSTER, *CENTRE, "sq_distance"
+        SPECIMEN, "species", *(name + SCALED for name in PETALS), CLUSTER, *CENTRE, "sq_distance"
     )
 
 
@@ -47,15 +50,15 @@ def flower_cluster_sizes(spark: SparkSession, data_dir: str, k: int = KINDS) ->
     """Give each kind's scaled centre, size, inertia and mean petal measures in centimetres."""
     flowers = read_table(spark, data_dir, FLOWERS)
     model = fit_kinds(flowers, k)
-    means = {f"mean_{name}": f"avg({name})" for name in PETALS}
-    return model.with_centres(model.profile(flowers, **means), CENTRE)
+    means = {f"mean_{name}": F.avg(name) for name in PETALS}
+    return model.with_centres(cluster_profile(model, flowers, **means), CENTRE)
 
 
 @job
 def flower_cluster_vs_species(spark: SparkSession, data_dir: str, k: int = KINDS) -> DataFrame:
     """Count each species' specimens in each cluster, to see how well the two line up."""
     flowers = read_table(spark, data_dir, FLOWERS)
-    counts = fit_kinds(flowers, k).against_labels(flowers, "species")
+    counts = clusters_against_labels(fit_kinds(flowers, k), flowers, "species")
     return counts.withColumnRenamed("label_rows", "species_rows")
 
 
@@ -65,22 +68,23 @@ def flower_cluster_scatter(
 ) -> DataFrame:
     """Plot the petals twice on the same axes, coloured by species and coloured by cluster."""
     flowers = read_table(spark, data_dir, FLOWERS)
-    colourings = [
-        {"coloured_by": "'species'", "colour": "species"},
-        {"coloured_by": "'cluster'", "colour": f"string({CLUSTER})"},
-    ]
-    coloured = fit_kinds(flowers, k).transform(flowers).selectExpr(*PETALS, rows_of(colourings))
+    coloured = (
+        fit_kinds(flowers, k)
+        .transform(flowers)
+        .withColumn("cluster", F.col(CLUSTER).cast("string"))
+        .unpivot(PETALS, ["species", "cluster"], "coloured_by", "colour")
+    )
     return scatter_grid(coloured, *PETALS, by=["coloured_by", "colour"], bins=bins)
 
 
 @job
 def flower_elbow_curve(spark: SparkSession, data_dir: str, max_k: int = 14) -> DataFrame:
     """Give the k-means inertia for every number of clusters, so that a person can choose one."""
-    curve = elbow_curve(read_table(spark, data_dir, FLOWERS), PETALS, range(1, max_k + 1))
-    return curve.selectExpr(
-        "* EXCEPT (centres)",
-        "transform(centres, centre -> centre[0]) AS centre_lengths",
-        "transform(centres, centre -> centre[1]) AS centre_widths",
+    return (
+        elbow_curve(read_table(spark, data_dir, FLOWERS), PETALS, range(1, max_k + 1))
+        .withColumn("centre_lengths", F.transform("centres", lambda centre: centre[0]))
+        .withColumn("centre_widths", F.transform("centres", lambda centre: centre[1]))
+        .drop("centres")
     )
 
 
@@ -89,4 +93,4 @@ def group_subsets(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Divide the specimens into one subset per species, and summarise each subset."""
     subsets = Subsets(read_table(spark, data_dir, FLOWERS), "species")
     deliver(output_dir, subsets=subsets)
-    return subsets.summarise(**{f"mean_{name}": f"avg({name})" for name in PETALS})
+    return subsets.summarise(**{f"mean_{name}": F.avg(name) for name in PETALS})

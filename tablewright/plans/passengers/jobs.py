@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.schema import numeric_columns
 from tablewright.functions.significance import ALPHA
-from tablewright.operators import boxes, duplicates, leaderboard, missing
-from tablewright.operators.correlation import significant_correlations
-from tablewright.operators.encoding import IndicatorEncoder
-from tablewright.operators.histograms import histograms
-from tablewright.operators.missing import COLUMN_SHARE, ROW_SHARE, drop_sparse
-from tablewright.operators.ordering import row_at
-from tablewright.operators.outliers import upper_outliers
-from tablewright.operators.projection import pad_to_schema, remove_columns
-from tablewright.operators.summary import Summary
+from tablewright.operators.charts import boxes
+from tablewright.operators.charts.histograms import histograms
+from tablewright.operators.cleaning import duplicates
+from tablewright.operators.cleaning.missing import DEFAULT_THRESHOLDS, Thresholds, drop_sparse
+from tablewright.operators.cleaning.outliers import upper_outliers
+from tablewright.operators.features.encoding import IndicatorEncoder
+from tablewright.operators.models import leaderboard
+from tablewright.operators.profiling import gaps
+from tablewright.operators.profiling.summary import Summary
+from tablewright.operators.relational.ordering import row_at
+from tablewright.operators.relational.projection import pad_to_schema, remove_columns
+from tablewright.operators.statistics.correlation import significant_correlations
 from tablewright.registry import job
 from tablewright.sources.catalog import PASSENGERS, read_table
 from tablewright.sources.outputs import deliver
@@ -38,12 +41,11 @@ class CleanPassengers(NamedTuple):
 def clean_passengers(
     passengers: DataFrame,
     remove: Sequence[str] = UNWANTED,
-    column_share: float = COLUMN_SHARE,
-    row_share: float = ROW_SHARE,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> CleanPassengers:
     """Remove the named columns, then sparse columns and rows. The id counts as a filled column."""
-    thinned = drop_sparse(remove_columns(passengers, remove), column_share, row_share)
-    return CleanPassengers(thinned.rows, Summary(passengers, KEY))
+    clean = drop_sparse(remove_columns(passengers, remove), thresholds)
+    return CleanPassengers(clean, Summary(passengers, KEY))
 
 
 @job
@@ -51,14 +53,18 @@ def passenger_data_prep(
     spark: SparkSession,
     data_dir: str,
     remove: Sequence[str] = UNWANTED,
-    column_share: float = COLUMN_SHARE,
-    row_share: float = ROW_SHARE,
+    column_share: float = DEFAULT_THRESHOLDS.column_share,
+    row_share: float = DEFAULT_THRESHOLDS.row_share,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Drop unwanted columns, then sparse columns and rows. Sparse columns are returned as nulls."""
+    """Drop unwanted columns, then columns and rows with too many missing values.
+
+    In the result a sparse column is all null. The delivered table lacks it, and comes with a
+    profile of the list before cleaning.
+    """
     passengers = read_table(spark, data_dir, PASSENGERS)
-    cleaned = clean_passengers(passengers, remove, column_share, row_share)
-    deliver(output_dir, **cleaned._asdict())
+    cleaned = clean_passengers(passengers, remove, Thresholds(column_share, row_share))
+    deliver(output_dir, clean=cleaned.clean, before=cleaned.before)
     return pad_to_schema(cleaned.clean, remove_columns(passengers, remove).schema)
 
 
@@ -66,7 +72,7 @@ def passenger_data_prep(
 def passenger_summary_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Profile the raw passenger list in one report: fill, statistics, frequencies, bins and gaps."""
+    """Profile the raw list in one report: fill, statistics, frequencies, bins and row gaps."""
     summary = Summary(read_table(spark, data_dir, PASSENGERS), KEY)
     deliver(output_dir, summary=summary)
     return summary.report
@@ -83,7 +89,7 @@ def passenger_clean_histograms(spark: SparkSession, data_dir: str, bins: int = 1
 def passenger_outlier_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count each measure's values above the upper fence and describe how far above it they lie."""
+    """Count each measure's values above the upper fence and describe how far above they lie."""
     passengers = read_table(spark, data_dir, PASSENGERS)
     outliers = upper_outliers(passengers, numeric_columns(passengers, exclude=KEY))
     deliver(output_dir, passengers=outliers.with_distances(suffix="_outliers_upper"))
@@ -100,7 +106,7 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def nulls_by_col(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each column's missing values, most missing first."""
-    return missing.nulls_by_col(read_table(spark, data_dir, PASSENGERS), KEY)
+    return gaps.nulls_by_col(read_table(spark, data_dir, PASSENGERS), KEY)
 
 
 @job

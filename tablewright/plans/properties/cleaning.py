@@ -6,25 +6,30 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.functions.schema import numeric_columns
-from tablewright.functions.sql import literal, named
-from tablewright.operators.boxes import box_stats
-from tablewright.operators.duplicates import drop_duplicates
-from tablewright.operators.histograms import histograms
-from tablewright.operators.missing import drop_incomplete, drop_sparse
-from tablewright.operators.outliers import INNER_FENCE, OUTER_FENCE, trim_outliers, upper_outliers
-from tablewright.operators.projection import pad_to_schema
-from tablewright.operators.summary import Summary
-from tablewright.plans.properties.columns import MEASURES, PARCEL
+from tablewright.operators.charts.boxes import box_stats
+from tablewright.operators.charts.histograms import histograms
+from tablewright.operators.cleaning.duplicates import drop_duplicates
+from tablewright.operators.cleaning.missing import Thresholds, drop_incomplete, drop_sparse
+from tablewright.operators.cleaning.outliers import (
+    INNER_FENCE,
+    OUTER_FENCE,
+    trim_outliers,
+    upper_outliers,
+)
+from tablewright.operators.profiling.gaps import GapPatterns
+from tablewright.operators.profiling.summary import Summary
+from tablewright.operators.relational.projection import pad_to_schema
+from tablewright.plans.properties.columns import MEASURES, PARCEL, SIZE_AND_VALUE
 from tablewright.plans.properties.extract import property_acquire, saved_extract
 from tablewright.registry import job
 from tablewright.sources.catalog import PROPERTIES, read_table
 from tablewright.sources.outputs import deliver, report_shapes
-from tablewright.workspace import concurrently, stage
+from tablewright.workspace import checkpoint, concurrently, stage
 
-# The columns on which properties are trimmed, in order.
-SIZE_AND_VALUE = ["bedroomcnt", "bathroomcnt", "calculatedfinishedsquarefeet", "taxvaluedollarcnt"]
+HALF_FILLED = Thresholds(column_share=0.5, row_share=0.5)
 
 # Numbers in the extract whose distributions are not charted.
 UNCHARTED = {"fips", "year_built"}
@@ -32,7 +37,7 @@ PROFILE_BINS = 5
 
 
 class CleanExtract(NamedTuple):
-    """The clean table, with only the kept columns, and the profile of the extract before cleaning."""
+    """The clean table, with only the kept columns, and the extract's profile before cleaning."""
 
     clean: DataFrame
     before: Summary
@@ -40,18 +45,21 @@ class CleanExtract(NamedTuple):
 
 def clean_extract(extract: DataFrame) -> CleanExtract:
     """Drop the columns and then the rows that are less than half filled, then repeated rows."""
-    thinned = drop_sparse(extract, column_share=0.5, row_share=0.5)
-    return CleanExtract(drop_duplicates(thinned.rows), Summary(extract))
+    return CleanExtract(drop_duplicates(drop_sparse(extract, HALF_FILLED)), Summary(extract))
 
 
 @job
 def property_wrangle_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Go from the source tables to one clean table. Dropped columns are returned as nulls."""
-    extract = stage(property_acquire(spark, data_dir))
+    """Go from the source tables to one clean table, without sparse columns and rows or repeats.
+
+    The result keeps the extract's layout, with nulls in the dropped columns. The delivered table
+    lacks those columns, and comes with a profile of the extract before cleaning.
+    """
+    extract = checkpoint(property_acquire(spark, data_dir))
     cleaned = clean_extract(extract)
-    deliver(output_dir, **cleaned._asdict())
+    deliver(output_dir, clean=cleaned.clean, before=cleaned.before)
     return pad_to_schema(cleaned.clean, extract.schema)
 
 
@@ -59,15 +67,14 @@ def property_wrangle_clean(
 def property_summary_report(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Profile the saved extract in one report: fill, statistics, frequencies, bins and row gaps."""
-    extract = _load_saved(spark, data_dir, cache_dir)
-    summary = Summary(extract)
-
-    def shape_after_thresholds() -> DataFrame:
-        kept = drop_sparse(extract).rows
-        return report_shapes(spark, after_null_thresholds=(kept.count(), len(kept.columns)))
-
-    report, shapes = concurrently(spark, [lambda: summary.report, shape_after_thresholds])
+    """Profile the saved extract in one report: fill, statistics, frequencies, bins and row gaps.
+
+    A preview, the list of columns, the gaps of each row and the shape that the default null
+    thresholds would leave are delivered beside it.
+    """
+    summary = Summary(_parse_once(spark, data_dir, cache_dir))
+    report, thinned = summary.report, summary.gaps.fill_after()
+    shapes = report_shapes(spark, after_null_thresholds=(thinned.n_rows, len(thinned.non_null)))
     deliver(output_dir, summary=summary, shapes=shapes)
     return report
 
@@ -77,54 +84,56 @@ def property_missing_before_after(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Show what the default null thresholds do to each column of the saved extract."""
-    thinned = drop_sparse(saved_extract(spark, data_dir, cache_dir).rows)
-    deliver(output_dir, clean=thinned.rows)
-    return thinned.before_and_after()
+    extract = saved_extract(spark, data_dir, cache_dir).rows
+    gaps = GapPatterns(extract)
+    deliver(output_dir, clean=drop_sparse(extract, fill=gaps.fill))
+    return gaps.before_and_after()
 
 
 @job
 def property_complete_case_profile(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Give the box plot and five-bin histogram of each measure in the extract's complete rows."""
-    extract = saved_extract(spark, data_dir, cache_dir).rows
-    complete = stage(drop_incomplete(drop_sparse(extract).rows))
+    """Give the box plot and five-bin histogram of each measure in the extract's complete rows.
+
+    Columns that are less than half filled are dropped first, or hardly a row would be complete.
+    """
+    complete = drop_incomplete(drop_sparse(_parse_once(spark, data_dir, cache_dir)))
     deliver(output_dir, complete_cases=complete)
-    measures = [name for name in numeric_columns(complete) if name not in UNCHARTED]
-    boxes, bins = concurrently(
-        spark,
-        [partial(box_stats, complete, measures), partial(histograms, complete, measures, PROFILE_BINS)],
-    )
-    counts = {f"bin_{i}": f"max(n) FILTER (WHERE bin = {i})" for i in range(PROFILE_BINS)}
-    return boxes.join(bins.groupBy("column_name").agg(*named(**counts)), "column_name")
+    charted = complete.select([name for name in numeric_columns(complete) if name not in UNCHARTED])
+    steps = [partial(box_stats, charted), partial(histograms, charted, bins=PROFILE_BINS)]
+    boxes, bins = concurrently(spark, steps)
+    places = list(range(PROFILE_BINS))
+    counts = bins.groupBy("column_name").pivot("bin", places).sum("n")
+    return boxes.join(counts.toDF("column_name", *(f"bin_{i}" for i in places)), "column_name")
 
 
 @job
 def outlier_fences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trim the properties with inner and with outer fences, and show what each step cuts."""
     properties = read_table(spark, data_dir, PROPERTIES)
-    reaches = {"inner": INNER_FENCE, "outer": OUTER_FENCE}
-    steps = [partial(trim_outliers, properties, SIZE_AND_VALUE, k) for k in reaches.values()]
-    trims = dict(zip(reaches, concurrently(spark, steps)))
-    deliver(output_dir, **{kind: trim.rows for kind, trim in trims.items()})
-    inner, outer = (
-        trim.report().selectExpr(f"{literal(kind)} AS fence_kind", "* EXCEPT (n)")
-        for kind, trim in trims.items()
-    )
+
+    def trim_with(kind: str, k: float) -> DataFrame:
+        trim = trim_outliers(properties, SIZE_AND_VALUE, k)
+        deliver(output_dir, **{kind: trim.rows})
+        return trim.report().select(F.lit(kind).alias("fence_kind"), "*").drop("n")
+
+    steps = [partial(trim_with, "inner", INNER_FENCE), partial(trim_with, "outer", OUTER_FENCE)]
+    inner, outer = concurrently(spark, steps)
     return inner.union(outer)
 
 
 @job
 def add_outlier_columns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, k: float = INNER_FENCE, output_dir: str | None = None
 ) -> DataFrame:
     """Give, for every measure of every property, how far it lies above the upper fence."""
     properties = read_table(spark, data_dir, PROPERTIES)
-    with_distances = upper_outliers(properties, MEASURES).with_distances()
+    with_distances = upper_outliers(properties, MEASURES, k).with_distances()
     deliver(output_dir, properties=with_distances)
     return with_distances.select(PARCEL, *(f"{name}_outliers" for name in MEASURES))
 
 
-def _load_saved(spark: SparkSession, data_dir: str, cache_dir: str | None) -> DataFrame:
-    """The saved extract, parsed once into Parquet because many narrow passes follow."""
+def _parse_once(spark: SparkSession, data_dir: str, cache_dir: str | None) -> DataFrame:
+    """The saved extract, staged as Parquet because several passes over some columns follow."""
     return stage(saved_extract(spark, data_dir, cache_dir).rows)

@@ -6,12 +6,16 @@ from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tablewright.operators.hypothesis import two_samples, welch
-from tablewright.operators.missing import drop_incomplete
-from tablewright.operators.segments import CLUSTER, Segmenter, SegmentModel, cluster_lift
-from tablewright.operators.splits import Splits, train_validate_test_split
-from tablewright.plans.properties.columns import COORDINATES, PARCEL, SALE_DATE
+from pyspark.sql import functions as F
+
+from tablewright.functions.columns import named
+from tablewright.operators.cleaning.missing import drop_incomplete
+from tablewright.operators.clustering.diagnostics import cluster_lift, cluster_profile
+from tablewright.operators.clustering.segments import CLUSTER, Segmenter, SegmentModel
+from tablewright.operators.features.splits import Splits, train_validate_test_split
+from tablewright.operators.statistics.hypothesis import welch
+from tablewright.operators.statistics.samples import two_samples
+from tablewright.plans.properties.columns import COORDINATES, ERROR, PARCEL, SALE_DATE
 from tablewright.plans.properties.extract import read_latest_sales
 from tablewright.registry import job
 from tablewright.sources.catalog import PROPERTIES, read_table
@@ -32,58 +36,57 @@ class ClusteredSales:
     splits: Splits
     model: SegmentModel
 
-    @property
-    def labelled(self) -> Splits:
-        """The sets with each row's scaled features, its cluster and that cluster's centre."""
-        names = [f"centre_{name}" for name in PLACE_AND_AGE]
-        labelled = self.splits.transform(self.model.transform)
-        return labelled.transform(lambda rows: self.model.with_centres(rows, names).drop("sq_distance"))
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Append each row's scaled features, its cluster and that cluster's centre."""
+        centres = [f"centre_{name}" for name in PLACE_AND_AGE]
+        return self.model.with_centres(self.model.transform(rows), centres).drop("sq_distance")
 
 
-def cluster_latest_sales(spark: SparkSession, data_dir: str, seed: int = 123) -> ClusteredSales:
-    """Split the extract's rows that have a building year, and cluster train without the target."""
-    sales = read_latest_sales(spark, data_dir, ["yearbuilt"]).selectExpr(
-        PARCEL, SALE_DATE, "logerror", *COORDINATES, "yearbuilt AS year_built"
-    )
-    splits = train_validate_test_split(drop_incomplete(sales, "year_built"), seed=seed)
-    return ClusteredSales(splits, Segmenter(inputCols=PLACE_AND_AGE, k=CLUSTERS).fit(splits.train))
+def split_latest_sales(spark: SparkSession, data_dir: str) -> Splits:
+    """The extract's rows that have a building year, in train, validate and test."""
+    sales = read_latest_sales(spark, data_dir, ["yearbuilt"])
+    dated = drop_incomplete(sales, "yearbuilt").withColumnRenamed("yearbuilt", "year_built")
+    return train_validate_test_split(dated.select(PARCEL, SALE_DATE, ERROR, *PLACE_AND_AGE))
+
+
+def cluster_latest_sales(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> ClusteredSales:
+    """Split the latest sales, then scale and cluster train without looking at the target."""
+    splits = split_latest_sales(spark, data_dir)
+    return ClusteredSales(splits, Segmenter(inputCols=PLACE_AND_AGE, k=k).fit(splits.train))
 
 
 @job
 def property_cluster_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, output_dir: str | None = None
 ) -> DataFrame:
     """Make cluster membership a feature: cluster train by place and age, then label every set."""
-    clustered = cluster_latest_sales(spark, data_dir)
-    labelled = clustered.labelled
+    clustered = cluster_latest_sales(spark, data_dir, k)
+    labelled = clustered.splits.transform(clustered.label)
     deliver(output_dir, splits=labelled, model=clustered.model)
     return labelled.rows
 
 
 @job
-def property_cluster_error_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_cluster_error_tests(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS
+) -> DataFrame:
     """Test on train, with Welch's t, whether mean logerror differs between each two clusters."""
-    train = cluster_latest_sales(spark, data_dir).labelled.train
-    pairs = {
-        f"{a}-{b}": (f"{CLUSTER} = {a}", f"{CLUSTER} = {b}")
-        for a, b in combinations(range(CLUSTERS), 2)
-    }
-    return welch(two_samples(train, "logerror", pairs)).selectExpr(
-        "CAST(split_part(comparison, '-', 1) AS INT) AS cluster_a",
-        "CAST(split_part(comparison, '-', 2) AS INT) AS cluster_b",
+    clustered, cluster = cluster_latest_sales(spark, data_dir, k), F.col(CLUSTER)
+    pairs = {f"{a}-{b}": (cluster == a, cluster == b) for a, b in combinations(range(k), 2)}
+    tests = welch(two_samples(clustered.model.transform(clustered.splits.train), ERROR, pairs))
+    pair = F.split("comparison", "-").cast("array<int>")
+    return tests.select(
+        *named(cluster_a=pair[0], cluster_b=pair[1]),
         *(f"{figure}_{side}" for figure in ("n", "mean", "var") for side in "ab"),
-        "t_stat",
-        "df",
-        "p_value",
-        "reject",
+        *("t_stat", "df", "p_value", "reject"),
     )
 
 
 @job
-def property_cluster_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_cluster_lift(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
     """Check on held-out rows whether the clusters predict logerror better than the overall mean."""
-    clustered = cluster_latest_sales(spark, data_dir)
-    return cluster_lift(clustered.model, clustered.splits, "logerror")
+    clustered = cluster_latest_sales(spark, data_dir, k)
+    return cluster_lift(clustered.model, clustered.splits, ERROR)
 
 
 @job
@@ -91,12 +94,12 @@ def kmeans_warm_start(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Refit the location clusters from standing or saved centres, so their numbers keep meaning."""
-    located = drop_incomplete(read_table(spark, data_dir, PROPERTIES).select(*COORDINATES))
+    located = drop_incomplete(read_table(spark, data_dir, PROPERTIES, COORDINATES))
     start = SegmentModel.load(model_dir).centres if model_dir else REGION_CENTRES
     segmenter = Segmenter(inputCols=COORDINATES, startCentres=start, tolerance=REGION_TOLERANCE)
     model = segmenter.fit(located)
     deliver(output_dir, model=model)
     centres = [f"centre_{name}" for name in COORDINATES]
-    return model.with_centres(model.profile(located), centres).selectExpr(
-        CLUSTER, *centres, "n_rows", "inertia", f"{model.iterations} AS rounds"
+    return model.with_centres(cluster_profile(model, located), centres).select(
+        CLUSTER, *centres, "n_rows", "inertia", F.lit(model.iterations).alias("rounds")
     )

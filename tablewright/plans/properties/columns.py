@@ -7,20 +7,28 @@ import datetime
 from tablewright.sources.catalog import PROPERTIES, SCHEMAS
 
 PARCEL = "parcelid"
-SALE_DATE = "transactiondate"
+AREA = "calculatedfinishedsquarefeet"
 TAX_VALUE = "taxvaluedollarcnt"
 COORDINATES = ["latitude", "longitude"]
 
+SALE_DATE = "transactiondate"
+PRICE = "saleprice"
+ESTIMATE = "estimate"
+ERROR = "logerror"
+
 # The last day of the year under study.
 CUTOFF = datetime.date(2017, 12, 31)
 
 MEASURES = [name for name, kind in SCHEMAS[PROPERTIES].items() if kind == "double"]
 
+# The columns on which properties are trimmed, in order.
+SIZE_AND_VALUE = ["bedroomcnt", "bathroomcnt", AREA, TAX_VALUE]
+
 # Source columns and their shorter names in the extract.
 SHORT_NAMES = {
     "bedroomcnt": "bedrooms",
     "bathroomcnt": "bathrooms",
-    "calculatedfinishedsquarefeet": "area",
-    "taxvaluedollarcnt": "tax_value",
+    AREA: "area",
+    TAX_VALUE: "tax_value",
     "yearbuilt": "year_built",
 }

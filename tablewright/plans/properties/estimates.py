@@ -3,61 +3,63 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.operators.boxes import grouped_box_stats
-from tablewright.operators.correlation import target_correlations
-from tablewright.operators.evaluation import compare_with_baseline
-from tablewright.operators.hypothesis import all_group_pairs, mean_test
-from tablewright.operators.missing import drop_incomplete
-from tablewright.plans.properties.columns import MEASURES, SALE_DATE
-from tablewright.plans.properties.extract import read_all_sales, read_latest_sales
+from tablewright.functions.significance import ALPHA
+from tablewright.operators.charts.boxes import grouped_box_stats
+from tablewright.operators.models.evaluation import compare_with_baseline
+from tablewright.operators.statistics.correlation import target_correlations
+from tablewright.operators.statistics.hypothesis import mean_test
+from tablewright.operators.statistics.samples import group_pairs
+from tablewright.plans.properties.columns import ERROR, ESTIMATE, MEASURES, PRICE, SALE_DATE
+from tablewright.plans.properties.extract import read_complete_sales, read_latest_sales
 from tablewright.registry import job
 from tablewright.workspace import stage
 
+COUNTY = "fips"
+POSTAL_AREA = "regionidzip"
+
 
 @job
 def target_corr_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the property measures by how strongly they correlate with the latest sale's logerror."""
-    return target_correlations(read_latest_sales(spark, data_dir, MEASURES), "logerror", MEASURES)
+    return target_correlations(read_latest_sales(spark, data_dir, MEASURES), ERROR, MEASURES)
 
 
 @job
-def county_error_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare mean logerror between every two counties; a variance test picks the t-test."""
-    pairs = all_group_pairs(_errors_by(spark, data_dir, "fips"), "logerror", "fips")
-    return mean_test(pairs.where("n_a >= 2 AND n_b >= 2")).selectExpr(
-        "group_a AS fips_a",
-        "group_b AS fips_b",
-        "n_a",
-        "n_b",
-        "mean_a",
-        "mean_b",
-        "levene_w",
-        "levene_p",
-        "method",
-        "t_stat",
-        "df",
-        "p_value",
+def county_error_tests(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
+    """Compare mean logerror between every two counties; a variance test picks the t-test.
+
+    Counties with a single sale are left out. The p-values are not corrected for their number.
+    """
+    pairs = group_pairs(_errors_by(spark, data_dir, COUNTY), ERROR, COUNTY)
+    return (
+        mean_test(pairs.where(F.least("n_a", "n_b") >= 2), alpha)
+        .withColumnsRenamed({"group_a": "fips_a", "group_b": "fips_b"})
+        .select(
+            *(f"{figure}_{side}" for figure in (COUNTY, "n", "mean") for side in "ab"),
+            *("levene_w", "levene_p", "method", "t_stat", "df", "p_value"),
+        )
     )
 
 
 @job
 def error_box_stats_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot of logerror in every postal area, to see bias and erratic estimates."""
-    errors = _errors_by(spark, data_dir, "regionidzip")
-    return grouped_box_stats(errors, "logerror", by="regionidzip").drop("min_value", "max_value")
+    errors = _errors_by(spark, data_dir, POSTAL_AREA)
+    return grouped_box_stats(errors, ERROR, by=POSTAL_AREA).drop("min_value", "max_value")
 
 
 @job
 def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the estimates with the mean price in every postal area and quarter."""
-    sales = drop_incomplete(read_all_sales(spark, data_dir, ["regionidzip"]), SALE_DATE)
-    by_quarter = sales.selectExpr("*", f"trunc({SALE_DATE}, 'quarter') AS quarter_start")
-    segment = ["regionidzip", "quarter_start"]
-    errors = compare_with_baseline(by_quarter, "saleprice", "estimate", by=segment)
+    sales = read_complete_sales(spark, data_dir, [SALE_DATE, PRICE, ESTIMATE], [POSTAL_AREA])
+    by_quarter = sales.withColumn("quarter_start", F.trunc(SALE_DATE, "quarter"))
+    segment = [POSTAL_AREA, "quarter_start"]
+    errors = compare_with_baseline(by_quarter, PRICE, ESTIMATE, by=segment)
     return errors.select(*segment, "n", "mean_residual", "rmse_model", "rmse_baseline", "better")
 
 
 def _errors_by(spark: SparkSession, data_dir: str, place: str) -> DataFrame:
     """Every known logerror with its parcel's ``place``, joined once for the passes that follow."""
-    return stage(drop_incomplete(read_all_sales(spark, data_dir, [place]).select(place, "logerror")))
+    return stage(read_complete_sales(spark, data_dir, [ERROR], [place]))

@@ -1,30 +1,33 @@
-"""Joining parcels, sales and code tables, above all into the analysis extract."""
+"""The analysis extract: each located property with its latest sales and its descriptions."""
 
 from __future__ import annotations
 
 import datetime
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tablewright.functions.sql import literal, named
-from tablewright.operators import joins, profile
-from tablewright.operators.joins import HotKeys, add_descriptions, join_lookup, latest_per_key
-from tablewright.operators.missing import drop_incomplete
-from tablewright.operators.projection import rename_columns, select_columns
-from tablewright.plans.properties.columns import COORDINATES, CUTOFF, PARCEL, SALE_DATE, SHORT_NAMES
+from pyspark.sql import functions as F
+
+from tablewright.operators.cleaning.missing import drop_incomplete
+from tablewright.operators.relational.joins import add_descriptions, join_lookup
+from tablewright.operators.relational.projection import rename_columns, select_columns
+from tablewright.operators.relational.skew import KeyedRows
+from tablewright.plans.properties.columns import (
+    COORDINATES,
+    CUTOFF,
+    ERROR,
+    PARCEL,
+    SALE_DATE,
+    SHORT_NAMES,
+)
 from tablewright.registry import job
 from tablewright.sources import saved_copy
-from tablewright.sources.catalog import CODE_IDS, CODE_TABLES, PROPERTIES, TRANSACTIONS, read_tables
-from tablewright.workspace import scratch_path
-
-SALE_FACTS = ["logerror", SALE_DATE]
-
-# The land uses that mean one dwelling.
-SINGLE_UNIT_USES = ("Detached house", "Row house", "Flat in shared block", "Movable home")
+from tablewright.sources.catalog import CODE_IDS, CODE_TABLES, PROPERTIES, TRANSACTIONS, read_table
+from tablewright.workspace import concurrently, scratch_path
 
-_LAND_USES = "propertylandusetype"
+SALE_COLUMNS = [PARCEL, ERROR, SALE_DATE]
 
 
 @dataclass(frozen=True)
@@ -34,60 +37,72 @@ class Parcels:
     properties: DataFrame
     codes: Mapping[str, DataFrame]
 
-    def attach_to(self, sales: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        columns: Sequence[str] | None = None,
+        codes: Sequence[str] = tuple(CODE_TABLES),
+    ) -> Parcels:
+        """The named property columns and code tables, by default all, opened side by side."""
+        read = partial(read_table, spark, data_dir)
+        steps = [partial(read, PROPERTIES, columns), *(partial(read, name) for name in codes)]
+        properties, *code_tables = concurrently(spark, steps)
+        return cls(properties, {CODE_IDS[name]: table for name, table in zip(codes, code_tables)})
+
+    def attach_to(self, sales: KeyedRows) -> DataFrame:
         """Put each sale after the facts of its parcel and before the parcel's descriptions.
 
         Sales of unknown parcels, or of parcels without coordinates, are left out.
         """
         located = drop_incomplete(self.properties, COORDINATES)
-        joined = join_lookup(sales, located, PARCEL, hot=hot)
-        ordered = select_columns(joined, [*located.columns, *sales.drop(PARCEL).columns])
-        return add_descriptions(ordered, self.codes)
+        order = dict.fromkeys([*located.columns, *sales.rows.columns])
+        return add_descriptions(select_columns(sales.join(located).rows, list(order)), self.codes)
 
-    def with_latest_sales(self, transactions: DataFrame, cutoff: datetime.date) -> DataFrame:
+    def with_latest_sales(self, sales: DataFrame, cutoff: datetime.date = CUTOFF) -> DataFrame:
         """:meth:`attach_to` all sales on each parcel's latest day, unless that is after ``cutoff``.
 
         A parcel sold again after the cutoff disappears; it does not fall back to an earlier sale.
         """
-        sales = select_columns(transactions, [PARCEL, *SALE_FACTS])
-        hot = HotKeys(sales, PARCEL)
-        latest = latest_per_key(sales, PARCEL, SALE_DATE, hot)
-        return self.attach_to(latest.where(f"{SALE_DATE} <= {literal(cutoff)}"), hot)
-
-
-def read_parcels(
-    spark: SparkSession, data_dir: str, codes: Sequence[str] = tuple(CODE_TABLES)
-) -> Parcels:
-    """The properties and the named code tables, by default all seven."""
-    properties, *code_tables = read_tables(spark, data_dir, [PROPERTIES, *codes])
-    return Parcels(properties, {CODE_IDS[name]: table for name, table in zip(codes, code_tables)})
+        latest = KeyedRows.latest(sales, PARCEL, SALE_DATE)
+        return self.attach_to(latest.transform(lambda rows: rows.where(F.col(SALE_DATE) <= cutoff)))
 
 
 def read_latest_sales(spark: SparkSession, data_dir: str, facts: Sequence[str]) -> DataFrame:
     """The extract's rows with only some property columns, under their source names."""
-    properties, transactions = read_tables(spark, data_dir, [PROPERTIES, TRANSACTIONS])
-    needed = select_columns(properties, list(dict.fromkeys([PARCEL, *facts, *COORDINATES])))
-    return Parcels(needed, {}).with_latest_sales(transactions, CUTOFF)
+    columns = list(dict.fromkeys([PARCEL, *facts, *COORDINATES]))
+    parcels = Parcels.read(spark, data_dir, columns, codes=())
+    return parcels.with_latest_sales(read_table(spark, data_dir, TRANSACTIONS, SALE_COLUMNS))
 
 
-def read_all_sales(spark: SparkSession, data_dir: str, facts: Sequence[str]) -> DataFrame:
-    """Every sale of a parcel that has all the given property columns, with those columns."""
-    properties, transactions = read_tables(spark, data_dir, [PROPERTIES, TRANSACTIONS])
-    return join_lookup(transactions, drop_incomplete(properties.select(PARCEL, *facts)), PARCEL)
+def read_complete_sales(
+    spark: SparkSession, data_dir: str, sale_facts: Sequence[str], parcel_facts: Sequence[str]
+) -> DataFrame:
+    """The given columns of every sale and of its parcel, where all of them are known."""
+    sales = read_table(spark, data_dir, TRANSACTIONS, [PARCEL, *sale_facts])
+    parcels = read_table(spark, data_dir, PROPERTIES, [PARCEL, *parcel_facts])
+    return join_lookup(drop_incomplete(sales), drop_incomplete(parcels), PARCEL).drop(PARCEL)
 
 
 @job
-def property_acquire(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
-    """Build the extract: each located property with its latest sales and seven descriptions."""
-    (transactions,) = read_tables(spark, data_dir, [TRANSACTIONS])
-    extract = read_parcels(spark, data_dir).with_latest_sales(transactions, cutoff)
+def property_acquire(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
+    """Build the extract: each located property with its latest sales and seven descriptions.
+
+    All sales on a parcel's latest day stay, repeats too. A parcel whose latest sale is after the
+    cutoff is left out. A null or unknown code gives a null description.
+    """
+    sales = read_table(spark, data_dir, TRANSACTIONS, SALE_COLUMNS)
+    extract = Parcels.read(spark, data_dir).with_latest_sales(sales, cutoff)
     return rename_columns(extract, SHORT_NAMES)
 
 
 def saved_extract(spark: SparkSession, data_dir: str, cache_dir: str | None) -> saved_copy.Acquired:
     """The extract from its CSV copy at ``cache_dir``, which is built first if it is absent."""
     location = cache_dir or scratch_path(spark, "extract")
-    return saved_copy.acquire(spark, location, lambda: property_acquire(spark, data_dir))
+    return saved_copy.acquire(spark, location, partial(property_acquire, spark, data_dir))
 
 
 @job
@@ -98,41 +113,3 @@ def property_acquire_cached(
     cache_dir = cache_dir or scratch_path(spark, "extract")
     saved_extract(spark, data_dir, cache_dir)
     return saved_extract(spark, data_dir, cache_dir).rows
-
-
-@job
-def lookup_joins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out the seven codes of every parcel, sold or not; unknown codes give nulls."""
-    parcels = read_parcels(spark, data_dir)
-    return add_descriptions(parcels.properties, parcels.codes).select(PARCEL, *CODE_TABLES.values())
-
-
-@job
-def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the land uses that properties really have, as the basis for choosing among them."""
-    parcels = read_parcels(spark, data_dir, [_LAND_USES])
-    ids_in_use = profile.distinct_values(parcels.properties, CODE_IDS[_LAND_USES])
-    described = add_descriptions(ids_in_use, parcels.codes)
-    return profile.distinct_values(described, CODE_TABLES[_LAND_USES])
-
-
-@job
-def single_unit_properties(
-    spark: SparkSession, data_dir: str, land_uses: Sequence[str] = SINGLE_UNIT_USES
-) -> DataFrame:
-    """Narrow the properties to located homes with one dwelling, by land use and unit count."""
-    parcels, land_use = read_parcels(spark, data_dir, [_LAND_USES]), CODE_TABLES[_LAND_USES]
-    located = drop_incomplete(parcels.properties, COORDINATES)
-    described = add_descriptions(located.where("unitcnt = 1 OR unitcnt IS NULL"), parcels.codes)
-    homes = described.where(described[land_use].isin(list(land_uses)))
-    return rename_columns(homes.select(PARCEL, land_use, *SHORT_NAMES), SHORT_NAMES)
-
-
-@job
-def align_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each parcel's value beside its number of sales and last sale, whichever table has it."""
-    properties, transactions = read_tables(spark, data_dir, [PROPERTIES, TRANSACTIONS])
-    values = properties.selectExpr(PARCEL, "taxvaluedollarcnt AS tax_value")
-    figures = named(n_transactions="count(1)", max_transactiondate=f"max({SALE_DATE})")
-    sales = transactions.groupBy(PARCEL).agg(*figures)
-    return joins.align_by_key(values, sales, PARCEL, side_names=("property_only", "transaction_only"))

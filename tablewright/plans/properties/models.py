@@ -5,27 +5,29 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.functions.sql import literal
-from tablewright.operators import leaderboard
-from tablewright.operators.evaluation import compare_with_baseline
-from tablewright.operators.missing import drop_incomplete
-from tablewright.operators.projection import as_categorical
-from tablewright.operators.selection import eliminate_features, select_k_best
-from tablewright.plans.properties.columns import COORDINATES, CUTOFF, PARCEL, SALE_DATE, TAX_VALUE
-from tablewright.plans.properties.extract import read_all_sales
+from tablewright.operators.features.splits import SPLIT
+from tablewright.operators.models import leaderboard
+from tablewright.operators.models.evaluation import compare_with_baseline
+from tablewright.operators.models.selection import eliminate_features, select_k_best
+from tablewright.operators.relational.projection import as_categorical
+from tablewright.plans.properties.columns import (
+    AREA,
+    COORDINATES,
+    CUTOFF,
+    PARCEL,
+    PRICE,
+    SALE_DATE,
+    TAX_VALUE,
+)
+from tablewright.plans.properties.extract import read_complete_sales
 from tablewright.registry import job
 from tablewright.sources.catalog import PROPERTIES, read_table
 from tablewright.sources.outputs import deliver
-from tablewright.workspace import checkpoint
+from tablewright.workspace import stage
 
-BUILDING_FACTS = [
-    "bedroomcnt",
-    "bathroomcnt",
-    "calculatedfinishedsquarefeet",
-    "lotsizesquarefeet",
-    "yearbuilt",
-]
+BUILDING_FACTS = ["bedroomcnt", "bathroomcnt", AREA, "lotsizesquarefeet", "yearbuilt"]
 VALUE_CANDIDATES = [*BUILDING_FACTS, *COORDINATES, "assessmentyear"]
 PRICE_CANDIDATES = [*BUILDING_FACTS, TAX_VALUE]
 
@@ -35,7 +37,7 @@ def select_kbest(
     spark: SparkSession, data_dir: str, k: int = 3, output_dir: str | None = None
 ) -> DataFrame:
     """Choose the features that, each taken alone, best explain the tax value."""
-    properties = read_table(spark, data_dir, PROPERTIES)
+    properties = read_table(spark, data_dir, PROPERTIES, [*VALUE_CANDIDATES, TAX_VALUE])
     selection = select_k_best(properties, VALUE_CANDIDATES, TAX_VALUE, k)
     deliver(output_dir, model=selection.model)
     return selection.report
@@ -46,7 +48,7 @@ def recursive_feature_elimination(
     spark: SparkSession, data_dir: str, k: int = 3, output_dir: str | None = None
 ) -> DataFrame:
     """Choose features for the tax value by dropping a linear model's weakest, one at a time."""
-    properties = read_table(spark, data_dir, PROPERTIES)
+    properties = read_table(spark, data_dir, PROPERTIES, [*VALUE_CANDIDATES, TAX_VALUE])
     selection = eliminate_features(properties, VALUE_CANDIDATES, TAX_VALUE, k)
     deliver(output_dir, model=selection.model)
     return selection.report
@@ -60,21 +62,20 @@ def select_fit_evaluate(
     cutoff: datetime.date = CUTOFF,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Select features and fit a price model on sales up to the cutoff; judge it on later ones."""
-    split = f"IF({SALE_DATE} <= {literal(cutoff)}, 'train', 'test') AS split"
-    sales = drop_incomplete(read_all_sales(spark, data_dir, PRICE_CANDIDATES), ["saleprice", SALE_DATE])
-    sales = checkpoint(sales.selectExpr(split, *PRICE_CANDIDATES, "saleprice"))
-    selection = select_k_best(sales.where("split = 'train'"), PRICE_CANDIDATES, "saleprice", k)
+    """Select features and fit a price model on sales up to the cutoff; judge it on later ones.
+
+    In both sets the model is measured against that set's own mean price.
+    """
+    sales = read_complete_sales(spark, data_dir, [SALE_DATE, PRICE], PRICE_CANDIDATES)
+    split = F.when(F.col(SALE_DATE) <= cutoff, "train").otherwise("test")
+    sales = stage(sales).withColumn(SPLIT, split)
+    selection = select_k_best(sales.where(F.col(SPLIT) == "train"), PRICE_CANDIDATES, PRICE, k)
     deliver(output_dir, model=selection.model)
-    predicted = selection.model.transform(sales)
-    return compare_with_baseline(predicted, "saleprice", "prediction", by="split").selectExpr(
-        "split",
-        f"{literal(','.join(selection.features))} AS features",
-        "n",
-        "rmse_model",
-        "rmse_baseline",
-        "IF(rmse_baseline > 0, r2_model, NULL) AS r2",
-        "better",
+    return (
+        compare_with_baseline(selection.model.transform(sales), PRICE, "prediction", by=SPLIT)
+        .withColumn("features", F.lit(",".join(selection.features)))
+        .withColumn("r2", F.when(F.col("rmse_baseline") > 0, F.col("r2_model")))
+        .select(SPLIT, "features", "n", "rmse_model", "rmse_baseline", "r2", "better")
     )
 
 
@@ -83,8 +84,8 @@ def compare_regressors(
     spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None
 ) -> DataFrame:
     """Fit several kinds of regressor to the tax value and rank them on held-out properties."""
-    properties = as_categorical(read_table(spark, data_dir, PROPERTIES), "fips")
-    table = properties.select(PARCEL, *BUILDING_FACTS, *COORDINATES, "fips", TAX_VALUE)
-    board = leaderboard.compare_regressors(table, TAX_VALUE, key=PARCEL, seed=seed)
+    columns = [PARCEL, *BUILDING_FACTS, *COORDINATES, "fips", TAX_VALUE]
+    properties = as_categorical(read_table(spark, data_dir, PROPERTIES, columns), "fips")
+    board = leaderboard.compare_regressors(properties, TAX_VALUE, key=PARCEL, seed=seed)
     deliver(output_dir, models=board)
     return board.scores

@@ -4,36 +4,32 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tablewright.functions.sql import named
-from tablewright.operators import projection
-from tablewright.operators.duplicates import identify_rows
-from tablewright.operators.encoding import IndicatorEncoder
-from tablewright.operators.imputation import MedianImputer, MedianImputerModel
-from tablewright.operators.joins import flag_members
-from tablewright.operators.outliers import trim_outliers
-from tablewright.operators.scaling import RangeScaler
-from tablewright.operators.splits import Splits, train_validate_test_split
-from tablewright.plans.properties.cleaning import SIZE_AND_VALUE
-from tablewright.plans.properties.columns import CUTOFF, PARCEL, SHORT_NAMES
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.columns import named
+from tablewright.operators.cleaning.duplicates import identify_rows
+from tablewright.operators.cleaning.outliers import trim_outliers
+from tablewright.operators.features.encoding import IndicatorEncoder
+from tablewright.operators.features.imputation import MedianImputer, MedianImputerModel
+from tablewright.operators.features.scaling import RangeScaler
+from tablewright.operators.features.splits import Splits, train_validate_test_split
+from tablewright.operators.relational.joins import flag_members
+from tablewright.operators.relational.projection import as_categorical
+from tablewright.plans.properties.columns import (
+    AREA,
+    CUTOFF,
+    MEASURES,
+    PARCEL,
+    SHORT_NAMES,
+    SIZE_AND_VALUE,
+    TAX_VALUE,
+)
 from tablewright.plans.properties.extract import property_acquire, saved_extract
 from tablewright.registry import job
-from tablewright.sources.catalog import PROPERTIES, TRANSACTIONS, read_table, read_tables
+from tablewright.sources.catalog import PROPERTIES, TRANSACTIONS, read_table
 from tablewright.sources.outputs import deliver
-from tablewright.workspace import checkpoint, stage
-
-_AREA = "calculatedfinishedsquarefeet"
-
-DERIVED_FEATURES = {
-    "age": f"{CUTOFF.year} - yearbuilt",
-    "tax_rate": "try_divide(taxamount, taxvaluedollarcnt)",
-    "value_per_sqft": f"try_divide(taxvaluedollarcnt, {_AREA})",
-    "side_feet": f"IF({_AREA} >= 0, sqrt({_AREA}), NULL)",
-    "rooms": "bedroomcnt + bathroomcnt",
-    "room_gap": "abs(bedroomcnt - bathroomcnt)",
-    "open_ground": f"IF(lotsizesquarefeet < {_AREA}, 0D, lotsizesquarefeet - {_AREA})",
-}
+from tablewright.workspace import stage
 
 
 class PreparedProperties(NamedTuple):
@@ -45,11 +41,10 @@ class PreparedProperties(NamedTuple):
 
 def prepare_extract(extract: DataFrame, seed: int = 123) -> PreparedProperties:
     """Trim outliers, mark ``fips`` as a category, split three ways and fill ``year_built``."""
-    # The extract has no key. Giving it one before staging lets one copy serve every later pass.
-    keyed = stage(identify_rows(extract, "_row_id"))
+    # The extract has no key. Giving it one stages it, and that copy serves every later pass.
+    keyed = identify_rows(extract, "_row_id")
     trimmed = trim_outliers(keyed, [SHORT_NAMES[name] for name in SIZE_AND_VALUE]).rows
-    marked = projection.as_categorical(trimmed, "fips")
-    splits = train_validate_test_split(marked, key="_row_id", seed=seed)
+    splits = train_validate_test_split(as_categorical(trimmed, "fips"), key="_row_id", seed=seed)
     imputer = MedianImputer(inputCols=["year_built"]).fit(splits.train)
     filled = splits.transform(lambda rows: imputer.transform(rows.drop("_row_id")))
     return PreparedProperties(filled, imputer)
@@ -63,28 +58,31 @@ def property_prepare_splits(
     output_dir: str | None = None,
     seed: int = 123,
 ) -> DataFrame:
-    """Go from the source tables, or a saved extract, to train, validate and test sets."""
+    """Go from the source tables, or a saved extract, to train, validate and test sets.
+
+    Outliers in rooms, area and value are trimmed first. A missing building year then takes the
+    median of train.
+    """
     if cache_dir:
         extract = saved_extract(spark, data_dir, cache_dir).rows
     else:
         extract = property_acquire(spark, data_dir)
     prepared = prepare_extract(extract, seed)
-    deliver(output_dir, **prepared._asdict())
+    deliver(output_dir, splits=prepared.splits, imputer=prepared.imputer)
     return prepared.splits.rows
 
 
 @job
 def impute_median(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn exact medians on the parcels that were sold, and fill the gaps of all parcels."""
-    parcels = _parcels_with_train_flag(
-        spark,
-        data_dir,
-        year_built="yearbuilt",
-        area=_AREA,
-        lot_size="lotsizesquarefeet",
-        tax_value="taxvaluedollarcnt",
-    )
-    imputer = MedianImputer(inputCols=parcels.columns[2:]).fit(parcels.where("is_train"))
+    features = {
+        "year_built": F.col("yearbuilt"),
+        "area": F.col(AREA),
+        "lot_size": F.col("lotsizesquarefeet"),
+        "tax_value": F.col(TAX_VALUE),
+    }
+    parcels = _parcels_with_train_flag(spark, data_dir, features)
+    imputer = MedianImputer(inputCols=list(features)).fit(parcels.where("is_train"))
     deliver(output_dir, imputer=imputer)
     return imputer.transform(parcels)
 
@@ -92,21 +90,21 @@ def impute_median(spark: SparkSession, data_dir: str, output_dir: str | None = N
 @job
 def scale_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn min-max bounds on the parcels that were sold, and scale all parcels with them."""
-    parcels = _parcels_with_train_flag(
-        spark,
-        data_dir,
-        age=DERIVED_FEATURES["age"],
-        bathrooms="bathroomcnt",
-        tax_value="taxvaluedollarcnt",
-    )
-    scaler = RangeScaler(inputCols=parcels.columns[2:]).fit(parcels.where("is_train"))
+    features = {"age": _age(), "bathrooms": F.col("bathroomcnt"), "tax_value": F.col(TAX_VALUE)}
+    parcels = _parcels_with_train_flag(spark, data_dir, features)
+    scaler = RangeScaler(inputCols=list(features)).fit(parcels.where("is_train"))
     deliver(output_dir, scaler=scaler)
     return scaler.transform(parcels)
 
 
 @job
-def dummy_drop_first(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encode county and use code for a linear model, leaving out the first level of each."""
+def dummy_drop_first(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Encode county and use code for a linear model, leaving out the first level of each.
+
+    The result lists each parcel's indicators; the delivered table has a column for each.
+    """
     properties = read_table(spark, data_dir, PROPERTIES)
     encoder = IndicatorEncoder(inputCols=["fips", "propertycountylandusecode"], dropFirst=True)
     encoding = encoder.fit(properties)
@@ -116,13 +114,33 @@ def dummy_drop_first(spark: SparkSession, data_dir: str, output_dir: str | None
 
 @job
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each property's age, tax rate, value per square foot, side length and room figures."""
-    derived = projection.derive_columns(read_table(spark, data_dir, PROPERTIES), DERIVED_FEATURES)
-    return derived.select(PARCEL, *DERIVED_FEATURES)
+    """Compute each property's age, tax rate, value per square foot, side length and room figures.
+
+    A figure is null if one of its inputs is missing, or if it would divide by zero.
+    """
+    area, bedrooms, bathrooms = F.col(AREA), F.col("bedroomcnt"), F.col("bathroomcnt")
+    unbuilt = F.col("lotsizesquarefeet") - area
+    features = named(
+        age=_age(),
+        tax_rate=F.try_divide("taxamount", TAX_VALUE),
+        value_per_sqft=F.try_divide(TAX_VALUE, area),
+        side_feet=F.when(area >= 0, F.sqrt(area)),
+        rooms=bedrooms + bathrooms,
+        room_gap=F.abs(bedrooms - bathrooms),
+        open_ground=F.when(unbuilt < 0, 0.0).otherwise(unbuilt),
+    )
+    return read_table(spark, data_dir, PROPERTIES, [PARCEL, *MEASURES]).select(PARCEL, *features)
+
 
+def _age() -> Column:
+    return CUTOFF.year - F.col("yearbuilt")
 
-def _parcels_with_train_flag(spark: SparkSession, data_dir: str, **features: str) -> DataFrame:
+
+def _parcels_with_train_flag(
+    spark: SparkSession, data_dir: str, features: dict[str, Column]
+) -> DataFrame:
     """Every parcel's id, ``is_train`` if it was ever sold, and then the given features."""
-    properties, transactions = read_tables(spark, data_dir, [PROPERTIES, TRANSACTIONS])
-    flagged = flag_members(properties, transactions, PARCEL, "is_train")
-    return checkpoint(flagged.select(PARCEL, "is_train", *named(**features)))
+    properties = read_table(spark, data_dir, PROPERTIES, [PARCEL, *MEASURES])
+    sold = read_table(spark, data_dir, TRANSACTIONS, [PARCEL])
+    flagged = flag_members(properties, sold, PARCEL, "is_train")
+    return stage(flagged.select(PARCEL, "is_train", *named(**features)))

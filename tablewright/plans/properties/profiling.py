@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.operators import correlation, missing, profile
-from tablewright.operators.ordering import ascending, descending, number_rows
-from tablewright.operators.projection import as_categorical
-from tablewright.operators.quantiles import quantile_table
+from tablewright.operators.profiling import frequencies, gaps, overview
+from tablewright.operators.relational.ordering import ascending, descending, number_rows
+from tablewright.operators.relational.projection import as_categorical
+from tablewright.operators.statistics import correlation
+from tablewright.operators.statistics.quantiles import quantile_table
 from tablewright.plans.properties.columns import MEASURES, PARCEL, TAX_VALUE
 from tablewright.registry import job
 from tablewright.sources.catalog import CODE_IDS, PROPERTIES, read_table
@@ -27,17 +29,16 @@ COUNTED_CATEGORIES = (
 )
 
 
-def read_marked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The properties, with their codes marked as categories so that numeric operators skip them."""
-    return as_categorical(read_table(spark, data_dir, PROPERTIES), NUMERIC_CATEGORIES)
-
-
 @job
 def table_info(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the table's shape and each column's type, kind and number of known values."""
-    properties = read_marked(spark, data_dir)
+    """List the table's shape and each column's type, kind and number of known values.
+
+    Codes are marked as categories. The delivered table keeps the marks, so that operators which
+    look for measures skip those columns.
+    """
+    properties = as_categorical(read_table(spark, data_dir, PROPERTIES), NUMERIC_CATEGORIES)
     deliver(output_dir, properties=properties)
-    return profile.table_info(properties, key=PARCEL)
+    return overview.table_info(properties, key=PARCEL)
 
 
 @job
@@ -45,16 +46,17 @@ def exact_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Give exact quantiles of every measure, tails included."""
-    properties = read_table(spark, data_dir, PROPERTIES)
-    quantiles = quantile_table(properties, MEASURES, [percent / 100 for percent in percents])
-    percent = "CAST(round(100 * probability) AS INT) AS percent"
-    return quantiles.selectExpr("column_name", percent, "n", "value")
+    measures = read_table(spark, data_dir, PROPERTIES, MEASURES)
+    quantiles = quantile_table(measures, MEASURES, [percent / 100 for percent in percents])
+    percent = F.round(100 * F.col("probability")).cast("int")
+    return quantiles.select("column_name", percent.alias("percent"), "n", "value")
 
 
 @job
 def approx_describe(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """Describe every measure in a single pass, accepting slightly inexact quartiles."""
-    return profile.describe(read_table(spark, data_dir, PROPERTIES), MEASURES, rank_error)
+    """Describe every measure in fewer passes, accepting quartiles whose rank is slightly off."""
+    measures = read_table(spark, data_dir, PROPERTIES, MEASURES)
+    return overview.describe(measures, rank_error=rank_error)
 
 
 @job
@@ -62,29 +64,30 @@ def value_counts(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = COUNTED_CATEGORIES
 ) -> DataFrame:
     """Count every value of the category columns, most frequent first."""
-    return profile.ranked_value_counts(read_table(spark, data_dir, PROPERTIES), columns)
+    categories = read_table(spark, data_dir, PROPERTIES, columns)
+    return frequencies.ranked_value_counts(categories, columns)
 
 
 @job
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each column's distinct values exactly, to tell keys, categories and constants apart."""
-    return profile.distinct_counts(read_table(spark, data_dir, PROPERTIES))
+    return frequencies.distinct_counts(read_table(spark, data_dir, PROPERTIES))
 
 
 @job
 def nulls_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each property's missing values, nearly empty records first."""
-    return missing.nulls_by_row(read_table(spark, data_dir, PROPERTIES), key=PARCEL)
+    return gaps.nulls_by_row(read_table(spark, data_dir, PROPERTIES), key=PARCEL)
 
 
 @job
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all properties from the most valuable down, those without a value last."""
-    values = read_table(spark, data_dir, PROPERTIES).selectExpr(PARCEL, f"{TAX_VALUE} AS tax_value")
+    values = read_table(spark, data_dir, PROPERTIES, [PARCEL, TAX_VALUE]).toDF(PARCEL, "tax_value")
     return number_rows(values, [descending("tax_value"), ascending(PARCEL)])
 
 
 @job
 def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give Pearson's correlation and its p-value for every pair of measures."""
-    return correlation.corr_matrix(read_table(spark, data_dir, PROPERTIES), MEASURES)
+    return correlation.corr_matrix(read_table(spark, data_dir, PROPERTIES, MEASURES))

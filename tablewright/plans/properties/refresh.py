@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.functions.sql import literal
-from tablewright.operators.missing import nan_to_null
-from tablewright.operators.projection import rename_columns, select_columns
+from tablewright.operators.cleaning.missing import nan_to_null
+from tablewright.operators.relational.projection import rename_columns, select_columns
 from tablewright.plans.properties.columns import CUTOFF, PARCEL, SALE_DATE, SHORT_NAMES
-from tablewright.plans.properties.extract import SALE_FACTS, Parcels, read_parcels
+from tablewright.plans.properties.extract import SALE_COLUMNS, Parcels
 from tablewright.registry import job
 from tablewright.sources.catalog import TRANSACTIONS, stream_table
 from tablewright.streaming.latest import LatestRows
@@ -26,35 +26,35 @@ class StoredExtract:
     """
 
     def __init__(self, path: str, parcels: Parcels, cutoff: datetime.date = CUTOFF) -> None:
-        self.path = path
         self._parcels = parcels
         self._cutoff = cutoff
         self._latest = LatestRows(parcels.properties.sparkSession, path, PARCEL, SALE_DATE)
-
-    @property
-    def next_batch(self) -> int:
-        """The number of the batch with which to resume."""
-        return self._latest.next_batch
+        self.store = self._latest.store
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Insert, replace or delete the parcels that a batch of transactions concerns.
 
-        Batches count from 0. One that was merged before changes nothing.
+        Batches count from 0, and ``store.next_batch`` says with which one to resume after a stop.
+        One that was merged before changes nothing.
         """
-        sales = nan_to_null(select_columns(batch, [PARCEL, *SALE_FACTS]))
+        sales = nan_to_null(select_columns(batch, SALE_COLUMNS))
         self._latest.merge(sales, batch_id, enrich=self._parcels.attach_to)
 
     def read(self) -> DataFrame:
         """The extract as of the last whole batch."""
-        shown = self._latest.read().where(f"{SALE_DATE} <= {literal(self._cutoff)}")
+        shown = self._latest.read().where(F.col(SALE_DATE) <= self._cutoff)
         return rename_columns(shown, SHORT_NAMES)
 
 
 @job
 def stream_property_extract(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Merge the transaction files that have arrived since the last run into the stored extract."""
     path = store_dir or scratch_path(spark, "extract")
-    extract = StoredExtract(path, read_parcels(spark, data_dir), cutoff)
-    return merge_stream(stream_table(spark, data_dir, TRANSACTIONS), extract)
+    sales = stream_table(spark, data_dir, TRANSACTIONS, SALE_COLUMNS, files_per_batch)
+    return merge_stream(sales, StoredExtract(path, Parcels.read(spark, data_dir), cutoff))

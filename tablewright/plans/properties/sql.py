@@ -5,8 +5,7 @@ from __future__ import annotations
 from itertools import product
 
 from tablewright.plans import sql_parts as parts
-from tablewright.plans.properties.cleaning import SIZE_AND_VALUE
-from tablewright.plans.properties.columns import MEASURES, SHORT_NAMES
+from tablewright.plans.properties.columns import MEASURES, SHORT_NAMES, SIZE_AND_VALUE
 from tablewright.plans.properties.models import VALUE_CANDIDATES
 from tablewright.plans.properties.profiling import COUNTED_CATEGORIES
 from tablewright.plans.transactions.sql import LATEST_SALES

@@ -22,8 +22,8 @@ def table(name: str) -> str:
 
 def stacked(source: str, columns: Sequence[str], as_type: str = "DOUBLE") -> str:
     """One row of ``column_name`` and ``v`` per cell of the columns, nulls included."""
-    parts = (f"""SELECT '{c}' AS column_name, "{c}"::{as_type} AS v FROM {source}""" for c in columns)
-    return f"({' UNION ALL '.join(parts)})"
+    values = ", ".join(f'"{name}"::{as_type}' for name in columns)
+    return f"(SELECT unnest({list(columns)}) AS column_name, unnest([{values}]) AS v FROM {source})"
 
 
 def half_even(number: str) -> str:

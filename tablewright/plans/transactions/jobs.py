@@ -3,45 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tablewright.operators import correlation, evaluation, joins, profile, splits
-from tablewright.operators.histograms import histograms
-from tablewright.operators.ordering import ascending, descending, head
-from tablewright.operators.outliers import trim_outliers
-from tablewright.plans.properties.columns import PARCEL, SALE_DATE
+from pyspark.sql import functions as F
+
+from tablewright.operators.charts.histograms import histograms
+from tablewright.operators.cleaning.outliers import trim_outliers
+from tablewright.operators.features import splits
+from tablewright.operators.models import evaluation
+from tablewright.operators.profiling import frequencies
+from tablewright.operators.profiling.overview import describe
+from tablewright.operators.relational import joins
+from tablewright.operators.relational.ordering import ascending, descending, head
+from tablewright.operators.statistics import correlation
+from tablewright.plans.properties.columns import ERROR, ESTIMATE, PARCEL, PRICE, SALE_DATE
 from tablewright.registry import job
 from tablewright.sources.catalog import TRANSACTIONS, read_table
 from tablewright.sources.outputs import deliver
 
-PRICE = "saleprice"
-ESTIMATE = "estimate"
-ERROR = "logerror"
-
 
 @job
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles of error, price and estimate."""
-    return profile.describe(read_table(spark, data_dir, TRANSACTIONS), [ERROR, PRICE, ESTIMATE])
+    return describe(read_table(spark, data_dir, TRANSACTIONS), [ERROR, PRICE, ESTIMATE])
 
 
 @job
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each column's number of distinct values in one pass, without shuffling rows."""
-    return profile.approx_distinct_counts(read_table(spark, data_dir, TRANSACTIONS))
+    return frequencies.approx_distinct_counts(read_table(spark, data_dir, TRANSACTIONS))
 
 
 @job
 def histogram(spark: SparkSession, data_dir: str, column: str = ERROR, bins: int = 10) -> DataFrame:
     """Give the histogram of the estimates' error, or of another column, over all sales."""
-    return histograms(read_table(spark, data_dir, TRANSACTIONS), [column], bins).drop("column_name")
+    return histograms(read_table(spark, data_dir, TRANSACTIONS), column, bins).drop("column_name")
 
 
 @job
 def head_largest_errors(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Show the sales whose estimates missed most, in either direction."""
-    sales = read_table(spark, data_dir, TRANSACTIONS).selectExpr(
-        PARCEL, SALE_DATE, ERROR, f"abs({ERROR}) AS abs_logerror"
-    )
+    sales = read_table(spark, data_dir, TRANSACTIONS, [PARCEL, SALE_DATE, ERROR])
+    sales = sales.withColumn("abs_logerror", F.abs(ERROR))
     order = [descending("abs_logerror"), *map(ascending, [PARCEL, SALE_DATE, ERROR])]
     return head(sales, order, n).select("position", *sales.columns)
 
@@ -100,12 +101,13 @@ def better_than_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each sale's residual beside its price ``y`` and estimate ``yhat``."""
-    sales = read_table(spark, data_dir, TRANSACTIONS)
-    prices = sales.selectExpr(PARCEL, SALE_DATE, f"{PRICE} AS y", f"{ESTIMATE} AS yhat")
+    sales = read_table(spark, data_dir, TRANSACTIONS, [PARCEL, SALE_DATE, PRICE, ESTIMATE])
+    prices = sales.withColumnsRenamed({PRICE: "y", ESTIMATE: "yhat"})
     return evaluation.with_residuals(prices, "y", "yhat")
 
 
 @job
 def residual_grid(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Reduce the residual plot of all sales to a grid that shows bias and uneven spread."""
-    return evaluation.residual_grid(read_table(spark, data_dir, TRANSACTIONS), PRICE, ESTIMATE, bins)
+    sales = read_table(spark, data_dir, TRANSACTIONS)
+    return evaluation.residual_grid(sales, PRICE, ESTIMATE, bins)

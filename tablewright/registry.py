@@ -1,8 +1,8 @@
 """The jobs that the command line offers.
 
 A job is a function of a session and the folder of the source tables that returns its main result.
-Its further keyword arguments become options. If one is ``output_dir``, the job also writes the other
-tables and the fitted models that it produces into that folder.
+Its further keyword arguments become options. If one is ``output_dir``, the job also writes the
+other tables and the fitted models that it produces into that folder.
 """
 
 from __future__ import annotations

@@ -6,17 +6,15 @@ A table named ``flowers`` lies at ``<data_dir>/flowers.parquet``, as one file or
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablewright.errors import MissingTableError
+from tablewright.functions.columns import col, known, number
 from tablewright.functions.schema import require_columns
-from tablewright.functions.sql import number, quote
-from tablewright.operators.projection import normalize_names
+from tablewright.operators.relational.projection import normalize_names
 from tablewright.sources.files import Folder, join_path
-from tablewright.workspace import concurrently
 
 PROPERTIES = "properties_2017"
 TRANSACTIONS = "predictions_2017"
@@ -102,29 +100,38 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A source table with normalised names, its declared columns and types, and NaN as null."""
-    return _conform(_open(spark, data_dir, table), table)
-
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The named columns of a source table, by default all that are declared for it.
 
-def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> list[DataFrame]:
-    """Several source tables, whose files are listed and checked side by side."""
-    return concurrently(spark, [partial(read_table, spark, data_dir, table) for table in tables])
+    Stored names are normalised, values take their declared types, and NaN becomes null.
+    """
+    return _conform(_open(spark, data_dir, table), table, columns)
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: Sequence[str] | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
-    """:func:`read_table` as a stream that takes in each of the table's files once."""
-    stored = _open(spark, data_dir, table).schema
+    """:func:`read_table` as a stream that takes in each of the table's files once.
+
+    A batch takes all the files that are waiting, unless ``files_per_batch`` limits it.
+    """
+    reader = spark.readStream.schema(_open(spark, data_dir, table).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     name = f"{table}.parquet"
     # A file stream wants a folder or a pattern, so a single file is named by a pattern.
     pattern = f"{{{name}}}" if Folder(spark, data_dir).has_file(name) else name
-    reader = spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch)
-    return _conform(reader.parquet(join_path(data_dir, pattern)), table)
+    return _conform(reader.parquet(join_path(data_dir, pattern)), table, columns)
 
 
 def _open(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table with its stored schema, since under a given one an absent column reads as null."""
     path = join_path(data_dir, f"{table}.parquet")
     try:
         return spark.read.parquet(path)
@@ -134,12 +141,16 @@ def _open(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         raise
 
 
-def _conform(stored: DataFrame, table: str) -> DataFrame:
-    df = normalize_names(stored)
-    require_columns(df, SCHEMAS[table], f"the table {table}")
-    return df.selectExpr(
-        *(
-            f"{number(name) if kind == 'double' else f'CAST({quote(name)} AS {kind})'} AS {name}"
-            for name, kind in SCHEMAS[table].items()
-        )
-    )
+def _conform(stored: DataFrame, table: str, columns: Sequence[str] | None) -> DataFrame:
+    df, declared = normalize_names(stored), SCHEMAS[table]
+    names = list(declared if columns is None else columns)
+    require_columns(df, names, f"the table {table}")
+    stored_types = dict(df.dtypes)
+
+    def conformed(name: str) -> Column | str:
+        kind = declared.get(name, stored_types[name])
+        if kind == stored_types[name]:
+            return known(df.schema[name]).alias(name) if kind == "double" else name
+        return (number(name) if kind == "double" else col(name).cast(kind)).alias(name)
+
+    return df.select(*map(conformed, names))

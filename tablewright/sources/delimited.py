@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
 from tablewright.functions.schema import require_distinct_names
-from tablewright.operators.missing import blank_to_null, nan_to_null
-from tablewright.operators.projection import normal_name, replace_columns
+from tablewright.operators.cleaning.missing import blank_to_null, nan_to_null
+from tablewright.operators.relational.projection import normal_name
 
 ROW_KEY = "row_key"
 
@@ -55,5 +55,5 @@ def scan_csv(spark: SparkSession, path: str, missing: str = "NA") -> DataFrame:
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=missing)
     table = nan_to_null(blank_to_null(reader.csv(path, inferSchema=True).toDF(*names)))
     if not header[0] and isinstance(table.schema[ROW_KEY].dataType, IntegerType):
-        return replace_columns(table, {ROW_KEY: f"CAST({ROW_KEY} AS BIGINT)"})
+        return table.withColumn(ROW_KEY, table[ROW_KEY].cast("bigint"))
     return table

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.schema import require_distinct_names
@@ -36,8 +37,8 @@ class Acquired(NamedTuple):
 def acquire(spark: SparkSession, location: str, source: Callable[[], DataFrame]) -> Acquired:
     """Read the copy at ``location``, first saving ``source()`` there if no whole copy exists.
 
-    The rows always come from the copy, so every call gives the same names, types and values. NaN and
-    empty text come back as null.
+    The rows always come from the copy, so every call gives the same names, types and values. NaN
+    and empty text come back as null.
     """
     folder = Folder(spark, location)
     reused = folder.has(MANIFEST)
@@ -51,7 +52,8 @@ def acquire(spark: SparkSession, location: str, source: Callable[[], DataFrame])
 
 def _save(df: DataFrame, folder: Folder) -> None:
     require_distinct_names([ROW_INDEX, *df.columns])
-    indexed = df.selectExpr(f"monotonically_increasing_id() AS {ROW_INDEX}", "*")
+    indexed = df.select(F.monotonically_increasing_id().alias(ROW_INDEX), "*")
     files = f"copy-{uuid.uuid4().hex}"
     write_csv(indexed, join_path(folder.path, files))
-    folder.publish_text(MANIFEST, json.dumps({"files": files, "schema": indexed.schema.jsonValue()}))
+    manifest = {"files": files, "schema": indexed.schema.jsonValue()}
+    folder.publish_text(MANIFEST, json.dumps(manifest))

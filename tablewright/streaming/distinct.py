@@ -6,48 +6,57 @@ from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.functions.schema import require_columns
-from tablewright.functions.sql import quote, quote_all
-from tablewright.operators.duplicates import drop_duplicates
+from tablewright.functions.columns import col, quote, quoted
+from tablewright.operators.cleaning.duplicates import drop_duplicates
+from tablewright.operators.profiling.frequencies import distinct_values
 from tablewright.streaming.store import BatchStore
+from tablewright.workspace import is_small
 
-_MONTH = "stored_month"
+# A batch with rows on more days than this is compared with the whole table.
+MAX_LISTED_DAYS = 1000
 
 
 class DistinctRows:
     """Appends the rows it has not seen before, however far apart their copies arrive.
 
-    No watermark could allow that, and a state store would grow into a second copy of the table. So
-    the table itself is the memory. It is partitioned by the month of ``date``, which copies share,
-    and a batch is compared only with the months that it has rows in.
+    No watermark could allow that. A state store would grow into a second copy of the table and take
+    all copies of a row to one task. So the table itself is the memory. Its files are sorted by
+    ``date``, which copies share, so that a batch can skip the days on which it has no row.
     """
 
     def __init__(self, spark: SparkSession, path: str, date: str) -> None:
-        self.path = path
-        self._store = BatchStore(spark, path, partition_by=_MONTH)
+        self.store = BatchStore(spark, path)
         self._date = date
 
-    @property
-    def next_batch(self) -> int:
-        return self._store.next_batch
-
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's new rows. Missing values equal each other."""
-        if not self._store.is_due(batch_id):
+        if not self.store.is_due(batch_id):
             return
-        require_columns(batch, [self._date])
-        date = quote(self._date)
-        dated = batch.selectExpr("*", f"coalesce(year({date}) * 100 + month({date}), 0) AS {_MONTH}")
-        fresh = drop_duplicates(dated)
+        fresh = drop_duplicates(batch)
         if batch_id > 0:
-            months = [month for (month,) in dated.select(_MONTH).distinct().collect()]
-            stored = self._store.read()
-            seen = stored.where(stored[_MONTH].isin(months))
-            same = (fresh[name].eqNullSafe(seen[name]) for name in quote_all(batch.columns))
-            fresh = fresh.join(seen, reduce(and_, same), "left_anti")
-        self._store.append(fresh, batch_id)
+            seen = self._stored_on_days_of(batch)
+            if is_small(batch):
+                seen = _match(seen, F.broadcast(fresh), "left_semi")
+            fresh = _match(fresh, seen, "left_anti")
+        self.store.append(self._by_date(fresh), batch_id, compact=self._by_date)
 
     def read(self) -> DataFrame:
         """The table as of the last whole batch."""
-        return self._store.read().drop(_MONTH)
+        return self.store.read()
+
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(quote(self._date))
+
+    def _stored_on_days_of(self, batch: DataFrame) -> DataFrame:
+        days = [day for (day,) in distinct_values(batch, self._date).take(MAX_LISTED_DAYS + 1)]
+        if len(days) > MAX_LISTED_DAYS:
+            return self.read()
+        date = col(self._date)
+        return self.read().where(date.isNull() | date.isin([day for day in days if day]))
+
+
+def _match(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    same = (F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in quoted(rows.columns))
+    return rows.alias("a").join(others.alias("b"), reduce(and_, same), how)

@@ -1,18 +1,21 @@
 """Jobs that read a source table as a stream of files.
 
 Each takes in the files that have arrived since its last run on ``store_dir`` and returns the stored
-table. Without ``store_dir`` it starts afresh in a scratch folder.
+table. Without ``store_dir`` it starts afresh in a scratch folder. A positive ``files_per_batch``
+cuts a backlog into batches of that many files, each of which is stored before the next begins.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.functions.sql import double
-from tablewright.operators.evaluation import compare_with_baseline
-from tablewright.operators.missing import COLUMN_SHARE, drop_incomplete, missing_counts
-from tablewright.operators.segments import SegmentModel
-from tablewright.plans.properties.columns import PARCEL, SALE_DATE
+from tablewright.operators.cleaning.missing import DEFAULT_THRESHOLDS, drop_incomplete
+from tablewright.operators.clustering.segments import SegmentModel
+from tablewright.operators.models.evaluation import compare_with_baseline
+from tablewright.operators.profiling.gaps import missing_counts
+from tablewright.plans.customers.columns import CUSTOMER
+from tablewright.plans.properties.columns import ERROR, ESTIMATE, PARCEL, PRICE, SALE_DATE
 from tablewright.registry import job
 from tablewright.sources.catalog import CUSTOMERS, PROPERTIES, TRANSACTIONS, stream_table
 from tablewright.streaming.distinct import DistinctRows
@@ -23,53 +26,66 @@ from tablewright.workspace import scratch_path
 
 @job
 def stream_latest_transactions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Keep each parcel's latest sales in a stored table while sales arrive, late ones included."""
-    sales = stream_table(spark, data_dir, TRANSACTIONS)
+    columns = [PARCEL, SALE_DATE, ERROR, PRICE, ESTIMATE]
+    sales = stream_table(spark, data_dir, TRANSACTIONS, columns, files_per_batch)
     table = LatestRows(spark, store_dir or scratch_path(spark, "latest"), PARCEL, SALE_DATE)
-    return merge_stream(sales.select(PARCEL, SALE_DATE, "logerror", "saleprice", "estimate"), table)
+    return merge_stream(sales, table)
 
 
 @job
 def stream_drop_duplicates(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Pass each sale on exactly once, although the feed repeats and resends rows."""
-    sales = stream_table(spark, data_dir, TRANSACTIONS).drop("loaded_at")
+    columns = [PARCEL, ERROR, SALE_DATE, PRICE, ESTIMATE]
+    sales = stream_table(spark, data_dir, TRANSACTIONS, columns, files_per_batch)
     table = DistinctRows(spark, store_dir or scratch_path(spark, "distinct"), SALE_DATE)
     return merge_stream(sales, table)
 
 
 @job
 def stream_error_monitor(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Keep running errors of the estimates per month of sale, against the mean baseline.
 
     The state is a few numbers per month, so no watermark is needed and no row is ever too late.
     """
-    sales = drop_incomplete(stream_table(spark, data_dir, TRANSACTIONS), SALE_DATE)
-    monthly = sales.selectExpr("*", f"trunc({SALE_DATE}, 'month') AS month_start")
-    errors = compare_with_baseline(monthly, "saleprice", "estimate", by="month_start").selectExpr(
-        "month_start", "n", "sse_model AS sse", "rmse_model", "rmse_baseline", "better"
+    columns = [SALE_DATE, PRICE, ESTIMATE]
+    sales = drop_incomplete(stream_table(spark, data_dir, TRANSACTIONS, columns, files_per_batch))
+    monthly = sales.withColumn("month_start", F.trunc(SALE_DATE, "month"))
+    errors = compare_with_baseline(monthly, PRICE, ESTIMATE, by="month_start").select(
+        "month_start", "n", F.col("sse_model").alias("sse"), "rmse_model", "rmse_baseline", "better"
     )
     return publish_stream(errors, store_dir or scratch_path(spark, "errors"))
 
 
 @job
-def stream_null_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_null_profile(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Keep a running count of each property column's gaps, and flag those too sparse to keep."""
-    gaps = missing_counts(stream_table(spark, data_dir, PROPERTIES), key=PARCEL)
-    keep = f"n_rows - num_rows_missing >= bround({double(COLUMN_SHARE)} * n_rows) AS keep"
-    return publish_stream(gaps.selectExpr("*", keep), store_dir or scratch_path(spark, "gaps"))
+    properties = stream_table(spark, data_dir, PROPERTIES, files_per_batch=files_per_batch)
+    enough = F.bround(DEFAULT_THRESHOLDS.column_share * F.col("n_rows"))
+    keep = F.col("n_rows") - F.col("num_rows_missing") >= enough
+    profile = missing_counts(properties, key=PARCEL).withColumn("keep", keep)
+    return publish_stream(profile, store_dir or scratch_path(spark, "gaps"))
 
 
 @job
 def stream_assign_segments(
-    spark: SparkSession, data_dir: str, model_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    store_dir: str | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
-    """Label arriving customers with the segments that ``mall_segments`` saved, without refitting."""
-    customers = stream_table(spark, data_dir, CUSTOMERS)
-    labelled = SegmentModel.load(model_dir).transform(customers).drop(*customers.columns[1:])
+    """Label arriving customers with saved marketing segments, without refitting them."""
+    model = SegmentModel.load(model_dir)
+    features = model.getInputCols()
+    customers = stream_table(spark, data_dir, CUSTOMERS, [CUSTOMER, *features], files_per_batch)
+    labelled = model.transform(customers).drop(*features)
     return append_stream(labelled, store_dir or scratch_path(spark, "segments"))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.functions.schema import Names, as_list
-from tablewright.functions.sql import named, quote, quote_all
-from tablewright.operators.joins import HotKeys, join_lookup, latest_per_key
+from tablewright.functions.columns import Names, as_list, col, quote, quoted
+from tablewright.operators.relational.joins import join_lookup
+from tablewright.operators.relational.skew import KeyedRows
 from tablewright.streaming.store import BatchStore
+from tablewright.workspace import is_small, pin
 
 _REPLACES = "_replaces"
 
@@ -23,53 +26,55 @@ class LatestRows:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Names, time: str) -> None:
-        self.path = path
-        self._store = BatchStore(spark, path)
+        self.store = BatchStore(spark, path)
         self._key = as_list(key)
         self._time = time
 
-    @property
-    def next_batch(self) -> int:
-        return self._store.next_batch
-
     def merge(
         self,
         batch: DataFrame,
         batch_id: int,
-        enrich: Callable[[DataFrame, HotKeys], DataFrame] = lambda rows, hot: rows,
+        enrich: Callable[[KeyedRows], DataFrame] = attrgetter("rows"),
     ) -> None:
         """Upsert a batch: new keys are inserted, a later time replaces, and an equal time adds.
 
         Rows with an earlier time or none change nothing, nor does a batch that was merged before.
-        ``enrich`` may add columns to the winning rows; it also gets the batch's frequent keys.
+        ``enrich`` may join further columns to the winning rows before they are stored.
         """
-        if not self._store.is_due(batch_id):
+        if not self.store.is_due(batch_id):
             return
-        hot = HotKeys(batch, self._key[0])
-        incoming = latest_per_key(batch, self._key, self._time, hot)
+        incoming = KeyedRows.latest(batch, self._key, self._time)
         if batch_id == 0:
-            changes = incoming.selectExpr("*", f"false AS {_REPLACES}")
+            changes = incoming.transform(lambda rows: rows.withColumn(_REPLACES, F.lit(False)))
         else:
-            time, keys = quote(self._time), batch.selectExpr(*quote_all(self._key)).distinct()
-            stored = self._latest_times(join_lookup(self._store.read(), keys, self._key, "left_semi"))
-            changes = (
-                join_lookup(incoming, stored, self._key, "left", hot)
-                .where(f"_latest IS NULL OR {time} >= _latest")
-                .selectExpr(*quote_all(batch.columns), f"({time} > _latest) IS TRUE AS {_REPLACES}")
-            )
-        self._store.append(enrich(changes, hot), batch_id, compact=self._without_replaced)
+            changes = incoming.join(self._stored_times(batch), "left").transform(self._winners)
+        self.store.append(enrich(changes), batch_id, compact=self._without_replaced)
 
     def read(self) -> DataFrame:
         """The table as of the last whole batch."""
-        return self._without_replaced(self._store.read()).drop(_REPLACES)
+        rows = self.store.read()
+        return (self._without_replaced(rows) if self.store.next_batch > 1 else rows).drop(_REPLACES)
+
+    def _stored_times(self, batch: DataFrame) -> DataFrame:
+        """The stored keys' latest times. For a small batch only its own keys are shuffled."""
+        stored, keys = self.store.read(), batch.select(*quoted(self._key))
+        if is_small(keys):
+            stored = stored.join(F.broadcast(keys), self._key, "left_semi")
+        return self._latest_times(stored)
 
     def _latest_times(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*quote_all(self._key)).agg(*named(_latest=f"max({quote(self._time)})"))
+        return rows.groupBy(*quoted(self._key)).agg(F.max(quote(self._time)).alias("_latest"))
+
+    def _not_outdated(self, rows: DataFrame) -> DataFrame:
+        is_current = F.isnull("_latest") | (col(self._time) >= F.col("_latest"))
+        return rows.where(is_current).drop("_latest")
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        replaces = (col(self._time) > F.col("_latest")).eqNullSafe(True)
+        return self._not_outdated(rows.withColumn(_REPLACES, replaces))
 
     def _without_replaced(self, rows: DataFrame) -> DataFrame:
-        replacements = self._latest_times(rows.where(_REPLACES))
-        return (
-            join_lookup(rows, replacements, self._key, "left")
-            .where(f"_latest IS NULL OR {quote(self._time)} >= _latest")
-            .selectExpr(*quote_all(rows.columns))
-        )
+        # Once computed, the replacements are often few enough to spare the table a shuffle.
+        replacements = pin(self._latest_times(rows.where(_REPLACES)))
+        current = self._not_outdated(join_lookup(rows, replacements, self._key, "left"))
+        return current.select(*quoted(rows.columns))

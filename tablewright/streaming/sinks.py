@@ -20,7 +20,7 @@ from tablewright.streaming.store import BatchStore
 class Mergeable(Protocol):
     """A stored table that applies each numbered batch at most once."""
 
-    path: str
+    store: BatchStore
 
     def merge(self, batch: DataFrame, batch_id: int) -> None: ...
 
@@ -43,7 +43,7 @@ def publish_stream(aggregate: DataFrame, path: str) -> DataFrame:
 
 def merge_stream(stream: DataFrame, table: Mergeable) -> DataFrame:
     """Merge every batch of the stream into the table."""
-    _drain(stream.writeStream.foreachBatch(table.merge), table.path)
+    _drain(stream.writeStream.foreachBatch(table.merge), table.store.path)
     return table.read()
 
 

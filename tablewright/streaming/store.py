@@ -3,59 +3,50 @@
 A batch writes its rows into a new folder and then publishes a small file that lists the folders
 which now make up the table. Readers go by the newest such file. A batch that stopped halfway is
 therefore invisible, and one that is offered again after a restart is recognised by its number.
-One writer at a time is assumed. Folders are never removed, because a reader may still be using them.
+One writer at a time is assumed. No folder is ever removed, because a reader may still be using it.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.errors import MissingTableError
-from tablewright.functions.sql import quote_all
 from tablewright.sources.files import Folder, join_path
 
 # This many folders of one generation are rewritten as one of the next. After n batches there are
 # thus about log(n) folders, and each row has been rewritten about log(n) times.
 FOLDERS_PER_GENERATION = 8
 
-_FOLDER_COLUMN = "batch_folder"
-
 
 class BatchStore:
-    """The table stored at ``path``, optionally partitioned by one of its columns."""
+    """The table stored at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._spark = spark
-        self._path = path
-        self._rows = join_path(path, "rows")
         self._commits = Folder(spark, join_path(path, "commits"))
-        self._partitioning = [partition_by] if partition_by else []
 
     @property
     def next_batch(self) -> int:
-        """The number of batches applied so far, found without listing them all."""
-        limit = 1
-        while self._has(limit - 1):
-            limit *= 2
-        return bisect_left(range(limit), True, lo=limit // 2, key=lambda n: not self._has(n))
+        """The number of batches applied so far."""
+        return sum(name.endswith(".json") for name in self._commits.names())
 
     def is_due(self, batch_id: int) -> bool:
-        """False for a batch that was applied before. Batches count from 0 and may not be skipped."""
+        """False for a batch that was applied before. Batches count from 0; none may be skipped."""
         if batch_id < 0 or (batch_id > 0 and not self._has(batch_id - 1)):
-            raise ValueError(f"the table at {self._path} expects batch {self.next_batch} next")
+            raise ValueError(f"the table at {self.path} expects batch {self.next_batch} next")
         return not self._has(batch_id)
 
     def read(self) -> DataFrame:
         """The rows as of the last whole batch."""
         applied = self.next_batch
         if not applied:
-            raise MissingTableError(f"nothing has been stored at {self._path} yet")
+            raise MissingTableError(f"nothing has been stored at {self.path} yet")
         commit = self._commit(applied - 1)
         return self._scan(commit["folders"], StructType.fromJson(commit["schema"]))
 
@@ -86,22 +77,18 @@ class BatchStore:
         return json.loads(self._commits.read_text(f"{batch_id}.json"))
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self._spark.read.schema(schema).option("basePath", self._rows)
-        stored = reader.parquet(*(join_path(self._rows, folder) for folder in folders))
-        return stored.selectExpr(*quote_all(schema.names))
+        return self._spark.read.schema(schema).parquet(*(join_path(self.path, f) for f in folders))
 
     def _publish(self, rows: DataFrame, batch_id: int, kept: list[str]) -> None:
-        folder = f"{_FOLDER_COLUMN}={batch_id}_{uuid.uuid4().hex}"
-        if self._partitioning:
-            rows = rows.hint("rebalance", *self._partitioning)
-        rows.write.partitionBy(*self._partitioning).parquet(join_path(self._rows, folder))
+        folder = f"rows/{batch_id}-{uuid.uuid4().hex}"
+        rows.write.parquet(join_path(self.path, folder))
         commit = json.dumps({"folders": [*kept, folder], "schema": rows.schema.jsonValue()})
         if not self._commits.publish_text(f"{batch_id}.json", commit):
-            raise RuntimeError(f"another writer has applied batch {batch_id} at {self._path}")
+            raise RuntimeError(f"another writer has applied batch {batch_id} at {self.path}")
 
 
 def _folders_to_fold(batches: int) -> int:
-    """How many of the newest folders the batch absorbs: like the carries when counting up by one."""
+    """How many of the newest folders a batch absorbs: like the carries when counting up by one."""
     folded = 0
     while batches % FOLDERS_PER_GENERATION == 0:
         folded += FOLDERS_PER_GENERATION - 1

@@ -16,15 +16,14 @@ from typing import Any
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.sources.files import Folder, join_path
 
-# A pinned table within both bounds is held in memory and may be broadcast.
+# Only a table within this size is ever broadcast or held in memory.
+SMALL_BYTES = 10 * 1024 * 1024
 PIN_ROWS = 20_000
-PIN_BYTES = 16 * 1024 * 1024
 
 _MAX_CONCURRENT_JOBS = 12
 
@@ -53,10 +52,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return join_path(_run_folders[run], f"{label}-{uuid.uuid4().hex}")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Among how many tasks the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether a table is within ``SMALL_BYTES``, going by its files and assuming no filter cuts."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_BYTES
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet: best when many later passes each read a few columns."""
     path = scratch_path(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -67,21 +76,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Compute a table that is usually small: into memory if it proves so, else to a checkpoint."""
-    head = df.limit(PIN_ROWS + 1).toArrow()
-    if head.num_rows > PIN_ROWS or head.nbytes > PIN_BYTES:
-        return checkpoint(df)
+    """Compute an aggregate that is usually small: into memory if it proves so, else to Parquet."""
+    with cached(df) as held:
+        head = held.limit(PIN_ROWS + 1).toArrow()
+        if head.num_rows > PIN_ROWS or head.nbytes > SMALL_BYTES:
+            return stage(held)
     return df.sparkSession.createDataFrame(head, df.schema)
 
 
-def broadcast_if_small(pinned: DataFrame) -> DataFrame:
-    """Mark a result of :func:`pin` for broadcast if it stayed within the bounds."""
-    return F.broadcast(pinned) if pinned.isLocal() else pinned
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors during a loop. A cache that the caller made is left alone."""
+    """Keep ``df`` on the executors during a block. A cache that the caller made is left alone."""
     if df.storageLevel != StorageLevel.NONE:
         yield df
         return
@@ -95,7 +100,7 @@ def small_table(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str | StructType
 ) -> DataFrame:
     """A table of already reduced figures, such as one row per column, bin or cluster."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
