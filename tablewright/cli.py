@@ -1,4 +1,4 @@
-"""The command line: ``python -m tablewright JOB DATA_DIR [options]``."""
+"""The command line: ``python -m tablewright JOB INPUT [options]``."""
 
 from __future__ import annotations
 
@@ -13,18 +13,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tablewright import plans, streaming
-from tablewright.errors import MissingColumnError, MissingTableError
+from tablewright.errors import InputError
 from tablewright.registry import JOBS
 from tablewright.session import build_session
 from tablewright.sources.outputs import deliver
 
 SHOWN_ROWS = 50
 
-_FOLDER_HELP = {
+_HELP = {
+    "data_dir": "the folder that holds the source tables",
+    "csv_path": "a CSV file, or a folder of them with equal headers",
+    "connection_file": "a JSON file with the JDBC url and settings such as user and password",
     "output_dir": "write the result and everything else the job delivers into this new folder",
     "cache_dir": "where the CSV copy is looked for, and saved if it is absent",
     "store_dir": "the stored table to keep current; a later run resumes from it",
     "model_dir": "a saved segment model",
+    "split_on": "a whole-number column by which to divide the read",
 }
 
 
@@ -33,36 +37,25 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
-    return dict(JOBS)
+    return dict(sorted(JOBS.items()))
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, whose options are the job's keyword arguments."""
+    """One subcommand per job, whose options are the job's further arguments."""
     parser = argparse.ArgumentParser(prog="tablewright", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in all_jobs().items():
         purpose = inspect.getdoc(function)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the folder that holds the source tables")
-        command.add_argument("--output-dir", help=_FOLDER_HELP["output_dir"])
-        for parameter in list(inspect.signature(function).parameters.values())[2:]:
-            if parameter.name != "output_dir":
-                command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
+        _, source, *settings = inspect.signature(function).parameters.values()
+        command.add_argument(source.name, help=_HELP[source.name])
+        command.add_argument("--output-dir", help=_HELP["output_dir"])
+        for setting in settings:
+            if setting.name != "output_dir":
+                command.add_argument("--" + setting.name.replace("_", "-"), **_option(setting))
     return parser
 
 
-def _option(parameter: inspect.Parameter) -> dict:
-    default = parameter.default
-    if parameter.name in _FOLDER_HELP:
-        return {"help": _FOLDER_HELP[parameter.name], "required": default is parameter.empty}
-    option = {"default": default, "help": "default: %(default)s"}
-    if isinstance(default, datetime.date):
-        return option | {"type": datetime.date.fromisoformat}
-    if isinstance(default, tuple):
-        return option | {"type": type(default[0]), "nargs": "*"}
-    return option | {"type": type(default)}
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job; write its outputs if a folder is given, or else show its first rows."""
     options = vars(build_parser().parse_args(arguments))
@@ -75,9 +68,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
             build_session(f"tablewright {name}"),
             **{option: value for option, value in options.items() if option in accepted},
         )
-    except (MissingTableError, MissingColumnError) as error:
+    except InputError as error:
         raise SystemExit(f"{name}: {error}") from error
     if output_dir:
         deliver(output_dir, result=result)
     else:
         result.show(SHOWN_ROWS, truncate=40)
+
+
+def _option(setting: inspect.Parameter) -> dict:
+    """How ``argparse`` is to read a job's argument, going by the type of its default."""
+    default = setting.default
+    if default is None or default is setting.empty:
+        return {"help": _HELP.get(setting.name), "required": default is setting.empty}
+    option = {"default": default, "help": "default: %(default)s"}
+    if isinstance(default, datetime.date):
+        return option | {"type": datetime.date.fromisoformat}
+    if isinstance(default, tuple):
+        return option | {"type": type(default[0]), "nargs": "*"}
+    return option | {"type": type(default)}

@@ -1,13 +1,17 @@
 """Errors that tell a caller what is wrong with the input of a job."""
 
 
-class MissingTableError(LookupError):
+class InputError(ValueError):
+    """The input is not what the job needs."""
+
+
+class MissingTableError(InputError):
     """A table that the job needs is not at the given location."""
 
 
-class MissingColumnError(LookupError):
+class MissingColumnError(InputError):
     """A column that the job needs is not in the table."""
 
 
-class ColumnCollisionError(ValueError):
+class ColumnCollisionError(InputError):
     """Two columns would end up with the same name."""

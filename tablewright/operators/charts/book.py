@@ -18,7 +18,7 @@ from tablewright.operators.profiling.frequencies import grouped_value_counts, va
 from tablewright.operators.profiling.overview import describe
 from tablewright.operators.statistics.columnwise import column_extremes
 from tablewright.sources.outputs import deliver
-from tablewright.workspace import concurrently
+from tablewright.workspace import concurrently, pin
 
 _FIVE_NUMBERS = ("min_value", "q1", "median", "q3", "max_value")
 
@@ -30,13 +30,16 @@ class Chart(NamedTuple):
     """How to compute a chart's table, and which of its columns fill the report's."""
 
     kind: str
-    compute: Callable[[], DataFrame]
+    plan: Callable[[], DataFrame]
     measures: Sequence[str] = ("n",)
     panel: str | None = None
     series: str | None = None
     x: str | None = None
     y: str | None = None
 
+    def compute(self) -> DataFrame:
+        return pin(self.plan())
+
 
 class Charts:
     """Makes the charts of one table. Each of its ``measures`` has the same axis in all of them."""
@@ -47,13 +50,13 @@ class Charts:
 
     def bars(self, columns: Sequence[str]) -> Chart:
         """The frequency of each value, one panel per category column."""
-        compute = partial(value_counts, self._df, columns)
-        return Chart("bars", compute, panel="column_name", series="value")
+        plan = partial(value_counts, self._df, columns)
+        return Chart("bars", plan, panel="column_name", series="value")
 
     def histograms(self, columns: Sequence[str]) -> Chart:
         """Ten bins, one panel per measure."""
-        compute = partial(histograms, self._df, columns, extremes=self._extremes)
-        return Chart("histogram", compute, ("n", "upper_edge"), panel="column_name", x="lower_edge")
+        plan = partial(histograms, self._df, columns, extremes=self._extremes)
+        return Chart("histogram", plan, ("n", "upper_edge"), panel="column_name", x="lower_edge")
 
     def statistics(self, columns: Sequence[str]) -> Chart:
         """The description of each measure, as a caption for the other charts."""
@@ -67,13 +70,13 @@ class Charts:
 
     def violins(self, column: str, by: str) -> Chart:
         """A density curve per group."""
-        compute = partial(grouped_density, self._df, column, by)
-        return Chart("violin", compute, ("density",), series=by, x="x")
+        plan = partial(grouped_density, self._df, column, by)
+        return Chart("violin", plan, ("density",), series=by, x="x")
 
     def swarms(self, column: str, by: str) -> Chart:
         """The pile of rows at each value, per group."""
-        compute = partial(grouped_value_counts, self._df, column, by)
-        return Chart("swarm", compute, series=by, x=column)
+        plan = partial(grouped_value_counts, self._df, column, by)
+        return Chart("swarm", plan, series=by, x=column)
 
     def scatter(
         self,
@@ -86,18 +89,18 @@ class Charts:
         """A grid with a panel per ``facet``, a series per ``colour``, and the mean of ``shade``."""
         by = [column for column in (facet, colour) if column]
         means = {f"mean_{shade}": F.avg(number(shade))} if shade else {}
-        compute = partial(scatter_grid, self._df, x, y, by, extremes=self._extremes, **means)
+        plan = partial(scatter_grid, self._df, x, y, by, extremes=self._extremes, **means)
         kind = "facets" if facet else "scatter"
-        return Chart(kind, compute, ("n", *means), facet, colour, "x_lower", "y_lower")
+        return Chart(kind, plan, ("n", *means), facet, colour, "x_lower", "y_lower")
 
     def pairs(self, columns: Sequence[str]) -> Chart:
         """A corner pair plot: panel and series name the two columns, ``x`` and ``y`` their bins."""
-        compute = partial(pair_grid, self._df, columns, extremes=self._extremes)
-        return Chart("pairs", compute, ("n",), "col_x", "col_y", "x_bin", "y_bin")
+        plan = partial(pair_grid, self._df, columns, extremes=self._extremes)
+        return Chart("pairs", plan, ("n",), "col_x", "col_y", "x_bin", "y_bin")
 
 
 class ChartBook:
-    """The ``tables`` of a named collection of charts, which are prepared side by side."""
+    """The ``tables`` of a named collection of charts, computed at once and side by side."""
 
     def __init__(self, spark: SparkSession, charts: Mapping[str, Chart]) -> None:
         self._charts = charts
@@ -122,8 +125,9 @@ class ChartBook:
             place: (col(source) if source else F.lit(None)).cast(_PLACES[place])
             for place, source in sources.items()
         }
-        figures = F.array(*quoted(chart.measures)).cast("array<double>")
+        values = F.array(*quoted(chart.measures)).cast("array<double>")
+        figures = F.map_from_arrays(F.lit(list(chart.measures)), values)
         return self.tables[name].select(
             *named(chart=F.lit(name), kind=F.lit(chart.kind), **places),
-            F.explode(F.map_from_arrays(F.lit([*chart.measures]), figures)).alias("measure", "value"),
+            F.explode(figures).alias("measure", "value"),
         )

@@ -25,10 +25,15 @@ def blank_to_null(df: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, columns: Names | None = None) -> DataFrame:
-    """Keep the rows that have a value in all the named columns, by default in every column."""
-    names = df.columns if columns is None else columns
+    """Keep the rows that have a value in all the named columns, by default in every column.
+
+    Unlike ``dropna``, this makes conditions that Spark can push down to files and through joins.
+    """
+    names = df.columns if columns is None else as_list(columns)
     require_columns(df, names)
-    return df.dropna(subset=quoted(names))
+    conditions = [f"{quote(name)} IS NOT NULL" for name in names]
+    conditions += [f"NOT isnan({quote(name)})" for name in names if is_floating(df.schema[name])]
+    return df.where(" AND ".join(conditions)) if conditions else df
 
 
 class Fill(NamedTuple):

@@ -1,6 +1,7 @@
 """The models that a comparison tries unless it is given others.
 
-They are sized for a first look: every boosting step and tree level is a pass over the training set.
+They are sized for a first look at a large table, since every step of an optimiser and every level
+of a tree is a pass over the training set. Tune the winner afterwards.
 """
 
 from __future__ import annotations
@@ -56,13 +57,13 @@ def classifiers(n_classes: int, seed: int) -> dict[str, Estimator]:
 
     return {
         "baseline": MajorityClass(),
-        "logistic": LogisticRegression(maxIter=50, tol=1e-5),
-        "linear_svm": for_all_classes(LinearSVC(maxIter=20, regParam=1e-3, tol=1e-4)),
+        "logistic": LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4),
+        "linear_svm": for_all_classes(LinearSVC(maxIter=8, regParam=1e-3, tol=1e-4)),
         "naive_bayes": NaiveBayes(modelType="gaussian"),
         "decision_tree": DecisionTreeClassifier(maxDepth=6, seed=seed),
-        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed),
+        "random_forest": RandomForestClassifier(numTrees=10, maxDepth=6, seed=seed),
         "boosted_trees": for_all_classes(
-            GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=seed)
+            GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.5, seed=seed)
         ),
     }
 
@@ -77,6 +78,6 @@ def regressors(target_deviation: float, seed: int) -> dict[str, Estimator]:
         "lasso": LinearRegression(regParam=penalty, elasticNetParam=1.0),
         "elastic_net": LinearRegression(regParam=penalty, elasticNetParam=0.5),
         "decision_tree": DecisionTreeRegressor(maxDepth=6, seed=seed),
-        "random_forest": RandomForestRegressor(numTrees=20, maxDepth=6, seed=seed),
-        "boosted_trees": GBTRegressor(maxIter=10, maxDepth=3, stepSize=0.3, seed=seed),
+        "random_forest": RandomForestRegressor(numTrees=10, maxDepth=6, seed=seed),
+        "boosted_trees": GBTRegressor(maxIter=6, maxDepth=3, stepSize=0.5, seed=seed),
     }

@@ -13,6 +13,7 @@ from tablewright.functions.columns import Names, as_list, named, number, quoted,
 from tablewright.functions.moments import squared_deviations
 from tablewright.functions.schema import require_columns
 from tablewright.operators.charts.grids import scatter_grid
+from tablewright.operators.cleaning.missing import drop_incomplete
 from tablewright.operators.relational.projection import derive_columns
 
 # Two errors closer than this, relatively, differ by rounding alone.
@@ -84,11 +85,11 @@ def compare_with_baseline(df: DataFrame, actual: str, predicted: str, by: Names
 
 
 def _error_sums(df: DataFrame, actual: str, predicted: str, by: Names, **more: Column) -> DataFrame:
-    require_columns(df, [actual, predicted, *as_list(by)])
+    require_columns(df, by)
     y, yhat = number(actual), number(predicted)
     return (
-        df.select(*quoted(by), *named(_y=y, _yhat=yhat, _residual=y - yhat))
-        .dropna(subset=["_y", "_yhat"])
+        drop_incomplete(df, [actual, predicted])
+        .select(*quoted(by), *named(_y=y, _yhat=yhat, _residual=y - yhat))
         .groupBy(*quoted(by))
         .agg(*named(n=F.count("*"), sse=F.sum(square(F.col("_residual"))), **more))
     )

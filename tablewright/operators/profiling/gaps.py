@@ -46,13 +46,13 @@ def nulls_by_row(df: DataFrame, key: Names = ()) -> DataFrame:
     """The missing values of each row, emptiest first, beside its key or else the whole row."""
     flags = [F.isnull(known(field)).cast("int") for field in fields_except(df, key)]
     percent = F.try_divide(100.0 * F.col("num_cols_missing"), F.lit(len(flags)))
+    counted = df.select(*quoted(key or df.columns), _add_up(flags).alias("num_cols_missing"))
+    if key:
+        # A sort samples its input first. This narrow shuffle spares it a second scan of the table.
+        counted = counted.repartition(*quoted(key))
     # Most rows share a handful of counts; a second sort key lets each count span many tasks.
-    tiebreak = quoted(key) or [F.spark_partition_id()]
-    return (
-        df.select(*quoted(key or df.columns), _add_up(flags).alias("num_cols_missing"))
-        .orderBy(descending("num_cols_missing"), *tiebreak)
-        .withColumn("percent_cols_missing", percent)
-    )
+    order = [descending("num_cols_missing"), *(quoted(key) or [F.spark_partition_id()])]
+    return counted.orderBy(*order).withColumn("percent_cols_missing", percent)
 
 
 class GapPatterns:

@@ -46,7 +46,7 @@ def add_descriptions(df: DataFrame, code_tables: Mapping[str, DataFrame]) -> Dat
 
 
 def flag_members(df: DataFrame, other: DataFrame, key: Names, name: str) -> DataFrame:
-    """To a table with one row per key, append whether the key occurs in ``other``, however often."""
+    """To a table with one row per key, append whether the key occurs in ``other`` at all."""
     require_distinct_names([*df.columns, name])
     members = select_columns(other, key).distinct().withColumn("_member", F.lit(True))
     joined = df.join(members, as_list(key), "left")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_list, col, named, quote, quoted
-from tablewright.functions.schema import require_columns
+from tablewright.operators.cleaning.missing import drop_incomplete
 from tablewright.workspace import is_small, shuffle_partitions, small_table
 
 SAMPLE_SHARE = 0.01
@@ -65,7 +65,7 @@ class _HotKeys:
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its salts."""
         salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        matchable = lookup.dropna(subset=quoted(self.key))
+        matchable = drop_incomplete(lookup, self.key)
         return self._with_salt_count(matchable).withColumn(_SALT, salts).drop("_salts")
 
     def drop_outdated(self, df: DataFrame, time: str) -> tuple[DataFrame, _HotKeys | None]:
@@ -98,18 +98,21 @@ class _HotKeys:
 
 @dataclass(frozen=True)
 class KeyedRows:
-    """A table on which several steps by the same key share one balanced shuffle."""
+    """A table on which several steps by the same key share one balanced shuffle.
+
+    A small table needs no balancing. Its keys are broadcast instead, so that only the matching rows
+    of a large lookup table are shuffled.
+    """
 
     _salted: DataFrame
     _key: list[str]
-    _hot: _HotKeys | None
+    _hot: _HotKeys | None = None
+    _few_keys: DataFrame | None = None
 
     @classmethod
     def of(cls, df: DataFrame, key: Names) -> KeyedRows:
         """All rows of a table."""
-        key = as_list(key)
-        hot = cls._find_hot(df, key)
-        return cls(hot.scatter(df) if hot else df, key, hot)
+        return cls._prepare(df, as_list(key))
 
     @classmethod
     def latest(cls, df: DataFrame, key: Names, time: str) -> KeyedRows:
@@ -119,15 +122,20 @@ class KeyedRows:
         beforehand, so their earlier rows are not even shuffled.
         """
         key = as_list(key)
-        require_columns(df, [*key, time])
-        timed = df.dropna(subset=quoted([*key, time]))
-        if hot := cls._find_hot(timed, key):
-            timed, hot = hot.drop_outdated(timed, time)
-        keyed = cls(hot.scatter(timed) if hot else timed, key, hot)
+        keyed = cls._prepare(drop_incomplete(df, [*key, time]), key, time)
         latest = F.max(quote(time)).over(Window.partitionBy(*quoted(keyed._shuffle_key)))
         marked = keyed._salted.withColumn("_is_latest", col(time) == latest)
         return replace(keyed, _salted=marked.where("_is_latest").drop("_is_latest"))
 
+    @classmethod
+    def _prepare(cls, df: DataFrame, key: list[str], time: str | None = None) -> KeyedRows:
+        if is_small(df):
+            return cls(df, key, _few_keys=df.select(*quoted(key)))
+        hot = _HotKeys.find(df, key)
+        if hot and time:
+            df, hot = hot.drop_outdated(df, time)
+        return cls(hot.scatter(df) if hot else df, key, hot)
+
     @property
     def rows(self) -> DataFrame:
         """The outcome of the steps so far."""
@@ -142,17 +150,16 @@ class KeyedRows:
         check_lookup_join(how)
         if is_small(lookup):
             return self.transform(lambda rows: rows.join(F.broadcast(lookup), self._key, how))
-        copies = self._hot.replicate(lookup) if self._hot else lookup
-        return self.transform(lambda rows: rows.join(copies, self._shuffle_key, how))
+        if self._few_keys is not None:
+            lookup = lookup.join(F.broadcast(self._few_keys), self._key, "left_semi")
+        elif self._hot:
+            lookup = self._hot.replicate(lookup)
+        return self.transform(lambda rows: rows.join(lookup, self._shuffle_key, how))
 
     @property
     def _shuffle_key(self) -> list[str]:
         return [*self._key, _SALT] if self._hot else self._key
 
-    @staticmethod
-    def _find_hot(df: DataFrame, key: list[str]) -> _HotKeys | None:
-        return None if is_small(df) else _HotKeys.find(df, key)
-
 
 def check_lookup_join(how: str) -> None:
     """Fail for a join that keeps unmatched lookup rows, since those may have been copied."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, named, quote
-from tablewright.functions.schema import require_columns
+from tablewright.functions.columns import col, named
+from tablewright.operators.cleaning.missing import drop_incomplete
 
 _FOLDER = "subset_digest"
 
@@ -15,8 +15,7 @@ class Subsets:
     """The subsets of ``df`` by ``column``. Rows in which it is missing belong to none."""
 
     def __init__(self, df: DataFrame, column: str) -> None:
-        require_columns(df, column)
-        self._members = df.dropna(subset=quote(column))
+        self._members = drop_incomplete(df, column)
         self._key = col(column)
 
     def __getitem__(self, value: object) -> DataFrame:

@@ -6,7 +6,7 @@ and ``type(model).load(path)`` carry what was learned to other rows and other ru
 
 from __future__ import annotations
 
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
@@ -21,7 +21,7 @@ def setting(name: str, meaning: str) -> Param:
 class Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """A pipeline stage on ``inputCols`` that takes its parameters as keyword arguments."""
 
-    defaults: dict[str, Any] = {}
+    defaults: ClassVar[dict[str, Any]] = {}
 
     def __init__(self, **params: Any) -> None:
         super().__init__()

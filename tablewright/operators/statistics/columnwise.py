@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tablewright.functions.columns import Names, col, named, number, quoted
+from tablewright.functions.columns import Names, as_list, col, named, quoted
 from tablewright.functions.schema import require_columns
+from tablewright.operators.cleaning.missing import drop_incomplete
 
 SLOT = "_slot"
 VALUE = "_value"
@@ -28,16 +29,15 @@ def stack_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of ``_slot`` and ``_value`` per known value of the columns."""
     require_columns(df, columns)
     if len(columns) == 1:
-        return df.select(F.lit(0).alias(SLOT), number(columns[0]).alias(VALUE)).dropna()
+        return grouped_numbers(df, columns[0], by=()).select(F.lit(0).alias(SLOT), VALUE)
     values = F.array(*(col(name).cast("double") for name in columns)).cast("array<double>")
     return df.select(F.posexplode(values).alias(SLOT, VALUE)).dropna()
 
 
 def grouped_numbers(df: DataFrame, column: str, by: Names) -> DataFrame:
     """The ``by`` columns and ``_value``, for the rows in which all of them are known."""
-    require_columns(df, column)
-    require_columns(df, by)
-    return df.select(*quoted(by), number(column).alias(VALUE)).dropna(subset=[*quoted(by), VALUE])
+    complete = drop_incomplete(df, [*as_list(by), column])
+    return complete.select(*quoted(by), col(column).cast("double").alias(VALUE))
 
 
 def per_slot(figures: Sequence[float | None]) -> Column:

@@ -51,7 +51,7 @@ def sum_pairs(values: np.ndarray) -> PairSums:
     n, totals, raw_squares = known @ known.T, shifted @ known.T, shifted**2 @ known.T
     offsets = totals / np.maximum(n, 1)
     squares, products = raw_squares - totals * offsets, shifted @ shifted.T - totals * offsets.T
-    sums = PairSums(n, anchors + offsets, squares, products)
+    sums = PairSums(n, np.nan_to_num(anchors) + offsets, squares, products)
     for a, b in np.argwhere(squares < _CANCELLED * raw_squares):
         _recompute_pair(sums, a, b, values[[a, b]][:, is_known[a] & is_known[b]])
     return sums

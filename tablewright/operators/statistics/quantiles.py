@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.cells import LEADING_BITS, cell_figures, leading_bits, part_of_cell
 from tablewright.functions.columns import Names, named
-from tablewright.functions.moments import squared_deviations
 from tablewright.functions.schema import chosen_measures
 from tablewright.operators.statistics.columnwise import SLOT, VALUE, Extremes, stack_numbers
 from tablewright.workspace import small_table
@@ -60,23 +61,24 @@ class Distributions:
     def __init__(self, df: DataFrame, columns: Names | None = None, rank_error: float = 0) -> None:
         if not 0 <= rank_error < 1:
             raise ValueError(f"rank_error must be a share below 1, not {rank_error}")
-        self.table = df
+        self._df = df
         self.columns = chosen_measures(df, columns)
         self._rank_error = rank_error
         self._bits = LEADING_BITS
         if rank_error:
-            self._bits = min(2 - math.floor(math.log2(rank_error)), _MAX_BITS)
-        value = F.col(VALUE)
-        spread = named(_mean=F.avg(value), _squares=squared_deviations(value))
+            self._bits = min(1 - math.floor(math.log2(rank_error)), _MAX_BITS)
+        # Moments of what the leading bits leave over keep more digits than those of the values.
+        rest = F.col(VALUE) - F.col("_leading")
         cells = (
             stack_numbers(df, self.columns)
-            .groupBy(SLOT, leading_bits(value, self._bits).alias("_leading"))
-            .agg(*cell_figures(value), *spread)
+            .withColumn("_leading", leading_bits(F.col(VALUE), self._bits))
+            .groupBy(SLOT, "_leading")
+            .agg(*cell_figures(F.col(VALUE)), *named(_rest=F.avg(rest), _variance=F.var_pop(rest)))
         )
         self._cells = dict(zip(self.columns, _fetch_cells(cells, SLOT, len(self.columns))))
         self.counts = {name: int(cells["_size"].sum()) for name, cells in self._cells.items()}
 
-    @property
+    @cached_property
     def extremes(self) -> Extremes:
         """The smallest and largest value of each column that has a value."""
         return {
@@ -90,10 +92,14 @@ class Distributions:
         cells, n = self._cells[column], self.counts[column]
         if not n:
             return Moments(0, None, None)
-        means = cells["_mean"].clip(cells["_low"], cells["_high"])
-        mean = float((cells["_size"] / n * means).sum())
-        squares = (cells["_squares"] + cells["_size"] * (means - mean) ** 2).sum()
-        return Moments(n, mean, math.sqrt(squares / (n - 1)) if n > 1 else None)
+        low, high = self.extremes[column]
+        if low == high:
+            return Moments(n, low, 0.0 if n > 1 else None)
+        origin = cells["_leading"][cells["_size"].idxmax()]
+        offsets = (cells["_leading"] - origin) + cells["_rest"]
+        offset = np.average(offsets, weights=cells["_size"])
+        squares = (cells["_size"] * (cells["_variance"] + (offsets - offset) ** 2)).sum()
+        return Moments(n, float(origin + offset), math.sqrt(squares / (n - 1)))
 
     def quantiles(self, probabilities: Sequence[float]) -> dict[str, list[float | None]]:
         """The quantiles of each column, which are ``None`` if it has no value."""
@@ -148,8 +154,8 @@ class Distributions:
         )
         part = part_of_cell(value, max(PARTS_PER_PASS // len(cells), _MIN_PARTS))
         finer = (
-            stack_numbers(self.table, columns)
-            .join(F.broadcast(small_table(self.table.sparkSession, rows, schema)), is_in_cell)
+            stack_numbers(self._df, columns)
+            .join(F.broadcast(small_table(self._df.sparkSession, rows, schema)), is_in_cell)
             .groupBy("_id", part.alias("_part"))
             .agg(*cell_figures(value))
         )
@@ -178,7 +184,7 @@ def _fetch_cells(cells: DataFrame, owner: str, owners: int) -> list[pd.DataFrame
     """The cells of each numbered owner in rising order."""
     table = cells.toArrow().sort_by([(owner, "ascending"), ("_low", "ascending")]).to_pandas()
     bounds = np.searchsorted(table[owner], range(owners + 1))
-    return [table.iloc[start:end] for start, end in zip(bounds, bounds[1:])]
+    return [table.iloc[start:end] for start, end in pairwise(bounds)]
 
 
 def _holder(cells: pd.DataFrame, column: str, position: int, before: int) -> _Cell:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.cells import cell_figures, leading_bits, part_of_cell, values_before
 from tablewright.functions.columns import Names, as_list, col, quoted
-from tablewright.functions.schema import require_columns
+from tablewright.operators.cleaning.missing import drop_incomplete
 from tablewright.operators.relational.joins import join_lookup
 from tablewright.workspace import concurrently, pin, shuffle_partitions
 
@@ -33,8 +33,7 @@ def mid_ranks(df: DataFrame, columns: Sequence[str], within: Names = ()) -> Data
     Rows that lack one of the columns or a grouping column are left out.
     """
     within = as_list(within)
-    require_columns(df, [*columns, *within])
-    ranked = df.dropna(subset=quoted([*columns, *within]))
+    ranked = drop_incomplete(df, [*columns, *within])
     steps = [partial(_Ranking, ranked, column, within) for column in columns]
     for ranking in concurrently(df.sparkSession, steps):
         ranked = ranking.apply(ranked)

@@ -99,16 +99,18 @@ def spearman_within_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every band has a row. One with fewer than three customers has no correlation.
     """
-    views, all_bands = [], []
+    tests, memberships = [], []
     for control, bands, variable in CONTROLS:
-        for band in (bands.label(control), F.lit(ALL_BANDS)):
-            views.append({"control": F.lit(control), "band": band, "variable": F.col(variable)})
-        all_bands += [{"control": control, "band": band} for band in [*bands.names, ALL_BANDS]]
-    banded = read_table(spark, data_dir, CUSTOMERS).select(rows_of(views), SPENDING)
-    tests = spearman_test(banded, "variable", SPENDING, by=["control", "band"])
+        overall = len(tests)
+        for test, band in enumerate([ALL_BANDS, *bands.names], start=overall):
+            tests.append({"test": test, "control": control, "band": band})
+        for test in (F.lit(overall), overall + 1 + bands.place(control)):
+            memberships.append({"test": test, "variable": F.col(variable)})
+    members = read_table(spark, data_dir, CUSTOMERS).select(rows_of(memberships), SPENDING)
     return (
-        small_table(spark, all_bands, "control string, band string")
-        .join(F.broadcast(tests), ["control", "band"], "left")
+        small_table(spark, tests, "test int, control string, band string")
+        .join(F.broadcast(spearman_test(members, "variable", SPENDING, by="test")), "test", "left")
+        .drop("test")
         .fillna({"n": 0})
         .withColumn("rho", F.when(F.col("n") >= 3, F.col("rho")))
     )

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.charts.book import ChartBook, Charts
-from tablewright.plans.customers.columns import INCOME, MEASURES, SPENDING, VARIABLES
+from tablewright.operators.charts.book import Chart, ChartBook, Charts
+from tablewright.plans.customers.columns import CUSTOMER, INCOME, MEASURES, SPENDING, VARIABLES
 from tablewright.plans.customers.preparation import exploration_splits, with_bands, with_is_male
 from tablewright.registry import job
 from tablewright.sources.catalog import CUSTOMERS, read_table
 from tablewright.sources.outputs import deliver
+from tablewright.workspace import cached
 
 
 def explore_customers(customers: DataFrame) -> ChartBook:
     """Chart single variables on all customers, and every relation between them on train only."""
-    everyone = Charts(customers, MEASURES)
-    train = Charts(with_bands(with_is_male(exploration_splits(customers).train)), VARIABLES)
-    charts = {
+    with cached(exploration_splits(customers).train.drop(CUSTOMER)) as train:
+        encoded = with_bands(with_is_male(train))
+        charts = _charts(Charts(customers, MEASURES), Charts(encoded, VARIABLES))
+        return ChartBook(customers.sparkSession, charts)
+
+
+def _charts(everyone: Charts, train: Charts) -> dict[str, Chart]:
+    return {
         "all_genders": everyone.bars(["gender"]),
         "all_distributions": everyone.histograms(MEASURES),
         "train_distributions": train.histograms(MEASURES),
@@ -33,7 +39,6 @@ def explore_customers(customers: DataFrame) -> ChartBook:
         "age_vs_spending_by_income_bins": train.scatter("age", SPENDING, facet="income_bins"),
         "all_pairs": train.pairs(VARIABLES),
     }
-    return ChartBook(customers.sparkSession, charts)
 
 
 @job

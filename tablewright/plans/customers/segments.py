@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.moments import sample_deviation
-from tablewright.operators.clustering.diagnostics import cluster_profile
+from tablewright.operators.clustering.diagnostics import cluster_profile, elbow_curve
 from tablewright.operators.clustering.segments import CLUSTER, Segmenter
-from tablewright.plans.customers.columns import INCOME, SPENDING
+from tablewright.plans.customers.columns import INCOME, MEASURES, SPENDING, VARIABLES
 from tablewright.plans.customers.preparation import with_is_male
 from tablewright.registry import job
 from tablewright.sources.catalog import CUSTOMERS, read_table
@@ -48,3 +48,22 @@ def mall_age_segments(
     return model.with_centres(groups, ["centre_age"]).select(
         CLUSTER, "centre_age", *ages, "n_rows", "inertia", *spending, "n_total"
     )
+
+
+@job
+def mall_elbow_curve(spark: SparkSession, data_dir: str, max_k: int = 10) -> DataFrame:
+    """Give the inertia of income and spending per number of segments, to check that five suit."""
+    customers = read_table(spark, data_dir, CUSTOMERS)
+    return elbow_curve(customers, [INCOME, SPENDING], range(1, max_k + 1)).drop("centres")
+
+
+@job
+def mall_all_variable_segments(
+    spark: SparkSession, data_dir: str, k: int = 6, output_dir: str | None = None
+) -> DataFrame:
+    """Find customers who are alike in age, gender, income and spending, and describe each group."""
+    customers = with_is_male(read_table(spark, data_dir, CUSTOMERS))
+    model = Segmenter(inputCols=VARIABLES, k=k).fit(customers)
+    deliver(output_dir, customers=model.transform(customers), model=model)
+    means = {f"mean_{name}": F.avg(name) for name in MEASURES}
+    return cluster_profile(model, customers, **means, share_male=F.avg("is_male"))

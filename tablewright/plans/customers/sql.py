@@ -39,10 +39,12 @@ _SIDES = """(
     SELECT 'age', age <= 40, spending_score FROM mall_customers WHERE age IS NOT NULL)"""
 
 _FIGURES = parts.sample_figures(_SIDES, "comparison, is_a")
-_SAMPLES = f"{_FIGURES} a JOIN {_FIGURES} b ON a.comparison = b.comparison AND a.is_a AND NOT b.is_a"
+_SAMPLES = f"""
+    {_FIGURES} a JOIN {_FIGURES} b ON a.comparison = b.comparison AND a.is_a AND NOT b.is_a"""
 
 VARIANCE_TESTS = f"""
-    SELECT *, {parts.t_tails("sqrt(w_stat)", "(n_a + n_b - 2)")} AS p_value, p_value < 0.05 AS reject
+    SELECT *, {parts.t_tails("sqrt(w_stat)", "(n_a + n_b - 2)")} AS p_value,
+           p_value < 0.05 AS reject
     FROM (SELECT a.comparison, a.n AS n_a, b.n AS n_b, a.median AS median_a, b.median AS median_b,
                  {parts.LEVENE_W} AS w_stat
           FROM {_SAMPLES})"""

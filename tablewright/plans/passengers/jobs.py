@@ -19,7 +19,11 @@ from tablewright.operators.models import leaderboard
 from tablewright.operators.profiling import gaps
 from tablewright.operators.profiling.summary import Summary
 from tablewright.operators.relational.ordering import row_at
-from tablewright.operators.relational.projection import pad_to_schema, remove_columns
+from tablewright.operators.relational.projection import (
+    pad_to_schema,
+    remove_columns,
+    select_by_kind,
+)
 from tablewright.operators.statistics.correlation import significant_correlations
 from tablewright.registry import job
 from tablewright.sources.catalog import PASSENGERS, read_table
@@ -82,7 +86,14 @@ def passenger_summary_report(
 def passenger_clean_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Clean the list, then give the histogram of every measure that is left."""
     clean = clean_passengers(read_table(spark, data_dir, PASSENGERS)).clean
-    return histograms(clean, numeric_columns(clean, exclude=KEY), bins)
+    return histograms(_measures(clean), bins=bins)
+
+
+@job
+def passenger_clean_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the list, then give every measure's box plot, which shows where its outliers begin."""
+    clean = clean_passengers(read_table(spark, data_dir, PASSENGERS)).clean
+    return boxes.box_stats(_measures(clean)).drop("min_value", "max_value")
 
 
 @job
@@ -99,7 +110,7 @@ def passenger_outlier_report(
 @job
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot of every measure: quartiles, whiskers and the number of outliers."""
-    measures = remove_columns(read_table(spark, data_dir, PASSENGERS), KEY)
+    measures = _measures(read_table(spark, data_dir, PASSENGERS))
     return boxes.box_stats(measures).drop("min_value", "max_value")
 
 
@@ -133,7 +144,7 @@ def one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
 @job
 def significant_corr(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
     """List each pair of measures whose correlation is significant, as in a masked heat map."""
-    measures = remove_columns(read_table(spark, data_dir, PASSENGERS), KEY)
+    measures = _measures(read_table(spark, data_dir, PASSENGERS))
     return significant_correlations(measures, alpha=alpha)
 
 
@@ -146,3 +157,7 @@ def compare_classifiers(
     board = leaderboard.compare_classifiers(passengers, "survived", key=KEY, seed=seed)
     deliver(output_dir, models=board)
     return board.scores
+
+
+def _measures(passengers: DataFrame) -> DataFrame:
+    return select_by_kind(remove_columns(passengers, KEY), "number")

@@ -20,6 +20,10 @@ CLEAN_HISTOGRAMS = f"""
     WITH clean AS MATERIALIZED ({CLEAN_PASSENGERS})
     {parts.left_closed_counts(parts.stacked("clean", _NUMBERS))}"""
 
+CLEAN_BOXES = f"""
+    WITH clean AS MATERIALIZED ({CLEAN_PASSENGERS})
+    SELECT * FROM ({parts.boxes(parts.stacked("clean", _NUMBERS), "column_name")}) WHERE n > 0"""
+
 UPPER_OUTLIERS = f"""
     WITH cells AS {parts.stacked(_LIST, _NUMBERS)}, fences AS (
         SELECT column_name, q3 + 1.5 * (q3 - q1) AS upper_fence

@@ -100,9 +100,10 @@ def property_complete_case_profile(
     """
     complete = drop_incomplete(drop_sparse(_parse_once(spark, data_dir, cache_dir)))
     deliver(output_dir, complete_cases=complete)
-    charted = complete.select([name for name in numeric_columns(complete) if name not in UNCHARTED])
-    steps = [partial(box_stats, charted), partial(histograms, charted, bins=PROFILE_BINS)]
-    boxes, bins = concurrently(spark, steps)
+    charted = [name for name in numeric_columns(complete) if name not in UNCHARTED]
+    boxes = box_stats(complete, charted)
+    extremes = {box.column_name: (box.min_value, box.max_value) for box in boxes.collect() if box.n}
+    bins = histograms(complete, charted, PROFILE_BINS, extremes)
     places = list(range(PROFILE_BINS))
     counts = bins.groupBy("column_name").pivot("bin", places).sum("n")
     return boxes.join(counts.toDF("column_name", *(f"bin_{i}" for i in places)), "column_name")

@@ -20,7 +20,8 @@ _CODE_JOINS = " ".join(f"LEFT JOIN {table} USING ({column})" for table, column i
 _LATEST = f"""(
     SELECT p.*, logerror, transactiondate
     FROM {_PARCELS} p JOIN ({LATEST_SALES}) USING (parcelid)
-    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND transactiondate <= DATE '2017-12-31')"""
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+      AND transactiondate <= DATE '2017-12-31')"""
 
 _EXTRACT_TYPES = {
     **{SHORT_NAMES.get(name, name): kind for name, kind in SCHEMAS[PROPERTIES].items()},
@@ -51,7 +52,8 @@ SINGLE_UNIT_HOMES = f"""
     SELECT parcelid, propertylandusedesc,
            {", ".join(f"{name} AS {short}" for name, short in SHORT_NAMES.items())}
     FROM {_PARCELS} JOIN propertylandusetype USING (propertylandusetypeid)
-    WHERE propertylandusedesc IN ('Detached house', 'Row house', 'Flat in shared block', 'Movable home')
+    WHERE propertylandusedesc
+          IN ('Detached house', 'Row house', 'Flat in shared block', 'Movable home')
       AND coalesce(unitcnt, 1) = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL"""
 
 PARCELS_BESIDE_SALES = f"""
@@ -60,11 +62,13 @@ PARCELS_BESIDE_SALES = f"""
                 WHEN s.parcelid IS NULL THEN 'property_only' ELSE 'both' END AS side,
            taxvaluedollarcnt AS tax_value, n_transactions, max_transactiondate
     FROM {_PARCELS} p
-    FULL JOIN (SELECT parcelid, count(*) AS n_transactions, max(transactiondate) AS max_transactiondate
+    FULL JOIN (SELECT parcelid, count(*) AS n_transactions,
+                      max(transactiondate) AS max_transactiondate
                FROM {TRANSACTIONS} GROUP BY ALL) s USING (parcelid)"""
 
 CLEAN_EXTRACT = f"""
-    SELECT DISTINCT * FROM {parts.without_sparse(f"({EXTRACT})", _EXTRACT_COLUMNS, row_share=0.5)}"""
+    SELECT DISTINCT *
+    FROM {parts.without_sparse(f"({EXTRACT})", _EXTRACT_COLUMNS, row_share=0.5)}"""
 
 SUMMARY_REPORT = parts.summary_report(f"({SAVED_EXTRACT})", _NUMBERS, [*_TEXTS, "transactiondate"])
 
@@ -95,12 +99,14 @@ COMPLETE_CASE_PROFILE = f"""
     FROM ({parts.boxes("cells", "column_name")})
     JOIN (SELECT column_name, min(v) AS min_value, max(v) AS max_value FROM cells GROUP BY ALL)
         USING (column_name)
-    JOIN (SELECT column_name, {_BIN_COLUMNS} FROM ({parts.left_closed_counts("cells", 5)}) GROUP BY ALL)
+    JOIN (SELECT column_name, {_BIN_COLUMNS}
+          FROM ({parts.left_closed_counts("cells", 5)}) GROUP BY ALL)
         USING (column_name)"""
 
 
 def _trim_steps(kind: str, k: float) -> str:
-    tables, reports = [f"left_0 AS (SELECT {', '.join(SIZE_AND_VALUE)} FROM {_PARCELS})"], []
+    columns = ", ".join(SIZE_AND_VALUE)
+    tables, reports = [f"left_0 AS (SELECT {columns} FROM {_PARCELS})"], []
     for step, name in enumerate(SIZE_AND_VALUE, start=1):
         inside = f"{name} > lower_fence AND {name} < upper_fence"
         tables += [
@@ -109,7 +115,7 @@ def _trim_steps(kind: str, k: float) -> str:
                        quantile_cont({name}, 0.75) OVER () AS q3,
                        q1 - {k} * (q3 - q1) AS lower_fence, q3 + {k} * (q3 - q1) AS upper_fence
                 FROM left_{step - 1})""",
-            f"left_{step} AS (SELECT {', '.join(SIZE_AND_VALUE)} FROM fenced_{step} WHERE {inside})",
+            f"left_{step} AS (SELECT {columns} FROM fenced_{step} WHERE {inside})",
         ]
         reports.append(
             f"""SELECT '{kind}' AS fence_kind, {step} AS step, '{name}' AS column_name,
@@ -135,7 +141,8 @@ def _excess(name: str) -> str:
 
 OUTLIER_DISTANCES = f"SELECT parcelid, {', '.join(map(_excess, MEASURES))} FROM {_PARCELS}"
 
-_FLAGGED = f"(SELECT *, parcelid IN (SELECT parcelid FROM {TRANSACTIONS}) AS is_train FROM {_PARCELS})"
+_FLAGGED = f"""(
+    SELECT *, parcelid IN (SELECT parcelid FROM {TRANSACTIONS}) AS is_train FROM {_PARCELS})"""
 
 
 def _on_train(aggregate: str, value: str) -> str:
@@ -185,7 +192,8 @@ COLUMN_LIST = f"""
                      OR column_name IN ('fips', 'yearbuilt', 'regionidzip') THEN 'category'
                 ELSE 'number' END AS kind,
            non_null, n_rows, count(*) OVER ()::INT AS n_columns
-    FROM (SELECT column_name, count(v) AS non_null, count(*) AS n_rows FROM {_CELLS} GROUP BY ALL)"""
+    FROM (SELECT column_name, count(v) AS non_null, count(*) AS n_rows
+          FROM {_CELLS} GROUP BY ALL)"""
 
 QUANTILES = f"""
     SELECT column_name, unnest([1, 5, 25, 50, 75, 95, 99]) AS percent, count(v) AS n,
@@ -216,10 +224,12 @@ PARCELS_BY_VALUE = f"""
 
 CORRELATIONS = parts.pearson_tests(_PARCELS, list(product(MEASURES, repeat=2)))
 
+_WITH_ERROR = [(name, "logerror") for name in [*MEASURES, "logerror"]]
+
 ERROR_CORRELATIONS = f"""
     SELECT col_a AS column_name, n, r AS corr_coef, p_value,
            row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, col_a)::INT AS position
-    FROM ({parts.pearson_tests(_LATEST, [(name, "logerror") for name in [*MEASURES, "logerror"]])})"""
+    FROM ({parts.pearson_tests(_LATEST, _WITH_ERROR)})"""
 
 _COUNTY_ERRORS = f"(SELECT fips, logerror AS v FROM {_ALL_SALES})"
 
@@ -228,7 +238,8 @@ COUNTY_TESTS = f"""
     statistics AS (
         SELECT a.fips AS fips_a, b.fips AS fips_b, a.n AS n_a, b.n AS n_b,
                a.mean AS mean_a, b.mean AS mean_b, {parts.LEVENE_W} AS levene_w,
-               {parts.STUDENT_T} AS student_t, {parts.WELCH_T} AS welch_t, {parts.WELCH_DF} AS welch_df
+               {parts.STUDENT_T} AS student_t,
+               {parts.WELCH_T} AS welch_t, {parts.WELCH_DF} AS welch_df
         FROM counties a JOIN counties b ON a.fips < b.fips
     ), chosen AS (
         SELECT * EXCLUDE (student_t, welch_t, welch_df),
@@ -251,14 +262,18 @@ ERRORS_BY_SEGMENT = f"""
     FROM (SELECT regionidzip, date_trunc('quarter', transactiondate)::DATE AS quarter_start,
                  saleprice AS y, estimate AS yhat,
                  avg(y) OVER (PARTITION BY regionidzip, quarter_start) AS m
-          FROM {_ALL_SALES} WHERE y + yhat + regionidzip IS NOT NULL AND transactiondate IS NOT NULL)
+          FROM {_ALL_SALES}
+          WHERE y + yhat + regionidzip IS NOT NULL AND transactiondate IS NOT NULL)
     GROUP BY regionidzip, quarter_start"""
 
 _COMPLETE = f"""(
-    SELECT * FROM {_PARCELS} WHERE {" + ".join(VALUE_CANDIDATES)} + taxvaluedollarcnt IS NOT NULL)"""
+    SELECT * FROM {_PARCELS}
+    WHERE {" + ".join(VALUE_CANDIDATES)} + taxvaluedollarcnt IS NOT NULL)"""
+_WITH_VALUE = [(name, "taxvaluedollarcnt") for name in VALUE_CANDIDATES]
 
 BEST_SINGLE_FEATURES = f"""
     SELECT col_a AS feature, list_position({VALUE_CANDIDATES}, col_a) - 1 AS position, n,
-           CASE WHEN r IS NULL OR n < 3 THEN 0 ELSE r * r / nullif(1 - r * r, 0) * (n - 2) END AS f_score,
+           CASE WHEN r IS NULL OR n < 3 THEN 0
+                ELSE r * r / nullif(1 - r * r, 0) * (n - 2) END AS f_score,
            row_number() OVER (ORDER BY f_score DESC NULLS FIRST, position DESC) <= 3 AS selected
-    FROM ({parts.pearson_tests(_COMPLETE, [(name, "taxvaluedollarcnt") for name in VALUE_CANDIDATES])})"""
+    FROM ({parts.pearson_tests(_COMPLETE, _WITH_VALUE)})"""

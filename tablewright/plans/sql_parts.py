@@ -90,7 +90,7 @@ def grid_axis(value: str, name: str, bins: int = 20) -> str:
 
 
 def t_tails(t: str, df: str) -> str:
-    """The two-sided tail of Student's t, by Simpson's rule over the angle ``atan(t / sqrt(df))``."""
+    """The two-sided tail of Student's t, by Simpson's rule over ``atan(t / sqrt(df))``."""
     steps = 4000
     start = f"atan(abs({t}) / sqrt({df}))"
     step = f"((least(pi() / 2, {start} + 12 / sqrt({df})) - {start}) / {steps})"
@@ -144,7 +144,8 @@ def sample_figures(values: str, keys: str) -> str:
 # Test statistics over two rows of sample_figures that are named a and b.
 _Z_MEAN = "(a.n * a.z_mean + b.n * b.z_mean) / (a.n + b.n)"
 POOLED_DF = "(a.n + b.n - 2)"
-LEVENE_W = f"""({POOLED_DF} * (a.n * (a.z_mean - {_Z_MEAN}) ** 2 + b.n * (b.z_mean - {_Z_MEAN}) ** 2)
+LEVENE_W = f"""({POOLED_DF}
+    * (a.n * (a.z_mean - {_Z_MEAN}) ** 2 + b.n * (b.z_mean - {_Z_MEAN}) ** 2)
     / nullif(a.z_squares + b.z_squares, 0))"""
 STUDENT_T = f"""((a.mean - b.mean) / nullif(sqrt(
     ((a.n - 1) * a.var + (b.n - 1) * b.var) / {POOLED_DF} * (1 / a.n + 1 / b.n)), 0))"""
@@ -169,7 +170,7 @@ def indicator_lists(source: str, key: str, columns: Sequence[str], skip: int = 0
 def without_sparse(source: str, columns: Sequence[str], row_share: float) -> str:
     """The rows left by the null thresholds, with nulls in the columns that are under half full."""
     kept = {c: f'count("{c}") OVER () >= {half_even("0.5 * count(*) OVER ()")}' for c in columns}
-    masked = ", ".join(f'CASE WHEN {is_kept} THEN "{c}" END AS "{c}"' for c, is_kept in kept.items())
+    masked = ", ".join(f'CASE WHEN {kept[c]} THEN "{c}" END AS "{c}"' for c in columns)
     width = " + ".join(f"({is_kept})::INT" for is_kept in kept.values())
     filled = " + ".join(f'("{c}" IS NOT NULL)::INT' for c in columns)
     return f"""(

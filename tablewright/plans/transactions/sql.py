@@ -26,7 +26,8 @@ LARGEST_ERRORS = f"""
     FROM {_SALES} QUALIFY position <= 5"""
 
 LATEST_SALES = f"""
-    SELECT * FROM {_SALES} QUALIFY transactiondate = max(transactiondate) OVER (PARTITION BY parcelid)"""
+    SELECT * FROM {_SALES}
+    QUALIFY transactiondate = max(transactiondate) OVER (PARTITION BY parcelid)"""
 
 PRICE_ERROR_RANK_TEST = f"""
     SELECT *, {parts.correlation_p_value("rho")} AS p_value

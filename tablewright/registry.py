@@ -1,8 +1,8 @@
 """The jobs that the command line offers.
 
-A job is a function of a session and the folder of the source tables that returns its main result.
-Its further keyword arguments become options. If one is ``output_dir``, the job also writes the
-other tables and the fitted models that it produces into that folder.
+A job is a function of a session and the location of its input that returns its main result. Its
+further arguments become options. If one is ``output_dir``, the job also writes the other tables and
+the fitted models that it produces into that folder.
 """
 
 from __future__ import annotations
@@ -19,5 +19,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 def job(function: Job) -> Job:
     """Offer a function as a job under its own name. The function itself is not changed."""
+    if function.__name__ in JOBS and JOBS[function.__name__].__module__ != function.__module__:
+        raise ValueError(f"there already is a job named {function.__name__}")
     JOBS[function.__name__] = function
     return function

@@ -8,10 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import MissingTableError
-from tablewright.functions.columns import col, known, number
+from tablewright.functions.columns import quote
 from tablewright.functions.schema import require_columns
 from tablewright.operators.relational.projection import normalize_names
 from tablewright.sources.files import Folder, join_path
@@ -142,15 +142,13 @@ def _open(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _conform(stored: DataFrame, table: str, columns: Sequence[str] | None) -> DataFrame:
-    df, declared = normalize_names(stored), SCHEMAS[table]
-    names = list(declared if columns is None else columns)
+    df, kinds = normalize_names(stored), SCHEMAS[table]
+    names = list(kinds if columns is None else columns)
     require_columns(df, names, f"the table {table}")
-    stored_types = dict(df.dtypes)
+    return df.selectExpr(*(f"{_typed(name, kinds.get(name))} AS {quote(name)}" for name in names))
 
-    def conformed(name: str) -> Column | str:
-        kind = declared.get(name, stored_types[name])
-        if kind == stored_types[name]:
-            return known(df.schema[name]).alias(name) if kind == "double" else name
-        return (number(name) if kind == "double" else col(name).cast(kind)).alias(name)
 
-    return df.select(*map(conformed, names))
+def _typed(name: str, kind: str | None) -> str:
+    value = f"CAST({quote(name)} AS {kind})" if kind else quote(name)
+    # Unlike nanvl, a product shows Spark that null stays null, so filters on gaps reach the files.
+    return f"{value} * IF(isnan({value}), NULL, 1D)" if kind == "double" else value

@@ -12,7 +12,7 @@ from tablewright.functions.columns import Names, as_list, col, quote, quoted
 from tablewright.operators.relational.joins import join_lookup
 from tablewright.operators.relational.skew import KeyedRows
 from tablewright.streaming.store import BatchStore
-from tablewright.workspace import is_small, pin
+from tablewright.workspace import pin
 
 _REPLACES = "_replaces"
 
@@ -47,7 +47,8 @@ class LatestRows:
         if batch_id == 0:
             changes = incoming.transform(lambda rows: rows.withColumn(_REPLACES, F.lit(False)))
         else:
-            changes = incoming.join(self._stored_times(batch), "left").transform(self._winners)
+            stored_times = self._latest_times(self.store.read())
+            changes = incoming.join(stored_times, "left").transform(self._winners)
         self.store.append(enrich(changes), batch_id, compact=self._without_replaced)
 
     def read(self) -> DataFrame:
@@ -55,13 +56,6 @@ class LatestRows:
         rows = self.store.read()
         return (self._without_replaced(rows) if self.store.next_batch > 1 else rows).drop(_REPLACES)
 
-    def _stored_times(self, batch: DataFrame) -> DataFrame:
-        """The stored keys' latest times. For a small batch only its own keys are shuffled."""
-        stored, keys = self.store.read(), batch.select(*quoted(self._key))
-        if is_small(keys):
-            stored = stored.join(F.broadcast(keys), self._key, "left_semi")
-        return self._latest_times(stored)
-
     def _latest_times(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*quoted(self._key)).agg(F.max(quote(self._time)).alias("_latest"))
 

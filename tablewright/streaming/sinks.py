@@ -7,7 +7,6 @@ doubles a row. The stream's progress is kept inside ``path``, so the two cannot
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -37,7 +36,15 @@ def append_stream(stream: DataFrame, path: str) -> DataFrame:
 def publish_stream(aggregate: DataFrame, path: str) -> DataFrame:
     """Store the running figures of a streaming aggregate anew after every batch."""
     store = BatchStore(aggregate.sparkSession, path)
-    _drain(aggregate.writeStream.outputMode("complete").foreachBatch(store.replace), path)
+
+    def publish(figures: DataFrame, batch_id: int) -> None:
+        if store.is_due(batch_id):
+            store.replace(figures, batch_id)
+        else:
+            # Spark saves a batch's state only when the batch is computed, also on a replay.
+            figures.write.format("noop").mode("overwrite").save()
+
+    _drain(aggregate.writeStream.outputMode("complete").foreachBatch(publish), path)
     return store.read()
 
 

@@ -16,7 +16,8 @@ MONTHLY_ERRORS = f"""
            sqrt(avg((y - m) ** 2)) AS rmse_baseline, rmse_model < rmse_baseline AS better
     FROM (SELECT date_trunc('month', transactiondate)::DATE AS month_start,
                  saleprice AS y, estimate AS yhat, avg(y) OVER (PARTITION BY month_start) AS m
-          FROM {parts.table(TRANSACTIONS)} WHERE y + yhat IS NOT NULL AND transactiondate IS NOT NULL)
+          FROM {parts.table(TRANSACTIONS)}
+          WHERE y + yhat IS NOT NULL AND transactiondate IS NOT NULL)
     GROUP BY month_start"""
 
 PROPERTY_GAPS = f"""
