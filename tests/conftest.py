@@ -1,4 +1,4 @@
-"""The Spark session and the sample tables that the tests share."""
+"""The Spark session and the tables that the tests share."""
 
 from __future__ import annotations
 
@@ -8,39 +8,41 @@ from pathlib import Path
 import pytest
 
 from tablewright import workspace
-from tablewright.operators import duplicates, joins
+from tablewright.operators.cleaning import duplicates
+from tablewright.operators.relational import skew
+from tablewright.operators.statistics import group_quantiles, quantiles, ranks
 from tablewright.session import build_session
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("tablewright tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def sample_dir() -> str:
+    """The sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_data_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
+def odd_dir(tmp_path_factory) -> str:
+    """Small source tables that are full of gaps, copies, ties and awkward text."""
+    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small tables down the paths for large ones: no broadcasts, and many partitions."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(workspace, "PIN_ROWS", 0)
-    monkeypatch.setattr(duplicates, "COPIES_PER_BLOCK", 2)
+def full_shuffles(spark):
+    """Keep Spark from broadcasting small tables by itself and from merging small partitions."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -52,6 +54,18 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def as_if_large(full_shuffles, monkeypatch):
+    """Send small tables down the paths for large ones: salted shuffles and several passes."""
+    monkeypatch.setattr(workspace, "SMALL_BYTES", -1)
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(duplicates, "COPIES_PER_BLOCK", 2)
+    monkeypatch.setattr(quantiles, "PARTS_PER_PASS", 16)
+    monkeypatch.setattr(group_quantiles, "PARTS_PER_CELL", 16)
+    monkeypatch.setattr(ranks, "MIN_CROWDED_SIZE", 8)
+
+
 @pytest.fixture(params=["small", "large"])
 def at_any_size(request):
     """Run a test once as is and once :func:`as_if_large`."""

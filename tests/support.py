@@ -1,4 +1,4 @@
-"""Comparing Spark results with expected rows and with DuckDB."""
+"""Building small tables, and comparing Spark results with expected rows and with DuckDB."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).repartition(3)
+    return spark.createDataFrame(table, struct).coalesce(3)
 
 
 def numbers(spark: SparkSession, **columns: Iterable[float | None]) -> DataFrame:
@@ -36,6 +36,10 @@ def read_pandas(data_dir: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(Path(data_dir) / f"{table}.parquet")
 
 
+def to_pandas(df: DataFrame) -> pd.DataFrame:
+    return df.toArrow().to_pandas()
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -48,6 +52,11 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return list(relation.columns), relation.fetchall()
 
 
+def sql_pandas(data_dir: str, sql: str) -> pd.DataFrame:
+    columns, rows = run_sql(data_dir, sql)
+    return pd.DataFrame(rows, columns=columns)
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, rows = run_sql(data_dir, sql)
     assert result.columns == columns
@@ -55,17 +64,33 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def assert_rows(
-    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+    actual: DataFrame | pd.DataFrame | Iterable[Sequence],
+    expected: DataFrame | pd.DataFrame | Iterable[Sequence],
+    tolerance: float = 1e-9,
 ) -> None:
-    """The same rows, as often each, in any order. Floats may differ by ``tolerance``, relatively."""
-    found = _in_order(actual.collect() if isinstance(actual, DataFrame) else actual)
-    wanted = _in_order(expected)
+    """The same rows, as often each, in any order. Floats may differ relatively by ``tolerance``."""
+    found, wanted = _in_order(actual), _in_order(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:5]}"
     for one, other in zip(found, wanted):
         assert _is_close(one, other, tolerance), f"{one} instead of {other}"
 
 
-def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of a table's rows that its largest partition holds."""
+    partitions = to_pandas(df.selectExpr("spark_partition_id() AS partition"))
+    return partitions.value_counts(normalize=True).max()
+
+
+def _in_order(rows: DataFrame | pd.DataFrame | Iterable[Sequence]) -> list[tuple]:
+    if isinstance(rows, DataFrame):
+        rows = rows.collect()
+    elif isinstance(rows, pd.DataFrame):
+        rows = rows.astype(object).where(rows.notna(), None).itertuples(index=False)
+
     def place(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         rounded = [float(f"{value:.7g}") for value in row if isinstance(value, float)]
@@ -81,7 +106,3 @@ def _is_close(one: object, other: object, tolerance: float) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=tolerance, abs_tol=1e-14)
     return isinstance(one, float) == isinstance(other, float) and one == other
-
-
-def physical_plan(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
