@@ -33,7 +33,7 @@ def cell_figures(value: Column) -> list[Column]:
     return named(_size=F.count(value), _low=F.min(value), _high=F.max(value))
 
 
-def part_of_cell(value: Column, parts: int) -> Column:
+def part_of_cell(value: Column, parts: Column | int) -> Column:
     """In which part of its cell a value lies, for a row that carries :func:`cell_figures`.
 
     The parts are equally wide, except that a cell of few values is cut into single values.

@@ -12,8 +12,8 @@ from tablewright.functions.schema import fields_except, require_distinct_names
 from tablewright.operators.cleaning.missing import nan_to_null
 from tablewright.workspace import shuffle_partitions, stage
 
-# A row with more copies than this is written out again by several tasks, this many at a time.
-COPIES_PER_BLOCK = 65_536
+# A row with more copies than this is written out again by several tasks.
+FEW_COPIES = 16
 
 
 def drop_duplicates(
@@ -50,13 +50,25 @@ def identify_rows(df: DataFrame, name: str = "row_id") -> DataFrame:
     require_distinct_names([*df.columns, name])
     counted = drop_duplicates(df, count_as="_copies")
     counted = stage(counted.withColumn("_fingerprint", fingerprint(df.columns)))
-    copies, start = F.col("_copies"), F.col("_start")
-    block_starts = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_BLOCK))
-    few = counted.where(copies <= COPIES_PER_BLOCK).withColumn("_start", F.lit(0))
-    many = counted.where(copies > COPIES_PER_BLOCK).withColumn("_start", F.explode(block_starts))
-    copy_numbers = F.sequence(start, F.least(start + COPIES_PER_BLOCK, copies) - 1)
+    copy_numbers = F.sequence("_start", F.col("_end") - 1)
     return (
-        few.union(many.repartition(shuffle_partitions(df.sparkSession), "_fingerprint", start))
+        _blocks_of_copies(counted)
         .withColumn("_copy", F.explode(copy_numbers))
         .select(*quoted(df.columns), F.xxhash64("_fingerprint", "_copy").alias(name))
     )
+
+
+def _blocks_of_copies(counted: DataFrame) -> DataFrame:
+    """Divide each row's copies into blocks from ``_start`` to ``_end`` for different tasks."""
+    copies = F.col("_copies")
+    few = counted.where(copies <= FEW_COPIES).withColumns({"_start": F.lit(0), "_end": copies})
+    many = counted.where(copies > FEW_COPIES)
+    if many.isEmpty():
+        return few
+    # The root of the count keeps both the blocks and the list of them short.
+    length = F.ceil(F.sqrt(copies))
+    return few.union(
+        many.withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, length)))
+        .withColumn("_end", F.least(F.col("_start") + length, copies))
+        .repartition(shuffle_partitions(counted.sparkSession), "_fingerprint", "_start")
+    )

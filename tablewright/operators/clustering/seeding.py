@@ -25,6 +25,10 @@ from tablewright.workspace import cached
 MAX_CELLS = 16_384
 RESTARTS = 8
 
+# Few cells are quick to try, and coarse values such as ages have many local optima.
+FEW_CELLS = 200
+RESTARTS_ON_FEW_CELLS = 40
+
 # With more features than this, a grid of MAX_CELLS is too coarse to tell clusters apart.
 MAX_GRID_FEATURES = 6
 
@@ -96,7 +100,8 @@ def _best_start(cells: _Cells, k: int, seed: int) -> tuple[np.ndarray, float]:
     if len(cells.weights) <= k:
         return cells.means, 0.0
     random = np.random.default_rng([seed, k])
-    trials = [_improve(cells, _spread_out(cells, k, random), _TRIAL_STEPS) for _ in range(RESTARTS)]
+    restarts = RESTARTS if len(cells.weights) > FEW_CELLS else RESTARTS_ON_FEW_CELLS
+    trials = [_improve(cells, _spread_out(cells, k, random), _TRIAL_STEPS) for _ in range(restarts)]
     # In single precision, rounding in the cell means cannot decide between equally good trials.
     centres, _ = min(trials, key=lambda trial: np.float32(trial[1]))
     return _improve(cells, centres, _POLISH_STEPS)

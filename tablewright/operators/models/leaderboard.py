@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -17,6 +17,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.errors import InputError
 from tablewright.functions.columns import Names, as_list, col, number, quoted
 from tablewright.functions.schema import fields_except
 from tablewright.operators.cleaning.missing import drop_incomplete
@@ -89,16 +90,17 @@ def compare_classifiers(
     test_size: float = 0.3,
     seed: int = 42,
     estimators: Mapping[str, Estimator] | None = None,
+    classes: Sequence = (),
 ) -> Leaderboard:
-    """Predict ``target``, where it is known, from all other columns but the key.
+    """Predict ``target``, where it is one of ``classes``, from all other columns but the key.
 
-    Models are ranked by balanced accuracy, the mean recall of the classes. With two classes the
-    larger value is the positive one; with more, the confusion counts and ``roc_auc`` are null.
+    By default the classes are the target's known values in rising order. Models are ranked by
+    balanced accuracy, the mean recall of the classes. Of two classes the second is the positive
+    one; with more, the confusion counts and ``roc_auc`` are null.
     """
-    labelled = drop_incomplete(df, target)
-    classes = sorted(value for (value,) in distinct_values(labelled, target).take(MAX_CLASSES + 1))
+    classes = list(classes) or _known_classes(df, target)
     if not 2 <= len(classes) <= MAX_CLASSES:
-        raise ValueError(f"{target} must have between 2 and {MAX_CLASSES} distinct values")
+        raise InputError(f"{target} must have between 2 and {MAX_CLASSES} classes")
     goal = _Goal(
         label=(F.array_position(F.lit(classes), col(target)) - 1).cast("double"),
         score=partial(scoring.score_classifier, n_classes=len(classes)),
@@ -106,7 +108,7 @@ def compare_classifiers(
         ranked_by="balanced_accuracy",
         prediction=F.lit(classes)[F.col("prediction").cast("int")],
     )
-    splits = train_test_split(labelled, key, test_size, seed)
+    splits = train_test_split(df.where(col(target).isin(classes)), key, test_size, seed)
     estimators = estimators or candidates.classifiers(len(classes), seed)
     return _compare(splits, target, as_list(key), goal, estimators)
 
@@ -138,6 +140,11 @@ def compare_regressors(
     return _compare(splits, target, as_list(key), goal, estimators)
 
 
+def _known_classes(df: DataFrame, target: str) -> list:
+    found = distinct_values(drop_incomplete(df, target), target).take(MAX_CLASSES + 1)
+    return sorted(value for (value,) in found)
+
+
 def _compare(
     splits: Splits, target: str, key: list[str], goal: _Goal, estimators: Mapping[str, Estimator]
 ) -> Leaderboard:

@@ -19,6 +19,7 @@ from tablewright.workspace import pin, small_table
 
 # 2 ** 14 registers give a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_GROUPS = 1000
 
 
 def value_counts(df: DataFrame, columns: Names | None = None) -> DataFrame:
@@ -85,16 +86,18 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Every column's exact number of known values and an estimate of how many are distinct.
 
-    This takes one pass, and only one sketch of fixed size per column leaves each task.
+    This takes one pass, and only one sketch of fixed size per column leaves each task. They are
+    merged in two steps, because one task would take long over those of a million others.
     """
-
-    def figures(field: StructField) -> dict[str, Column]:
-        value = known(field)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return {
-            "column_name": F.lit(field.name),
-            "non_null": F.count(value),
-            "approx_distinct": F.least(F.hll_sketch_estimate(sketch), F.count(value)),
-        }
-
-    return df.select(rows_of(map(figures, df.schema)))
+    partial_figures, rows = {}, []
+    for slot, field in enumerate(df.schema):
+        value, count, sketch = known(field), f"count_{slot}", f"sketch_{slot}"
+        digest = F.when(value.isNotNull(), F.xxhash64(value))
+        partial_figures |= {count: F.count(value), sketch: F.hll_sketch_agg(digest, _SKETCH_BITS)}
+        non_null = F.coalesce(F.sum(count), F.lit(0))
+        estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg(sketch, True)), non_null)
+        rows.append(
+            {"column_name": F.lit(field.name), "non_null": non_null, "approx_distinct": estimate}
+        )
+    merged = df.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(*named(**partial_figures))
+    return merged.select(rows_of(rows))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tablewright.sources.outputs import deliver
 from tablewright.workspace import concurrently, small_table
 
 PREVIEW_ROWS = 3
+BINS = 10
 
 _REPORT = {"section": "string", "column_name": "string", "item": "string", "value": "double"}
 _STATISTICS = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
@@ -88,15 +89,23 @@ class Summary:
 
     def _measure_lines(self) -> list[_Line]:
         measures = Distributions(self._df, numeric_columns(self._df, exclude=self._key))
-        described, bins = concurrently(
-            self._df.sparkSession,
-            [
-                lambda: describe_rows(measures),
-                lambda: binned_counts(self._df, measures.columns, extremes=measures.extremes),
-            ],
-        )
-        return [
+        steps = [partial(describe_rows, measures), partial(self._bin_counts, measures)]
+        described, bin_counts = concurrently(self._df.sparkSession, steps)
+        statistics = [
             ("describe", row["column_name"], figure.removesuffix("_value"), row[figure])
             for row in described
             for figure in _STATISTICS
-        ] + [("bins", row.column_name, str(row.bin), row.n) for row in bins.collect()]
+        ]
+        return statistics + [("bins", name, str(place), n) for name, place, n in bin_counts]
+
+    def _bin_counts(self, measures: Distributions) -> list[tuple[str, int, int]]:
+        varying = [name for name, (low, high) in measures.extremes.items() if low < high]
+        counted = binned_counts(self._df, varying, BINS, measures.extremes)
+        # A constant lies on the middle edge, where rounding could put it on either side.
+        constants = [
+            (name, place, measures.counts[name] if place == (BINS - 1) // 2 else 0)
+            for name in measures.extremes
+            if name not in varying
+            for place in range(BINS)
+        ]
+        return [*counted.select("column_name", "bin", "n").collect(), *constants]

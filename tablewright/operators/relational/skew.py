@@ -43,6 +43,7 @@ class _HotKeys:
             .sample(SAMPLE_SHARE, seed=0)
             .groupingSets([names, []], *names)
             .agg(*named(_n_rows=F.count("*") / SAMPLE_SHARE, _is_total=F.grouping_id()))
+            .where(F.col("_n_rows") > MIN_HOT_ROWS)
         )
         largest = counts.orderBy(F.desc("_is_total"), F.desc("_n_rows")).take(1 + most)
         limit = max(largest[0]["_n_rows"] / most if largest else 0, MIN_HOT_ROWS)
@@ -130,7 +131,7 @@ class KeyedRows:
     @classmethod
     def _prepare(cls, df: DataFrame, key: list[str], time: str | None = None) -> KeyedRows:
         if is_small(df):
-            return cls(df, key, _few_keys=df.select(*quoted(key)))
+            return cls(df, key, _few_keys=df.select(*quoted(key)).distinct())
         hot = _HotKeys.find(df, key)
         if hot and time:
             df, hot = hot.drop_outdated(df, time)

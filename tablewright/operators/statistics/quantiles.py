@@ -25,7 +25,7 @@ from tablewright.functions.schema import chosen_measures
 from tablewright.operators.statistics.columnwise import SLOT, VALUE, Extremes, stack_numbers
 from tablewright.workspace import small_table
 
-# A narrowing pass cuts the open cells into about this many parts in all, however long the table.
+# A narrowing pass cuts the open cells into at most this many parts in all.
 PARTS_PER_PASS = 2**18
 
 _MIN_PARTS = 4
@@ -140,11 +140,19 @@ class Distributions:
     def _cut(self, cells: Sequence[_Cell]) -> dict[_Cell, pd.DataFrame]:
         """Count the values of the given cells again, in finer cells."""
         columns = list(dict.fromkeys(cell.column for cell in cells))
+        most_parts = max(PARTS_PER_PASS // len(cells), _MIN_PARTS)
         rows = [
-            {"_id": place, "_owner": columns.index(name), "_size": size, "_low": low, "_high": high}
-            for place, (name, _, size, low, high) in enumerate(cells)
+            {
+                "_id": place,
+                "_owner": columns.index(cell.column),
+                "_size": cell.size,
+                "_low": cell.low,
+                "_high": cell.high,
+                "_parts": _parts_needed(cell.size, most_parts),
+            }
+            for place, cell in enumerate(cells)
         ]
-        schema = "_id int, _owner int, _size bigint, _low double, _high double"
+        schema = "_id int, _owner int, _size bigint, _low double, _high double, _parts int"
         value, low = F.col(VALUE), F.col("_low")
         # Two whole numbers make a much faster join key than a double does.
         is_in_cell = (
@@ -152,11 +160,10 @@ class Distributions:
             & (F.hash(leading_bits(value, self._bits)) == F.hash(leading_bits(low, self._bits)))
             & value.between(low, F.col("_high"))
         )
-        part = part_of_cell(value, max(PARTS_PER_PASS // len(cells), _MIN_PARTS))
         finer = (
             stack_numbers(self._df, columns)
             .join(F.broadcast(small_table(self._df.sparkSession, rows, schema)), is_in_cell)
-            .groupBy("_id", part.alias("_part"))
+            .groupBy("_id", part_of_cell(value, F.col("_parts")).alias("_part"))
             .agg(*cell_figures(value))
         )
         return dict(zip(cells, _fetch_cells(finer, "_id", len(cells))))
@@ -180,6 +187,12 @@ def check_probabilities(probabilities: Sequence[float]) -> None:
         raise ValueError(f"probabilities must lie between 0 and 1, not {list(probabilities)}")
 
 
+def _parts_needed(size: int, most: int) -> int:
+    """Enough parts, with room for uneven values, to settle a cell in as few passes as can be."""
+    passes = math.ceil(math.log(size, most))
+    return min(math.ceil(4 * size ** (1 / passes)), most)
+
+
 def _fetch_cells(cells: DataFrame, owner: str, owners: int) -> list[pd.DataFrame]:
     """The cells of each numbered owner in rising order."""
     table = cells.toArrow().sort_by([(owner, "ascending"), ("_low", "ascending")]).to_pandas()

@@ -153,8 +153,8 @@ def compare_classifiers(
     spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None
 ) -> DataFrame:
     """Fit several kinds of classifier to survival and rank them on held-out passengers."""
-    passengers = read_table(spark, data_dir, PASSENGERS).where("survived IN (0, 1)")
-    board = leaderboard.compare_classifiers(passengers, "survived", key=KEY, seed=seed)
+    passengers = read_table(spark, data_dir, PASSENGERS)
+    board = leaderboard.compare_classifiers(passengers, "survived", KEY, seed=seed, classes=(0, 1))
     deliver(output_dir, models=board)
     return board.scores
 

@@ -69,9 +69,9 @@ def left_closed_counts(values: str, bins: int = 10) -> str:
         FROM {bin_edges(values, bins)} JOIN {values} USING (column_name) GROUP BY ALL"""
 
 
-def right_closed_counts(values: str) -> str:
+def right_closed_counts(values: str, margin_share: float = 0.001) -> str:
     """Ten bins per ``column_name`` that hold their upper edges."""
-    edges = bin_edges(values, 10, margin="0.001 * coalesce(nullif(abs(min(v)), 0), 1)")
+    edges = bin_edges(values, 10, margin=f"{margin_share} * coalesce(nullif(abs(min(v)), 0), 1)")
     return f"""
         SELECT column_name, bin, low AS lower_edge, upper_edge,
                count(*) FILTER (v > low AND v <= upper_edge) AS n
@@ -195,6 +195,7 @@ def summary_report(source: str, numbers: Sequence[str], categories: Sequence[str
         SELECT 'values', column_name, v, count(*)
         FROM {stacked("profiled", categories, "VARCHAR")} WHERE v IS NOT NULL GROUP BY ALL
         UNION ALL
-        SELECT 'bins', column_name, bin::VARCHAR, n FROM ({right_closed_counts("numbers")})
+        SELECT 'bins', column_name, bin::VARCHAR, n
+        FROM ({right_closed_counts("numbers", margin_share=5)})
         UNION ALL
         SELECT 'row_nulls', '*', ({gaps})::VARCHAR, count(*) FROM profiled GROUP BY ALL"""

@@ -1,7 +1,4 @@
-"""A Spark session with the settings that suit these jobs.
-
-The library works on any session and never changes the settings of one that it is handed.
-"""
+"""A Spark session with the settings that suit these jobs. They work on any other session too."""
 
 from __future__ import annotations
 

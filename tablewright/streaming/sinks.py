@@ -7,13 +7,16 @@ doubles a row. The stream's progress is kept inside ``path``, so the two cannot
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Protocol
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewright.sources.files import join_path
 from tablewright.streaming.store import BatchStore
+from tablewright.workspace import SHUFFLE_PARTITIONS, shuffle_partitions
 
 
 class Mergeable(Protocol):
@@ -29,12 +32,15 @@ class Mergeable(Protocol):
 def append_stream(stream: DataFrame, path: str) -> DataFrame:
     """Append every row of the stream to a Parquet table."""
     rows = join_path(path, "rows")
-    _drain(stream.writeStream.format("parquet").option("path", rows), path)
+    _start(stream.writeStream.format("parquet").option("path", rows), path).awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(rows)
 
 
-def publish_stream(aggregate: DataFrame, path: str) -> DataFrame:
-    """Store the running figures of a streaming aggregate anew after every batch."""
+def publish_stream(aggregate: DataFrame, path: str, state_partitions: int = 2) -> DataFrame:
+    """Store the running figures of a streaming aggregate anew after every batch.
+
+    Every partition of the state writes a file per batch, so few groups call for few partitions.
+    """
     store = BatchStore(aggregate.sparkSession, path)
 
     def publish(figures: DataFrame, batch_id: int) -> None:
@@ -44,16 +50,29 @@ def publish_stream(aggregate: DataFrame, path: str) -> DataFrame:
             # Spark saves a batch's state only when the batch is computed, also on a replay.
             figures.write.format("noop").mode("overwrite").save()
 
-    _drain(aggregate.writeStream.outputMode("complete").foreachBatch(publish), path)
+    with _shuffle_partitions_set_to(aggregate.sparkSession, state_partitions):
+        query = _start(aggregate.writeStream.outputMode("complete").foreachBatch(publish), path)
+    query.awaitTermination()
     return store.read()
 
 
 def merge_stream(stream: DataFrame, table: Mergeable) -> DataFrame:
     """Merge every batch of the stream into the table."""
-    _drain(stream.writeStream.foreachBatch(table.merge), table.store.path)
+    _start(stream.writeStream.foreachBatch(table.merge), table.store.path).awaitTermination()
     return table.read()
 
 
-def _drain(writer: DataStreamWriter, path: str) -> None:
+def _start(writer: DataStreamWriter, path: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", join_path(path, "progress"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    return writer.trigger(availableNow=True).start()
+
+
+@contextmanager
+def _shuffle_partitions_set_to(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so this need only last that long."""
+    before = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)

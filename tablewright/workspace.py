@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Any
 
 import pyarrow as pa
@@ -25,6 +25,8 @@ from tablewright.sources.files import Folder, join_path
 SMALL_BYTES = 10 * 1024 * 1024
 PIN_ROWS = 20_000
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _MAX_CONCURRENT_JOBS = 12
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -54,7 +56,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Among how many tasks the session divides a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def is_small(df: DataFrame) -> bool:
@@ -77,7 +79,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def pin(df: DataFrame) -> DataFrame:
     """Compute an aggregate that is usually small: into memory if it proves so, else to Parquet."""
-    with cached(df) as held:
+    with nullcontext(df) if is_small(df) else cached(df) as held:
         head = held.limit(PIN_ROWS + 1).toArrow()
         if head.num_rows > PIN_ROWS or head.nbytes > SMALL_BYTES:
             return stage(held)

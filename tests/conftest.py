@@ -60,7 +60,7 @@ def as_if_large(full_shuffles, monkeypatch):
     monkeypatch.setattr(workspace, "SMALL_BYTES", -1)
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(duplicates, "COPIES_PER_BLOCK", 2)
+    monkeypatch.setattr(duplicates, "FEW_COPIES", 2)
     monkeypatch.setattr(quantiles, "PARTS_PER_PASS", 16)
     monkeypatch.setattr(group_quantiles, "PARTS_PER_CELL", 16)
     monkeypatch.setattr(ranks, "MIN_CROWDED_SIZE", 8)

@@ -46,8 +46,8 @@ def test_every_copy_gets_its_own_id_whatever_the_partitioning(at_any_size, spark
     assert_rows(identify_rows(table.repartition(5)), identified)
 
 
-def test_a_huge_group_of_copies_is_spread_over_tasks(as_if_large, spark):
-    copies = spark.range(400).select(F.lit("the same").alias("text"))
+def test_a_huge_group_of_copies_is_spread_over_tasks(spark):
+    copies = spark.range(40_000).select(F.lit("the same").alias("text"))
     assert largest_partition_share(identify_rows(copies)) < 1 / 4
 
 

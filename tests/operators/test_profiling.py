@@ -114,3 +114,9 @@ def test_a_summary_needs_neither_measures_nor_categories_nor_rows(table, columns
     report = Summary(table.select(columns).limit(0)).report
     assert [kind for _, kind in report.dtypes] == ["string", "string", "string", "double"]
     assert_rows(report.where("section = 'info'").select("value"), [(0.0,), (0.0,), (None,)])
+
+
+@pytest.mark.parametrize("constant", [0.0, 0.3, 1.0, 2016.0])
+def test_a_summary_puts_a_constant_just_below_the_middle(spark, constant):
+    report = Summary(frame(spark, "x double", [(constant,)] * 3)).report
+    assert_rows(report.where("section = 'bins' AND value > 0"), [("bins", "x", "4", 3.0)])
