@@ -45,7 +45,8 @@ def identify_rows(df: DataFrame, name: str = "row_id") -> DataFrame:
 
     The id hashes a row's values with the number of the copy, so repeated rows get different ids.
     Numbering copies with a window would take them all to one task. Instead the distinct rows are
-    staged with their counts and written out again on reading. NaN comes back as null.
+    staged with their counts and written out again on reading. NaN comes back as null, and negative
+    zero as zero.
     """
     require_distinct_names([*df.columns, name])
     counted = drop_duplicates(df, count_as="_copies")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import named, number, quote, square
+from tablewright.functions.columns import named, number, quote
 from tablewright.functions.moments import squared_deviations
 from tablewright.operators.cleaning.missing import drop_incomplete
 from tablewright.operators.clustering.lloyd import Lloyd
@@ -17,7 +19,7 @@ from tablewright.operators.clustering.segments import CLUSTER, SegmentModel
 from tablewright.operators.clustering.space import FeatureSpace
 from tablewright.operators.features.splits import SPLIT, Splits
 from tablewright.operators.models.evaluation import beats
-from tablewright.operators.statistics.columnwise import collect_slots
+from tablewright.operators.statistics.columnwise import Figures, collect_slots
 from tablewright.workspace import small_table
 
 log = logging.getLogger(__name__)
@@ -58,30 +60,32 @@ def cluster_lift(model: SegmentModel, splits: Splits, target: str) -> DataFrame:
     A cluster without a known target on train predicts that overall mean too. Both errors follow
     from the count, mean and spread of each cluster in each set, so one pass is enough.
     """
-    y, n, mean = number(target), F.col("n"), F.col("mean")
+    y = number(target)
     cells = (
         model.transform(drop_incomplete(splits.rows, target))
-        .groupBy(SPLIT, CLUSTER)
+        .groupBy(SPLIT, F.col(CLUSTER).alias("cluster"))
         .agg(*named(n=F.count("*"), mean=F.avg(y), squares=squared_deviations(y)))
+        .collect()
     )
-    # One empty cell per set keeps the sets that have no rows in the result.
-    rows = [cell.asDict() for cell in cells.collect()] + [{SPLIT: s, "n": 0} for s in splits.sizes]
-    is_train, all_cells = F.col(SPLIT) == "train", Window.partitionBy()
-    train_rows = F.when(is_train, n)
-    overall = F.try_divide(*(F.sum(x).over(all_cells) for x in (train_rows * mean, train_rows)))
-    own = F.max(F.when(is_train & F.isnotnull(CLUSTER), mean)).over(Window.partitionBy(CLUSTER))
+    by_set = {name: [cell for cell in cells if cell[SPLIT] == name] for name in splits.sizes}
+    rows = [{SPLIT: name, **_errors_of_means(own, by_set["train"])} for name, own in by_set.items()]
+    schema = f"{SPLIT} string, n bigint, rmse_cluster double, rmse_baseline double"
+    errors = small_table(splits.rows.sparkSession, rows, schema)
+    return errors.withColumn("better", beats(F.col("rmse_cluster"), F.col("rmse_baseline")))
 
-    def rmse(guess: str) -> Column:
-        errors = F.col("squares") + n * square(mean - F.col(guess))
-        return F.sqrt(F.try_divide(F.sum(errors), F.sum(n)))
 
-    return (
-        small_table(splits.rows.sparkSession, rows, cells.schema)
-        .withColumns({"overall": overall, "own": F.coalesce(own, overall)})
-        .groupBy(SPLIT)
-        .agg(*named(n=F.sum(n), rmse_cluster=rmse("own"), rmse_baseline=rmse("overall")))
-        .withColumn("better", beats(F.col("rmse_cluster"), F.col("rmse_baseline")))
-    )
+def _errors_of_means(cells: Sequence[Row], train: Sequence[Row]) -> Figures:
+    n = sum(cell.n for cell in cells)
+    if not (cells and train):
+        return {"n": n}
+    overall = fmean([cell.mean for cell in train], weights=[cell.n for cell in train])
+
+    def rmse(guesses: Mapping[int, float]) -> float:
+        misses = (cell.n * (cell.mean - guesses.get(cell.cluster, overall)) ** 2 for cell in cells)
+        return math.sqrt((sum(cell.squares for cell in cells) + sum(misses)) / n)
+
+    own_means = {cell.cluster: cell.mean for cell in train if cell.cluster is not None}
+    return {"n": n, "rmse_cluster": rmse(own_means), "rmse_baseline": rmse({})}
 
 
 def elbow_curve(
@@ -91,9 +95,9 @@ def elbow_curve(
 
     The table is read twice, and the whole sweep then shares its passes over the distinct points.
     """
-    with FeatureSpace.of(df, columns, scale).merged() as space:
-        centre_sets = [fit.centres for fit in space.refine(space.seeds(ks, seed))]
-        all_totals = Lloyd(space.points, max(ks)).totals(centre_sets)
+    space = FeatureSpace.of(df, columns, scale).merged()
+    centre_sets = [fit.centres for fit in space.refine(space.seeds(ks, seed))]
+    all_totals = Lloyd(space.points, max(ks)).totals(centre_sets)
     rows = [
         {
             "k": k,

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +15,7 @@ from tablewright.operators.clustering.lloyd import MAX_ITERATIONS, WEIGHT, Fit,
 from tablewright.operators.clustering.seeding import Bounds, seed_centres
 from tablewright.operators.features.scaling import scaled
 from tablewright.operators.statistics.columnwise import Extremes, column_extremes
-from tablewright.workspace import cached
+from tablewright.workspace import stage
 
 # A fit ends when no centre moves farther than this share of the widest feature's range.
 TOLERANCE = 1e-3
@@ -47,12 +46,10 @@ class FeatureSpace:
         points = drop_incomplete(df, columns).select(*axes, F.lit(1).alias(WEIGHT))
         return cls(points, bounds, ranges)
 
-    @contextmanager
-    def merged(self) -> Iterator[FeatureSpace]:
-        """The same space with equal points merged and cached, which pays for a sweep over ``k``."""
+    def merged(self) -> FeatureSpace:
+        """The same space with equal points merged and staged, which pays for a sweep over ``k``."""
         distinct = self.points.groupBy(*axes_of(self.points)).agg(F.sum(WEIGHT).alias(WEIGHT))
-        with cached(distinct) as points:
-            yield replace(self, points=points)
+        return replace(self, points=stage(distinct))
 
     def seeds(self, ks: Sequence[int], seed: int) -> list[np.ndarray]:
         """Good starting centres for each ``k``."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import Names, known, named, quoted
 from tablewright.functions.schema import fields_except
 from tablewright.operators.cleaning.missing import DEFAULT_THRESHOLDS, Fill, Thresholds
-from tablewright.operators.relational.ordering import ascending, descending, rank_report
+from tablewright.operators.relational.ordering import ascending, descending, head
 from tablewright.workspace import pin, small_table
 
 _BEFORE_AND_AFTER = """column_name string, kept boolean,
@@ -39,7 +39,7 @@ def missing_counts(df: DataFrame, key: Names = ()) -> DataFrame:
 def nulls_by_col(df: DataFrame, key: Names = ()) -> DataFrame:
     """The missing values of each column, with ``position`` 1 for the column that lacks most."""
     order = [descending("num_rows_missing"), ascending("column_name")]
-    return rank_report(missing_counts(df, key).drop("n_rows"), order)
+    return head(missing_counts(df, key).drop("n_rows"), order, n=len(df.columns))
 
 
 def nulls_by_row(df: DataFrame, key: Names = ()) -> DataFrame:

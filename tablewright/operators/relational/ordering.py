@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tablewright.functions.columns import Names, as_list, named, quote, quoted
 from tablewright.functions.schema import require_columns, require_distinct_names
@@ -42,6 +44,8 @@ def number_rows(
     require_distinct_names([*df.columns, name])
     groups = quoted(within)
     if df.isLocal() and is_small(df):
+        if not groups:
+            return _numbered_in_memory(df.orderBy(*order), StructField(name, LongType()))
         window = Window.partitionBy(*groups).orderBy(*order)
         return df.withColumn(name, F.row_number().over(window).cast("bigint"))
     place = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
@@ -58,16 +62,13 @@ def number_rows(
     return shifted.select(*quoted(df.columns), (F.col("_serial") + F.col("_shift")).alias(name))
 
 
-def rank_report(report: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Number the rows of a report whose size does not grow with the data, and sort it so."""
-    return report.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-
-
 def head(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
     """The first ``n`` rows in ``order``, with their ``position``."""
     if n <= TOP_ROWS:
-        return rank_report(df.orderBy(*order).limit(n), order)
-    return number_rows(df, order).where(F.col("position") <= n)
+        first = df.orderBy(*order).limit(n)
+        return _numbered_in_memory(first, StructField("position", IntegerType()))
+    position = F.col("position")
+    return number_rows(df, order).where(position <= n).withColumn("position", position.cast("int"))
 
 
 def row_at(df: DataFrame, position: int, key: Names) -> DataFrame:
@@ -80,3 +81,10 @@ def row_at(df: DataFrame, position: int, key: Names) -> DataFrame:
         return df.orderBy(*order).offset(position).limit(1)
     numbered = number_rows(df, order, name="_position")
     return numbered.where(F.col("_position") == position + 1).drop("_position")
+
+
+def _numbered_in_memory(few_sorted_rows: DataFrame, position: StructField) -> DataFrame:
+    rows = few_sorted_rows.toArrow()
+    numbered = rows.append_column(position.name, pa.array(range(1, len(rows) + 1), pa.int64()))
+    schema = StructType([*few_sorted_rows.schema, position])
+    return few_sorted_rows.sparkSession.createDataFrame(numbered, schema)

@@ -13,7 +13,7 @@ from tablewright.functions.columns import Names, as_list, named, number, quoted
 from tablewright.functions.moments import variance
 from tablewright.functions.schema import chosen_measures, require_columns
 from tablewright.functions.significance import ALPHA, correlation_p_value
-from tablewright.operators.relational.ordering import ascending, rank_report
+from tablewright.operators.relational.ordering import ascending, head
 from tablewright.operators.statistics.comoments import PERFECT, CoMoments
 from tablewright.operators.statistics.ranks import mid_ranks
 from tablewright.workspace import small_table
@@ -54,7 +54,8 @@ def target_correlations(df: DataFrame, target: str, columns: Names | None = None
     names = dict.fromkeys([*chosen_measures(df, columns), target])
     tests = pearson_tests(df, [(name, target) for name in names]).drop("col_b")
     tests = tests.withColumnsRenamed({"col_a": "column_name", "r": "corr_coef"})
-    return rank_report(tests, [F.abs("corr_coef").desc_nulls_last(), ascending("column_name")])
+    order = [F.abs("corr_coef").desc_nulls_last(), ascending("column_name")]
+    return head(tests, order, n=len(names))
 
 
 def spearman_test(df: DataFrame, x: str, y: str, by: Names = ()) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +50,15 @@ class LatestRows:
         else:
             stored_times = self._latest_times(self.store.read())
             changes = incoming.join(stored_times, "left").transform(self._winners)
-        self.store.append(enrich(changes), batch_id, compact=self._without_replaced)
+        self.store.append(enrich(changes), batch_id, compact=self._compact)
 
     def read(self) -> DataFrame:
         """The table as of the last whole batch."""
-        rows = self.store.read()
-        return (self._without_replaced(rows) if self.store.next_batch > 1 else rows).drop(_REPLACES)
+        layers = self.store.layers()
+        rows = reduce(DataFrame.union, layers)
+        if len(layers) > 1:
+            rows = self._without_replaced(rows, newer=reduce(DataFrame.union, layers[1:]))
+        return rows.drop(_REPLACES)
 
     def _latest_times(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*quoted(self._key)).agg(F.max(quote(self._time)).alias("_latest"))
@@ -67,8 +71,11 @@ class LatestRows:
         replaces = (col(self._time) > F.col("_latest")).eqNullSafe(True)
         return self._not_outdated(rows.withColumn(_REPLACES, replaces))
 
-    def _without_replaced(self, rows: DataFrame) -> DataFrame:
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        return self._without_replaced(rows, newer=rows)
+
+    def _without_replaced(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
         # Once computed, the replacements are often few enough to spare the table a shuffle.
-        replacements = pin(self._latest_times(rows.where(_REPLACES)))
+        replacements = pin(self._latest_times(newer.where(_REPLACES)))
         current = self._not_outdated(join_lookup(rows, replacements, self._key, "left"))
         return current.select(*quoted(rows.columns))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,11 +45,16 @@ class BatchStore:
 
     def read(self) -> DataFrame:
         """The rows as of the last whole batch."""
+        return reduce(DataFrame.union, self.layers())
+
+    def layers(self) -> list[DataFrame]:
+        """Those rows folder by folder, the oldest first."""
         applied = self.next_batch
         if not applied:
             raise MissingTableError(f"nothing has been stored at {self.path} yet")
         commit = self._commit(applied - 1)
-        return self._scan(commit["folders"], StructType.fromJson(commit["schema"]))
+        schema = StructType.fromJson(commit["schema"])
+        return [self._scan([folder], schema) for folder in commit["folders"]]
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
