@@ -36,6 +36,7 @@ MAX_GRID_FEATURES = 6
 _ACCEPTABLE_BLUR = 0.1
 
 _FINEST_GRID = 2**50
+_PLACES_PER_CELL = 4096
 _TRIAL_STEPS = 15
 _POLISH_STEPS = 200
 
@@ -61,7 +62,8 @@ def seed_centres(
         raise ValueError(f"the number of clusters must be at least 1, not {list(ks)}")
     if len(bounds) > MAX_GRID_FEATURES:
         return _parallel_seeds(points, ks, seed)
-    steps = _steps_per_axis(MAX_CELLS, len(bounds))
+    # The largest value on an axis opens a cell of its own.
+    steps = _steps_per_axis(MAX_CELLS, len(bounds)) - 1
     while True:
         cells = _condense(points, bounds, steps)
         trials = [_best_start(cells, k, seed) for k in ks]
@@ -79,20 +81,22 @@ def _steps_per_axis(cells: float, dimensions: int) -> int:
 
 def _condense(points: DataFrame, bounds: Bounds, steps: int) -> _Cells:
     width = (max(high - low for low, high in bounds) or 1) / steps
-    weight, axes = F.col(WEIGHT), [F.col(name) for name in axes_of(points)]
-    cell = {
-        f"cell_{place}": F.least(F.floor((x - low) / width), F.lit(steps - 1))
-        for place, (x, (low, _)) in enumerate(zip(axes, bounds))
-    }
+    origin, weight = [low for low, _ in bounds], F.col(WEIGHT)
+    on_grid = [(F.col(name) - low) / width for name, low in zip(axes_of(points), origin)]
+    corner = {f"corner_{axis}": F.floor(x) for axis, x in enumerate(on_grid)}
+    # Places within a cell are whole numbers, because their sums do not depend on the order of rows.
+    places = [F.floor((x - F.floor(x)) * _PLACES_PER_CELL) for x in on_grid]
     figures = named(
         size=F.sum(weight),
-        mean=F.array(*(F.sum(weight * x) / F.sum(weight) for x in axes)),
-        span=F.array(*(F.max(x) - F.min(x) for x in axes)),
+        mean=F.array(*(F.sum(weight * place) / F.sum(weight) for place in places)),
+        span=F.array(*(F.max(name) - F.min(name) for name in axes_of(points))),
     )
-    table = points.groupBy(*named(**cell)).agg(*figures).toArrow()
-    table = table.sort_by([(name, "ascending") for name in cell])
+    table = points.groupBy(*named(**corner)).agg(*figures).toArrow()
+    table = table.sort_by([(name, "ascending") for name in corner])
+    corners = np.column_stack([table[name].to_numpy() for name in corner])
+    inside, spans = (np.reshape(table[c].to_pylist(), corners.shape) for c in ("mean", "span"))
+    means = origin + (corners + inside / _PLACES_PER_CELL) * width
     sizes = table["size"].to_numpy().astype(float)
-    means, spans = (np.reshape(table[c].to_pylist(), (-1, len(axes))) for c in ("mean", "span"))
     return _Cells(np.asfortranarray(means), sizes, float((sizes @ spans**2).sum() / 12))
 
 
@@ -102,8 +106,7 @@ def _best_start(cells: _Cells, k: int, seed: int) -> tuple[np.ndarray, float]:
     random = np.random.default_rng([seed, k])
     restarts = RESTARTS if len(cells.weights) > FEW_CELLS else RESTARTS_ON_FEW_CELLS
     trials = [_improve(cells, _spread_out(cells, k, random), _TRIAL_STEPS) for _ in range(restarts)]
-    # In single precision, rounding in the cell means cannot decide between equally good trials.
-    centres, _ = min(trials, key=lambda trial: np.float32(trial[1]))
+    centres, _ = min(trials, key=lambda trial: trial[1])
     return _improve(cells, centres, _POLISH_STEPS)
 
 
@@ -115,7 +118,7 @@ def _spread_out(cells: _Cells, k: int, random: np.random.Generator) -> np.ndarra
         pull = gaps * cells.weights
         candidates = random.choice(len(pull), size=2 + int(math.log(k)), p=pull / pull.sum())
         outcomes = np.minimum(gaps, _distances(cells, cells.means[candidates]))
-        best = np.argmin((outcomes * cells.weights).sum(axis=1).astype(np.float32))
+        best = np.argmin((outcomes * cells.weights).sum(axis=1))
         chosen.append(candidates[best])
         gaps = outcomes[best]
     return cells.means[chosen]

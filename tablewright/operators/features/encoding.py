@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tablewright.errors import InputError
 from tablewright.functions.bins import Bands
 from tablewright.functions.columns import Names, as_list, col, named, quoted
 from tablewright.functions.schema import category_columns, fields_except, require_columns
@@ -50,7 +51,7 @@ class IndicatorEncoder(Stage, Estimator):
         limit = self.getOrDefault(self.maxLevels)
         found = value_counts(dataset, columns).take(limit + 1)
         if len(found) > limit:
-            raise ValueError(
+            raise InputError(
                 f"{', '.join(columns)} have over {limit} levels, too many for a column each; "
                 "raise maxLevels or leave out the columns that are identifiers or free text"
             )

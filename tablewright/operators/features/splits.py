@@ -2,7 +2,7 @@
 
 Each row *draws* a number by hashing its key with the seed. The rows with the smallest draws are the
 test set, the next ones the validation set. The draws at which to cut are found like any quantile,
-by two or three passes over the key alone. After that a row's set is a plain expression: the table
+by a few passes over the key alone. After that a row's set is a plain expression: the table
 is neither sorted nor shuffled, and a task that runs again gives the same answer.
 """
 
@@ -17,6 +17,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.errors import InputError
 from tablewright.functions.columns import Names, as_list
 from tablewright.functions.schema import require_columns, require_distinct_names
 from tablewright.operators.cleaning.duplicates import fingerprint, identify_rows
@@ -120,5 +121,5 @@ def _cuts(draws: Distributions, ends: list[int]) -> list[float]:
     inner = [end for end in ends if end < n_rows]
     found = draws.values_at((column, place) for end in inner for place in (end - 1, end))
     if any(found[column, end - 1] == found[column, end] for end in inner):
-        raise ValueError("rows share a key, so the sizes cannot be exact; split without a key")
+        raise InputError("rows share a key, so the sizes cannot be exact; split without a key")
     return [found.get((column, end), math.inf) for end in ends]

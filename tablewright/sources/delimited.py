@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
+from tablewright.errors import InputError
 from tablewright.functions.schema import require_distinct_names
 from tablewright.operators.cleaning.missing import blank_to_null, nan_to_null
 from tablewright.operators.relational.projection import normal_name
@@ -46,11 +47,10 @@ def scan_csv(spark: SparkSession, path: str, missing: str = "NA") -> DataFrame:
     # Spark quietly renames repeated headers, so the names are taken from the header as a record.
     header = spark.read.options(**{**_DIALECT, "header": False}, multiLine=True).csv(path).first()
     if header is None:
-        raise ValueError(f"the files at {path} have no header")
-    names = [
-        normal_name(text) if text else f"unnamed_{place}" if place else ROW_KEY
-        for place, text in enumerate(header)
-    ]
+        raise InputError(f"the files at {path} have no header")
+    names = [normal_name(text or f"unnamed_{place}") for place, text in enumerate(header)]
+    if not header[0]:
+        names[0] = ROW_KEY
     require_distinct_names(names)
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=missing)
     table = nan_to_null(blank_to_null(reader.csv(path, inferSchema=True).toDF(*names)))

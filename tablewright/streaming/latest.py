@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +53,8 @@ class LatestRows:
 
     def read(self) -> DataFrame:
         """The table as of the last whole batch."""
-        layers = self.store.layers()
-        rows = reduce(DataFrame.union, layers)
-        if len(layers) > 1:
-            rows = self._without_replaced(rows, newer=reduce(DataFrame.union, layers[1:]))
-        return rows.drop(_REPLACES)
+        rows, recent = self.store.snapshot()
+        return (rows if recent is None else self._without_replaced(rows, recent)).drop(_REPLACES)
 
     def _latest_times(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*quoted(self._key)).agg(F.max(quote(self._time)).alias("_latest"))

@@ -14,10 +14,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tablewright.sources.files import join_path
+from tablewright.errors import InputError
+from tablewright.sources.files import Folder, join_path
 from tablewright.streaming.store import BatchStore
 from tablewright.workspace import SHUFFLE_PARTITIONS, shuffle_partitions
 
+_PROGRESS = "progress"
+
 
 class Mergeable(Protocol):
     """A stored table that applies each numbered batch at most once."""
@@ -42,6 +45,7 @@ def publish_stream(aggregate: DataFrame, path: str, state_partitions: int = 2) -
     Every partition of the state writes a file per batch, so few groups call for few partitions.
     """
     store = BatchStore(aggregate.sparkSession, path)
+    _require_progress(aggregate.sparkSession, store)
 
     def publish(figures: DataFrame, batch_id: int) -> None:
         if store.is_due(batch_id):
@@ -58,12 +62,19 @@ def publish_stream(aggregate: DataFrame, path: str, state_partitions: int = 2) -
 
 def merge_stream(stream: DataFrame, table: Mergeable) -> DataFrame:
     """Merge every batch of the stream into the table."""
+    _require_progress(stream.sparkSession, table.store)
     _start(stream.writeStream.foreachBatch(table.merge), table.store.path).awaitTermination()
     return table.read()
 
 
+def _require_progress(spark: SparkSession, store: BatchStore) -> None:
+    """A new stream counts from 0, so a filled table would take its first batches for replays."""
+    if store.next_batch and not Folder(spark, store.path).has(_PROGRESS):
+        raise InputError(f"the table at {store.path} was not filled by a stream that can resume")
+
+
 def _start(writer: DataStreamWriter, path: str) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", join_path(path, "progress"))
+    writer = writer.option("checkpointLocation", join_path(path, _PROGRESS))
     return writer.trigger(availableNow=True).start()
 
 

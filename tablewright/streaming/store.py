@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +24,13 @@ from tablewright.sources.files import Folder, join_path
 FOLDERS_PER_GENERATION = 8
 
 
+class Snapshot(NamedTuple):
+    """All ``rows``, and the ``recent`` ones if any were added since the table was one folder."""
+
+    rows: DataFrame
+    recent: DataFrame | None
+
+
 class BatchStore:
     """The table stored at ``path``."""
 
@@ -43,18 +50,19 @@ class BatchStore:
             raise ValueError(f"the table at {self.path} expects batch {self.next_batch} next")
         return not self._has(batch_id)
 
-    def read(self) -> DataFrame:
-        """The rows as of the last whole batch."""
-        return reduce(DataFrame.union, self.layers())
-
-    def layers(self) -> list[DataFrame]:
-        """Those rows folder by folder, the oldest first."""
+    def snapshot(self) -> Snapshot:
+        """The table as of the last whole batch."""
         applied = self.next_batch
         if not applied:
             raise MissingTableError(f"nothing has been stored at {self.path} yet")
         commit = self._commit(applied - 1)
-        schema = StructType.fromJson(commit["schema"])
-        return [self._scan([folder], schema) for folder in commit["folders"]]
+        folders, schema = commit["folders"], StructType.fromJson(commit["schema"])
+        recent = self._scan(folders[1:], schema) if folders[1:] else None
+        return Snapshot(self._scan(folders, schema), recent)
+
+    def read(self) -> DataFrame:
+        """The rows as of the last whole batch."""
+        return self.snapshot().rows
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""

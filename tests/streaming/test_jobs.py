@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablewright.errors import InputError
 from tablewright.operators.clustering.segments import SegmentModel
 from tablewright.plans.customers.segments import mall_segments
 from tablewright.plans.properties.refresh import stream_property_extract
@@ -12,6 +13,7 @@ from tablewright.plans.properties.sql import EXTRACT
 from tablewright.sources.catalog import CUSTOMERS, PROPERTIES, TRANSACTIONS
 from tablewright.sources.files import Folder
 from tablewright.streaming import jobs, sql
+from tablewright.streaming.store import BatchStore
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_rows
 
@@ -77,3 +79,15 @@ def test_arriving_customers_get_the_labels_of_the_saved_segments(spark, odd_dir,
 
     assert len(SegmentModel.load(model_dir).centres) == 5
     assert_rows(labelled, spark.read.parquet(str(tmp_path / "customers")).select(labelled.columns))
+
+
+def test_a_new_stream_refuses_a_table_that_was_filled_otherwise(spark, odd_dir, tmp_path):
+    BatchStore(spark, str(tmp_path)).append(spark.range(1), 0)
+    with pytest.raises(InputError, match="not filled by a stream"):
+        jobs.stream_drop_duplicates(spark, odd_dir, store_dir=str(tmp_path))
+
+
+def test_a_small_aggregate_has_little_state_and_leaves_the_session_alone(spark, odd_dir, tmp_path):
+    jobs.stream_error_monitor(spark, odd_dir, store_dir=str(tmp_path))
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
