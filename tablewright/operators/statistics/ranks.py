@@ -8,6 +8,7 @@ frequent value is never gathered in one task, and a column of few values is not
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -47,28 +48,32 @@ class _Ranking:
         self._column = column
         self._within = within
         self._value = col(column).cast("double")
+        self._most_tasks = shuffle_partitions(df.sparkSession)
         self._levels: list[DataFrame] = []
-        enough_cells = _CELLS_PER_TASK * shuffle_partitions(df.sparkSession)
+        self._n_rows, self._largest_mixed = 0, math.inf
         mixed_size = F.when(F.col("_low") < F.col("_high"), F.col("_size"))
-        while True:
+        while self._largest_mixed > self._capacity:
             self._levels.append(pin(self._count_cells(df)))
-            n, largest_mixed = self._levels[-1].agg(F.sum("_size"), F.max(mixed_size)).first()
-            self._capacity = max((n or 0) // enough_cells, MIN_CROWDED_SIZE)
-            self._needs_sort = largest_mixed is not None
-            if not self._needs_sort or largest_mixed <= self._capacity:
-                break
+            sizes = self._levels[-1].agg(F.sum("_size"), F.max(mixed_size)).first()
+            self._n_rows, self._largest_mixed = (size or 0 for size in sizes)
+
+    @property
+    def _capacity(self) -> int:
+        return max(self._n_rows // (_CELLS_PER_TASK * self._most_tasks), MIN_CROWDED_SIZE)
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Replace the column by its ranks."""
         placed = self._place(df)
         rank = F.col("_before") + (F.col("_size") + 1) / 2
-        if self._needs_sort:
-            is_single = F.col("_low") == F.col("_high")
-            salt = F.when(is_single, F.spark_partition_id())
-            placed = placed.withColumns({"_known_rank": F.when(is_single, rank), "_salt": salt})
-            cell = Window.partitionBy("_before", "_salt", *quoted(self._within))
-            cell = cell.orderBy(self._value)
-            inside = (F.rank().over(cell) + F.count("*").over(cell)) / 2
+        if self._largest_mixed:
+            is_single, cell = F.col("_low") == F.col("_high"), ["_before", *quoted(self._within)]
+            # Rows whose rank is known stay as spread out as they came.
+            task = F.when(is_single, F.spark_partition_id()).otherwise(F.hash(*cell))
+            tasks = min(self._most_tasks, math.ceil(self._n_rows / MIN_CROWDED_SIZE))
+            placed = placed.withColumns({"_known_rank": F.when(is_single, rank), "_task": task})
+            placed = placed.repartitionById(tasks, "_task")
+            in_cell = Window.partitionBy(*cell, "_task").orderBy(self._value)
+            inside = (F.rank().over(in_cell) + F.count("*").over(in_cell)) / 2
             rank = F.coalesce("_known_rank", F.col("_before") + inside)
         return placed.withColumn(self._column, rank).select(*quoted(df.columns))
 

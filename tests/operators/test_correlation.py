@@ -86,17 +86,18 @@ def test_ties_share_their_mean_rank(at_any_size, spark, gappy, within):
     assert_rows(to_pandas(ranks.mid_ranks(numbers(spark, **table), columns, within)), expected)
 
 
-def test_ranking_spreads_a_frequent_value_over_tasks(spark, full_shuffles, monkeypatch):
+def test_ranking_spreads_a_frequent_value_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(ranks, "MIN_CROWDED_SIZE", 8)
     value = F.when(F.col("id") % 3 == 0, 250.0).otherwise(250 + F.col("id") / 1e4)
-    table = spark.range(0, 3000, numPartitions=24).select(value.alias("x"))
+    table = spark.range(0, 3000, numPartitions=8).select(value.alias("x"))
     ranked = ranks.mid_ranks(table, ["x"]).where("x > 0")
+    assert physical_plan(ranked).count("- Exchange") == 1
     assert largest_partition_share(ranked) < 1 / 4
 
 
 def test_a_column_of_few_values_is_ranked_without_a_shuffle(spark):
     table = spark.range(1000).select((F.col("id") % 9).alias("x"))
-    assert "hashpartitioning" not in physical_plan(ranks.mid_ranks(table, ["x"]))
+    assert "- Exchange" not in physical_plan(ranks.mid_ranks(table, ["x"]))
 
 
 @pytest.mark.parametrize(
