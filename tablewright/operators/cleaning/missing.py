@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from tablewright.functions.columns import Names, as_list, is_floating, known, qu
 from tablewright.functions.schema import fields_except, require_columns, text_columns
 from tablewright.operators.relational.projection import replace_columns, select_columns
 
+log = logging.getLogger(__name__)
+
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
@@ -48,6 +51,10 @@ class Fill(NamedTuple):
         n_rows, *counts = df.agg(F.count("*"), *(F.count(known(f)) for f in fields)).first()
         return cls(n_rows, {field.name: count for field, count in zip(fields, counts)})
 
+    @property
+    def missing(self) -> dict[str, int]:
+        return {name: self.n_rows - count for name, count in self.non_null.items()}
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -88,6 +95,9 @@ def drop_sparse(
     The ``key`` always stays and does not count towards a row. Passing the table's ``fill``, if it
     is known already, saves the one pass that this takes.
     """
-    judged = thresholds.kept_columns(fill or Fill.of(df, key))
+    fill = fill or Fill.of(df, key)
+    judged = thresholds.kept_columns(fill)
+    log.info("missing values in %d rows before cleaning: %s", fill.n_rows, fill.missing)
+    log.info("dropping the sparse columns %s", [c for c in fill.non_null if c not in judged])
     kept = select_columns(df, [name for name in df.columns if name in [*as_list(key), *judged]])
     return kept.dropna(thresh=thresholds.values_per_row(len(judged)), subset=quoted(judged))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from tablewright.operators.relational.projection import derive_columns
 from tablewright.operators.statistics.quantiles import Distributions
 from tablewright.workspace import small_table
 
+log = logging.getLogger(__name__)
+
 INNER_FENCE = 1.5
 OUTER_FENCE = 3.0
 
@@ -113,6 +116,7 @@ def trim_outliers(
     rows, steps = df, []
     for column in as_list(columns):
         (fences,) = find_fences(rows, column, k, rank_error)
+        log.info("keeping %s between %s and %s", column, fences.lower, fences.upper)
         steps.append(fences)
         rows = rows.where(fences.strictly_inside)
     return Trim(df, rows, steps)

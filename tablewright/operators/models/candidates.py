@@ -6,7 +6,7 @@ of a tree is a pass over the training set. Tune the winner afterwards.
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -25,28 +25,30 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.stages import Stage, setting
 
-class _Constant(Transformer):
-    def __init__(self, prediction: float) -> None:
-        super().__init__()
-        self._prediction = float(prediction)
+
+class ConstantModel(Stage, Model):
+    """Appends the same ``prediction`` to every row."""
+
+    constant = setting("constant", "the prediction")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("prediction", F.lit(self._prediction))
+        return dataset.withColumn("prediction", F.lit(float(self.getOrDefault(self.constant))))
 
 
 class MajorityClass(Estimator):
     """Always predicts the most frequent label, the lowest on ties."""
 
-    def _fit(self, dataset: DataFrame) -> Transformer:
-        return _Constant(dataset.agg(F.mode("label", deterministic=True)).first()[0])
+    def _fit(self, dataset: DataFrame) -> ConstantModel:
+        return ConstantModel(constant=dataset.agg(F.mode("label", deterministic=True)).first()[0])
 
 
 class MeanValue(Estimator):
     """Always predicts the mean label."""
 
-    def _fit(self, dataset: DataFrame) -> Transformer:
-        return _Constant(dataset.agg(F.avg("label")).first()[0])
+    def _fit(self, dataset: DataFrame) -> ConstantModel:
+        return ConstantModel(constant=dataset.agg(F.avg("label")).first()[0])
 
 
 def classifiers(n_classes: int, seed: int) -> dict[str, Estimator]:

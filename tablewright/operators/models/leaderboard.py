@@ -79,8 +79,9 @@ class Leaderboard:
         return reduce(DataFrame.union, per_model)
 
     def save(self, path: str) -> None:
-        """Write the test predictions and the vectorizer below ``path``."""
-        deliver(path, predictions=self.predictions, vectorizer=self.vectorizer)
+        """Write the test predictions, the vectorizer and the best model below ``path``."""
+        predictions, best = self.predictions, next(iter(self.models.values()))
+        deliver(path, predictions=predictions, vectorizer=self.vectorizer, best=best)
 
 
 def compare_classifiers(

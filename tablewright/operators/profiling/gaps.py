@@ -113,7 +113,7 @@ class GapPatterns:
 def _gap_figures(fill: Fill, column: str, moment: str) -> dict[str, float]:
     figures = {"rows": fill.n_rows}
     if column in fill.non_null:
-        figures["missing"] = fill.n_rows - fill.non_null[column]
+        figures["missing"] = fill.missing[column]
         if fill.n_rows:
             figures["percent"] = 100 * figures["missing"] / fill.n_rows
     return {f"{name}_{moment}": figure for name, figure in figures.items()}

@@ -42,7 +42,7 @@ class CoMoments:
         if not columns:
             raise ValueError("there is no numeric column to correlate")
         require_columns(df, columns)
-        numbers = df.select(*(col(name).cast("double") for name in columns))
+        numbers = df.select([col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)])
         pooled = _pool(numbers.mapInArrow(pair_sums.summarise_partition, pair_sums.SCHEMA))
         figures = np.zeros((4, len(columns), len(columns)))
         for a, b, *found in pooled.collect():

@@ -7,6 +7,7 @@ doubles a row. The stream's progress is kept inside ``path``, so the two cannot
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Protocol
@@ -21,6 +22,8 @@ from tablewright.workspace import SHUFFLE_PARTITIONS, shuffle_partitions
 
 _PROGRESS = "progress"
 
+_settings_lock = threading.Lock()
+
 
 class Mergeable(Protocol):
     """A stored table that applies each numbered batch at most once."""
@@ -81,9 +84,10 @@ def _start(writer: DataStreamWriter, path: str) -> StreamingQuery:
 @contextmanager
 def _shuffle_partitions_set_to(spark: SparkSession, count: int) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so this need only last that long."""
-    before = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)
+    with _settings_lock:
+        before = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)

@@ -53,6 +53,11 @@ def test_a_column_that_is_constant_on_a_pairs_rows_has_no_correlation(spark):
     assert_rows(correlation.pearson_tests(table, pairs), expected, tolerance=0)
 
 
+def test_measures_of_any_name_and_numeric_type_are_correlated(spark):
+    table = spark.range(5).selectExpr("CAST(id AS DECIMAL(4, 1)) AS `a.b`", "-id AS `c d`")
+    assert_rows(correlation.significant_correlations(table), [("c d", "a.b", 5, -1.0, 0.0)])
+
+
 def test_sums_of_batches_merge_into_those_of_the_whole(gappy):
     values = gappy.to_numpy().T.copy()
     values[0, :100] = NAN
