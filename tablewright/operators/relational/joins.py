@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import Names, as_list, quoted
 from tablewright.functions.schema import require_columns, require_distinct_names
 from tablewright.operators.relational.projection import select_columns
-from tablewright.operators.relational.skew import KeyedRows, check_lookup_join
-from tablewright.workspace import is_small
+from tablewright.operators.relational.skew import KeyedRows, check_lookup_join, unshuffled
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, on: Names, how: str = "inner") -> DataFrame:
     """Join a table whose keys may be badly skewed to one that has few rows per key.
 
-    A small ``lookup`` is broadcast. With a larger one, both are shuffled and hot keys are salted.
+    See :func:`unshuffled` for when ``lookup`` is broadcast. Otherwise both tables are shuffled and
+    hot keys are salted.
     """
     check_lookup_join(how)
     require_columns(df, on)
     require_columns(lookup, on, "the lookup table")
-    if is_small(lookup):
-        return df.join(F.broadcast(lookup), as_list(on), how)
+    if (small := unshuffled(lookup)) is not None:
+        return df.join(small, as_list(on), how)
     return KeyedRows.of(df, on).join(lookup, how).rows
 
 

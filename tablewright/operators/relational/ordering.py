@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tablewright.functions.columns import Names, as_list, named, quote, quoted
 from tablewright.functions.schema import require_columns, require_distinct_names
 from tablewright.operators.relational.joins import join_lookup
-from tablewright.workspace import checkpoint, is_small, pin
+from tablewright.workspace import checkpoint, is_in_memory, pin
 
 # Up to this many leading rows are found with a heap in each task, without sorting the table.
 TOP_ROWS = 10_000
@@ -43,7 +43,7 @@ def number_rows(
     """
     require_distinct_names([*df.columns, name])
     groups = quoted(within)
-    if df.isLocal() and is_small(df):
+    if is_in_memory(df):
         if not groups:
             return _numbered_in_memory(df.orderBy(*order), StructField(name, LongType()))
         window = Window.partitionBy(*groups).orderBy(*order)

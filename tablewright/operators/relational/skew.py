@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_list, col, named, quote, quoted
 from tablewright.operators.cleaning.missing import drop_incomplete
-from tablewright.workspace import is_small, shuffle_partitions, small_table
+from tablewright.workspace import is_in_memory, shuffle_partitions, small_table, spark_may_broadcast
 
 SAMPLE_SHARE = 0.01
 
@@ -101,8 +101,8 @@ class _HotKeys:
 class KeyedRows:
     """A table on which several steps by the same key share one balanced shuffle.
 
-    A small table needs no balancing. Its keys are broadcast instead, so that only the matching rows
-    of a large lookup table are shuffled.
+    A table within the session's broadcast threshold needs no balancing. Its keys thin out a large
+    lookup table instead, so that only the matching rows are shuffled.
     """
 
     _salted: DataFrame
@@ -130,7 +130,7 @@ class KeyedRows:
 
     @classmethod
     def _prepare(cls, df: DataFrame, key: list[str], time: str | None = None) -> KeyedRows:
-        if is_small(df):
+        if spark_may_broadcast(df):
             return cls(df, key, _few_keys=df.select(*quoted(key)).distinct())
         hot = _HotKeys.find(df, key)
         if hot and time:
@@ -149,10 +149,10 @@ class KeyedRows:
     def join(self, lookup: DataFrame, how: str = "inner") -> KeyedRows:
         """Join a table that has few rows per key. It is broadcast only if it is small."""
         check_lookup_join(how)
-        if is_small(lookup):
-            return self.transform(lambda rows: rows.join(F.broadcast(lookup), self._key, how))
+        if (small := unshuffled(lookup)) is not None:
+            return self.transform(lambda rows: rows.join(small, self._key, how))
         if self._few_keys is not None:
-            lookup = lookup.join(F.broadcast(self._few_keys), self._key, "left_semi")
+            lookup = lookup.join(self._few_keys, self._key, "left_semi")
         elif self._hot:
             lookup = self._hot.replicate(lookup)
         return self.transform(lambda rows: rows.join(lookup, self._shuffle_key, how))
@@ -162,6 +162,17 @@ class KeyedRows:
         return [*self._key, _SALT] if self._hot else self._key
 
 
+def unshuffled(lookup: DataFrame) -> DataFrame | None:
+    """The lookup table ready for a join without a shuffle, or ``None`` if it needs one.
+
+    Only a small table that is already in memory gets a broadcast hint. The size of files says too
+    little about their rows, so they are left to the session's threshold.
+    """
+    if is_in_memory(lookup):
+        return F.broadcast(lookup)
+    return lookup if spark_may_broadcast(lookup) else None
+
+
 def check_lookup_join(how: str) -> None:
     """Fail for a join that keeps unmatched lookup rows, since those may have been copied."""
     if how not in ("inner", "left", "left_semi", "left_anti"):

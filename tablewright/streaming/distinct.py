@@ -12,7 +12,7 @@ from tablewright.functions.columns import col, quote, quoted
 from tablewright.operators.cleaning.duplicates import drop_duplicates
 from tablewright.operators.profiling.frequencies import distinct_values
 from tablewright.streaming.store import BatchStore
-from tablewright.workspace import is_small
+from tablewright.workspace import spark_may_broadcast
 
 # A batch with rows on more days than this is compared with the whole table.
 MAX_LISTED_DAYS = 1000
@@ -37,8 +37,8 @@ class DistinctRows:
         fresh = drop_duplicates(batch)
         if batch_id > 0:
             seen = self._stored_on_days_of(batch)
-            if is_small(batch):
-                seen = _match(seen, F.broadcast(fresh), "left_semi")
+            if spark_may_broadcast(batch):
+                seen = _match(seen, fresh, "left_semi")
             fresh = _match(fresh, seen, "left_anti")
         self.store.append(self._by_date(fresh), batch_id, compact=self._by_date)
 

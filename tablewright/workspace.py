@@ -11,19 +11,22 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.functions.sizes import decoded_bytes
 from tablewright.sources.files import Folder, join_path
 
 # Only a table within this size is ever broadcast or held in memory.
 SMALL_BYTES = 10 * 1024 * 1024
-PIN_ROWS = 20_000
+PIN_ROWS = 10_000
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -39,7 +42,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="tablewright-")
+        root = Folder(spark, Path(tempfile.gettempdir()).as_uri()).make_temporary("tablewright")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -59,9 +62,44 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether a table is within ``SMALL_BYTES``, going by its files and assuming no filter cuts."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_BYTES
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's guess at a table's size. It goes by compressed files, so it bounds nothing."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def measure(df: DataFrame) -> tuple[int, int]:
+    """A table's number of rows and its decoded bytes, counted on the executors."""
+    size = decoded_bytes(F.struct("*"), df.schema)
+    n_rows, n_bytes = df.agg(F.count("*"), F.sum(size)).first()
+    return n_rows, n_bytes or 0
+
+
+def is_in_memory(df: DataFrame) -> bool:
+    """Whether this process already holds the table, as after :func:`pin` or :func:`small_table`."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    return plan.nodeName() == "LocalRelation" and estimated_bytes(df) <= SMALL_BYTES
+
+
+def spark_may_broadcast(df: DataFrame) -> bool:
+    """Whether the session's own threshold lets Spark broadcast the table without being asked."""
+    return estimated_bytes(df) <= _broadcast_threshold(df.sparkSession)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Hint a broadcast of a stored table if it measures at most ``SMALL_BYTES`` when decoded.
+
+    There is no hint if the session has turned broadcasts off.
+    """
+    worth_measuring = _broadcast_threshold(df.sparkSession) >= 0 and _looks_small(df)
+    return F.broadcast(df) if worth_measuring and measure(df)[1] <= SMALL_BYTES else df
+
+
+def _looks_small(df: DataFrame) -> bool:
+    return estimated_bytes(df) <= SMALL_BYTES
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -78,12 +116,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Compute an aggregate that is usually small: into memory if it proves so, else to Parquet."""
-    with nullcontext(df) if is_small(df) else cached(df) as held:
-        head = held.limit(PIN_ROWS + 1).toArrow()
-        if head.num_rows > PIN_ROWS or head.nbytes > SMALL_BYTES:
+    """Compute an aggregate that is usually small: into memory if it proves so, else to Parquet.
+
+    At most ``SMALL_BYTES`` are fetched: the executors withhold any row above its share of them.
+    """
+    row = F.struct("*")
+    within_share = decoded_bytes(row, df.schema) <= SMALL_BYTES // (PIN_ROWS + 1)
+    with nullcontext(df) if _looks_small(df) else cached(df) as held:
+        head = held.select(F.when(within_share, row)).limit(PIN_ROWS + 1).toArrow().column(0)
+        if len(head) > PIN_ROWS or head.null_count:
             return stage(held)
-    return df.sparkSession.createDataFrame(head, df.schema)
+    rows = pa.Table.from_struct_array(head.combine_chunks())
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished jobs now rather than at its periodic clean-up."""
+    spark._jvm.System.gc()
 
 
 @contextmanager
