@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from tablewright.llm.ragged import Ragged, offsets_of
+from tablewright.llm.ragged import Ragged, run_starts
 from tablewright.llm.tokens.merging import Merges
 from tablewright.llm.words import Words
 
@@ -30,9 +31,11 @@ _NORMALIZERS = [
 ]
 _PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Printable ASCII without the "<" of special strings, and printable Latin-1. No version of Unicode
-# normalises these characters, and all agree on their classes and their lower case.
-_PLAIN_WORD = r"^[!-;=-~\x{A1}-\x{FF}]*$"
+# Printable Latin-1, without the apostrophe of contractions and the "<" of special strings. No version
+# of Unicode normalises these characters, and all agree on their categories and their lower case.
+_PLAIN_WORD = r"^[!-&(-;=-~\x{A1}-\x{FF}]*$"
+_CATEGORIES = np.array(["NL".find(unicodedata.category(chr(code))[0]) for code in range(256)], np.int8)
+_NUMBER = 0
 
 
 class Vocabulary:
@@ -82,17 +85,13 @@ class Vocabulary:
     def _pre_tokenize(self, words: pa.Array) -> tuple[pa.Array, Ragged]:
         """The distinct pre-tokens, and for each word the numbers of its own among them."""
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
-        # A line break follows each word's pre-tokens; it can be part of none.
-        lines = Ragged.of_bytes(pc.binary_join_element_wise(words.filter(is_plain), "", "\n"))
-        found = regex.findall(rf"\n|{_PRE_TOKEN}", lines.values.tobytes().decode().lower())
-        for word in words.filter(pc.invert(is_plain)).to_pylist():
-            found += [*self._split_any(word), "\n"]
-        parts = pa.array(found, pa.string())
-        is_break = pc.equal(parts, "\n").to_numpy(zero_copy_only=False)
-        encoded = parts.filter(~is_break).dictionary_encode()
-        lengths = np.diff(np.flatnonzero(is_break), prepend=-1) - 1
+        plain_parts, plain_lengths = _split_plain(words.filter(is_plain))
+        others = [list(self._split_any(w)) for w in words.filter(pc.invert(is_plain)).to_pylist()]
+        others = pa.array(others, pa.list_(pa.string()))
+        encoded = pa.concat_arrays([plain_parts, others.flatten()]).dictionary_encode()
+        lengths = np.concatenate([plain_lengths, others.value_lengths().to_numpy()])
         plain_first = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
-        numbers = Ragged(encoded.indices.to_numpy(), offsets_of(lengths))
+        numbers = Ragged.of_lengths(encoded.indices.to_numpy(), lengths)
         return encoded.dictionary, numbers.take(np.argsort(plain_first, kind="stable"))
 
     def _split_any(self, word: str) -> Iterable[str]:
@@ -105,6 +104,17 @@ class Vocabulary:
                 yield from (text for text, _ in self._pre_tokenizer.pre_tokenize_str(normal))
 
 
+def _split_plain(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Runs of letters, single numbers and runs of anything else; and how many each word has."""
+    content, offsets = Ragged.of_bytes(pc.utf8_lower(words))
+    categories = _CATEGORIES[np.frombuffer(content.tobytes().decode().encode("latin-1"), np.uint8)]
+    is_start = np.zeros(len(content) + 1, bool)
+    is_start[:-1][content >> 6 != 2] = run_starts(categories) | (categories == _NUMBER)
+    is_start[offsets] = True
+    starts = np.flatnonzero(is_start)
+    return Ragged(content, starts).to_bytes(pa.string()), np.diff(np.searchsorted(starts, offsets))
+
+
 def _joined(parts: Ragged, wholes: Ragged) -> Ragged:
     """For each whole, the parts that it names, laid end to end."""
     laid_out = parts.take(wholes.values)
