@@ -8,6 +8,7 @@ still gives every text a proper probability.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -109,13 +110,18 @@ class _Activations(NamedTuple):
 
 
 class Network:
-    """With one head, the key and value maps fold into ``query`` and ``from_context``."""
+    """With one head, the key and value maps fold into ``query`` and ``from_context``.
+
+    The last hidden unit is constant, which makes the last row of ``output`` its bias.
+    """
 
     def __init__(self, shape: Shape, symbols: Symbols, parameters: np.ndarray) -> None:
         self.shape, self.symbols, self.parameters = shape, symbols, parameters
         self.boundary = len(symbols.embedding) - 1
         places = np.arange(shape.overlap + shape.stride)
         self._distance = places[shape.overlap :, None] - places
+        n_rows, width = _layout(shape)["embedding"]
+        self._embedding_cells = np.arange(n_rows * width).reshape(n_rows, width)
 
     @classmethod
     def initial(cls, shape: Shape, symbols: Symbols, seed: int) -> Network:
@@ -125,7 +131,7 @@ class Network:
         network = cls(shape, symbols, parameters.astype(np.float32))
         weights = network._named(network.parameters)
         weights["by_distance"][:] = -np.log1p(np.arange(len(weights["by_distance"])))
-        weights["output"][:], weights["output_bias"][:] = 0, symbols.class_log_prior
+        weights["output"][:-1], weights["output"][-1] = 0, symbols.class_log_prior
         return network
 
     def with_parameters(self, parameters: np.ndarray) -> Network:
@@ -168,15 +174,16 @@ class Network:
         d_logits = state.odds
         d_logits *= (share / state.total_odds)[:, None]
         d_logits.ravel()[state.wanted] -= share
-        into["output"][:], into["output_bias"][:] = state.hidden.T @ d_logits, is_target @ d_logits
+        into["output"][:] = _outer_sum(state.hidden, d_logits)
 
-        d_hidden = d_logits @ weights["output"].T
+        d_hidden = _times(d_logits, weights["output"].T)
         d_hidden *= state.hidden > 0
+        d_hidden[:, -1] = 0
         into["hidden_bias"][:] = is_target @ d_hidden
-        into["from_current"][:] = state.current.T @ d_hidden
-        into["from_context"][:] = _as_rows(state.context).T @ d_hidden
+        into["from_current"][:] = _outer_sum(state.current, d_hidden)
+        into["from_context"][:] = _outer_sum(_as_rows(state.context), d_hidden)
 
-        d_context = (d_hidden @ weights["from_context"].T).reshape(state.context.shape)
+        d_context = _times(d_hidden, weights["from_context"].T).reshape(state.context.shape)
         d_scores = d_context @ _transposed(state.embedded)
         d_scores -= _row_sums(d_context * state.context)
         d_scores *= state.attention
@@ -184,11 +191,12 @@ class Network:
         into["by_distance"][:] = np.bincount(self._distance[is_past], d_scores.sum(axis=0)[is_past])
 
         d_queries = _as_rows(d_scores @ state.embedded)
-        into["query"][:] = state.current.T @ d_queries
-        d_current = d_hidden @ weights["from_current"].T + d_queries @ weights["query"].T
+        into["query"][:] = _outer_sum(state.current, d_queries)
+        d_current = _times(d_hidden, weights["from_current"].T)
+        d_current += _times(d_queries, weights["query"].T)
         d_embedded = state.attention.mT @ d_context + d_scores.mT @ state.queries
         d_embedded[:, self.shape.overlap :] += d_current.reshape(d_context.shape)
-        cells = state.rows[:, :, None] * self.shape.width + np.arange(self.shape.width)
+        cells = self._embedding_cells.take(state.rows, axis=0)
         np.add.at(into["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
         return flat
 
@@ -196,18 +204,19 @@ class Network:
         weights, rows = self._named(self.parameters), self.symbols.embedding[windows.inputs]
         embedded = weights["embedding"].take(rows, axis=0)
         current = _as_rows(embedded[:, self.shape.overlap :])
-        queries = (current @ weights["query"]).reshape(len(rows), -1, self.shape.width)
+        queries = _times(current, weights["query"]).reshape(len(rows), -1, self.shape.width)
 
         attention = _exponentiate(queries @ _transposed(embedded))
         attention *= np.exp(weights["by_distance"])[self._distance] * (self._distance >= 0)
         attention *= 1 / _row_sums(attention)
         context = attention @ embedded
 
-        hidden = current @ weights["from_current"] + _as_rows(context) @ weights["from_context"]
+        hidden = _times(current, weights["from_current"])
+        hidden += _times(_as_rows(context), weights["from_context"])
         hidden += weights["hidden_bias"]
         np.maximum(hidden, 0, out=hidden)
-        odds = hidden @ weights["output"]
-        odds += weights["output_bias"]
+        hidden[:, -1] = 1
+        odds = _times(hidden, weights["output"])
         total = _row_sums(_exponentiate(odds)).ravel()
         wanted = self.symbols.word_class[windows.targets.ravel()]
         wanted += np.arange(0, odds.size, self.shape.classes)
@@ -233,7 +242,6 @@ def _layout(shape: Shape) -> dict[str, tuple[int, ...]]:
         "from_context": (shape.width, shape.hidden),
         "hidden_bias": (shape.hidden,),
         "output": (shape.hidden, shape.classes),
-        "output_bias": (shape.classes,),
     }
 
 
@@ -245,6 +253,19 @@ def _as_rows(array: np.ndarray) -> np.ndarray:
     return array.reshape(-1, array.shape[-1])
 
 
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return _as_rows(_in_blocks(rows) @ np.ascontiguousarray(matrix))
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_in_blocks(left).mT @ _in_blocks(right)).sum(axis=0)
+
+
+def _in_blocks(rows: np.ndarray) -> np.ndarray:
+    """BLAS multiplies narrow matrices faster a few hundred rows at a time."""
+    return rows.reshape(-1, math.gcd(len(rows), 384), rows.shape[1])
+
+
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(matrices.mT)
 
