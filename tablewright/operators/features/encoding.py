@@ -18,6 +18,8 @@ from tablewright.operators.profiling.frequencies import as_text, value_counts
 from tablewright.operators.relational.projection import derive_columns
 from tablewright.operators.stages import Stage, setting
 
+MAX_INDICATORS = 10_000
+
 
 def cut(df: DataFrame, column: str, bands: Bands, name: str) -> DataFrame:
     """Append the label of a value's band as ``name`` and its place as ``<name>_order``."""
@@ -44,7 +46,7 @@ class IndicatorEncoder(Stage, Estimator):
 
     dropFirst = setting("dropFirst", "give the first level of each column no indicator")
     maxLevels = setting("maxLevels", "fail if the columns together have more levels than this")
-    defaults = {"dropFirst": False, "maxLevels": 10_000}
+    defaults = {"dropFirst": False, "maxLevels": MAX_INDICATORS}
 
     def _fit(self, dataset: DataFrame) -> IndicatorEncoderModel:
         columns = self.getInputCols() if self.isSet(self.inputCols) else category_columns(dataset)
@@ -52,8 +54,8 @@ class IndicatorEncoder(Stage, Estimator):
         found = value_counts(dataset, columns).take(limit + 1)
         if len(found) > limit:
             raise InputError(
-                f"{', '.join(columns)} have over {limit} levels, too many for a column each; "
-                "raise maxLevels or leave out the columns that are identifiers or free text"
+                f"{', '.join(columns)} have over {limit} levels, too many to encode; "
+                "raise max_levels or leave out the columns that are identifiers or free text"
             )
         first = 1 if self.getOrDefault(self.dropFirst) else 0
         levels = {}

@@ -5,31 +5,38 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import double, number
 from tablewright.functions.moments import variance
 from tablewright.functions.schema import numeric_columns, require_columns
-from tablewright.operators.features.encoding import indicator
-from tablewright.operators.profiling.frequencies import as_text, value_counts
+from tablewright.operators.features.encoding import IndicatorEncoder
+from tablewright.operators.profiling.frequencies import as_text
 from tablewright.operators.relational.projection import select_columns
 from tablewright.operators.stages import Stage, setting
 from tablewright.operators.statistics.columnwise import VALUE, column_figures
 from tablewright.workspace import concurrently
 
+MAX_LEVELS = 100_000
+
+# MLlib refuses an empty level, so every level gets this in front.
+_MARK = "="
+
 
 class Vectorizer(Stage, Estimator):
-    """Learns each measure's mean and deviation, and each category's most frequent levels."""
+    """Learns each measure's mean and deviation, and every level of each category."""
 
-    levelsPerColumn = setting("levelsPerColumn", "how many levels get an indicator of their own")
-    defaults = {"levelsPerColumn": 50}
+    maxLevels = setting("maxLevels", "fail if the categories together have more levels than this")
+    defaults = {"maxLevels": MAX_LEVELS}
 
     def _fit(self, dataset: DataFrame) -> VectorizerModel:
         inputs = select_columns(dataset, self.getInputCols())
-        steps = [partial(self._moments, inputs), partial(self._frequent_levels, inputs)]
-        moments, levels = concurrently(dataset.sparkSession, steps)
+        encoder = IndicatorEncoder(maxLevels=self.getOrDefault(self.maxLevels))
+        steps = [partial(self._moments, inputs), partial(encoder.fit, inputs)]
+        moments, encoding = concurrently(dataset.sparkSession, steps)
+        levels = [[name, found] for name, found in encoding.levels.items() if found]
         return VectorizerModel(inputCols=inputs.columns, moments=moments, levels=levels)
 
     def _moments(self, df: DataFrame) -> list[list]:
@@ -37,32 +44,35 @@ class Vectorizer(Stage, Estimator):
         figures = column_figures(df, numeric_columns(df), **aggregates)
         return [[name, found["mean"], found["std"] or 1.0] for name, found in figures.items()]
 
-    def _frequent_levels(self, df: DataFrame) -> list[list[str]]:
-        # Spark applies this limit in each task before the window's shuffle.
-        place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n"), "value"))
-        ranked = value_counts(df).withColumn("place", place)
-        frequent = ranked.where(F.col("place") <= self.getOrDefault(self.levelsPerColumn))
-        return sorted([row.column_name, row.value] for row in frequent.collect())
-
 
 class VectorizerModel(Stage, Model):
     """Appends ``features``: the standardised measures, then one indicator per learned level.
 
-    No row is lost. A missing number takes the learned mean, and a missing, rare or unseen level
-    gives all zeros.
+    The vectors are sparse where that is shorter. No row is lost: a missing number takes the learned
+    mean, and a missing or unseen level gives all zeros.
     """
 
     moments = setting("moments", "name, mean and standard deviation of each measure")
-    levels = setting("levels", "column and level of each indicator")
+    levels = setting("levels", "name and levels of each category")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.getInputCols())
-        measures = [
-            F.coalesce((number(name) - double(mean)) / std, F.lit(0.0))
-            for name, mean, std in self.getOrDefault(self.moments)
-        ]
-        indicators = [
-            indicator(as_text(dataset.schema[name]), level).cast("double")
-            for name, level in self.getOrDefault(self.levels)
-        ]
-        return dataset.withColumn("features", array_to_vector(F.array(*measures, *indicators)))
+        measures = {
+            f"_measure_{slot}": F.coalesce((number(name) - double(mean)) / std, F.lit(0.0))
+            for slot, (name, mean, std) in enumerate(self.getOrDefault(self.moments))
+        }
+        rows, parts = dataset.withColumns(measures), list(measures)
+        for slot, (name, levels) in enumerate(self.getOrDefault(self.levels)):
+            parts.append(f"_indicators_{slot}")
+            rows = _with_indicators(rows, name, levels, parts[-1])
+        assembler = VectorAssembler(inputCols=parts, outputCol="features")
+        return assembler.transform(rows.drop("features")).drop(*parts)
+
+
+def _with_indicators(df: DataFrame, column: str, levels: list[str], name: str) -> DataFrame:
+    """Any other value gets the last index, which is the one that the encoder leaves out."""
+    marked = df.withColumn("_level", F.concat(F.lit(_MARK), as_text(df.schema[column])))
+    labels = [_MARK + level for level in levels]
+    indexed = StringIndexerModel.from_labels(labels, "_level", "_index", "keep").transform(marked)
+    encoder = OneHotEncoder(inputCol="_index", outputCol=name, dropLast=True).fit(indexed)
+    return encoder.transform(indexed).drop("_level", "_index")

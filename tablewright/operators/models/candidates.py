@@ -59,13 +59,13 @@ def classifiers(n_classes: int, seed: int) -> dict[str, Estimator]:
 
     return {
         "baseline": MajorityClass(),
-        "logistic": LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4),
-        "linear_svm": for_all_classes(LinearSVC(maxIter=8, regParam=1e-3, tol=1e-4)),
+        "logistic": LogisticRegression(maxIter=50, tol=1e-5),
+        "linear_svm": for_all_classes(LinearSVC(maxIter=20, regParam=1e-3, tol=1e-4)),
         "naive_bayes": NaiveBayes(modelType="gaussian"),
         "decision_tree": DecisionTreeClassifier(maxDepth=6, seed=seed),
-        "random_forest": RandomForestClassifier(numTrees=10, maxDepth=6, seed=seed),
+        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed),
         "boosted_trees": for_all_classes(
-            GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.5, seed=seed)
+            GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=seed)
         ),
     }
 
@@ -80,6 +80,6 @@ def regressors(target_deviation: float, seed: int) -> dict[str, Estimator]:
         "lasso": LinearRegression(regParam=penalty, elasticNetParam=1.0),
         "elastic_net": LinearRegression(regParam=penalty, elasticNetParam=0.5),
         "decision_tree": DecisionTreeRegressor(maxDepth=6, seed=seed),
-        "random_forest": RandomForestRegressor(numTrees=10, maxDepth=6, seed=seed),
-        "boosted_trees": GBTRegressor(maxIter=6, maxDepth=3, stepSize=0.5, seed=seed),
+        "random_forest": RandomForestRegressor(numTrees=20, maxDepth=6, seed=seed),
+        "boosted_trees": GBTRegressor(maxIter=12, maxDepth=4, stepSize=0.3, seed=seed),
     }

@@ -2,11 +2,15 @@
 
 The features are prepared once, from the training rows alone, and the models are then fitted side by
 side on the same cached vectors. A model that fails is logged and listed, and the others go on.
+
+Every level of every category is a feature, and more than ``max_levels`` of them are an error. The
+scores follow from the rows, the seed and ``rows_per_task``, not from the input's layout or the cores.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -20,9 +24,10 @@ from pyspark.sql import functions as F
 from tablewright.errors import InputError
 from tablewright.functions.columns import Names, as_list, col, number, quoted
 from tablewright.functions.schema import fields_except
+from tablewright.operators.cleaning.duplicates import fingerprint, identify_rows
 from tablewright.operators.cleaning.missing import drop_incomplete
 from tablewright.operators.features.splits import Splits, train_test_split
-from tablewright.operators.features.vectors import Vectorizer, VectorizerModel
+from tablewright.operators.features.vectors import MAX_LEVELS, Vectorizer, VectorizerModel
 from tablewright.operators.models import candidates, scoring
 from tablewright.operators.models.evaluation import baseline_errors
 from tablewright.operators.profiling.frequencies import distinct_values
@@ -34,8 +39,10 @@ log = logging.getLogger(__name__)
 # MLlib's classifiers take no more classes than this.
 MAX_CLASSES = 100
 
-# Fitting is spread over idle cores only as long as each gets this many training rows.
-_MIN_ROWS_PER_TASK = 25_000
+# Train is laid out in tasks of this many rows, by a hash of the row. Trees depend on the layout.
+ROWS_PER_TASK = 25_000
+
+_ROW_ID = "_row_id"
 
 
 class _Goal(NamedTuple):
@@ -92,6 +99,8 @@ def compare_classifiers(
     seed: int = 42,
     estimators: Mapping[str, Estimator] | None = None,
     classes: Sequence = (),
+    max_levels: int = MAX_LEVELS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> Leaderboard:
     """Predict ``target``, where it is one of ``classes``, from all other columns but the key.
 
@@ -109,9 +118,9 @@ def compare_classifiers(
         ranked_by="balanced_accuracy",
         prediction=F.lit(classes)[F.col("prediction").cast("int")],
     )
-    splits = train_test_split(df.where(col(target).isin(classes)), key, test_size, seed)
+    splits = _split(df.where(col(target).isin(classes)), key, test_size, seed)
     estimators = estimators or candidates.classifiers(len(classes), seed)
-    return _compare(splits, target, as_list(key), goal, estimators)
+    return _compare(splits, target, as_list(key), goal, estimators, max_levels, rows_per_task)
 
 
 def compare_regressors(
@@ -121,6 +130,8 @@ def compare_regressors(
     test_size: float = 0.3,
     seed: int = 42,
     estimators: Mapping[str, Estimator] | None = None,
+    max_levels: int = MAX_LEVELS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> Leaderboard:
     """Predict ``target``, where it is known, from all other columns but the key.
 
@@ -134,11 +145,11 @@ def compare_regressors(
         ranked_by="r2",
         prediction=F.col("prediction"),
     )
-    splits = train_test_split(drop_incomplete(df, target), key, test_size, seed)
+    splits = _split(drop_incomplete(df, target), key, test_size, seed)
     if estimators is None:
         deviation = baseline_errors(splits.train, target).first().rmse
         estimators = candidates.regressors(deviation or 0.0, seed)
-    return _compare(splits, target, as_list(key), goal, estimators)
+    return _compare(splits, target, as_list(key), goal, estimators, max_levels, rows_per_task)
 
 
 def _known_classes(df: DataFrame, target: str) -> list:
@@ -146,21 +157,37 @@ def _known_classes(df: DataFrame, target: str) -> list:
     return sorted(value for (value,) in found)
 
 
+def _split(df: DataFrame, key: Names, test_size: float, seed: int) -> Splits:
+    """The two sets, with an id that follows from each row's key or else from its content."""
+    if key:
+        return train_test_split(df, key, test_size, seed).transform(
+            lambda rows: rows.withColumn(_ROW_ID, fingerprint(as_list(key)))
+        )
+    return train_test_split(identify_rows(df, _ROW_ID), _ROW_ID, test_size, seed)
+
+
 def _compare(
-    splits: Splits, target: str, key: list[str], goal: _Goal, estimators: Mapping[str, Estimator]
+    splits: Splits,
+    target: str,
+    key: list[str],
+    goal: _Goal,
+    estimators: Mapping[str, Estimator],
+    max_levels: int,
+    rows_per_task: int,
 ) -> Leaderboard:
     spark = splits.rows.sparkSession
-    features = [field.name for field in fields_except(splits.train, [*key, target])]
-    vectorizer = Vectorizer(inputCols=features).fit(splits.train)
+    features = [field.name for field in fields_except(splits.train, [*key, target, _ROW_ID])]
+    vectorizer = Vectorizer(inputCols=features, maxLevels=max_levels).fit(splits.train)
+    tasks = max(1, math.ceil(splits.sizes["train"] / rows_per_task))
+    laid_out = splits.train.repartition(tasks, _ROW_ID).sortWithinPartitions(_ROW_ID)
     given = {"_row": F.struct(*quoted([*(key or features), target])), "_label": goal.label}
     train, test = (
         vectorizer.transform(rows.withColumns(given)).select(
             "_row", F.col("_label").alias("label"), "features"
         )
-        for rows in (splits.train, splits.test)
+        for rows in (laid_out, splits.test)
     )
-    train = _on_all_cores(train.drop("_row"), splits.sizes["train"])
-    with cached(train), cached(test.drop("_row")) as held_out:
+    with cached(train.drop("_row")) as train, cached(test.drop("_row")) as held_out:
         concurrently(spark, [train.count, held_out.count])
         attempts = [partial(_enter, *item, train, held_out, goal) for item in estimators.items()]
         entries = concurrently(spark, attempts)
@@ -183,12 +210,6 @@ def _compare(
     return Leaderboard(scores, models, vectorizer, test, goal.prediction)
 
 
-def _on_all_cores(train: DataFrame, n_rows: int) -> DataFrame:
-    """Fitting costs far more than reading, so a table of few files is spread out first."""
-    tasks = min(train.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
-    return train.repartition(tasks) if train.rdd.getNumPartitions() < tasks else train
-
-
 def _enter(
     name: str, estimator: Estimator, train: DataFrame, test: DataFrame, goal: _Goal
 ) -> _Entry:

@@ -14,7 +14,7 @@ from tablewright.operators.charts.histograms import histograms
 from tablewright.operators.cleaning import duplicates
 from tablewright.operators.cleaning.missing import DEFAULT_THRESHOLDS, Thresholds, drop_sparse
 from tablewright.operators.cleaning.outliers import upper_outliers
-from tablewright.operators.features.encoding import IndicatorEncoder
+from tablewright.operators.features.encoding import MAX_INDICATORS, IndicatorEncoder
 from tablewright.operators.models import leaderboard
 from tablewright.operators.profiling import gaps
 from tablewright.operators.profiling.summary import Summary
@@ -133,10 +133,15 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def one_hot(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_levels: int = MAX_INDICATORS,
+) -> DataFrame:
     """Replace every text column by one 0/1 indicator per value found in it."""
     passengers = read_table(spark, data_dir, PASSENGERS)
-    encoding = IndicatorEncoder().fit(passengers)
+    encoding = IndicatorEncoder(maxLevels=max_levels).fit(passengers)
     deliver(output_dir, encoded=encoding.transform(passengers), encoder=encoding)
     return encoding.as_lists(passengers, keep=KEY)
 

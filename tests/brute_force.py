@@ -73,6 +73,24 @@ def least_squares(features: pd.DataFrame, target: pd.Series) -> tuple[float, np.
     return target.mean() - features.mean() @ slopes, slopes
 
 
+def logistic_accuracy(features: pd.DataFrame, label: pd.Series, is_test: np.ndarray) -> float:
+    """The test accuracy of an unpenalised logistic fit by Newton's method, with gaps filled."""
+    encoded = pd.get_dummies(features, dtype=float).assign(constant=1.0)
+    x, y = encoded.fillna(encoded[~is_test].mean()).to_numpy(float), label.to_numpy(float)
+    train, weights = x[~is_test], np.zeros(x.shape[1])
+    for _ in range(12):
+        chance = 1 / (1 + np.exp(-train @ weights))
+        curvature = (train.T * chance * (1 - chance)) @ train
+        weights += np.linalg.lstsq(curvature, train.T @ (y[~is_test] - chance))[0]
+    return ((x[is_test] @ weights > 0) == y[is_test]).mean()
+
+
+def holdout_figures(actual: pd.Series, predicted: pd.Series) -> tuple:
+    """The number of rows, the errors of the model and of the mean, R², and which is better."""
+    model, baseline = math.sqrt(((actual - predicted) ** 2).mean()), float(actual.std(ddof=0))
+    return len(actual), model, baseline, 1 - (model / baseline) ** 2, model < baseline
+
+
 def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, with one row per point and one column per centre."""
     return ((np.asarray(points)[:, None] - np.asarray(centres)[None]) ** 2).sum(axis=2)

@@ -73,7 +73,16 @@ def test_an_identifier_is_too_varied_to_encode(spark):
 def test_vectors_lose_no_row_to_gaps_or_unseen_levels(spark):
     schema = "x double, flat double, empty double, kind string"
     train = frame(spark, schema, [(1, 4, None, "a"), (3, 4, None, "a"), (None, 4, None, "b")])
-    vectorizer = Vectorizer(inputCols=train.columns, levelsPerColumn=1).fit(train)
+    vectorizer = Vectorizer(inputCols=train.columns).fit(train)
     rows = frame(spark, schema, [(4, 4, 1, "a"), (NAN, None, None, "b"), (2, 6, 1, "unseen")])
     vectors = vectorizer.transform(rows).select(vector_to_array("features")).collect()
-    assert [vector for (vector,) in vectors] == [[2, 0, 0, 1], [0, 0, 0, 0], [0, 2, 0, 0]]
+    assert [vector for (vector,) in vectors] == [[2, 0, 0, 1, 0], [0, 0, 0, 0, 1], [0, 2, 0, 0, 0]]
+
+
+def test_every_level_is_encoded_sparsely_and_too_many_are_an_error(spark):
+    table = frame(spark, "kind string", [(text,) for text in ["", *map(str, range(999)), None]])
+    vectorizer = Vectorizer(inputCols=["kind"])
+    vectors = [row.features for row in vectorizer.fit(table).transform(table).collect()]
+    assert sorted(vector.indices.tolist() for vector in vectors) == [[], *([n] for n in range(1000))]
+    with pytest.raises(ValueError, match="over 999 levels"):
+        Vectorizer(inputCols=["kind"], maxLevels=999).fit(table)

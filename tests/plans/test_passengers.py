@@ -5,6 +5,7 @@ import pytest
 from tablewright.errors import MissingColumnError
 from tablewright.plans.passengers import jobs
 from tablewright.sources.catalog import PASSENGERS
+from tests import brute_force
 from tests.support import read_pandas, to_pandas
 
 
@@ -53,3 +54,8 @@ def test_classifiers_are_ranked_by_their_hits_on_held_out_rows(spark, odd_dir, p
     assert board.loc["baseline", ["balanced_accuracy", "roc_auc"]].tolist() == [0.5, 0.5]
     assert board.roc_auc.drop("baseline").min() > 0.65
     assert board.accuracy.max() > 0.75
+
+    known = passengers[passengers.survived.isin([0, 1])].set_index("passenger_id")
+    is_test = known.index.isin(predictions.passenger_id)
+    exact = brute_force.logistic_accuracy(known.drop(columns="survived"), known.survived, is_test)
+    assert board.accuracy.max() >= exact - 0.03
