@@ -15,6 +15,7 @@ from tablewright.functions.columns import named, number, quote
 from tablewright.functions.moments import squared_deviations
 from tablewright.operators.cleaning.missing import drop_incomplete
 from tablewright.operators.clustering.lloyd import Lloyd
+from tablewright.operators.clustering.seeding import RESTARTS
 from tablewright.operators.clustering.segments import CLUSTER, SegmentModel
 from tablewright.operators.clustering.space import FeatureSpace
 from tablewright.operators.features.splits import SPLIT, Splits
@@ -89,14 +90,19 @@ def _errors_of_means(cells: Sequence[Row], train: Sequence[Row]) -> Figures:
 
 
 def elbow_curve(
-    df: DataFrame, columns: Sequence[str], ks: Sequence[int], scale: bool = True, seed: int = 0
+    df: DataFrame,
+    columns: Sequence[str],
+    ks: Sequence[int],
+    scale: bool = True,
+    seed: int = 0,
+    restarts: int = RESTARTS,
 ) -> DataFrame:
     """For each ``k``: the rows used, the k-means ``inertia`` on them, and the sorted ``centres``.
 
     The table is read twice, and the whole sweep then shares its passes over the distinct points.
     """
     space = FeatureSpace.of(df, columns, scale).merged()
-    centre_sets = [fit.centres for fit in space.refine(space.seeds(ks, seed))]
+    centre_sets = [fit.centres for fit in space.refine(space.seeds(ks, seed, restarts))]
     all_totals = Lloyd(space.points, max(ks)).totals(centre_sets)
     rows = [
         {

@@ -1,9 +1,10 @@
 """Starting centres for k-means.
 
 Lloyd's algorithm ends in a local optimum, and trying many starts on a large table would cost many
-passes each. So Spark first condenses the points into a few thousand grid cells, each a mean with a
-weight. The starts are tried on those cells, and only the best is refined on the real points. The
-cells do not depend on how the input is ordered or divided, so neither do the clusters.
+passes each. So Spark first condenses the points into the cells of a fine grid, each a mean with a
+weight, and draws a bounded number of those by a seeded hash. The starts are tried on these cells,
+and only the best is refined on all points. Nothing here depends on how the input is ordered or
+divided, for any number of features.
 """
 
 from __future__ import annotations
@@ -13,31 +14,22 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import named
+from tablewright.functions.columns import named, square
 from tablewright.operators.clustering.lloyd import WEIGHT, axes_of, move_to_means
-from tablewright.workspace import cached
 
 MAX_CELLS = 16_384
-RESTARTS = 8
-
-# Few cells are quick to try, and coarse values such as ages have many local optima.
-FEW_CELLS = 200
-RESTARTS_ON_FEW_CELLS = 40
-
-# With more features than this, a grid of MAX_CELLS is too coarse to tell clusters apart.
-MAX_GRID_FEATURES = 6
+RESTARTS = 24
 
 # The grid is made finer while the spread inside its cells may exceed this share of the inertia.
 _ACCEPTABLE_BLUR = 0.1
 
+_STEPS_PER_AXIS = 128
 _FINEST_GRID = 2**50
 _PLACES_PER_CELL = 4096
-_TRIAL_STEPS = 15
+_TRIAL_STEPS = 12
 _POLISH_STEPS = 200
 
 Bounds = Sequence[Sequence[float]]
@@ -52,34 +44,39 @@ class _Cells(NamedTuple):
 
 
 def seed_centres(
-    points: DataFrame, bounds: Bounds, ks: Sequence[int], seed: int
+    points: DataFrame, bounds: Bounds, ks: Sequence[int], seed: int, restarts: int = RESTARTS
 ) -> list[np.ndarray]:
     """For each ``k``, an array of that many centres, or one per distinct point if those are fewer.
 
     ``bounds`` gives the smallest and largest value that each coordinate of ``points`` may have.
     """
-    if not ks or min(ks) < 1:
-        raise ValueError(f"the number of clusters must be at least 1, not {list(ks)}")
-    if len(bounds) > MAX_GRID_FEATURES:
-        return _parallel_seeds(points, ks, seed)
-    # The largest value on an axis opens a cell of its own.
-    steps = _steps_per_axis(MAX_CELLS, len(bounds)) - 1
+    if not ks or min(ks) < 1 or restarts < 1:
+        raise ValueError(f"k and restarts must be at least 1, not {list(ks)} and {restarts}")
+    importance, steps = _importance(points, bounds), _STEPS_PER_AXIS
     while True:
-        cells = _condense(points, bounds, steps)
-        trials = [_best_start(cells, k, seed) for k in ks]
+        cells = _condense(points, bounds, steps, importance, seed)
+        trials = [_best_start(cells, k, seed, restarts) for k in ks]
         is_sharp = cells.blur <= _ACCEPTABLE_BLUR * min(inertia for _, inertia in trials)
-        # Far outliers leave most cells empty, and then there is room for a finer grid.
-        finer = _steps_per_axis(MAX_CELLS / max(len(cells.weights), 1), len(bounds))
-        if is_sharp or finer < 2 or steps * finer > _FINEST_GRID:
+        steps *= _STEPS_PER_AXIS
+        if is_sharp or steps > _FINEST_GRID:
             return [centres for centres, _ in trials]
-        steps *= finer
 
 
-def _steps_per_axis(cells: float, dimensions: int) -> int:
-    return math.floor(cells ** (1 / dimensions))
+def _importance(points: DataFrame, bounds: Bounds) -> Column:
+    """Larger for points far from the mean, so that none is missed (Bachem and others, 2018)."""
+    axes = [F.col(name) - low for name, (low, _) in zip(axes_of(points), bounds)]
+    terms = [sum(map(square, axes)), *axes]
+    found = points.agg(*(F.sum(F.col(WEIGHT) * x) / F.sum(WEIGHT) for x in terms)).first()
+    # Single precision hides the last digits of the sums, which depend on the order of the rows.
+    mean_square, *mean = (float(np.float32(value or 0)) for value in found)
+    spread = max(mean_square - sum(x * x for x in mean), 1e-6 * mean_square) or 1.0
+    return 1 + sum(square(x - centre) for x, centre in zip(axes, mean)) / spread
 
 
-def _condense(points: DataFrame, bounds: Bounds, steps: int) -> _Cells:
+def _condense(
+    points: DataFrame, bounds: Bounds, steps: int, importance: Column, seed: int
+) -> _Cells:
+    """A priority sample of the occupied cells (Duffield, Lund and Thorup, 2007)."""
     width = (max(high - low for low, high in bounds) or 1) / steps
     origin, weight = [low for low, _ in bounds], F.col(WEIGHT)
     on_grid = [(F.col(name) - low) / width for name, low in zip(axes_of(points), origin)]
@@ -88,23 +85,29 @@ def _condense(points: DataFrame, bounds: Bounds, steps: int) -> _Cells:
     places = [F.floor((x - F.floor(x)) * _PLACES_PER_CELL) for x in on_grid]
     figures = named(
         size=F.sum(weight),
+        stake=F.sum(weight) * F.max(importance),
         mean=F.array(*(F.sum(weight * place) / F.sum(weight) for place in places)),
         span=F.array(*(F.max(name) - F.min(name) for name in axes_of(points))),
     )
-    table = points.groupBy(*named(**corner)).agg(*figures).toArrow()
-    table = table.sort_by([(name, "ascending") for name in corner])
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *corner), 11) + 1) / 2**53
+    ranked = points.groupBy(*named(**corner)).agg(*figures)
+    ranked = ranked.withColumn("priority", F.col("stake") / draw).orderBy(F.desc("priority"))
+    table = ranked.limit(MAX_CELLS + 1).toArrow()
+    first_missed = table["priority"][MAX_CELLS].as_py() if len(table) > MAX_CELLS else 0.0
+    table = table[:MAX_CELLS].sort_by([(name, "ascending") for name in corner])
+
     corners = np.column_stack([table[name].to_numpy() for name in corner])
     inside, spans = (np.reshape(table[c].to_pylist(), corners.shape) for c in ("mean", "span"))
+    # A drawn cell also stands for those like it that were not drawn.
+    sizes = table["size"].to_numpy() * np.maximum(1, first_missed / table["stake"].to_numpy())
     means = origin + (corners + inside / _PLACES_PER_CELL) * width
-    sizes = table["size"].to_numpy().astype(float)
     return _Cells(np.asfortranarray(means), sizes, float((sizes @ spans**2).sum() / 12))
 
 
-def _best_start(cells: _Cells, k: int, seed: int) -> tuple[np.ndarray, float]:
+def _best_start(cells: _Cells, k: int, seed: int, restarts: int) -> tuple[np.ndarray, float]:
     if len(cells.weights) <= k:
         return cells.means, 0.0
     random = np.random.default_rng([seed, k])
-    restarts = RESTARTS if len(cells.weights) > FEW_CELLS else RESTARTS_ON_FEW_CELLS
     trials = [_improve(cells, _spread_out(cells, k, random), _TRIAL_STEPS) for _ in range(restarts)]
     centres, _ = min(trials, key=lambda trial: trial[1])
     return _improve(cells, centres, _POLISH_STEPS)
@@ -112,11 +115,15 @@ def _best_start(cells: _Cells, k: int, seed: int) -> tuple[np.ndarray, float]:
 
 def _spread_out(cells: _Cells, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on the weighted cells."""
-    chosen = [random.choice(len(cells.weights), p=cells.weights / cells.weights.sum())]
+
+    def draw(pull: np.ndarray, n: int) -> np.ndarray:
+        running = np.cumsum(pull)
+        return np.searchsorted(running, random.random(n) * running[-1])
+
+    chosen = list(draw(cells.weights, 1))
     gaps = _distances(cells, cells.means[chosen])[0]
     while len(chosen) < k:
-        pull = gaps * cells.weights
-        candidates = random.choice(len(pull), size=2 + int(math.log(k)), p=pull / pull.sum())
+        candidates = draw(gaps * cells.weights, 2 + int(math.log(k)))
         outcomes = np.minimum(gaps, _distances(cells, cells.means[candidates]))
         best = np.argmin((outcomes * cells.weights).sum(axis=1))
         chosen.append(candidates[best])
@@ -125,10 +132,10 @@ def _spread_out(cells: _Cells, k: int, random: np.random.Generator) -> np.ndarra
 
 
 def _improve(cells: _Cells, centres: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
-    k = len(centres)
+    k, masses = len(centres), cells.means.T * cells.weights
     for _ in range(steps):
         owners = _distances(cells, centres).argmin(axis=0)
-        sums = np.column_stack([np.bincount(owners, x * cells.weights, k) for x in cells.means.T])
+        sums = np.column_stack([np.bincount(owners, mass, k) for mass in masses])
         moved = move_to_means(centres, np.bincount(owners, cells.weights, k), sums)
         if np.array_equal(moved, centres):
             break
@@ -138,15 +145,8 @@ def _improve(cells: _Cells, centres: np.ndarray, steps: int) -> tuple[np.ndarray
 
 def _distances(cells: _Cells, centres: np.ndarray) -> np.ndarray:
     """Squared distances, with one row per centre and one column per cell."""
-    return np.array([((cells.means - centre) ** 2).sum(axis=1) for centre in centres])
-
-
-def _parallel_seeds(points: DataFrame, ks: Sequence[int], seed: int) -> list[np.ndarray]:
-    """Starts from MLlib's k-means||, which suits many features but depends on the partitioning."""
-    axes = axes_of(points)
-    if points.isEmpty():
-        return [np.empty((0, len(axes))) for _ in ks]
-    features = array_to_vector(F.array(*axes)).alias("features")
-    with cached(points.select(features, WEIGHT)) as vectors:
-        starter = KMeans(seed=seed, maxIter=1, weightCol=WEIGHT)
-        return [np.array(starter.setK(max(k, 2)).fit(vectors).clusterCenters()[:k]) for k in ks]
+    distances = np.zeros((len(centres), len(cells.weights)))
+    for row, centre in zip(distances, centres):
+        for values, coordinate in zip(cells.means.T, centre):
+            row += np.square(values - coordinate)
+    return distances

@@ -13,6 +13,7 @@ from tablewright.functions.columns import col
 from tablewright.functions.distance import nearest, squared_distances
 from tablewright.functions.schema import require_columns
 from tablewright.operators.clustering.lloyd import MAX_ITERATIONS
+from tablewright.operators.clustering.seeding import RESTARTS
 from tablewright.operators.clustering.space import TOLERANCE, FeatureSpace, coordinates
 from tablewright.operators.features.scaling import SCALED
 from tablewright.operators.relational.projection import derive_columns
@@ -33,9 +34,16 @@ class Segmenter(Stage, Estimator):
     startCentres = setting("startCentres", "centres to start from, in place of k")
     scale = setting("scale", "min-max scale each column over its known values first")
     seed = setting("seed", "the seed for choosing starts")
+    restarts = setting("restarts", "how many starts are tried")
     tolerance = setting("tolerance", "stop when no centre moves this share of the widest range")
     maxIter = setting("maxIter", "stop after this many iterations at the latest")
-    defaults = {"scale": True, "seed": 0, "tolerance": TOLERANCE, "maxIter": MAX_ITERATIONS}
+    defaults = {
+        "scale": True,
+        "seed": 0,
+        "restarts": RESTARTS,
+        "tolerance": TOLERANCE,
+        "maxIter": MAX_ITERATIONS,
+    }
 
     def _fit(self, dataset: DataFrame) -> SegmentModel:
         value, columns = self.getOrDefault, self.getInputCols()
@@ -48,7 +56,7 @@ class Segmenter(Stage, Estimator):
         if is_warm:
             starts = [np.array(value(self.startCentres), dtype=float)]
         else:
-            starts = space.seeds([value(self.k)], value(self.seed))
+            starts = space.seeds([value(self.k)], value(self.seed), value(self.restarts))
         (fit,) = space.refine(starts, value(self.tolerance), value(self.maxIter))
         centres = fit.centres.tolist()
         return SegmentModel(

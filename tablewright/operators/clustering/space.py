@@ -51,9 +51,9 @@ class FeatureSpace:
         distinct = self.points.groupBy(*axes_of(self.points)).agg(F.sum(WEIGHT).alias(WEIGHT))
         return replace(self, points=stage(distinct))
 
-    def seeds(self, ks: Sequence[int], seed: int) -> list[np.ndarray]:
+    def seeds(self, ks: Sequence[int], seed: int, restarts: int) -> list[np.ndarray]:
         """Good starting centres for each ``k``."""
-        return seed_centres(self.points, self.bounds, ks, seed)
+        return seed_centres(self.points, self.bounds, ks, seed, restarts)
 
     def refine(
         self,

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tablewright.operators.clustering import diagnostics
+from tablewright.operators.clustering import diagnostics, seeding
 from tablewright.operators.clustering.segments import CLUSTER, Segmenter, SegmentModel
 from tablewright.operators.features.splits import Splits
 from tests import brute_force
@@ -35,16 +35,21 @@ def test_the_fit_is_as_good_as_the_best_of_many_random_starts(spark, dimensions)
     assert inertia(points, centres) <= 1.01 * brute_force.least_inertia(points, 4)
 
 
-def test_a_far_outlier_does_not_blur_the_other_clusters(spark):
+@pytest.mark.parametrize("max_cells", [60, seeding.MAX_CELLS])
+def test_a_far_outlier_does_not_blur_the_other_clusters(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(seeding, "MAX_CELLS", max_cells)
     points = blobs()
     centres = fit(spark, np.vstack([points, [1e7, 1e7]]), k=5).centres
     assert inertia(points, centres) <= 1.01 * brute_force.least_inertia(points, 4)
 
 
-def test_the_clusters_do_not_depend_on_the_order_of_the_rows(spark):
-    points = np.random.default_rng(6).uniform(size=(400, 2))
-    forwards, backwards = fit(spark, points, k=6), fit(spark, points[::-1], k=6)
-    assert np.array(forwards.centres) == pytest.approx(np.array(backwards.centres))
+@pytest.mark.parametrize(("dimensions", "max_cells"), [(2, 1000), (7, 1000), (9, 100)])
+def test_the_clusters_do_not_depend_on_the_layout(spark, monkeypatch, dimensions, max_cells):
+    monkeypatch.setattr(seeding, "MAX_CELLS", max_cells)
+    points = np.random.default_rng(6).uniform(size=(400, dimensions))
+    backwards = as_table(spark, points[::-1]).repartition(5)
+    other = Segmenter(inputCols=backwards.columns, scale=False, k=6).fit(backwards)
+    assert np.array(fit(spark, points, k=6).centres) == pytest.approx(np.array(other.centres))
 
 
 def test_a_warm_start_follows_lloyds_algorithm_and_keeps_the_numbers(spark):
