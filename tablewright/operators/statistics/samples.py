@@ -7,6 +7,7 @@ sum of squares of the values' distances from it, ``spread`` and ``spread_squares
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ from tablewright.operators.statistics.group_quantiles import group_quantiles
 from tablewright.operators.statistics.quantiles import Distributions
 from tablewright.workspace import pin
 
+_ROUNDING = 4 * sys.float_info.epsilon
+
 
 def two_samples(
     df: DataFrame,
@@ -86,5 +89,7 @@ def _sample_figures(value: Column, median: Column | None) -> dict[str, Column]:
     if median is None:
         return figures
     distance = F.abs(value - median)
-    spread = {"spread": F.avg(distance), "spread_squares": squared_deviations(distance)}
-    return {**figures, "median": median, **spread}
+    # Distances that are equal, as in any sample of two, can differ by the rounding of the median.
+    are_equal = F.max(distance) - F.min(distance) <= _ROUNDING * F.max(F.abs(value))
+    squares = F.when(are_equal, 0.0).otherwise(squared_deviations(distance))
+    return {**figures, "median": median, "spread": F.avg(distance), "spread_squares": squares}

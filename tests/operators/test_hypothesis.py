@@ -34,6 +34,14 @@ def test_a_test_that_would_divide_by_zero_is_null(spark, a, b):
     assert mean_test(samples).first().method == "student"
 
 
+@pytest.mark.parametrize(("a", "b"), [([0.1, 0.7], [0.2, 0.35]), ([1e9 + 0.1, 1e9 + 0.7] * 4, [3])])
+def test_distances_that_differ_only_by_rounding_have_no_spread(spark, a, b):
+    rows = frame(spark, "g int, x double", [(1, x) for x in a] + [(2, x) for x in b])
+    for samples in (compare(spark, a, b), group_pairs(rows, "x", "g")):
+        tested = mean_test(samples).select("levene_w", "levene_p", "method")
+        assert tested.first() == (None, None, "student")
+
+
 def test_every_two_groups_get_the_t_test_that_their_variances_call_for(at_any_size, spark):
     random = np.random.default_rng(3)
     narrow = pd.Series(random.normal(0, 1, 80))
