@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructType
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.errors import InputError
-from tablewright.functions.schema import require_distinct_names
+from tablewright.functions.columns import col
+from tablewright.functions.schema import require_columns, require_distinct_names
 from tablewright.operators.cleaning.missing import blank_to_null, nan_to_null
 from tablewright.operators.relational.projection import normal_name
 
@@ -26,6 +31,14 @@ _DIALECT = {
 # Every file's header must match the schema, and a malformed record is an error rather than nulls.
 _STRICT = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
+_WHOLE_NUMBER = r"^[+-]?(?:0|[1-9]\d*)\z"
+_NUMBER = r"^[+-]?(?:(?:0|[1-9]\d*)(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+_DATE = r"^\d{4}-\d\d-\d\d\z"
+
+# The types that can be inferred, narrowest first.
+_TYPES = ("int", "bigint", "decimal(38, 0)", "double", "date", "string")
+_BITS = {kind: 1 << place for place, kind in enumerate(_TYPES)}
+
 
 def write_csv(df: DataFrame, path: str, missing: str = "") -> None:
     """Write a new folder of CSV files with headers. Null and NaN are written as ``missing``."""
@@ -38,11 +51,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_DIALECT, **_STRICT, lineSep="\n").csv(path)
 
 
-def scan_csv(spark: SparkSession, path: str, missing: str = "NA") -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, missing: str = "NA", types: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read CSV files whose columns are unknown, inferring each type from all rows.
 
     Empty cells and those that say ``missing`` are null. Names are put in lower case with
     underscores for dots, and must not collide then. An unnamed first column becomes ``row_key``.
+
+    A column is a number or an ISO date if all its values are, and a double if it has none. Codes
+    with leading zeros stay text. ``types`` overrides the outcome for the columns that it names.
+
+    Text comes back as written, except that in a file with CRLF line ends a quoted CRLF becomes LF.
     """
     # Spark quietly renames repeated headers, so the names are taken from the header as a record.
     header = spark.read.options(**{**_DIALECT, "header": False}, multiLine=True).csv(path).first()
@@ -53,7 +73,36 @@ def scan_csv(spark: SparkSession, path: str, missing: str = "NA") -> DataFrame:
         names[0] = ROW_KEY
     require_distinct_names(names)
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=missing)
-    table = nan_to_null(blank_to_null(reader.csv(path, inferSchema=True).toDF(*names)))
-    if not header[0] and isinstance(table.schema[ROW_KEY].dataType, IntegerType):
-        return table.withColumn(ROW_KEY, table[ROW_KEY].cast("bigint"))
-    return table
+    texts = blank_to_null(reader.csv(path).toDF(*names))
+    require_columns(texts, types or ())
+    kinds = _infer_types(texts)
+    if not header[0] and kinds[ROW_KEY] in ("int", None):
+        kinds[ROW_KEY] = "bigint"
+    kinds |= types or {}
+    return texts.select(*(col(name).cast(kinds[name] or "double").alias(name) for name in names))
+
+
+def _infer_types(texts: DataFrame) -> dict[str, str | None]:
+    """The narrowest type that holds each column, in one pass; ``None`` for one without values."""
+    seen = texts.agg(*(F.bit_or(_type_bit(col(name))) for name in texts.columns)).first()
+    return {name: _common_type(bits or 0) for name, bits in zip(texts.columns, seen)}
+
+
+def _type_bit(cell: Column) -> Column:
+    def fits(kind: str) -> Column:
+        return cell.try_cast(kind).isNotNull()
+
+    whole = [F.when(fits(kind), _BITS[kind]) for kind in ("int", "bigint", "decimal(38, 0)")]
+    return (
+        F.when(cell.rlike(_WHOLE_NUMBER), F.coalesce(*whole, F.lit(_BITS["double"])))
+        .when(cell.rlike(_NUMBER) & (F.abs(cell.try_cast("double")) < math.inf), _BITS["double"])
+        .when(cell.rlike(_DATE) & fits("date"), _BITS["date"])
+        .when(cell.isNotNull(), _BITS["string"])
+    )
+
+
+def _common_type(bits: int) -> str | None:
+    found = [kind for kind, bit in _BITS.items() if bits & bit]
+    if not found:
+        return None
+    return "string" if "date" in found and len(found) > 1 else found[-1]

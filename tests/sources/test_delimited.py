@@ -1,3 +1,6 @@
+import datetime
+from decimal import Decimal
+
 import pytest
 
 from tablewright.errors import ColumnCollisionError
@@ -26,6 +29,27 @@ def test_types_are_inferred_from_all_files(spark, tmp_path, line_end):
     assert_rows(table, [(1, 4.0, None, None), (2, None, 7, " a "), (3, 0.1, None, None)])
 
 
+def test_types_worked_by_hand(spark, tmp_path):
+    columns = {
+        "empty": (["NA", ""], "double", [None, None]),
+        "padded": (["01", "1"], "string", ["01", "1"]),
+        "told": (["1.0", "1"], "string", ["1.0", "1"]),
+        "mixed": (["0", "-.5e1"], "double", [0.0, -5.0]),
+        "wide": (["1", str(2**40)], "bigint", [1, 2**40]),
+        "wider": (["1", str(2**70 + 1)], "decimal(38,0)", [Decimal(1), Decimal(2**70 + 1)]),
+        "spaced": (["1", " 2"], "string", ["1", " 2"]),
+        "broken": (["1", '"2\n"'], "string", ["1", "2\n"]),
+        "named": (["1", "NaN"], "string", ["1", "NaN"]),
+        "day": (["2017-02-28", ""], "date", [datetime.date(2017, 2, 28), None]),
+        "no_day": (["2017-02-28", "7"], "string", ["2017-02-28", "7"]),
+    }
+    cells, types, values = zip(*columns.values())
+    content = "".join(",".join(line) + "\n" for line in [columns, *zip(*cells)])
+    table = scan_csv(spark, folder_of(tmp_path, content), types={"told": "string"})
+    assert table.dtypes == list(zip(columns, types))
+    assert_rows(table, zip(*values))
+
+
 @pytest.mark.parametrize("header", ["Petal.Length,petal_length", "a,a", ",Row.Key"])
 def test_names_that_collide_are_an_error(spark, tmp_path, header):
     with pytest.raises(ColumnCollisionError):
