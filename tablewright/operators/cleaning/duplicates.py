@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import col, named, quote, quoted
+from tablewright.functions.columns import Names, as_list, col, is_floating, named, quote, quoted
 from tablewright.functions.schema import fields_except, require_distinct_names
 from tablewright.operators.cleaning.missing import nan_to_null
+from tablewright.operators.relational.projection import replace_columns
 from tablewright.workspace import shuffle_partitions, stage
 
 # A row with more copies than this is written out again by several tasks.
@@ -40,25 +41,34 @@ def fingerprint(columns: Iterable[str]) -> Column:
     return F.xxhash64(*values, *map(F.isnull, values))
 
 
-def identify_rows(df: DataFrame, name: str = "row_id") -> DataFrame:
+def identify_rows(df: DataFrame, name: str = "row_id", by: Names | None = None) -> DataFrame:
     """Give a table without a key an id that depends on nothing but the table's content.
 
-    The id hashes a row's values with the number of the copy, so repeated rows get different ids.
-    Numbering copies with a window would take them all to one task. Instead the distinct rows are
-    staged with their counts and written out again on reading. NaN comes back as null, and negative
-    zero as zero.
+    The id hashes a row's values, or the columns ``by`` that determine them, with the number of the
+    copy, so repeated rows get different ids. Numbering copies with a window would take them all to
+    one task. Instead the distinct rows are staged with their counts and written out again on
+    reading. NaN comes back as null.
     """
     require_distinct_names([*df.columns, name])
-    counted = drop_duplicates(df, count_as="_copies")
-    counted = stage(counted.withColumn("_fingerprint", fingerprint(df.columns)))
+    hashed = df.columns if by is None else as_list(by)
+    # Grouping turns negative zero into zero, so its sign is carried beside it.
+    signs = {f.name: f"_minus_{slot}" for slot, f in enumerate(df.schema) if is_floating(f)}
+    signed = df.withColumns({sign: _is_negative_zero(col(c)) for c, sign in signs.items()})
+    digest = fingerprint([*hashed, *(signs[c] for c in hashed if c in signs)])
+    counted = stage(drop_duplicates(signed, count_as="_copies").withColumn("_fingerprint", digest))
+    restored = {c: F.when(F.col(sign), -col(c)).otherwise(col(c)) for c, sign in signs.items()}
     copy_numbers = F.sequence("_start", F.col("_end") - 1)
     return (
-        _blocks_of_copies(counted)
+        _blocks_of_copies(replace_columns(counted, restored))
         .withColumn("_copy", F.explode(copy_numbers))
         .select(*quoted(df.columns), F.xxhash64("_fingerprint", "_copy").alias(name))
     )
 
 
+def _is_negative_zero(value: Column) -> Column:
+    return value.eqNullSafe(0) & (F.atan2(value, -1.0) < 0)
+
+
 def _blocks_of_copies(counted: DataFrame) -> DataFrame:
     """Divide each row's copies into blocks from ``_start`` to ``_end`` for different tasks."""
     copies = F.col("_copies")

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.features.splits import train_test_split, train_validate_test_split
 from tests import brute_force
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, numbers, physical_plan
 
 
 def counted(splits):
@@ -57,3 +57,8 @@ def test_impossible_requests_are_refused(spark):
         train_test_split(spark.range(10), key="id", test_size=30)
     with pytest.raises(KeyError, match="no validate set"):
         train_test_split(spark.range(10), key="id")["validate"]
+
+
+def test_a_split_without_a_key_keeps_the_sign_of_zero(spark):
+    rows = train_test_split(numbers(spark, x=[0.0, -0.0, -0.0, None])).rows
+    assert sorted(str(row.x) for row in rows.collect()) == ["-0.0", "-0.0", "0.0", "None"]
