@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_list, col, named, quote, quoted
 from tablewright.operators.cleaning.missing import drop_incomplete
+from tablewright.operators.relational.thinning import KeyFilter
 from tablewright.workspace import is_in_memory, shuffle_partitions, small_table, spark_may_broadcast
 
 SAMPLE_SHARE = 0.01
@@ -109,6 +110,7 @@ class KeyedRows:
     _key: list[str]
     _hot: _HotKeys | None = None
     _few_keys: DataFrame | None = None
+    _filter: KeyFilter | None = None
 
     @classmethod
     def of(cls, df: DataFrame, key: Names) -> KeyedRows:
@@ -146,6 +148,10 @@ class KeyedRows:
         """Apply a step that filters rows or adds columns."""
         return replace(self, _salted=step(self._salted))
 
+    def thinning(self, keys: KeyFilter) -> KeyedRows:
+        """Let a filter of these rows' keys thin out large lookup tables before their shuffle."""
+        return replace(self, _filter=keys)
+
     def join(self, lookup: DataFrame, how: str = "inner") -> KeyedRows:
         """Join a table that has few rows per key. It is broadcast only if it is small."""
         check_lookup_join(how)
@@ -153,7 +159,9 @@ class KeyedRows:
             return self.transform(lambda rows: rows.join(small, self._key, how))
         if self._few_keys is not None:
             lookup = lookup.join(self._few_keys, self._key, "left_semi")
-        elif self._hot:
+        elif self._filter:
+            lookup = self._filter.thin(lookup)
+        if self._hot:
             lookup = self._hot.replicate(lookup)
         return self.transform(lambda rows: rows.join(lookup, self._shuffle_key, how))
 

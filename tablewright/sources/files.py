@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,14 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+class NewFolder(NamedTuple):
+    """A folder that this run has made, which is the only kind that it can ``remove``."""
+
+    name: str
+    path: str
+    remove: Callable[[], object]
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store. Names are relative to it."""
 
@@ -53,10 +63,15 @@ class Folder:
             stream.close()
         return not self.has(name) and self._system.rename(draft, self._resolve(name))
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
+    def make_new(self, prefix: str) -> NewFolder:
+        """Make an empty, uniquely named subfolder."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         made = self._resolve(name)
         self._system.mkdirs(made)
-        self._system.deleteOnExit(made)
-        return join_path(self.path, name)
+        return NewFolder(name, join_path(self.path, name), lambda: self._system.delete(made, True))
+
+    def make_temporary(self, prefix: str) -> str:
+        """Make a new subfolder that is removed when the application ends."""
+        made = self.make_new(prefix)
+        self._system.deleteOnExit(self._resolve(made.name))
+        return made.path

@@ -20,7 +20,12 @@ from tablewright.registry import job
 from tablewright.sources.catalog import CUSTOMERS, PROPERTIES, TRANSACTIONS, stream_table
 from tablewright.streaming.distinct import DistinctRows
 from tablewright.streaming.latest import LatestRows
-from tablewright.streaming.sinks import append_stream, merge_stream, publish_stream
+from tablewright.streaming.sinks import (
+    append_stream,
+    merge_stream,
+    publish_stream,
+    session_for_few_groups,
+)
 from tablewright.workspace import scratch_path
 
 
@@ -54,13 +59,13 @@ def stream_error_monitor(
 
     The state is a few numbers per month, so no watermark is needed and no row is ever too late.
     """
-    columns = [SALE_DATE, PRICE, ESTIMATE]
-    sales = drop_incomplete(stream_table(spark, data_dir, TRANSACTIONS, columns, files_per_batch))
+    columns, session = [SALE_DATE, PRICE, ESTIMATE], session_for_few_groups(spark)
+    sales = drop_incomplete(stream_table(session, data_dir, TRANSACTIONS, columns, files_per_batch))
     monthly = sales.withColumn("month_start", F.trunc(SALE_DATE, "month"))
     errors = compare_with_baseline(monthly, PRICE, ESTIMATE, by="month_start").select(
         "month_start", "n", F.col("sse_model").alias("sse"), "rmse_model", "rmse_baseline", "better"
     )
-    return publish_stream(errors, store_dir or scratch_path(spark, "errors"))
+    return publish_stream(spark, errors, store_dir or scratch_path(spark, "errors"))
 
 
 @job
@@ -68,11 +73,12 @@ def stream_null_profile(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Keep a running count of each property column's gaps, and flag those too sparse to keep."""
-    properties = stream_table(spark, data_dir, PROPERTIES, files_per_batch=files_per_batch)
+    session = session_for_few_groups(spark)
+    properties = stream_table(session, data_dir, PROPERTIES, files_per_batch=files_per_batch)
     enough = F.bround(DEFAULT_THRESHOLDS.column_share * F.col("n_rows"))
     keep = F.col("n_rows") - F.col("num_rows_missing") >= enough
     profile = missing_counts(properties, key=PARCEL).withColumn("keep", keep)
-    return publish_stream(profile, store_dir or scratch_path(spark, "gaps"))
+    return publish_stream(spark, profile, store_dir or scratch_path(spark, "gaps"))
 
 
 @job

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import Names, as_list, col, quote, quoted
 from tablewright.operators.relational.joins import join_lookup
 from tablewright.operators.relational.skew import KeyedRows
+from tablewright.operators.relational.thinning import KeyFilter
 from tablewright.streaming.store import BatchStore
 from tablewright.workspace import pin
 
@@ -20,9 +21,10 @@ _REPLACES = "_replaces"
 class LatestRows:
     """Holds every row that lies on its key's latest ``time`` among all batches merged so far.
 
-    A merge writes only the rows that change the table, so what it writes grows with the batch and
-    not with the table. A row that replaces older ones is flagged, and the flag hides those from
-    readers until their folder is next rewritten.
+    What a merge shuffles and writes grows with the batch and not with the table. The stored keys,
+    and any table that is joined in, are first thinned by the batch's keys. Files are sorted by key,
+    so stretches outside the batch's range are not even read. A row that replaces older ones is
+    flagged, and the flag hides those from readers until their folder is next rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Names, time: str) -> None:
@@ -44,12 +46,14 @@ class LatestRows:
         if not self.store.is_due(batch_id):
             return
         incoming = KeyedRows.latest(batch, self._key, self._time)
+        keys = KeyFilter(batch, self._key)
         if batch_id == 0:
             changes = incoming.transform(lambda rows: rows.withColumn(_REPLACES, F.lit(False)))
         else:
-            stored_times = self._latest_times(self.store.read())
+            stored_times = self._latest_times(keys.thin(self.store.read()))
             changes = incoming.join(stored_times, "left").transform(self._winners)
-        self.store.append(enrich(changes), batch_id, compact=self._compact)
+        rows = enrich(changes.thinning(keys))
+        self.store.append(self._by_key(rows), batch_id, compact=self._compact)
 
     def read(self) -> DataFrame:
         """The table as of the last whole batch."""
@@ -68,7 +72,10 @@ class LatestRows:
         return self._not_outdated(rows.withColumn(_REPLACES, replaces))
 
     def _compact(self, rows: DataFrame) -> DataFrame:
-        return self._without_replaced(rows, newer=rows)
+        return self._by_key(self._without_replaced(rows, newer=rows))
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*quoted(self._key))
 
     def _without_replaced(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
         # Once computed, the replacements are often few enough to spare the table a shuffle.

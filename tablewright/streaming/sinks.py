@@ -7,9 +7,6 @@ doubles a row. The stream's progress is kept inside ``path``, so the two cannot
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tablewright.errors import InputError
 from tablewright.sources.files import Folder, join_path
 from tablewright.streaming.store import BatchStore
-from tablewright.workspace import SHUFFLE_PARTITIONS, shuffle_partitions
+from tablewright.workspace import SHUFFLE_PARTITIONS
 
 _PROGRESS = "progress"
 
-_settings_lock = threading.Lock()
-
 
 class Mergeable(Protocol):
     """A stored table that applies each numbered batch at most once."""
@@ -42,13 +37,23 @@ def append_stream(stream: DataFrame, path: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(rows)
 
 
-def publish_stream(aggregate: DataFrame, path: str, state_partitions: int = 2) -> DataFrame:
-    """Store the running figures of a streaming aggregate anew after every batch.
+def session_for_few_groups(spark: SparkSession, state_partitions: int = 2) -> SparkSession:
+    """A session of its own, with the caller's other settings, in which to read a stream.
 
-    Every partition of the state writes a file per batch, so few groups call for few partitions.
+    Every partition of an aggregate's state writes a file per batch, so few groups call for few.
     """
-    store = BatchStore(aggregate.sparkSession, path)
-    _require_progress(aggregate.sparkSession, store)
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or session.conf.get(name, None) is None:
+            session.conf.set(name, value)
+    session.conf.set(SHUFFLE_PARTITIONS, state_partitions)
+    return session
+
+
+def publish_stream(spark: SparkSession, aggregate: DataFrame, path: str) -> DataFrame:
+    """Store a streaming aggregate, which may belong to another session, anew after every batch."""
+    store = BatchStore(spark, path)
+    _require_progress(spark, store)
 
     def publish(figures: DataFrame, batch_id: int) -> None:
         if store.is_due(batch_id):
@@ -57,9 +62,8 @@ def publish_stream(aggregate: DataFrame, path: str, state_partitions: int = 2) -
             # Spark saves a batch's state only when the batch is computed, also on a replay.
             figures.write.format("noop").mode("overwrite").save()
 
-    with _shuffle_partitions_set_to(aggregate.sparkSession, state_partitions):
-        query = _start(aggregate.writeStream.outputMode("complete").foreachBatch(publish), path)
-    query.awaitTermination()
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
+    _start(writer, path).awaitTermination()
     return store.read()
 
 
@@ -79,15 +83,3 @@ def _require_progress(spark: SparkSession, store: BatchStore) -> None:
 def _start(writer: DataStreamWriter, path: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", join_path(path, _PROGRESS))
     return writer.trigger(availableNow=True).start()
-
-
-@contextmanager
-def _shuffle_partitions_set_to(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so this need only last that long."""
-    with _settings_lock:
-        before = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, before)

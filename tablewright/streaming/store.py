@@ -3,26 +3,33 @@
 A batch writes its rows into a new folder and then publishes a small file that lists the folders
 which now make up the table. Readers go by the newest such file. A batch that stopped halfway is
 therefore invisible, and one that is offered again after a restart is recognised by its number.
-One writer at a time is assumed. No folder is ever removed, because a reader may still be using it.
+One writer at a time is assumed.
+
+A reader may still be using a folder that has been superseded, so it stays for a retention period.
+After that a writer removes those that it wrote itself, and can list those of earlier runs.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+import time
+from bisect import bisect_left
 from collections.abc import Callable
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.errors import MissingTableError
-from tablewright.sources.files import Folder, join_path
+from tablewright.sources.files import Folder, NewFolder, join_path
 
 # This many folders of one generation are rewritten as one of the next. After n batches there are
 # thus about log(n) folders, and each row has been rewritten about log(n) times.
 FOLDERS_PER_GENERATION = 8
 
+RETENTION = timedelta(hours=6)
+
 
 class Snapshot(NamedTuple):
     """All ``rows``, and the ``recent`` ones if any were added since the table was one folder."""
@@ -34,15 +41,22 @@ class Snapshot(NamedTuple):
 class BatchStore:
     """The table stored at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta = RETENTION) -> None:
         self.path = path
+        self.retention = retention
         self._spark = spark
+        self._root = Folder(spark, path)
         self._commits = Folder(spark, join_path(path, "commits"))
+        self._own_folders: dict[str, NewFolder] = {}
+        self._superseded_at: dict[str, float] = {}
 
     @property
     def next_batch(self) -> int:
-        """The number of batches applied so far."""
-        return sum(name.endswith(".json") for name in self._commits.names())
+        """The number of batches applied so far, found by bisection rather than by listing them."""
+        beyond = 1
+        while self._has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self._has(n))
 
     def is_due(self, batch_id: int) -> bool:
         """False for a batch that was applied before. Batches count from 0; none may be skipped."""
@@ -84,6 +98,31 @@ class BatchStore:
             kept = kept[:-folded]
         self._publish(rows, batch_id, kept)
 
+    def clean_up(self) -> None:
+        """Remove this writer's own folders that were superseded over a retention period ago."""
+        for name, moment in list(self._superseded_at.items()):
+            if moment <= self._horizon:
+                self._own_folders.pop(name).remove()
+                del self._superseded_at[name]
+
+    def expired_folders(self) -> list[str]:
+        """The paths that no version of the table has used during the retention period.
+
+        They are superseded or were left by a stopped batch, and the table's owner may delete them.
+        """
+        applied, needed = self.next_batch, set()
+        for commit in map(self._commit, reversed(range(applied))):
+            needed.update(commit["folders"])
+            if commit.get("time", 0) <= self._horizon:
+                break
+        names = Folder(self._spark, join_path(self.path, "rows")).names()
+        finished = (f"rows/{name}" for name in names if int(name.partition("-")[0]) < applied)
+        return [join_path(self.path, folder) for folder in finished if folder not in needed]
+
+    @property
+    def _horizon(self) -> float:
+        return time.time() - self.retention.total_seconds()
+
     def _has(self, batch_id: int) -> bool:
         return self._commits.has(f"{batch_id}.json")
 
@@ -94,11 +133,16 @@ class BatchStore:
         return self._spark.read.schema(schema).parquet(*(join_path(self.path, f) for f in folders))
 
     def _publish(self, rows: DataFrame, batch_id: int, kept: list[str]) -> None:
-        folder = f"rows/{batch_id}-{uuid.uuid4().hex}"
-        rows.write.parquet(join_path(self.path, folder))
-        commit = json.dumps({"folders": [*kept, folder], "schema": rows.schema.jsonValue()})
-        if not self._commits.publish_text(f"{batch_id}.json", commit):
+        folder = self._root.make_new(f"rows/{batch_id}")
+        rows.write.mode("append").parquet(folder.path)
+        live = [*kept, folder.name]
+        commit = {"folders": live, "schema": rows.schema.jsonValue(), "time": time.time()}
+        if not self._commits.publish_text(f"{batch_id}.json", json.dumps(commit)):
             raise RuntimeError(f"another writer has applied batch {batch_id} at {self.path}")
+        self._own_folders[folder.name] = folder
+        for name in self._own_folders.keys() - live:
+            self._superseded_at.setdefault(name, commit["time"])
+        self.clean_up()
 
 
 def _folders_to_fold(batches: int) -> int:

@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright import workspace
 from tablewright.errors import ColumnCollisionError
 from tablewright.operators.relational import joins
 from tablewright.operators.relational.skew import KeyedRows
+from tablewright.operators.relational.thinning import KeyFilter
 from tests.support import assert_rows, frame, largest_partition_share, physical_plan
 
 
@@ -67,6 +69,33 @@ def test_a_small_table_thins_out_a_large_lookup_before_any_shuffle(spark):
     assert_rows(joined, [(1,), (1,)])
 
 
+def is_hinted(df):
+    return "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_small_file_of_long_text_gets_no_broadcast_hint(spark, skewed, lookup):
+    notes = workspace.stage(spark.range(3000).toDF("key").withColumn("note", F.lit("x" * 9000)))
+    assert workspace.estimated_bytes(notes) < workspace.SMALL_BYTES < workspace.measure(notes)[1]
+    assert not is_hinted(joins.join_lookup(skewed, notes, "key"))
+    assert not is_hinted(workspace.broadcast_if_small(notes))
+    assert is_hinted(workspace.broadcast_if_small(workspace.stage(lookup)))
+
+
+def test_files_are_not_broadcast_if_the_session_forbids_it(full_shuffles, skewed, lookup):
+    rows, stored = workspace.stage(skewed), workspace.stage(lookup)
+    assert "Broadcast" not in physical_plan(joins.join_lookup(rows, stored, "key"))
+    assert "Broadcast" not in physical_plan(KeyedRows.latest(rows, "key", "day").join(stored).rows)
+    assert not is_hinted(workspace.broadcast_if_small(stored))
+
+
+def test_a_key_filter_keeps_every_match_and_hardly_anything_else(spark):
+    batch = spark.range(0, 100_000, 100).select(F.col("id").cast("int"))
+    thinned = KeyFilter(batch, "id").thin(spark.range(-100_000, 200_000))
+    assert thinned.where("id % 100 = 0").count() == 1000
+    assert thinned.count() < 1010
+    assert KeyFilter(batch.limit(0), "id").thin(batch).isEmpty()
+
+
 def test_unknown_codes_give_null_descriptions(at_any_size, spark):
     table = frame(spark, "id int, colour_id int", [(1, 10), (2, 99), (3, None)])
     colours = frame(spark, "colour_id int, colour string", [(10, "red"), (11, "unused")])

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.errors import InputError
 from tablewright.operators.clustering.segments import SegmentModel
@@ -87,7 +88,16 @@ def test_a_new_stream_refuses_a_table_that_was_filled_otherwise(spark, odd_dir,
         jobs.stream_drop_duplicates(spark, odd_dir, store_dir=str(tmp_path))
 
 
-def test_a_small_aggregate_has_little_state_and_leaves_the_session_alone(spark, odd_dir, tmp_path):
-    jobs.stream_error_monitor(spark, odd_dir, store_dir=str(tmp_path))
+def test_a_small_aggregate_has_little_state_and_leaves_the_session_alone(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    start, seen = DataStreamWriter.start, []
+
+    def record(writer):
+        seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return start(writer)
+
+    monkeypatch.setattr(DataStreamWriter, "start", record)
+    assert jobs.stream_error_monitor(spark, odd_dir, store_dir=str(tmp_path)).sparkSession is spark
     assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert seen == ["8"] == [spark.conf.get("spark.sql.shuffle.partitions")]

@@ -9,7 +9,7 @@ from tablewright.streaming import distinct, store
 from tablewright.streaming.distinct import DistinctRows
 from tablewright.streaming.latest import LatestRows
 from tablewright.streaming.store import BatchStore
-from tests.support import NAN, assert_rows, frame
+from tests.support import NAN, assert_rows, frame, shuffled_rows
 
 
 def test_a_batch_is_applied_once_and_none_may_be_skipped(spark, tmp_path):
@@ -50,6 +50,37 @@ def test_many_batches_leave_few_folders_to_read(spark, tmp_path, monkeypatch):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
 
 
+def test_superseded_folders_go_after_the_retention_period(spark, tmp_path):
+    def batches_stored():
+        return sorted(int(path.name.partition("-")[0]) for path in (tmp_path / "rows").iterdir())
+
+    BatchStore(spark, str(tmp_path)).replace(spark.range(1), 0)
+    table = BatchStore(spark, str(tmp_path))
+    for batch_id in (1, 2, 3):
+        table.replace(spark.range(batch_id), batch_id)
+        assert table.next_batch == batch_id + 1
+    assert (batches_stored(), table.expired_folders()) == ([0, 1, 2, 3], [])
+
+    table.retention = datetime.timedelta(0)
+    table.clean_up()
+    assert batches_stored() == [0, 3]
+    assert table.expired_folders() == [str(path) for path in tmp_path.glob("rows/0-*")]
+    assert_rows(table.read(), spark.range(3))
+
+
+def test_a_merge_shuffles_only_the_keys_of_its_batch(as_if_large, spark, tmp_path, monkeypatch):
+    everything = spark.range(20_000).selectExpr("id AS key", "1 AS day")
+    facts, changes = everything.toDF("key", "fact"), []
+    table = LatestRows(spark, str(tmp_path), "key", "day")
+    table.merge(everything, 0, enrich=lambda rows: rows.join(facts).rows)
+
+    monkeypatch.setattr(table.store, "append", lambda rows, *_, **__: changes.append(rows))
+    batch = spark.range(0, 20_000, 200).selectExpr("id AS key", "2 AS day")
+    table.merge(batch, 1, enrich=lambda rows: rows.join(facts).rows)
+    assert changes[0].count() == 100
+    assert 300 <= shuffled_rows(changes[0]) < 1000
+
+
 def test_the_latest_rows_are_right_after_every_batch(at_any_size, spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "FOLDERS_PER_GENERATION", 2)
     draw, seen = random.Random(8), []

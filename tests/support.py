@@ -79,6 +79,22 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run the query and count the rows that all its shuffles write."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def largest_partition_share(df: DataFrame) -> float:
     """The share of a table's rows that its largest partition holds."""
     partitions = to_pandas(df.selectExpr("spark_partition_id() AS partition"))
