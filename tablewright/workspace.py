@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.functions.schema import text_columns
 from tablewright.functions.sizes import decoded_bytes
-from tablewright.sources.files import Folder, join_path
+from tablewright.sources.files import Folder, NewFolder, join_path
 
 # Only a table within this size is ever broadcast or held in memory.
 SMALL_BYTES = 10 * 1024 * 1024
@@ -31,8 +33,10 @@ PIN_ROWS = 10_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _MAX_CONCURRENT_JOBS = 12
+_DICTIONARY = "parquet.enable.dictionary"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_staged_folders: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -50,11 +54,15 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own part of the shared folder, valid until it ends."""
+    return join_path(_run_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def _run_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
     run = (spark.sparkContext.applicationId, root)
     if run not in _run_folders:
         _run_folders[run] = Folder(spark, root).make_temporary("tablewright")
-    return join_path(_run_folders[run], f"{label}-{uuid.uuid4().hex}")
+    return _run_folders[run]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -104,9 +112,20 @@ def _broadcast_threshold(spark: SparkSession) -> int:
 
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet: best when many later passes each read a few columns."""
-    path = scratch_path(df.sparkSession, "stage")
-    df.write.option("parquet.enable.dictionary", False).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    folder = Folder(spark, _run_folder(spark)).make_new("stage")
+    # Dictionaries pay for text that repeats, but slow down the writing of numbers.
+    dictionaries = {f"{_DICTIONARY}#{name}": True for name in text_columns(df)}
+    df.write.options(**{_DICTIONARY: False}, **dictionaries).mode("append").parquet(folder.path)
+    staged = spark.read.schema(df.schema).parquet(folder.path)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Free the files of tables that :func:`stage` returned and that nothing will read again."""
+    for table in staged:
+        _staged_folders.pop(table).remove()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -120,7 +139,7 @@ def pin(df: DataFrame) -> DataFrame:
 
     At most ``SMALL_BYTES`` are fetched: the executors withhold any row above its share of them.
     """
-    row = F.struct("*")
+    row = F.struct("*").cast(df.schema.toNullable())
     within_share = decoded_bytes(row, df.schema) <= SMALL_BYTES // (PIN_ROWS + 1)
     with nullcontext(df) if _looks_small(df) else cached(df) as held:
         head = held.select(F.when(within_share, row)).limit(PIN_ROWS + 1).toArrow().column(0)

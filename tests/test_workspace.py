@@ -32,6 +32,20 @@ def test_only_a_small_table_is_pinned_in_memory(spark):
     assert larger.count() == workspace.PIN_ROWS + 7
 
 
+def test_long_text_is_not_fetched_for_pinning(spark, monkeypatch):
+    notes, fetched = spark.range(300).selectExpr("id", "array(repeat('x', 90000)) AS notes"), []
+    fetch = type(notes).toArrow
+
+    def record(df):
+        fetched.append(fetch(df))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(notes), "toArrow", record)
+    pinned = workspace.pin(notes)
+    assert not pinned.isLocal() and pinned.count() == 300
+    assert sum(table.nbytes for table in fetched) < 90_000
+
+
 def test_a_cache_is_released_unless_it_is_the_callers(spark):
     with workspace.cached(spark.range(3)) as table:
         assert table.storageLevel != StorageLevel.NONE
