@@ -51,6 +51,10 @@ class Fill(NamedTuple):
         n_rows, *counts = df.agg(F.count("*"), *(F.count(known(f)) for f in fields)).first()
         return cls(n_rows, {field.name: count for field, count in zip(fields, counts)})
 
+    def without(self, key: Names) -> Fill:
+        kept = {name: count for name, count in self.non_null.items() if name not in as_list(key)}
+        return Fill(self.n_rows, kept)
+
     @property
     def missing(self) -> dict[str, int]:
         return {name: self.n_rows - count for name, count in self.non_null.items()}

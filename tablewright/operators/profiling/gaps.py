@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import Names, known, named, quoted
 from tablewright.functions.schema import fields_except
 from tablewright.operators.cleaning.missing import DEFAULT_THRESHOLDS, Fill, Thresholds
-from tablewright.operators.relational.ordering import ascending, descending, head
+from tablewright.operators.relational.ordering import descending
 from tablewright.workspace import pin, small_table
 
+_BY_COLUMN = """column_name string,
+    num_rows_missing bigint, percent_rows_missing double, position int"""
+
 _BEFORE_AND_AFTER = """column_name string, kept boolean,
     rows_before bigint, missing_before bigint, percent_before double,
     rows_after bigint, missing_after bigint, percent_after double"""
@@ -36,10 +39,23 @@ def missing_counts(df: DataFrame, key: Names = ()) -> DataFrame:
     )
 
 
-def nulls_by_col(df: DataFrame, key: Names = ()) -> DataFrame:
-    """The missing values of each column, with ``position`` 1 for the column that lacks most."""
-    order = [descending("num_rows_missing"), ascending("column_name")]
-    return head(missing_counts(df, key).drop("n_rows"), order, n=len(df.columns))
+def nulls_by_col(df: DataFrame, key: Names = (), fill: Fill | None = None) -> DataFrame:
+    """The missing values of each column, with ``position`` 1 for the column that lacks most.
+
+    Passing the table's ``fill``, if it is known already, saves the one pass that this takes.
+    """
+    fill = fill.without(key) if fill else Fill.of(df, key)
+    ranked = sorted(fill.missing.items(), key=lambda pair: (-pair[1], pair[0]))
+    rows = [
+        {
+            "column_name": name,
+            "num_rows_missing": missing,
+            "percent_rows_missing": 100 * missing / fill.n_rows if fill.n_rows else None,
+            "position": position,
+        }
+        for position, (name, missing) in enumerate(ranked, start=1)
+    ]
+    return small_table(df.sparkSession, rows, _BY_COLUMN)
 
 
 def nulls_by_row(df: DataFrame, key: Names = ()) -> DataFrame:

@@ -20,10 +20,10 @@ _TABLE_INFO = """column_name string, position int, data_type string, kind string
     non_null bigint, n_rows bigint, n_columns int"""
 
 
-def table_info(df: DataFrame, key: Names = ()) -> DataFrame:
+def table_info(df: DataFrame, key: Names = (), fill: Fill | None = None) -> DataFrame:
     """Each column's place, type, kind (key, number or category) and fill, and the table's shape."""
     require_columns(df, key)
-    fill = Fill.of(df)
+    fill = fill or Fill.of(df)
     kinds = {field.name: "number" if is_number(field) else "category" for field in df.schema}
     kinds |= dict.fromkeys(as_list(key), "key")
     rows = [

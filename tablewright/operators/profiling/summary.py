@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import Names, as_list
 from tablewright.functions.schema import category_columns, numeric_columns
 from tablewright.operators.charts.histograms import binned_counts
+from tablewright.operators.cleaning.missing import Fill
 from tablewright.operators.profiling.frequencies import value_counts
 from tablewright.operators.profiling.gaps import GapPatterns, nulls_by_col, nulls_by_row
 from tablewright.operators.profiling.overview import describe_rows, table_info
@@ -44,6 +45,11 @@ class Summary:
         ordered = self._df.orderBy(*map(ascending, self._key)) if self._key else self._df
         return ordered.limit(PREVIEW_ROWS)
 
+    @cached_property
+    def fill(self) -> Fill:
+        """How many values each column has, the key's included."""
+        return Fill.of(self._df)
+
     @cached_property
     def gaps(self) -> GapPatterns:
         """Where values are missing."""
@@ -58,14 +64,15 @@ class Summary:
         and ``row_nulls`` the number of rows for each number of gaps.
         """
         spark = self._df.sparkSession
-        parts = concurrently(spark, [lambda: list(self._fill_lines()), self._measure_lines])
+        steps = [lambda: self.gaps, lambda: list(self._fill_lines()), self._measure_lines]
+        gaps, *parts = concurrently(spark, steps)
         lines = [dict(zip(_REPORT, line)) for part in parts for line in part]
         values = value_counts(self._df, category_columns(self._df, exclude=self._key))
         row_nulls = [F.lit("row_nulls"), F.lit("*"), F.col("gaps").cast("string"), "n"]
         return (
             small_table(spark, lines, ", ".join(map(" ".join, _REPORT.items())))
             .union(values.select(F.lit("values"), "*"))
-            .union(self.gaps.rows_by_gaps().select(*row_nulls))
+            .union(gaps.rows_by_gaps().select(*row_nulls))
         )
 
     def save(self, path: str) -> None:
@@ -74,13 +81,13 @@ class Summary:
             path,
             report=self.report,
             preview=self.preview,
-            columns=table_info(self._df, self._key),
-            nulls_by_col=nulls_by_col(self._df, self._key),
+            columns=table_info(self._df, self._key, self.fill),
+            nulls_by_col=nulls_by_col(self._df, self._key, self.fill),
             nulls_by_row=nulls_by_row(self._df, self._key),
         )
 
     def _fill_lines(self) -> Iterator[_Line]:
-        n_rows, non_null = self.gaps.fill
+        n_rows, non_null = self.fill.without(self._key)
         for name, count in non_null.items():
             missing = n_rows - count
             yield "info", name, "non_null", count

@@ -27,7 +27,7 @@ from tablewright.plans.properties.extract import property_acquire, saved_extract
 from tablewright.registry import job
 from tablewright.sources.catalog import PROPERTIES, read_table
 from tablewright.sources.outputs import deliver, report_shapes
-from tablewright.workspace import checkpoint, concurrently, stage
+from tablewright.workspace import concurrently, stage
 
 HALF_FILLED = Thresholds(column_share=0.5, row_share=0.5)
 
@@ -45,7 +45,9 @@ class CleanExtract(NamedTuple):
 
 def clean_extract(extract: DataFrame) -> CleanExtract:
     """Drop the columns and then the rows that are less than half filled, then repeated rows."""
-    return CleanExtract(drop_duplicates(drop_sparse(extract, HALF_FILLED)), Summary(extract))
+    before = Summary(extract)
+    filled = drop_sparse(extract, HALF_FILLED, fill=before.fill)
+    return CleanExtract(drop_duplicates(filled), before)
 
 
 @job
@@ -57,7 +59,7 @@ def property_wrangle_clean(
     The result keeps the extract's layout, with nulls in the dropped columns. The delivered table
     lacks those columns, and comes with a profile of the extract before cleaning.
     """
-    extract = checkpoint(property_acquire(spark, data_dir))
+    extract = stage(property_acquire(spark, data_dir))
     cleaned = clean_extract(extract)
     deliver(output_dir, clean=cleaned.clean, before=cleaned.before)
     return pad_to_schema(cleaned.clean, extract.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.operators.cleaning.duplicates import identify_rows
-from tablewright.operators.cleaning.outliers import trim_outliers
-from tablewright.operators.features.encoding import IndicatorEncoder
+from tablewright.operators.cleaning.outliers import Fences, trim_outliers
+from tablewright.operators.features.encoding import MAX_INDICATORS, IndicatorEncoder
 from tablewright.operators.features.imputation import MedianImputer, MedianImputerModel
 from tablewright.operators.features.scaling import RangeScaler
-from tablewright.operators.features.splits import Splits, train_validate_test_split
+from tablewright.operators.features.splits import SPLIT, Splits, train_validate_test_split
 from tablewright.operators.relational.joins import flag_members
-from tablewright.operators.relational.projection import as_categorical
+from tablewright.operators.relational.projection import as_categorical, rename_columns
+from tablewright.operators.relational.skew import KeyedRows
 from tablewright.plans.properties.columns import (
     AREA,
     CUTOFF,
@@ -25,29 +27,58 @@ from tablewright.plans.properties.columns import (
     SIZE_AND_VALUE,
     TAX_VALUE,
 )
-from tablewright.plans.properties.extract import property_acquire, saved_extract
+from tablewright.plans.properties.extract import (
+    SALE_COLUMNS,
+    Parcels,
+    read_latest_sales,
+    saved_extract,
+)
 from tablewright.registry import job
 from tablewright.sources.catalog import PROPERTIES, TRANSACTIONS, read_table
 from tablewright.sources.outputs import deliver
 from tablewright.workspace import stage
 
+_ROW_ID = "_row_id"
+
 
 class PreparedProperties(NamedTuple):
-    """Train, validate and test, and the imputer that was learned from train."""
+    """The three sets of ``measures``, what was learned for them, and how to ``widen`` their rows."""
 
-    splits: Splits
+    measures: Splits
+    fences: Sequence[Fences]
     imputer: MedianImputerModel
+    widen: Callable[[DataFrame], DataFrame]
+
+    def splits(self) -> Splits:
+        """The three sets with all the extract's columns, and ``fips`` marked as a category."""
+        whole = self.measures.transform(self.widen).transform(self.imputer.transform)
+        return whole.transform(lambda rows: as_categorical(rows, "fips"))
 
 
 def prepare_extract(extract: DataFrame, seed: int = 123) -> PreparedProperties:
-    """Trim outliers, mark ``fips`` as a category, split three ways and fill ``year_built``."""
+    """Trim outliers, split three ways and fill ``year_built`` from train."""
     # The extract has no key. Giving it one stages it, and that copy serves every later pass.
-    keyed = identify_rows(extract, "_row_id")
-    trimmed = trim_outliers(keyed, [SHORT_NAMES[name] for name in SIZE_AND_VALUE]).rows
-    splits = train_validate_test_split(as_categorical(trimmed, "fips"), key="_row_id", seed=seed)
+    keyed = identify_rows(extract, _ROW_ID, by=SALE_COLUMNS)
+    trim = trim_outliers(keyed, [SHORT_NAMES[name] for name in SIZE_AND_VALUE])
+    splits = train_validate_test_split(trim.rows, key=_ROW_ID, seed=seed)
     imputer = MedianImputer(inputCols=["year_built"]).fit(splits.train)
-    filled = splits.transform(lambda rows: imputer.transform(rows.drop("_row_id")))
-    return PreparedProperties(filled, imputer)
+    filled = splits.transform(lambda rows: imputer.transform(rows.drop(_ROW_ID)))
+    return PreparedProperties(filled, trim.fences, imputer, widen=lambda rows: rows)
+
+
+def prepare_sources(spark: SparkSession, data_dir: str, seed: int = 123) -> PreparedProperties:
+    """:func:`prepare_extract` on the extract's few needed numbers, straight from the sources.
+
+    The other facts and the descriptions are joined last, to the surviving rows only.
+    """
+    narrow = rename_columns(read_latest_sales(spark, data_dir, list(SHORT_NAMES)), SHORT_NAMES)
+
+    def widen(rows: DataFrame) -> DataFrame:
+        sales = KeyedRows.of(rows.select(*SALE_COLUMNS, SPLIT), PARCEL)
+        whole = rename_columns(Parcels.read(spark, data_dir).attach_to(sales), SHORT_NAMES)
+        return whole.select(*whole.drop(SPLIT).columns, SPLIT)
+
+    return prepare_extract(narrow, seed)._replace(widen=widen)
 
 
 @job
@@ -64,12 +95,15 @@ def property_prepare_splits(
     median of train.
     """
     if cache_dir:
-        extract = saved_extract(spark, data_dir, cache_dir).rows
+        prepared = prepare_extract(saved_extract(spark, data_dir, cache_dir).rows, seed)
     else:
-        extract = property_acquire(spark, data_dir)
-    prepared = prepare_extract(extract, seed)
-    deliver(output_dir, splits=prepared.splits, imputer=prepared.imputer)
-    return prepared.splits.rows
+        prepared = prepare_sources(spark, data_dir, seed)
+    splits = prepared.splits()
+    if output_dir:
+        # Each set is written by a pass of its own, which should not repeat the joins.
+        splits = splits.transform(stage)
+    deliver(output_dir, splits=splits, imputer=prepared.imputer)
+    return splits.rows
 
 
 @job
@@ -99,14 +133,18 @@ def scale_data(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 @job
 def dummy_drop_first(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_levels: int = MAX_INDICATORS,
 ) -> DataFrame:
     """Encode county and use code for a linear model, leaving out the first level of each.
 
     The result lists each parcel's indicators; the delivered table has a column for each.
     """
     properties = read_table(spark, data_dir, PROPERTIES)
-    encoder = IndicatorEncoder(inputCols=["fips", "propertycountylandusecode"], dropFirst=True)
+    columns = ["fips", "propertycountylandusecode"]
+    encoder = IndicatorEncoder(inputCols=columns, dropFirst=True, maxLevels=max_levels)
     encoding = encoder.fit(properties)
     deliver(output_dir, encoded=encoding.transform(properties), encoder=encoding)
     return encoding.as_lists(properties, keep=PARCEL)

@@ -98,6 +98,9 @@ STATEMENTS = {
 
 # The jobs whose plans change most when their tables are large.
 SHUFFLING_JOBS = [
+    property_extract.property_acquire,
+    property_cleaning.property_wrangle_clean,
+    property_refresh.stream_property_extract,
     property_estimates.target_corr_table,
     property_estimates.error_box_stats_by_zip,
     property_estimates.errors_by_segment,

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from tablewright.operators.cleaning import duplicates
 from tablewright.plans.customers.preparation import cut_bins, mall_trim_and_split
 from tablewright.plans.flowers.jobs import flower_clustering
 from tablewright.plans.passengers.jobs import one_hot, passenger_data_prep
-from tablewright.plans.properties.cleaning import add_outlier_columns
+from tablewright.plans.properties.cleaning import add_outlier_columns, property_wrangle_clean
 from tablewright.plans.properties.extract import property_acquire
+from tablewright.plans.properties.preparation import property_prepare_splits
 from tablewright.plans.transactions.jobs import head_largest_errors, regression_errors
+from tablewright.workspace import stage
 from tests.support import physical_plan
 
 
@@ -51,3 +54,25 @@ def test_conditions_on_missing_values_reach_the_files(spark, odd_dir):
     pushed = " ".join(re.findall(r"PushedFilters: (.*?)ReadSchema", plan))
     assert "IsNotNull(latitude)" in pushed
     assert "IsNotNull(transactiondate)" in pushed
+
+
+def test_a_large_extract_still_reads_the_sales_narrowly(as_if_large, spark, odd_dir):
+    plan = physical_plan(property_acquire(spark, odd_dir))
+    scans = [columns for columns in columns_read(plan) if "transactiondate" in columns]
+    assert scans == [["parcelid", "logerror", "transactiondate"]]
+    assert "_salt" in plan and not re.search("CartesianProduct|NestedLoop", plan)
+
+
+def test_splits_are_learned_without_shuffling_any_text(at_any_size, spark, odd_dir, monkeypatch):
+    staged = []
+    monkeypatch.setattr(duplicates, "stage", lambda df: staged.append(df) or stage(df))
+    result = property_prepare_splits(spark, odd_dir)
+    (counted,) = staged
+    assert "string" not in dict(counted.dtypes).values()
+    assert "desc" not in physical_plan(counted)
+    assert not any("predictions_2017" in path for path in result.inputFiles())
+
+
+def test_cleaning_reads_only_the_columns_that_stay(at_any_size, spark, odd_dir):
+    (columns,) = columns_read(physical_plan(property_wrangle_clean(spark, odd_dir)))
+    assert "parcelid" in columns and "storytypeid" not in columns

@@ -33,7 +33,9 @@ def test_the_cutoff_can_be_chosen(spark, odd_dir):
     assert_matches_sql(result, odd_dir, EXTRACT.replace("2017-12-31", "2017-06-30"))
 
 
-def test_prepared_sets_are_trimmed_split_and_filled_from_train(spark, odd_dir, extract, outputs):
+def test_prepared_sets_are_trimmed_split_and_filled_from_train(
+    at_any_size, spark, odd_dir, extract, outputs
+):
     rows = to_pandas(preparation.property_prepare_splits(spark, odd_dir, output_dir=outputs.folder))
     survivors = brute_force.trimmed(extract, ["bedrooms", "bathrooms", "area", "tax_value"])
     built = survivors.groupby("parcelid").year_built.first()
@@ -51,7 +53,10 @@ def test_prepared_sets_are_trimmed_split_and_filled_from_train(spark, odd_dir, e
 def test_a_saved_extract_spares_the_source_tables(spark, odd_dir, tmp_path):
     saved_extract(spark, odd_dir, str(tmp_path))
     from_copy = preparation.property_prepare_splits(spark, "nowhere", cache_dir=str(tmp_path))
-    assert not from_copy.isEmpty()
+    sales = ["parcelid", "logerror", "transactiondate", "year_built", "split"]
+    from_sources = preparation.property_prepare_splits(spark, odd_dir)
+    assert from_copy.dtypes == from_sources.dtypes
+    assert_rows(from_copy.select(sales), from_sources.select(sales))
 
 
 def test_the_delivered_clean_table_lacks_the_sparse_columns(spark, odd_dir, extract, outputs):
