@@ -27,7 +27,7 @@ _HELP = {
     "output_dir": "write the result and everything else the job delivers into this new folder",
     "cache_dir": "where the CSV copy is looked for, and saved if it is absent",
     "store_dir": "the stored table to keep current; a later run resumes from it",
-    "model_dir": "a saved segment model",
+    "model_dir": "a model that an earlier job has saved",
     "split_on": "a whole-number column by which to divide the read",
 }
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tablewright.functions.columns import double, number
 from tablewright.functions.schema import require_columns
@@ -39,10 +39,14 @@ class LinearModel(Stage, Model):
     def coefficients(self) -> dict[str, float]:
         return dict(zip(self.getInputCols(), self.getOrDefault(self.slopes)))
 
+    @property
+    def prediction(self) -> Column:
+        terms = (slope * number(name) for name, slope in self.coefficients.items())
+        return sum(terms, start=double(self.intercept))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.getInputCols())
-        terms = (slope * number(name) for name, slope in self.coefficients.items())
-        return derive_columns(dataset, {"prediction": sum(terms, start=double(self.intercept))})
+        return derive_columns(dataset, {"prediction": self.prediction})
 
 
 class LeastSquares:
