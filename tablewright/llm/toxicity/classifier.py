@@ -24,21 +24,25 @@ from tablewright.workspace import concurrently, stage
 
 _FOLDS = 3
 _PIECE_BYTES = 8 << 20
-_ORDINARY_WINDOWS = 50_000
+_STEM_BYTES = (4, 5, 6, 7)
+
+# The kinds of example, toxic or not, and the folds that a window is counted in.
+_CELLS = [(toxic, fold) for toxic in (True, False) for fold in range(_FOLDS)]
 
 # A toxic window is this many times as frequent in toxic documents, with a G-test at p < 0.0001.
 _ENRICHMENT = 8
 _SIGNIFICANT = 15.14
 
 _CHOICES = [Thresholds(saving, rest) for saving in (2, 3, 4, 5) for rest in (0, 1, 2, 4, 8, 64)]
+_GRADES = 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, when a window counts as toxic, and a logistic curve over such windows."""
+    """Two dictionaries, a few grades of toxic window, and a logistic curve over their counts."""
 
     dictionaries: Dictionaries
-    thresholds: Thresholds
+    thresholds: tuple[Thresholds, ...]
     coefficients: tuple[float, ...]
 
     @classmethod
@@ -57,9 +61,10 @@ class ToxicityModel:
         """
         examples = _examples(docs, labels, max_labelled)
         counts = _window_counts(examples, window_words)
+        pooled = _pooled_by_stem(counts)
 
         def train(left_out: int | None) -> Dictionaries:
-            toxic, ordinary = _telling_windows(counts, left_out)
+            toxic, ordinary = _telling_windows(counts, pooled, left_out, most=dictionary_bytes)
             return Dictionaries.train(toxic, ordinary, window_words, dictionary_bytes)
 
         steps = [lambda fold=fold: train(fold) for fold in [*range(_FOLDS), None]]
@@ -78,11 +83,11 @@ class ToxicityModel:
         return spread(docs).where(self._verdict()["predicted"] == 0)
 
     def _verdict(self) -> Column:
-        dictionaries, choices, weights = self.dictionaries, [self.thresholds], self.coefficients
+        dictionaries, choices, weights = self.dictionaries, self.thresholds, self.coefficients
 
         def judge(texts: pa.Array) -> Fields:
             n_windows, n_toxic = dictionaries.count_toxic(texts, choices)
-            score = _sigmoid(_features(n_windows, n_toxic[:, 0]) @ weights)
+            score = _sigmoid(_features(n_windows, n_toxic) @ weights)
             counts = {"n_windows": n_windows, "n_toxic_windows": n_toxic[:, 0]}
             return counts | {"score": score, "predicted": (score >= 0.5).astype(np.int32)}
 
@@ -126,40 +131,63 @@ def _window_counts(examples: DataFrame, window_words: int) -> DataFrame:
 
     split = with_fields(examples, per_text(windows_of, "windows array<binary>", F.col(TEXT)))
     held = split.select("toxic", "fold", F.explode("windows").alias("window"))
-    counts = [
-        F.count_if((F.col("fold") == fold) & is_kind).alias(f"{kind}_{fold}")
-        for kind, is_kind in {"toxic": F.col("toxic"), "ordinary": ~F.col("toxic")}.items()
-        for fold in range(_FOLDS)
-    ]
-    return stage(held.groupBy("window").agg(*counts))
+    counts = [F.count_if((F.col("fold") == f) & (F.col("toxic") == kind)) for kind, f in _CELLS]
+    return stage(held.groupBy("window").agg(F.array(*counts).alias("own")))
+
+
+def _pooled_by_stem(counts: DataFrame) -> DataFrame:
+    """Each window of a toxic example with its ``own`` counts, and those ``pooled`` for a stem.
+
+    The forms of one word can each be too rare to tell anything, and yet be significant together.
+    """
+    stems = F.array_distinct(F.array(*(F.substring("window", 1, n) for n in _STEM_BYTES)))
+    stemmed = counts.withColumn("stem", F.explode(stems))
+    sums = F.array(*(F.sum(F.col("own")[cell]) for cell in range(len(_CELLS))))
+    pooled = stemmed.join(stemmed.groupBy("stem").agg(sums.alias("pooled")), "stem").drop("stem")
+    alone = counts.withColumn("pooled", F.col("own"))
+    return stage(pooled.unionByName(alone).where(_total("own", toxic=True, left_out=None) > 0))
+
 
+def _total(counts: str, toxic: bool, left_out: int | None) -> Column:
+    cells = (n for n, (kind, fold) in enumerate(_CELLS) if kind == toxic and fold != left_out)
+    return sum(F.col(counts)[cell] for cell in cells)
 
-def _telling_windows(counts: DataFrame, left_out: int | None) -> tuple[pa.Array, pa.Array]:
+
+def _telling_windows(
+    counts: DataFrame, pooled: DataFrame, left_out: int | None, most: int
+) -> tuple[pa.Array, pa.Array]:
     """The most significant toxic windows and the most common ordinary ones, without one fold."""
 
-    def total(kind: str) -> Column:
-        return sum(F.col(f"{kind}_{fold}") for fold in range(_FOLDS) if fold != left_out)
+    def both(name: str) -> list[Column]:
+        return [_total(name, toxic, left_out) for toxic in (True, False)]
 
-    def best(merit: Column, condition: Column) -> pa.Array:
-        ranked = counts.where(condition).orderBy(merit.desc(), "window").limit(_ORDINARY_WINDOWS)
-        return ranked.select("window").toArrow()["window"].combine_chunks().cast(pa.binary())
+    sizes = [n or 1 for n in counts.agg(*map(F.sum, both("own"))).first()]
 
-    toxic, ordinary = total("toxic"), total("ordinary")
-    all_toxic, all_ordinary = (n or 1 for n in counts.agg(F.sum(toxic), F.sum(ordinary)).first())
+    def evidence(name: str) -> Column:
+        """The G statistic, or null unless the toxic examples have their enrichment."""
+        toxic, ordinary = both(name)
+        rate = (toxic + ordinary) / sum(sizes)
+        terms = (
+            F.when(n > 0, 2 * n * F.log(n / (rate * size))).otherwise(0.0)
+            for n, size in zip((toxic, ordinary), sizes)
+        )
+        return F.when(toxic / sizes[0] > _ENRICHMENT * ordinary / sizes[1], sum(terms))
 
-    def evidence(count: Column, of_all: int) -> Column:
-        expected = (toxic + ordinary) * (of_all / (all_toxic + all_ordinary))
-        return F.when(count > 0, 2 * count * F.log(count / expected)).otherwise(0.0)
+    def best(rows: DataFrame) -> pa.Array:
+        ranked = rows.where("merit > 0").orderBy(F.desc("merit"), "window").limit(most)
+        return ranked.select("window").toArrow()["window"].combine_chunks().cast(pa.binary())
 
-    g_test = evidence(toxic, all_toxic) + evidence(ordinary, all_ordinary)
-    is_enriched = toxic / all_toxic > _ENRICHMENT * ordinary / all_ordinary
-    return best(g_test, is_enriched & (g_test > _SIGNIFICANT)), best(ordinary, ordinary > 0)
+    significant = pooled.where(evidence("pooled") > _SIGNIFICANT)
+    return (
+        best(significant.select("window", evidence("own").alias("merit")).distinct()),
+        best(counts.select("window", both("own")[1].alias("merit"))),
+    )
 
 
 def _calibrate(
     examples: DataFrame, by_fold: list[Dictionaries]
-) -> tuple[Thresholds, tuple[float, ...]]:
-    """The window thresholds under which the labels are likeliest, and their logistic curve."""
+) -> tuple[tuple[Thresholds, ...], tuple[float, ...]]:
+    """Window thresholds, each the one that makes the labels likeliest, and their logistic curve."""
 
     def counted(fold: int, dictionaries: Dictionaries) -> DataFrame:
         def count(texts: pa.Array) -> Fields:
@@ -175,21 +203,24 @@ def _calibrate(
     rows = folds.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
     toxic, n_windows = rows["toxic"].to_numpy().astype(float), rows["n_windows"].to_numpy()
     n_toxic = rows["n_toxic"].combine_chunks().flatten().to_numpy().reshape(-1, len(_CHOICES))
-    fits = [_fit_logistic(_features(n_windows, counts), toxic) for counts in n_toxic.T]
-    best = min(range(len(fits)), key=lambda choice: fits[choice][0])
-    return _CHOICES[best], tuple(fits[best][1].tolist())
+    chosen = []
+    for _ in range(_GRADES):
+        trials = [[*chosen, choice] for choice in range(len(_CHOICES))]
+        fits = [_fit_logistic(_features(n_windows, n_toxic[:, trial]), toxic) for trial in trials]
+        chosen, (_, weights) = min(zip(trials, fits), key=lambda pair: pair[1][0])
+    return tuple(_CHOICES[choice] for choice in chosen), tuple(weights.tolist())
 
 
 def _features(n_windows: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
-    """A constant, the toxic windows per thousand, damped for short texts, and their number."""
-    rate = 1000 * n_toxic / (n_windows + 50)
-    return np.column_stack([np.ones(len(rate)), np.log1p(rate), np.log1p(n_toxic)])
+    """A constant, then per grade the windows per thousand, damped for short texts, and their number."""
+    rates = 1000 * n_toxic / (n_windows[:, None] + 50)
+    return np.column_stack([np.ones(len(rates)), np.log1p(rates), np.log1p(n_toxic)])
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     """The loss and the coefficients of a lightly penalised logistic fit, by Newton's method."""
     # An empty text serves as one more ordinary example, which settles the case of having no labels.
-    features = np.vstack([features, _features(np.zeros(1), np.zeros(1))])
+    features = np.vstack([features, np.eye(1, features.shape[1])])
     labels, weights = np.append(labels, 0), np.zeros(features.shape[1])
     penalty = 0.1 * np.eye(len(weights))
     for _ in range(30):

@@ -47,7 +47,8 @@ class Dictionaries:
         common = _fitting(ordinary, n_bytes // 2)
         first = cls(_content(_fitting(toxic, n_bytes)), _content(common), window_words)
         others = ordinary[len(common) :]
-        confusable = _fitting(others.filter(first._compare(others)[0] > 1), n_bytes // 2)
+        is_confusable = _costs(first.ordinary, others) - _costs(first.toxic, others) > 1
+        confusable = _fitting(others.filter(is_confusable), n_bytes // 2)
         return cls(first.toxic, _content(pa.concat_arrays([common, confusable])), window_words)
 
     def count_toxic(
@@ -55,17 +56,15 @@ class Dictionaries:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of windows, and of toxic windows under each choice of thresholds."""
         spelled, windows = split_windows(texts, self.window_words).distinct()
-        saving, rest = self._compare(spelled.to_bytes())
-        suspects = windows.where((saving >= min(c.saving for c in choices))[windows.values])
+        distinct = spelled.to_bytes()
+        rest, saving = _costs(self.toxic, distinct), np.zeros(len(distinct), np.int64)
+        is_short = rest <= max(choice.rest for choice in choices)
+        saving[is_short] = _costs(self.ordinary, distinct.filter(is_short)) - rest[is_short]
+        suspects = windows.where((saving > 0)[windows.values])
         saving, rest = saving[suspects.values], rest[suspects.values]
         counts = [suspects.sums((saving >= c.saving) & (rest <= c.rest)) for c in choices]
         return windows.lengths, np.column_stack(counts)
 
-    def _compare(self, windows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes that the toxic dictionary saves on each window, and those that it needs."""
-        as_toxic = _costs(self.toxic, windows)
-        return _costs(self.ordinary, windows) - as_toxic, as_toxic
-
 
 def split_windows(texts: pa.Array, window_words: int) -> Words:
     """In lower case, the window that begins at each word; shorter ones at the end of a text."""
