@@ -12,7 +12,7 @@ from tablewright.llm.similarity.components import connected_components
 from tablewright.llm.similarity.sets import Similarity, ordered_sets, screen, sketch
 from tablewright.llm.similarity.signatures import choose_boundary, signatures
 from tablewright.operators.relational.joins import join_lookup
-from tablewright.workspace import broadcast_if_small, stage
+from tablewright.workspace import broadcast_if_small, discard, stage
 
 
 class JaccardJoin:
@@ -31,14 +31,17 @@ class JaccardJoin:
         self._similarity = similarity
         self._docs, self._key = with_row_key(docs)
         texts = self._docs.select(F.col(self._key).alias("row"), ID, TEXT)
-        self._rows = sketch(texts, similarity)
+        sketches = sketch(texts, similarity)
+        self._rows = stage(sketches.drop("lowest"))
         # Rows are ordered by id, those without one last.
         self._rank = F.struct(F.isnull(ID).alias("lacks_id"), ID, "row")
         copies = self._rows.where("size > 0").groupBy("digest", "size")
         first = copies.agg(F.min(self._rank).alias("first"))
         self._distinct = stage(first.withColumn("row", F.col("first.row")))
 
-        self._sets = ordered_sets(texts, screen(self._rows, self._distinct, similarity), similarity)
+        suspects = screen(sketches, self._distinct, similarity)
+        discard(sketches)
+        self._sets = ordered_sets(texts, suspects, similarity)
         self.boundary = choose_boundary(self._sets, similarity) if boundary is None else boundary
         self._lists = verification.shared_lists(signatures(self._sets, similarity, self.boundary))
 
@@ -75,7 +78,7 @@ class JaccardJoin:
         rooted = stage(rooted.withColumn("root", F.coalesce("root", "row")))
         firsts = stage(rooted.groupBy("root").agg(F.min("first").alias("first")))
         by_text = stage(join_lookup(rooted.select("digest", "root"), firsts, "root").drop("root"))
-        rows = join_lookup(self._rows.drop("lowest"), by_text, "digest", "left")
+        rows = join_lookup(self._rows, by_text, "digest", "left")
         first = F.coalesce("first", self._rank).alias("first")
         return rows.select(F.col("row").alias(self._key), "size", first)
 

@@ -18,7 +18,7 @@ from tablewright.llm.rows import ID, TEXT, spread, whole_text, with_fields
 from tablewright.llm.tasks import Fields, per_text
 from tablewright.llm.words import Words, shingle_sets
 from tablewright.operators.relational.joins import join_lookup
-from tablewright.workspace import broadcast_if_small, release_shuffles, stage
+from tablewright.workspace import broadcast_if_small, discard, release_shuffles, stage
 
 # The screen looks at enough of the hash space to rule out texts with this share of own shingles.
 _SCREENED_SHARE = 0.6
@@ -107,8 +107,8 @@ def ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity)
 
     chosen = texts.join(broadcast_if_small(suspects), "row", "left_semi")
     sets = with_fields(chosen, per_text(shingle, "size bigint, shingles array<bigint>", whole_text()))
-    held = stage(sets.select("row", "size", "shingles"))
-    held = held.select("row", "size", F.explode("shingles").alias("shingle"))
+    sets = stage(sets.select("row", "size", "shingles"))
+    held = sets.select("row", "size", F.explode("shingles").alias("shingle"))
     frequencies = stage(held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
     release_shuffles(texts.sparkSession)
 
@@ -121,6 +121,7 @@ def ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity)
         .agg(*named(shared=F.sort_array(F.collect_list(ranked)), novelty=novelty))
         .where(F.size("shared") >= similarity.least_overlap(F.col("size")))
     )
+    discard(sets, frequencies)
     release_shuffles(texts.sparkSession)
     return ordered
 
