@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named
 from tablewright.llm.ragged import Ragged
 from tablewright.llm.rows import whole_text
-from tablewright.llm.tasks import Fields, per_text, pieces
+from tablewright.llm.tasks import Fields, bound_batches, per_text, pieces
 from tablewright.llm.words import Words
 from tablewright.workspace import stage
 
 # Tasks get 16 bytes for each of at most this many words.
 FREQUENT_WORDS = 500_000
 
-_COUNTED_BYTES = 32 << 20
+# A task counts this many words at a time before it passes them on.
+_COUNTED_WORDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,7 @@ class WordCounts:
     @classmethod
     def of(cls, docs: DataFrame) -> WordCounts:
         """Count the words of every text."""
+        bound_batches(docs.sparkSession)
         partial = docs.select(whole_text()).mapInArrow(_count_words, "word bigint, n bigint")
         table = stage(partial.groupBy("word").agg(F.sum("n").alias("n")))
         n_words, n_distinct = table.agg(F.sum("n"), F.count("*")).first()
@@ -93,7 +95,15 @@ def _word_hashes(texts: pa.Array) -> Ragged:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        words, counts = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.record_batch([words, counts], ["word", "n"])
+
+    waiting = []
     for batch in batches:
-        for texts in pieces(batch.column(0), _COUNTED_BYTES):
-            words = np.concatenate([_word_hashes(piece).values for piece in pieces(texts)])
-            yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "n"])
+        waiting += [_word_hashes(piece).values for piece in pieces(batch.column(0))]
+        if sum(map(len, waiting)) >= _COUNTED_WORDS:
+            yield counted(waiting)
+            waiting = []
+    if waiting:
+        yield counted(waiting)

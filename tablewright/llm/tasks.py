@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,9 +20,19 @@ cloudpickle.register_pickle_by_value(llm)
 
 PIECE_BYTES = 1 << 20
 
+# Spark's default lets a batch of texts grow to 64 MB, which a task holds several times over.
+BATCH_BYTES = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Fields = Mapping[str, np.ndarray | pa.Array | list]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to ``BATCH_BYTES``, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def pieces(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts, each holding at most ``n_bytes`` besides its last text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
@@ -35,6 +45,7 @@ def per_text(
     measure: Callable[[pa.Array], Fields], schema: str, texts: Column, n_bytes: int = PIECE_BYTES
 ) -> Column:
     """A struct of the fields that ``measure`` gives for each of the texts, which are never null."""
+    bound_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
