@@ -14,6 +14,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,13 @@ class _Node:
         return _Node(self.first_shard, left), _Node(self.first_shard + left, self.n_shards - left)
 
 
+class _Cut(NamedTuple):
+    """Rows go to the right from this ``bound`` on."""
+
+    axis: int
+    bound: int
+
+
 def assign_shards(
     docs: DataFrame,
     dimensions: Sequence[str],
@@ -70,17 +78,16 @@ def assign_shards(
     points, total = _points(sized, key, dimensions)
     n_shards = n_shards or max(1, math.ceil(total / target_bytes))
 
-    nodes, placed = [_Node(0, n_shards)], points.withColumn("node", F.lit(0))
+    nodes, levels = [_Node(0, n_shards)], []
     while any(node.n_shards > 1 for node in nodes):
+        placed = points.withColumn("node", _descend(levels))
         cuts = _find_cuts(placed, nodes, len(dimensions), _TOLERANCE * total / n_shards)
-        axes, bounds = zip(*(cuts.get(number, (0, _BEYOND)) for number in range(len(nodes))))
-        goes_right = F.col("position")[_by_node(axes, "int")] >= _by_node(bounds, "bigint")
-        placed = placed.withColumn("node", 2 * F.col("node") + goes_right.cast("int"))
+        levels.append([cuts.get(number, _Cut(0, _BEYOND)) for number in range(len(nodes))])
         nodes = [child for node in nodes for child in node.children()]
 
-    shard = _by_node([node.first_shard for node in nodes], "int").alias("shard")
-    order = [F.col("draw"), F.col("row")]
-    slotted = number_rows(placed.select("row", "size", "draw", shard), order, "shard", "slot")
+    shard = _literal([node.first_shard for node in nodes], "array<int>")[_descend(levels)]
+    placed = points.select("row", "size", "draw", shard.alias("shard"))
+    slotted = number_rows(placed, [F.col("draw"), F.col("row")], "shard", "slot")
     slot = (F.col("slot") - 1).alias("slot")
     return attach(keyed, slotted.select(F.col("row").alias(key), "size", "shard", slot), key)
 
@@ -125,8 +132,8 @@ def _as_coordinate(rows: DataFrame, axis: str) -> DataFrame:
 
 def _find_cuts(
     placed: DataFrame, nodes: list[_Node], n_axes: int, tolerance: float
-) -> dict[int, tuple[int, int]]:
-    """For each node that splits and has rows: the axis, and the first position that goes right."""
+) -> dict[int, _Cut]:
+    """The cut of each node that splits and has rows."""
     whole = {"low": 0, "high": _BEYOND - 1, "wanted": None}
     searches = [
         {"node": number, "axis": axis, "share": node.children()[0].n_shards / node.n_shards, **whole}
@@ -139,7 +146,7 @@ def _find_cuts(
     while coarse := [r for r in found.values() if r.weight > tolerance and r.low < r.high]:
         found |= {row.node: row for row in _narrow(placed, [row.asDict() for row in coarse])}
     return {
-        number: (row.axis, row.high + 1 if 2 * row.wanted >= row.weight else row.low)
+        number: _Cut(row.axis, row.high + 1 if 2 * row.wanted >= row.weight else row.low)
         for number, row in found.items()
     }
 
@@ -167,6 +174,17 @@ def _narrow(placed: DataFrame, searches: list[dict]) -> list[Row]:
     return buckets.where("wanted > 0 AND wanted <= weight").collect()
 
 
-def _by_node(values: Sequence[int], kind: str) -> Column:
-    """The value for a row's node. As JSON, the list is one literal however many nodes there are."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")[F.col("node")]
+def _descend(levels: Sequence[Sequence[_Cut]]) -> Column:
+    """A row's node below the last level. As a fold, the plan does not grow with the depth."""
+
+    def step(node: Column, cuts: Column) -> Column:
+        goes_right = F.col("position")[cuts[node]["axis"]] >= cuts[node]["bound"]
+        return 2 * node + goes_right.cast("int")
+
+    tree = [[cut._asdict() for cut in level] for level in levels]
+    return F.aggregate(_literal(tree, "array<array<struct<axis: int, bound: bigint>>>"), F.lit(0), step)
+
+
+def _literal(values: list, kind: str) -> Column:
+    """As JSON, a list is one constant in the plan however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
