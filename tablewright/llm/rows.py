@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +45,25 @@ def with_fields(df: DataFrame, results: Column) -> DataFrame:
 def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
     """The table with a unique whole number that is the same in every pass, and that column's name.
 
-    Ids that are complete and distinct serve as they are. Otherwise the rows are numbered and stored.
+    Ids that are complete and distinct serve as they are, and so do the places of rows in Parquet
+    files. Failing both, the rows are numbered and stored.
     """
     require_columns(docs, ID)
-    key, ids = unused_name(docs, "row"), F.col(ID).cast("bigint")
-    if docs.agg(F.count("*") == F.count_distinct(ids)).first()[0]:
-        return docs.withColumn(key, ids), key
+    key = unused_name(docs, "row")
+    for keyed in _with_natural_keys(docs, key):
+        if keyed.agg(F.count("*") == F.count_distinct(key)).first()[0]:
+            return keyed, key
     return stage(docs.withColumn(key, F.monotonically_increasing_id())), key
 
 
+def _with_natural_keys(docs: DataFrame, key: str) -> Iterator[DataFrame]:
+    yield docs.withColumn(key, F.col(ID).cast("bigint"))
+    place = F.shiftright(F.xxhash64("_metadata.file_path"), 1) + F.col("_metadata.row_index")
+    # Only a table that comes straight from Parquet files has this hidden column.
+    with suppress(AnalysisException):
+        yield docs.withColumn(key, place)
+
+
 def attach(docs: DataFrame, results: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join results by row key, replacing columns of the same names, and drop the key."""
     replaced = {name.lower() for name in results.columns if name != key}

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import col, named, quoted
 from tablewright.functions.schema import is_number, require_columns
 from tablewright.llm.rows import ID, attach, whole_text, with_row_key
+from tablewright.operators.cleaning.duplicates import fingerprint
 from tablewright.operators.relational.joins import join_lookup
 from tablewright.operators.relational.ordering import number_rows
 from tablewright.workspace import pin, small_table, stage
@@ -104,19 +105,23 @@ def _points(docs: DataFrame, key: str, dimensions: Sequence[str]) -> tuple[DataF
     require_columns(docs, dimensions)
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     rows = stage(docs.select(key, ID, "size", *quoted(dimensions)).toDF("row", ID, "size", *axes))
+    # Numbering the copies of a row lets them draw apart, yet alike in any layout of the input.
+    rows = rows.withColumn("content", fingerprint([ID, "size", *axes]))
+    rows = number_rows(rows, [F.col("row")], within="content", name="copy")
+    rows = stage(rows.select("row", "size", *axes, F.xxhash64("content", "copy").alias("draw")))
     for axis in axes:
         rows = _as_coordinate(rows, axis)
     extents = (F.struct(F.min(axis), F.max(axis)) for axis in axes)
     total, *ranges = rows.agg(F.sum("size"), *extents).first()
 
-    tie = F.shiftrightunsigned(F.xxhash64("row"), 64 - _TIE_BITS)
+    tie = F.shiftrightunsigned("draw", 64 - _TIE_BITS)
     positions = []
     for axis, (low, high) in zip(axes, ranges):
         share = F.try_divide(F.col(axis) - F.lit(low), F.lit(high) - F.lit(low))
         step = F.coalesce(F.floor(share * (_STEPS - 2)), F.isnull(axis).cast("int") * (_STEPS - 1))
         positions.append(F.shiftleft(step, _TIE_BITS) + tie)
-    columns = named(draw=F.xxhash64(ID, "size"), position=F.array(*positions))
-    return stage(rows.select("row", "size", *columns)), total or 0
+    points = rows.select("row", "size", "draw", F.array(*positions).alias("position"))
+    return stage(points), total or 0
 
 
 def _as_coordinate(rows: DataFrame, axis: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import jobs, sql
 from tablewright.llm.sharding import assign_shards, write_shards
+from tablewright.workspace import stage
 from tests.llm import corpora
 from tests.support import NAN, assert_rows, frame, physical_plan, to_pandas
 
@@ -67,3 +68,11 @@ def test_the_job_fills_forty_shards_evenly(spark, sample_dir):
     layout = jobs.shard_layout(spark, sample_dir)
     corpora.assert_agrees_with_sql(layout, sample_dir, sql.TEXT_SIZES)
     assert_balanced(to_pandas(layout), 40)
+
+
+def test_copies_in_files_draw_apart_and_alike_in_any_layout(spark):
+    docs = corpora.texts(spark, ["text"] * 100)
+    one, other = (stage(docs.union(docs).repartition(n_files)) for n_files in (1, 4))
+    sharded = to_pandas(assign_shards(one, ["size"], n_shards=2))
+    assert 30 < (sharded.groupby("doc_id").shard.nunique() == 2).sum() < 70
+    assert_rows(assign_shards(other, ["size"], n_shards=2), sharded)
