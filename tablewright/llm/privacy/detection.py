@@ -18,7 +18,7 @@ _SECRET_LABEL = "(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)"
 _SECRET_PREFIX = "(?:AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-)"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _TITLE = "|".join(TITLES.split())
-_NAME = r"\p{Lu}[\p{Ll}\p{M}]*(?:['’-]?\p{Lu}[\p{Ll}\p{M}]+|[\p{Ll}\p{M}])+"
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{Ll}\p{M}]++(?:['’-]?\p{Lu}[\p{Ll}\p{M}]++)*+"
 
 # The group named after a kind is the part that is replaced. Earlier patterns win.
 _PATTERNS = [
@@ -35,7 +35,7 @@ _PATTERNS = [
     r"\+\d{1,3}[ .-](?P<phone>\(?\d(?:\)?[ .-]?\d){6,11})\b",
     r"\+\d{1,3}?(?P<phone>\d{7,10})\b",
     rf"\b(?P<given_name>{_GIVEN})(?: (?P<given_name>{_GIVEN})| \p{{Lu}}\.)? (?P<surname>{_NAME})\b",
-    rf"\b(?:(?:{_TITLE})\.? )++(?!(?:{_GIVEN}) \p{{Lu}})(?P<surname>{_NAME})\b",
+    rf"\b(?:(?:{_TITLE})\.? ){{1,3}}+(?!(?:{_GIVEN}) \p{{Lu}})(?P<surname>{_NAME})\b",
 ]
 _MENTION = regex.compile("|".join(_PATTERNS))
 _NAME_ALONE = regex.compile(rf"\b{_NAME}\b")
@@ -84,7 +84,8 @@ def in_format_of(written: str, kind: str, value: str) -> str:
 
 def _matches(text: str) -> Iterator[tuple[int, int, str]]:
     for match in _MENTION.finditer(text):
-        yield from sorted((*span, kind) for kind in _MENTION.groupindex for span in match.spans(kind))
+        spans = ((*span, kind) for kind in _MENTION.groupindex for span in match.spans(kind))
+        yield from sorted(spans)
 
 
 def _canonical(kind: str, written: str) -> str:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 # Common given names. The names of one list share a script and a gender, and replace each other.
 GIVEN_NAMES = {
-    ("latin", "female"): "Alice Anna Carmen Claire Elena Elizabeth Emily Emma Isabel Jane Jennifer "
-    "Julia Laura Linda Lucia Maria Marie Mary Olivia Patricia Sabine Sarah Sophie Susan",
-    ("latin", "male"): "Andrew Antonio Carlos Charles Daniel David George Jacques James John Joseph "
-    "Juan Klaus Luis Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William",
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+    ("latin", "female"): """
+        Alice Anna Carmen Claire Elena Elizabeth Emily Emma Isabel Jane Jennifer Julia Laura Linda
+        Lucia Maria Marie Mary Olivia Patricia Sabine Sarah Sophie Susan""",
+    ("latin", "male"): """
+        Andrew Antonio Carlos Charles Daniel David George Jacques James John Joseph Juan Klaus Luis
+        Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William""",
+    ("cyrillic", "female"): """
+        Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия""",
+    ("cyrillic", "male"): """
+        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей""",
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Μαρία Σοφία",
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Μιχάλης Νίκος Χρήστος",
 }

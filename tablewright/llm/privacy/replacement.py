@@ -30,20 +30,18 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     are replaced. An entity gets the same surrogate wherever and however it is written. Surrogates
     differ from each other, and but for given names also from every real value in the corpus.
 
-    With the same secret ``key``, another corpus gets the same surrogates, except where one collides.
+    With the same secret ``key``, another corpus gets the same surrogates, but for collisions.
     Without a key, one is derived from the original texts. Texts without personal data, null and
     empty ones too, stay exactly as they are and are neither stored nor shuffled.
     """
     row, found, edits = (unused_name(docs, name) for name in ("row", "mentions", "edits"))
     scanned = docs.withColumn(found, _mentions())
-    affected = stage(scanned.where(F.size(found) > 0).withColumn(row, F.monotonically_increasing_id()))
+    affected = scanned.where(F.size(found) > 0)
+    affected = stage(affected.withColumn(row, F.monotonically_increasing_id()))
     mentions = affected.select(row, F.inline(found))
     surrogates = assign_surrogates(mentions, _derived_key(affected) if key is None else key)
-    by_row = (
-        join_lookup(mentions, surrogates, _ENTITY)
-        .groupBy(row)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias(edits))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate")))
+    by_row = join_lookup(mentions, surrogates, _ENTITY).groupBy(row).agg(in_order.alias(edits))
     rewritten = with_fields(affected.join(by_row, row), _rewritten(F.col(edits)))
     untouched = scanned.where(F.size(found) == 0).withColumn("spans", F.array().cast(_SPANS))
     together = untouched.drop(found).unionByName(rewritten.drop(row, found, edits))
@@ -54,7 +52,7 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     """Each distinct ``kind`` and ``value`` with its ``surrogate``.
 
     A proposal fails if it is a real value or already given out. Of several entities with the same
-    proposal the smallest gets it. Those left over try again, so the outcome is the same in any layout.
+    proposal the smallest gets it, whatever the layout. Those left over try again.
     """
     pending = stage(mentions.select(*_ENTITY).distinct())
     taken = pending.where(F.col("kind") != GIVEN_NAME).withColumnRenamed("value", "surrogate")
@@ -90,7 +88,7 @@ def _derived_key(affected: DataFrame) -> bytes:
 def _proposal(key: bytes, attempt: int) -> Column:
     def propose_all(kinds: pa.Array, values: pa.Array) -> pa.Array:
         entities = zip(kinds.to_pylist(), values.to_pylist())
-        return pa.array([propose(key, kind, value, attempt) for kind, value in entities], pa.string())
+        return pa.array([propose(key, *entity, attempt) for entity in entities], pa.string())
 
     return F.arrow_udf(propose_all, "string")(*_ENTITY)
 

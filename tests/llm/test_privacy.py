@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+import time
 from random import Random
 
 import pyarrow as pa
@@ -21,14 +22,18 @@ KEY = b"a key for the test"
 
 MENTIONS = {
     "write to Jo.Doe+x@mail.example.com.": [("email", "Jo.Doe+x@mail.example.com")],
-    "call +1 (555) 555-0142 or 555.555.0199": [("phone", "(555) 555-0142"), ("phone", "555.555.0199")],
+    "call +1 (555) 555-0142 now": [("phone", "(555) 555-0142")],
+    "or 555.555.0199": [("phone", "555.555.0199")],
     "+44 20 7946 0958, +15555550142": [("phone", "20 7946 0958"), ("phone", "5555550142")],
-    "4111 1111 1111 1111; 4111111111111112": [("card", "4111 1111 1111 1111"), ("card", "4111111111111112")],
-    "from 192.0.2.17. or 2001:db8::8a2e:7334": [("ipv4", "192.0.2.17"), ("ipv6", "2001:db8::8a2e:7334")],
+    "4111 1111 1111 1111;": [("card", "4111 1111 1111 1111")],
+    "mistyped 4111111111111112": [("card", "4111111111111112")],
+    "from 192.0.2.17.": [("ipv4", "192.0.2.17")],
+    "or 2001:db8::8a2e:7334": [("ipv6", "2001:db8::8a2e:7334")],
     "no. 900-12-3456": [("national_id", "900-12-3456")],
     "DE89 3704 0044 0532 0130 00": [("iban", "DE89 3704 0044 0532 0130 00")],
     'PASSWORD = "notarealone"': [("secret", "notarealone")],
-    "Ms. O'Quill met Peter Vornak": [("surname", "O'Quill"), ("given_name", "Peter"), ("surname", "Vornak")],
+    "ask Ms. O'Quill": [("surname", "O'Quill")],
+    "Mr. Peter Vornak": [("given_name", "Peter"), ("surname", "Vornak")],
     "version 1.2.3.4.5 of 2020-01-02 cost 3.14159265358979 at 10:30:15, Anna said": [],
 }
 
@@ -53,6 +58,13 @@ def test_mentions_are_found_and_never_without_a_clue(text):
     assert pc.match_substring_regex(pa.array([text]), CLUE)[0].as_py()
 
 
+@pytest.mark.parametrize("unit", ["Abcdef", "a.", "a-", "1", "1 ", "a:", "Dr ", "@a"])
+def test_long_near_misses_do_not_stall_the_search(unit):
+    started = time.process_time()
+    find_mentions(f"Mr. {unit * 30_000}_")
+    assert time.process_time() - started < 5
+
+
 def test_surrogates_are_valid_values_of_their_kind():
     for attempt in range(12):
         digits = [int(d) for d in reversed(propose(KEY, "card", "4111111111111111", attempt))]
