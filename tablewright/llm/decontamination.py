@@ -23,6 +23,7 @@ from tablewright.llm.ragged import Ragged
 from tablewright.llm.rows import TEXT, attach, spread, whole_text, with_fields, with_row_key
 from tablewright.llm.tasks import Fields, per_text
 from tablewright.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes, has_room
+from tablewright.operators.relational.joins import join_lookup
 from tablewright.workspace import broadcast_if_small, stage
 
 _SCHEMA = """n_words bigint, seeds array<struct<
@@ -91,11 +92,13 @@ def _search(
     seeded = stage(scanned.drop(TEXT))
 
     theirs = tests.drop("position").withColumnsRenamed({"before": "left", "after": "right"})
-    pairs = seeded.select(key, F.inline("seeds")).join(
-        broadcast_if_small(theirs), ["fingerprint", "span"]
-    )
+    ours, on = seeded.select(key, F.inline("seeds")), ["fingerprint", "span"]
+    # A passage that very many documents quote is a hot key unless the items are broadcast.
+    small = broadcast_if_small(theirs)
+    pairs = join_lookup(ours, theirs, on) if small is theirs else ours.join(small, on)
     gram_end = F.col("position") + F.least("span", F.lit(settings.gram_words))
-    start, end = F.col("position") - _agreeing("before", "left"), gram_end + _agreeing("after", "right")
+    start = F.col("position") - _agreeing("before", "left")
+    end = gram_end + _agreeing("after", "right")
     stretches = pairs.select(key, "item_id", "span", *named(start=start, end=end))
     hits = (
         stretches.where(F.col("end") - F.col("start") >= F.col("span"))
@@ -126,7 +129,7 @@ def _item_seeds(settings: Winnowing) -> Column:
 
 
 def _document_seeds(tests: DataFrame, settings: Winnowing) -> Column:
-    """Each document's fingerprints that may be among ``tests``, for every length of window there."""
+    """Each document's fingerprints that may be among ``tests``, for each window length there."""
     spans = [row.span for row in tests.select("span").distinct().collect()]
     n_cells = -(-settings.bitmap_bits // 64)
     bit = F.pmod("fingerprint", F.lit(64 * n_cells))
@@ -184,7 +187,8 @@ def _with_context(
         }
         for side, distances in {"before": -1 - steps, "after": gram_words + steps}.items():
             near = places[:, None] + distances
-            seen = np.where((first <= near) & (near < end), hashes.take(near, mode="clip"), beyond_text)
+            is_inside = (first <= near) & (near < end)
+            seen = np.where(is_inside, hashes.take(near, mode="clip"), beyond_text)
             fields[side] = Ragged(seen.ravel(), np.arange(len(places) + 1) * len(steps)).to_lists()
         owners.append(owner)
         seeds.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)))

@@ -6,7 +6,12 @@ import pyarrow as pa
 import pytest
 
 from tablewright.llm import jobs, sql
-from tablewright.llm.decontamination import Winnowing, find_contamination, remove_contaminated, winnow
+from tablewright.llm.decontamination import (
+    Winnowing,
+    find_contamination,
+    remove_contaminated,
+    winnow,
+)
 from tablewright.llm.words import Words
 from tests.llm import corpora
 from tests.support import assert_rows, frame
@@ -51,7 +56,8 @@ def test_exactly_the_shared_windows_are_found(full_shuffles, spark, settings):
     items = [*enumerate(map(babble, [7, 8, 9, 10, 11, 14, 30, 30])), (10, "é é é"), (2, "a " * 12)]
     values = [babble(random.randrange(60)) for _ in range(150)] + [text for _, text in items]
     found = find_contamination(corpora.texts(spark, values), frame(spark, ITEMS, items), settings)
-    expected = [(n, *brute_force(text, items, settings.window_words)) for n, text in enumerate(values)]
+    figures = (brute_force(text, items, settings.window_words) for text in values)
+    expected = [(number, *own) for number, own in enumerate(figures)]
     assert_rows(found.drop("text"), expected)
 
 
@@ -63,7 +69,8 @@ def test_odd_rows_and_odd_items(spark):
     hits = found.where("contaminated").select("n_words", "n_hit", "items")
     assert_rows(hits, 3 * [(2, 1, ["1"]), (13, 1, []), (100_001, 1, ["1"])])
     assert corpora.untouched_columns(found) == set(corpora.CLASHING_NAMES) - {"n_words", "spans"}
-    assert_rows(remove_contaminated(docs, items), docs.where("text IS NULL OR text NOT RLIKE 'two|last'"))
+    clean = docs.where("text IS NULL OR text NOT RLIKE 'two|last'")
+    assert_rows(remove_contaminated(docs, items), clean)
 
 
 def test_either_table_may_be_empty(spark):
