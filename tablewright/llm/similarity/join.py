@@ -58,8 +58,13 @@ class JaccardJoin:
         surplus = self._firsts().where(F.col(self._key) != F.col("first.row")).select(self._key)
         return attach(self._docs, broadcast_if_small(stage(surplus)), self._key, "left_anti")
 
+    def copies(self) -> DataFrame:
+        """Every id that has words, with the smallest id of the same text as ``text_id``."""
+        named_texts = self._distinct.select("digest", F.col("first")[ID].alias("text_id"))
+        return join_lookup(self._rows, named_texts, "digest").select(ID, "text_id")
+
     def pairs(self) -> DataFrame:
-        """Each link between different texts, which are named by their smallest ids."""
+        """Each link between different texts, which are named as in :meth:`copies`."""
         groups = stage(verification.leaders(self._lists).withColumn("linked", F.lit(False)))
         links = stage(self._compare(groups, every_link=True).distinct())
         ids = self._distinct.select("row", F.col("first")[ID].alias(ID))

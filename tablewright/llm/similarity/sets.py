@@ -37,7 +37,7 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("a shingle needs a word, and the threshold must be above 0 and up to 1")
+            raise ValueError("a shingle needs a word, and the threshold must lie in (0, 1]")
 
     @property
     def ratio(self) -> tuple[int, int]:
@@ -89,7 +89,8 @@ def screen(sketches: DataFrame, distinct: DataFrame, similarity: Similarity) ->
     own = holders.where("holder = last").groupBy("holder").agg(F.count("*").alias("n_own"))
     shareable = F.col("size") - F.coalesce("n_own", F.lit(0))
     counted = distinct.withColumn("holder", F.col("digest.high")).join(own, "holder", "left")
-    suspects = stage(counted.where(shareable >= similarity.least_overlap(F.col("size"))).select("row"))
+    may_link = shareable >= similarity.least_overlap(F.col("size"))
+    suspects = stage(counted.where(may_link).select("row"))
     release_shuffles(sketches.sparkSession)
     return suspects
 
@@ -106,7 +107,8 @@ def ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity)
         return {"size": sets.lengths, "shingles": sets.to_lists()}
 
     chosen = texts.join(broadcast_if_small(suspects), "row", "left_semi")
-    sets = with_fields(chosen, per_text(shingle, "size bigint, shingles array<bigint>", whole_text()))
+    schema = "size bigint, shingles array<bigint>"
+    sets = with_fields(chosen, per_text(shingle, schema, whole_text()))
     sets = stage(sets.select("row", "size", "shingles"))
     held = sets.select("row", "size", F.explode("shingles").alias("shingle"))
     frequencies = stage(held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))

@@ -39,7 +39,7 @@ def choose_boundary(sets: DataFrame, similarity: Similarity) -> int:
 def signatures(sets: DataFrame, similarity: Similarity, boundary: int) -> DataFrame:
     """One row per set and ``signature``.
 
-    Two linked sets share a signature with which the larger ``probes`` and the smaller is ``indexed``.
+    Linked sets share a signature with which the larger ``probes`` and the smaller is ``indexed``.
     """
     size = F.col("size")
     probed = _prefix_length(similarity.least_overlap(size))

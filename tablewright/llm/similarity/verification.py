@@ -48,7 +48,8 @@ def compare_with_leaders(led: DataFrame, sets: DataFrame, similarity: Similarity
     """Add whether each set is ``linked`` to its leader, which it is also by being the leader."""
     theirs = sets.select(*named(leader=F.col("row"), n=F.col("size"), theirs=F.col("shared")))
     both = join_lookup(led, theirs, "leader").join(sets, "row")
-    is_similar = similarity.links(F.size(F.array_intersect("shared", "theirs")), both["size"], both.n)
+    overlap = F.size(F.array_intersect("shared", "theirs")).cast("bigint")
+    is_similar = similarity.links(overlap, F.col("size"), F.col("n"))
     linked = (F.col("row") == F.col("leader")) | is_similar
     return both.select("row", "leader", linked.alias("linked"))
 
@@ -71,7 +72,7 @@ def compare_in_tiles(
 
 
 def _meetings(lists: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Store each set with its ``group`` and every ``other`` group in which it may have a partner."""
+    """Store each set with its ``group`` and every ``other`` group that may hold a partner."""
     grouped = lists.drop("leader").join(
         groups.select("row", F.struct("leader", "linked").alias("group")), "row"
     )
@@ -79,7 +80,8 @@ def _meetings(lists: DataFrame, groups: DataFrame, similarity: Similarity) -> Da
         F.count("*").alias("n_members"),
         *named(smallest=F.min("size"), largest=F.max("size"), any_indexed=F.bool_or("indexed")),
     )
-    is_open = (F.col("group") != F.col("other")) | (~F.col("group.linked") & (F.col("n_members") > 1))
+    meets_itself = ~F.col("group.linked") & (F.col("n_members") > 1)
+    is_open = (F.col("group") != F.col("other")) | meets_itself
     sizes_fit = (similarity.least_overlap(F.col("size")) <= F.col("largest")) & (
         similarity.least_overlap(F.col("smallest")) <= F.col("size")
     )
@@ -91,14 +93,17 @@ def _meetings(lists: DataFrame, groups: DataFrame, similarity: Similarity) -> Da
 def _tiles(meetings: DataFrame) -> DataFrame:
     """Each ``row`` with every ``tile`` that pairs its block with one of the group it meets."""
     weight = F.sum(F.col("size") + _SET_OVERHEAD)
-    sides = meetings.groupBy("group", "other").agg(F.ceil(weight / BLOCK_SHINGLES).alias("n_blocks"))
+    side = ["group", "other"]
+    sides = meetings.groupBy(side).agg(F.ceil(weight / BLOCK_SHINGLES).alias("n_blocks"))
     opposite = sides.toDF("other", "group", "n_other_blocks")
-    blocked = join_lookup(meetings, stage(sides.join(opposite, ["group", "other"])), ["group", "other"])
-    paired = blocked.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_other_blocks") - 1)))
+    blocked = join_lookup(meetings, stage(sides.join(opposite, side)), side)
+    other_blocks = F.sequence(F.lit(0), F.col("n_other_blocks") - 1)
+    paired = blocked.withColumn("facing", F.explode(other_blocks))
     # Should two tiles get the same hash, more pairs are compared and none is lost.
     own = F.xxhash64("group", F.pmod(F.xxhash64("row"), "n_blocks"))
     facing = F.xxhash64("other", "facing")
-    return paired.select("row", F.xxhash64(F.least(own, facing), F.greatest(own, facing)).alias("tile"))
+    tile = F.xxhash64(F.least(own, facing), F.greatest(own, facing))
+    return paired.select("row", tile.alias("tile"))
 
 
 def _intersections(sets: Ragged) -> np.ndarray:

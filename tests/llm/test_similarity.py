@@ -78,7 +78,8 @@ def test_near_copies_of_one_text_are_not_compared_with_each_other(as_if_large, s
 def test_frequent_shingles_move_the_boundary_up(spark):
     def boundary(level):
         rows = [(size, [(level << 56) + n for n in range(size)]) for size in (4, 20, 100)] * 3000
-        return choose_boundary(frame(spark, "size bigint, shared array<bigint>", rows), Similarity())
+        sets = frame(spark, "size bigint, shared array<bigint>", rows)
+        return choose_boundary(sets, Similarity())
 
     assert (boundary(level=3), boundary(level=30)) == (4, 20)
 
@@ -103,6 +104,7 @@ def test_odd_rows(spark):
     assert_rows(grouped.select("doc_id", "n_shingles", "component_id"), expected)
     assert_rows(kept.select("doc_id"), [(n,) for n in (0, 0, 1, 1, None, None, 2, 4)])
     assert kept.columns == docs.columns
+    assert_rows(join.copies(), [(own, n) for n in range(2, 6) for own in (n, n, None)])
     assert corpora.untouched_columns(grouped) == set(corpora.CLASHING_NAMES)
 
 
