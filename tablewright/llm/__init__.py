@@ -8,5 +8,6 @@ whole-number ``doc_id``. All of them follow these rules, and their docstrings ad
 * Other columns pass through. One that has the name of a result column is replaced by it.
 * An empty table gives an empty result with the usual columns.
 
-Words, lines and shingles are compared by 64-bit hashes, and whole texts by 128-bit ones.
+Words, lines and shingles are compared by 64-bit hashes, and whole texts by 128-bit ones. To bound
+the memory of tasks, the operators limit the size of Arrow batches if the session has not done so.
 """

@@ -34,7 +34,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is, under models learned from six sevenths of the corpus."""
     docs = _texts(spark, data_dir).withColumn("held_out", in_fold(2, 7))
     scored = score_documents(docs, ~F.col("held_out"), Vocabulary())
-    return scored.select(ID, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select(ID, "held_out", *figures)
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each text lie in ten-word windows of benchmark items, and of which items."""
+    """How many words of each text lie in ten-word windows of benchmark items, and of which."""
     found = find_contamination(_texts(spark, data_dir), read_benchmark(spark, data_dir))
     digest = F.sha2(F.array_join("items", ","), 256)
     items = named(n_items=F.size("items").cast("bigint"), items_sha256=digest)
@@ -93,7 +94,8 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_documents(spark, data_dir).withColumn("text_crc32", F.crc32(whole_text()))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(docs, **SHARDS).select(ID, "size", "text_crc32", law, "shard", "slot", grown)
+    sharded = assign_shards(docs, **SHARDS)
+    return sharded.select(ID, "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:

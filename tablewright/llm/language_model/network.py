@@ -25,7 +25,7 @@ _LARGEST_SCORE = 30.0
 
 @dataclass(frozen=True)
 class Shape:
-    """A window has ``overlap`` subwords of context from the one before it, then ``stride`` new ones."""
+    """A window has ``overlap`` subwords from the one before it, and then ``stride`` new ones."""
 
     stride: int = 24
     overlap: int = 8
@@ -151,7 +151,7 @@ class Network:
         return (of_class.reshape(targets.shape) + self.symbols.log_share[targets]) * (targets >= 0)
 
     def trained(self, batches: Iterable[Windows], rate: float) -> tuple[Network, int]:
-        """The network after a step of Adam (Kingma and Ba, 2015) per batch, and the targets seen."""
+        """The network after one Adam step per batch (Kingma and Ba, 2015), and the targets seen."""
         network, n_targets = self.with_parameters(self.parameters.copy()), 0
         mean, square = np.zeros_like(self.parameters), np.zeros_like(self.parameters)
         for step, batch in enumerate(batches, 1):
@@ -167,7 +167,8 @@ class Network:
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the targets' mean negative log-probability."""
         flat = np.zeros_like(self.parameters)
-        state, weights, into = self._forward(windows), self._named(self.parameters), self._named(flat)
+        weights, into = self._named(self.parameters), self._named(flat)
+        state = self._forward(windows)
         is_target = (windows.targets >= 0).ravel().astype(flat.dtype)
         share = is_target / is_target.sum()
 

@@ -83,6 +83,7 @@ def _as_batch(vector: np.ndarray) -> pa.RecordBatch:
 
 def _summed(vectors: DataFrame, size: int) -> np.ndarray:
     """Add the tasks' vectors on the executors, so that only one of them is fetched."""
-    sums, total = vectors.groupBy("place").agg(F.sum("value").alias("value")).toArrow(), np.zeros(size)
+    sums = vectors.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(size)
     total[sums["place"].to_numpy()] = sums["value"].to_numpy()
     return total

@@ -32,7 +32,7 @@ _COUNTED_WORDS = 2_000_000
 
 @dataclass(frozen=True)
 class WordCounts:
-    """Words lie between ASCII white space, with A to Z in lower case. A text's end is a token too."""
+    """Words lie between ASCII white space, with A to Z in lower case. A text's end counts too."""
 
     table: DataFrame
     n_texts: int

@@ -46,10 +46,11 @@ def scan_licenses(
     catalogue, vocabulary = _prepare(docs, common_templates() if templates is None else templates)
 
     def candidates(known: Column) -> Column:
-        return F.filter(
-            catalogue,
-            lambda t: F.size(F.array_intersect(t.bigrams, known)) >= least_share * F.size(t.bigrams),
-        )
+        def is_covered(template: Column) -> Column:
+            shared = F.size(F.array_intersect(template.bigrams, known))
+            return shared >= least_share * F.size(template.bigrams)
+
+        return F.filter(catalogue, is_covered)
 
     def matches(candidates: Column) -> Column:
         sets = F.transform(_passages(max_paragraphs), lambda text: F.array_distinct(_bigrams(text)))
@@ -70,11 +71,13 @@ def scan_licenses(
 
 
 def _prepare(docs: DataFrame, templates: Sequence[Template]) -> tuple[Column, list[str]]:
-    """The templates' bigram sets as one literal, normalised like the texts; and all those bigrams."""
-    table = small_table(docs.sparkSession, map(Template._asdict, templates), "license string, text string")
+    """The templates' bigram sets as one literal, and all the bigrams that occur in them."""
+    rows = (template._asdict() for template in templates)
+    table = small_table(docs.sparkSession, rows, "license string, text string")
     sets = table.select("license", F.array_distinct(_bigrams(F.col("text"))).alias("bigrams"))
-    usable = F.sort_array(F.collect_list(F.when(F.size("bigrams") > 0, F.struct("license", "bigrams"))))
-    as_json, vocabulary = sets.agg(F.to_json(usable), F.array_distinct(F.flatten(usable.bigrams))).first()
+    listed = F.sort_array(F.collect_list(F.struct("license", "bigrams")))
+    figures = [F.to_json(listed), F.array_distinct(F.flatten(listed.bigrams))]
+    as_json, vocabulary = sets.where(F.size("bigrams") > 0).agg(*figures).first()
     return F.from_json(F.lit(as_json), _TEMPLATES), vocabulary
 
 
@@ -83,7 +86,8 @@ def _bigrams(text: Column) -> Column:
 
     def pair_up(words: Column) -> Column:
         n = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
+        firsts, seconds = F.slice(words, 1, n), F.slice(words, 2, n)
+        return F.zip_with(firsts, seconds, lambda one, other: F.concat(one, F.lit(" "), other))
 
     normal = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return _let(F.regexp_extract_all(normal, F.lit(r"[\p{L}\p{N}]++"), 0), pair_up)
@@ -99,7 +103,8 @@ def _passages(max_paragraphs: int) -> Column:
 
     text = whole_text()
     parts = (F.split(text, by) for by in (r"\n", _SENTENCE_BREAK, rf"\n|{_SENTENCE_BREAK}"))
-    return F.array_distinct(F.concat(F.array(text), *parts, _let(F.split(text, _PARAGRAPH_BREAK), runs)))
+    paragraph_runs = _let(F.split(text, _PARAGRAPH_BREAK), runs)
+    return F.array_distinct(F.concat(F.array(text), *parts, paragraph_runs))
 
 
 def _nearest(bigrams: Column, candidates: Column, least_share: float) -> Column:

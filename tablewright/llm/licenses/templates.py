@@ -132,7 +132,8 @@ def common_templates() -> list[Template]:
     for terms, name in _COMMONS_LICENSES.items():
         identifier = f"CC-{terms}-4.0"
         names[identifier] = f"CC {terms} 4.0"
-        texts.append((identifier, f"{_PHRASES[-1]} a Creative Commons {name} 4.0 International License"))
+        in_full = f"a Creative Commons {name} 4.0 International License"
+        texts.append((identifier, f"{_PHRASES[-1]} {in_full}"))
     for identifier, name in names.items():
         texts += [(identifier, f"{phrase} {name}") for phrase in _PHRASES]
         texts.append((identifier, f"SPDX-License-Identifier: {identifier}"))

@@ -13,13 +13,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import col, named
 from tablewright.llm.rows import ID, attach, whole_text, with_row_key
 from tablewright.llm.running_totals import with_running_totals
-from tablewright.llm.tasks import per_text
+from tablewright.llm.tasks import Fields, per_text
 from tablewright.llm.words import Words
 from tablewright.operators.relational.joins import join_lookup
 from tablewright.operators.relational.ordering import number_rows
@@ -30,7 +31,11 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 def word_count() -> Column:
     """The number of words between ASCII white space; 0 for a null text."""
-    return per_text(lambda texts: {"n": np.diff(Words.split(texts).offsets)}, "n bigint", whole_text()).n
+
+    def count(texts: pa.Array) -> Fields:
+        return {"n_words": np.diff(Words.split(texts).offsets)}
+
+    return per_text(count, "n_words bigint", whole_text())["n_words"]
 
 
 @dataclass(frozen=True)
@@ -63,7 +68,7 @@ class Mix:
         """
         values = list(weights.values() if isinstance(weights, Mapping) else weights)
         if not values or min(values) < 0 or budget < 0 or max_epochs < 1:
-            raise ValueError("a mix needs weights and a budget of 0 or more, and at least one epoch")
+            raise ValueError("a mix needs weights and a budget of 0 or more, and an epoch")
         keyed, key = with_row_key(docs)
         size = F.coalesce((word_count() if size is None else size).cast("bigint"), F.lit(0))
         # Structs are equal even where their field is null.
@@ -85,7 +90,8 @@ class Mix:
         )
         # The row on which the budget runs out is taken if more than half of it fits.
         is_taken = (F.col("spent") - F.col("size") / 2 <= total) & (F.col("target") > 0)
-        return cls(keyed, key, queued.withColumn("is_taken", is_taken).withColumnRenamed("row", key))
+        decided = queued.withColumn("is_taken", is_taken)
+        return cls(keyed, key, decided.withColumnRenamed("row", key))
 
     def rows(self) -> DataFrame:
         """The mix itself: each row unchanged, as often as it is taken."""
@@ -124,7 +130,8 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> tuple[D
         is_full = cap <= weight * level
         # Decimal sums do not depend on the order of the rows.
         open_weight = F.sum(F.when(~is_full, weight.cast("decimal(28, 15)")))
-        sums = sources.agg(F.sum("source_size"), F.sum(cap), F.sum(F.when(is_full, cap)), open_weight)
+        capped = F.sum(F.when(is_full, cap))
+        sums = sources.agg(F.sum("source_size"), F.sum(cap), capped, open_weight)
         size, available, full, open_weight = (float(value or 0) for value in sums.first())
         total = min(budget * size, available)
         if not open_weight or (total - full) / open_weight <= level:

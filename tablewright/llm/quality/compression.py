@@ -72,7 +72,8 @@ class CompressionBands:
         chunks are either, ``empty`` for a null or empty text, and otherwise null.
         """
         ratio, chunks = F.try_divide("compressed_bytes", "n_bytes"), F.col("chunk_sizes")
-        odd = F.filter(chunks, lambda n: F.isnotnull(self._fault(n / CHUNK_BYTES, F.lit(CHUNK_BYTES))))
+        length = F.lit(CHUNK_BYTES)
+        odd = F.filter(chunks, lambda size: F.isnotnull(self._fault(size / length, length)))
         fault = F.coalesce(
             F.when(F.col("n_bytes") == 0, "empty"),
             self._fault(ratio, F.col("n_bytes")),

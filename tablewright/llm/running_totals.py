@@ -17,7 +17,7 @@ def with_running_totals(
     """Add, for each named amount, its sum up to and including each row of a group.
 
     A range sort cuts the table into ordered slices. Each is summed alone and shifted by the slices
-    before it. ``order`` must end with a unique key, which also lets ties spread over several slices.
+    before it. ``order`` must end with a unique key, which also spreads ties over several slices.
     """
     group = F.struct(*within) if within else F.lit(0)
     ordered = df.orderBy(*within, *order)

@@ -43,6 +43,10 @@ class _Node:
     first_shard: int
     n_shards: int
 
+    @property
+    def left_share(self) -> float:
+        return self.children()[0].n_shards / self.n_shards
+
     def children(self) -> tuple[_Node, _Node]:
         """A leaf passes itself on to the left."""
         left = (self.n_shards + 1) // 2
@@ -65,9 +69,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``size``, its ``shard`` and its gapless ``slot`` there, both from 0.
 
-    Give the number of shards or their target size. A row's size is the UTF-8 bytes of its text, none
-    if that is null, plus ``row_bytes``; it can be a dimension too. Numbers are spaced by logarithm,
-    other values evenly in sorted order, and nulls lie at the upper end.
+    Give the number of shards or their target size. A row's size is the UTF-8 bytes of its text,
+    none if that is null, plus ``row_bytes``; it can be a dimension too. Numbers are spaced by
+    logarithm, other values evenly in sorted order, and nulls lie at the upper end.
 
     Rows with equal metadata, repeated ones included, are divided like any others, so a dominant
     source or text unbalances nothing. With very few or very large rows some shards stay empty.
@@ -94,7 +98,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a folder for each shard, whose Parquet files hold its rows in the order of their slots."""
+    """Write a folder of Parquet files for each shard, with the rows in the order of their slots."""
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -141,7 +145,7 @@ def _find_cuts(
     """The cut of each node that splits and has rows."""
     whole = {"low": 0, "high": _BEYOND - 1, "wanted": None}
     searches = [
-        {"node": number, "axis": axis, "share": node.children()[0].n_shards / node.n_shards, **whole}
+        {"node": number, "axis": axis, "share": node.left_share, **whole}
         for number, node in enumerate(nodes)
         if node.n_shards > 1
         for axis in range(n_axes)
@@ -172,7 +176,8 @@ def _narrow(placed: DataFrame, searches: list[dict]) -> list[Row]:
     search = Window.partitionBy("node", "axis")
     before = F.sum("weight").over(search.orderBy("low")) - F.col("weight")
     wanted = F.coalesce("wanted", F.col("share") * F.sum("weight").over(search)) - before
-    first, last = (F.shiftright(end.over(search), _TIE_BITS) for end in (F.min("low"), F.max("high")))
+    first = F.shiftright(F.min("low").over(search), _TIE_BITS)
+    last = F.shiftright(F.max("high").over(search), _TIE_BITS)
     buckets = histogram.select(
         "node", "axis", "low", "high", "weight", *named(wanted=wanted, width=last - first)
     )
@@ -187,7 +192,8 @@ def _descend(levels: Sequence[Sequence[_Cut]]) -> Column:
         return 2 * node + goes_right.cast("int")
 
     tree = [[cut._asdict() for cut in level] for level in levels]
-    return F.aggregate(_literal(tree, "array<array<struct<axis: int, bound: bigint>>>"), F.lit(0), step)
+    kind = "array<array<struct<axis: int, bound: bigint>>>"
+    return F.aggregate(_literal(tree, kind), F.lit(0), step)
 
 
 def _literal(values: list, kind: str) -> Column:

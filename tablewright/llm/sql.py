@@ -27,7 +27,8 @@ REPETITION_COUNTS = f"""
     placed AS (
         SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
     phrases AS (
-        SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS phrase
+        SELECT doc_id, place,
+               word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS phrase
         FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)),
     repeated AS (
         SELECT doc_id, place FROM phrases WHERE phrase IS NOT NULL
@@ -95,7 +96,8 @@ JACCARD_COMPONENTS = f"""
     WITH RECURSIVE
     docs AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, {_WORDS}) AS words FROM documents),
     placed AS (
-        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        SELECT doc_id, len(words) AS n,
+               unnest(words) AS word, generate_subscripts(words, 1) AS place
         FROM docs),
     shingles AS (
         SELECT DISTINCT doc_id, concat_ws(

@@ -31,11 +31,10 @@ _NORMALIZERS = [
 ]
 _PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Printable Latin-1, without the apostrophe of contractions and the "<" of special strings. No version
+# Printable Latin-1, without the "'" of contractions and the "<" of special strings. No version
 # of Unicode normalises these characters, and all agree on their categories and their lower case.
 _PLAIN_WORD = r"^[!-&(-;=-~\x{A1}-\x{FF}]*$"
-_CATEGORIES = np.array(["NL".find(unicodedata.category(chr(code))[0]) for code in range(256)], np.int8)
-_NUMBER = 0
+_CATEGORIES = np.array([ord(unicodedata.category(chr(code))[0]) for code in range(256)], np.uint8)
 
 
 class Vocabulary:
@@ -109,7 +108,9 @@ def _split_plain(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     content, offsets = Ragged.of_bytes(pc.utf8_lower(words))
     categories = _CATEGORIES[np.frombuffer(content.tobytes().decode().encode("latin-1"), np.uint8)]
     is_start = np.zeros(len(content) + 1, bool)
-    is_start[:-1][content >> 6 != 2] = run_starts(categories) | (categories == _NUMBER)
+    is_letter, is_number = categories == ord("L"), categories == ord("N")
+    begins_character = content >> 6 != 2
+    is_start[:-1][begins_character] = run_starts(is_letter) | run_starts(is_number) | is_number
     is_start[offsets] = True
     starts = np.flatnonzero(is_start)
     return Ragged(content, starts).to_bytes(pa.string()), np.diff(np.searchsorted(starts, offsets))

@@ -96,7 +96,7 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """Labelled texts with their fold: one of each family of texts with the same smallest shingle."""
+    """Labelled texts with their fold: one of each family that has the same smallest shingle."""
     chosen = (
         labels.dropna(subset=[ID, "toxic"])
         .groupBy(ID)
@@ -127,7 +127,8 @@ def _window_counts(examples: DataFrame, window_words: int) -> DataFrame:
     def windows_of(texts: pa.Array) -> Fields:
         spelled, numbers = split_windows(texts, window_words).distinct()
         own = distinct_per_text(numbers)
-        return {"windows": pa.ListArray.from_arrays(own.offsets, spelled.to_bytes().take(own.values))}
+        windows = spelled.to_bytes().take(own.values)
+        return {"windows": pa.ListArray.from_arrays(own.offsets, windows)}
 
     split = with_fields(examples, per_text(windows_of, "windows array<binary>", F.col(TEXT)))
     held = split.select("toxic", "fold", F.explode("windows").alias("window"))
@@ -212,7 +213,7 @@ def _calibrate(
 
 
 def _features(n_windows: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
-    """A constant, then per grade the windows per thousand, damped for short texts, and their number."""
+    """A constant, and per grade the windows' rate, damped for short texts, and their number."""
     rates = 1000 * n_toxic / (n_windows[:, None] + 50)
     return np.column_stack([np.ones(len(rates)), np.log1p(rates), np.log1p(n_toxic)])
 

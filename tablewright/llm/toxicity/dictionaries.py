@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from tablewright.llm.ragged import Ragged
 from tablewright.llm.words import NOT_ALPHANUMERIC, Words
 
 # Tiny inputs are stored as they are. This tail always compresses, so the window before it does too.
@@ -21,7 +20,7 @@ _LEVEL = 6
 
 
 class Thresholds(NamedTuple):
-    """A window is toxic if the toxic dictionary saves ``saving`` bytes and leaves at most ``rest``."""
+    """On a toxic window the toxic dictionary saves ``saving`` bytes and needs at most ``rest``."""
 
     saving: int
     rest: int
@@ -41,7 +40,7 @@ class Dictionaries:
     ) -> Dictionaries:
         """Fill each dictionary with windows of its kind, which are given best first.
 
-        Half of the ordinary one is kept for rarer windows that resemble toxic ones in their letters.
+        Half of the ordinary one is kept for rarer windows that are spelled like toxic ones.
         """
         ordinary = ordinary.filter(pc.invert(pc.is_in(ordinary, toxic)))
         common = _fitting(ordinary, n_bytes // 2)

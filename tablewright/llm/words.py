@@ -26,7 +26,7 @@ _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 
 class Words(NamedTuple):
-    """Word ``i`` is ``sizes[i]`` bytes of ``data`` from ``starts[i]``; texts begin at ``offsets``."""
+    """Word ``i`` is ``sizes[i]`` bytes from ``starts[i]``; text ``j`` has ``offsets[j]`` first."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -32,7 +32,8 @@ def network():
 
 
 def test_the_gradient_matches_finite_differences(network):
-    windows, _ = Windows.cut(ragged([[0, 3, 2, 7, 7, 1, 6, 4, 5], [], [2]]), network.boundary, SHAPE)
+    texts = ragged([[0, 3, 2, 7, 7, 1, 6, 4, 5], [], [2]])
+    windows, _ = Windows.cut(texts, network.boundary, SHAPE)
 
     def loss(parameters):
         logs = network.with_parameters(parameters).log_probabilities(windows)

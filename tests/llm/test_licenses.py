@@ -59,6 +59,7 @@ def test_odd_rows_match_nothing(spark):
 
 
 def test_the_job_finds_the_notices_and_nothing_else(spark, sample_dir):
-    rows = to_pandas(jobs.license_matches(spark, sample_dir)).merge(read_pandas(sample_dir, "documents"))
+    matches = to_pandas(jobs.license_matches(spark, sample_dir))
+    rows = matches.merge(read_pandas(sample_dir, "documents"))
     assert rows.license.notna().any()
     assert (rows.license.notna() == rows.text.str.contains("Licens|rights reserved")).all()

@@ -42,7 +42,8 @@ def test_sources_have_their_shares_in_the_whole_mix_and_in_each_part(full_shuffl
     assert schedule.position.tolist() == list(range(len(schedule)))
     assert schedule.doc_id.value_counts().to_dict() == report.copies[report.copies > 0].to_dict()
     early = schedule[schedule.n.cumsum() <= schedule.n.sum() / 4].groupby("source").n.sum()
-    assert early.to_dict() == pytest.approx({name: targets[name] / 4 for name in early.index}, abs=40)
+    quarters = {name: target / 4 for name, target in targets.items() if target}
+    assert early.to_dict() == pytest.approx(quarters, abs=40)
     assert set(report.copies[report.source == "books"]) == {1, 2}
 
 
@@ -78,5 +79,6 @@ def test_the_job_meets_the_targets_that_sql_gives(spark, request, tables):
     corpora.assert_agrees_with_sql(mixed, data_dir, sql.MIX_TARGETS)
     rows = to_pandas(mixed).merge(read_pandas(data_dir, "documents"))
     by_source = rows.groupby("source", dropna=False)
-    assert ((by_source.taken.sum() - by_source.target.first()).abs() <= by_source["size"].max()).all()
+    misses = by_source.taken.sum() - by_source.target.first()
+    assert (misses.abs() <= by_source["size"].max()).all()
     assert (rows.taken <= 2 * rows["size"]).all()

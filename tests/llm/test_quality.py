@@ -17,7 +17,8 @@ def faults(docs):
 
 
 def test_counts_worked_by_hand(spark):
-    values = [None, " \n \n", "é #a\nx\né #a\né #a \n<x>", "a a a a", "a b c d a b c", "a b", "c a b"]
+    lines = "é #a\nx\né #a\né #a \n<x>"
+    values = [None, " \n \n", lines, "a a a a", "a b c d a b c", "a b", "c a b"]
     counts = corpora.texts(spark, values).select(repetition_counts().alias("n")).select("n.*")
     assert [tuple(row) for row in counts.collect()] == [
         (0, 0, 0, 0, 0),
@@ -53,7 +54,8 @@ def test_bands_follow_the_corpus_but_not_its_junk_or_its_copies(spark):
 
     dense = [(4096 + n, 1540) for n in range(500)]
     assert factor(dense) == pytest.approx((500 * 1540 / 4346 / 0.468 + 20) / 520, abs=0.005)
-    assert factor(dense + [(4100, 2400)] * 900 + [(4096 + n, 90) for n in range(900)]) == factor(dense)
+    copies, junk = [dense[0]] * 900, [(4096 + n, 90) for n in range(900)]
+    assert factor(dense + copies + junk) == factor(dense)
 
 
 def test_odd_rows_get_a_verdict_each(spark):

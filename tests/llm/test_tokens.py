@@ -16,7 +16,7 @@ from tablewright.llm.tokens.vocabulary import DEFAULT_FILE, Vocabulary
 from tests.llm import corpora
 from tests.support import assert_rows, read_pandas
 
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'", "aa", "!", " ", "7", "Σ"]
+FRAGMENTS = [" ", *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> 's ' aa ! 7 Σ".split()]
 
 
 @pytest.fixture(scope="module")
@@ -50,12 +50,14 @@ def test_any_text_gets_the_ids_of_the_library(vocabulary, library_ids, texts):
 
 def test_every_early_character_gets_the_ids_of_the_library(vocabulary, library_ids):
     texts = [f"a{c}b {c}{c} 1{c}!" for c in map(chr, range(0x500))]
-    assert vocabulary.encode(pa.array(texts)).to_lists().to_pylist() == list(map(library_ids, texts))
+    found = vocabulary.encode(pa.array(texts)).to_lists().to_pylist()
+    assert found == [library_ids(text) for text in texts]
 
 
 def test_very_long_words_and_texts_are_counted_whole(vocabulary, library_ids):
     random = Random(2)
-    texts = ["a" * 100_001, "".join(corpora.invent_words(random, 3000)), corpora.prose(random, 30_000)]
+    one_word = "".join(corpora.invent_words(random, 3000))
+    texts = ["a" * 100_001, one_word, corpora.prose(random, 30_000)]
     assert np.array_equal(vocabulary.count(pa.array(texts)), [len(library_ids(t)) for t in texts])
 
 

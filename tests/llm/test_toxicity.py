@@ -49,7 +49,8 @@ def test_odd_rows_are_scored_and_only_toxic_ones_removed(spark, model):
 @pytest.mark.parametrize("values", [[], corpora.AWKWARD_TEXTS])
 def test_without_a_toxic_example_nothing_is_rejected(spark, values):
     docs = corpora.unruly(spark, values)
-    labels = frame(spark, "doc_id bigint, toxic int", [(0, 0), (3, 0), (4, None), (None, 1), (99, 1)])
+    rows = [(0, 0), (3, 0), (4, None), (None, 1), (99, 1)]
+    labels = frame(spark, "doc_id bigint, toxic int", rows)
     assert ToxicityModel.fit(docs, labels).remove_toxic(docs).count() == docs.count()
 
 
