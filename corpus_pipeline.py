@@ -6,15 +6,18 @@ source tables. All but the last return the columns that they were given, with ro
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.llm.corpus import read_benchmark, read_documents, read_labels
 from tablewright.llm.decontamination import remove_contaminated
 from tablewright.llm.jobs import MIX, SHARDS
 from tablewright.llm.mixing import Mix
-from tablewright.llm.sharding import assign_shards
+from tablewright.llm.sharding import assign_shards, write_shards
 from tablewright.llm.similarity.join import JaccardJoin
 from tablewright.llm.toxicity.classifier import ToxicityModel
+from tablewright.session import build_session
 from tablewright.workspace import release_shuffles, stage
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = stage(apply(spark, docs, sf_dir))
         release_shuffles(spark)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder, which gets one subfolder per shard")
+    options = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), options.data_dir), options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
