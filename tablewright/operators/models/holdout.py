@@ -20,7 +20,7 @@ from tablewright.workspace import small_table
 
 @dataclass(frozen=True)
 class Holdout:
-    """Named ``models`` of ``target``, the ``used`` rows of all sets, and the sets' whole ``sizes``."""
+    """Named ``models`` of ``target``, the ``used`` rows of all sets, and the sets' ``sizes``."""
 
     models: Mapping[str, LinearModel]
     target: str
@@ -46,7 +46,8 @@ class Holdout:
         measured = self.predictions.groupBy("model", SPLIT).agg(*errors).collect()
         found = {(row.model, row[SPLIT]): row.asDict() for row in measured}
         rows = [
-            {"model": model, SPLIT: split, "split_rows": size, "n": 0} | found.get((model, split), {})
+            {"model": model, SPLIT: split, "split_rows": size, "n": 0}
+            | found.get((model, split), {})
             for model in self.models
             for split, size in self.sizes.items()
         ]

@@ -4,7 +4,7 @@ The features are prepared once, from the training rows alone, and the models are
 side on the same cached vectors. A model that fails is logged and listed, and the others go on.
 
 Every level of every category is a feature, and more than ``max_levels`` of them are an error. The
-scores follow from the rows, the seed and ``rows_per_task``, not from the input's layout or the cores.
+scores follow from the rows, the seed and ``rows_per_task``, not from the layout or the machine.
 """
 
 from __future__ import annotations

@@ -50,14 +50,16 @@ def clean_csv(
     cleaned = drop_sparse(raw, Thresholds(column_share, row_share), fill=before.fill)
     complete = drop_incomplete(cleaned)
     if output_dir:
-        charts = {"boxes": box_stats(complete), "histograms": histograms(complete, bins=HISTOGRAM_BINS)}
+        bins = histograms(complete, bins=HISTOGRAM_BINS)
+        charts = {"boxes": box_stats(complete), "histograms": bins}
         deliver(output_dir, before=before, cleaned=cleaned, complete_cases=complete, **charts)
     steps = [
         partial(_profile, "raw", raw, before.fill),
         lambda: _profile("cleaned", cleaned, Fill.of(cleaned)),
         lambda: _profile("complete", complete, Fill.of(complete)),
     ]
-    return small_table(spark, [row for rows in concurrently(spark, steps) for row in rows], _PROFILE)
+    rows = [row for profile in concurrently(spark, steps) for row in profile]
+    return small_table(spark, rows, _PROFILE)
 
 
 def _profile(name: str, table: DataFrame, fill: Fill) -> list[Figures]:

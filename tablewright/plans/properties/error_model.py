@@ -48,7 +48,7 @@ class ErrorModels(NamedTuple):
         return cls(prepared, scaler, Holdout(models, ERROR, used, aged.sizes))
 
     def best(self) -> ParcelScorer:
-        """The model with the lower error on validate. The first wins unless it is clearly beaten."""
+        """The model with the lower error on validate, and the first if there is no such one."""
         (first, one), (second, other) = self.holdout.models.items()
         scores = self.holdout.scores().where(F.col(SPLIT) == "validate").dropna(subset="rmse_model")
         errors = dict(scores.select("model", "rmse_model").collect())
@@ -87,9 +87,10 @@ class ParcelScorer(Stage, Model):
             is_complete &= number(name).isNotNull()
         for name, (lower, upper) in value(self.fences).items():
             is_inside &= (number(name) > double(lower)) & (number(name) < double(upper))
+        status = F.when(~is_complete, "incomplete").when(is_inside, "ok")
         checked = rename_columns(dataset, SHORT_NAMES).withColumns(
             {
-                "status": F.when(~is_complete, "incomplete").when(is_inside, "ok").otherwise("outlier"),
+                "status": status.otherwise("outlier"),
                 "year_missing": year.isNull(),
                 "year_built": F.coalesce(year, double(value(self.medianYear))),
             }
@@ -99,7 +100,8 @@ class ParcelScorer(Stage, Model):
         line = LinearModel(inputCols=features, offset=value(self.offset), slopes=value(self.slopes))
         predicted = F.when(F.col("status") != "incomplete", line.prediction)
         outcome = named(selector=F.lit(value(self.selector)), predicted_logerror=predicted)
-        return scaler.transform(_with_age(checked)).select(PARCEL, "status", "year_missing", *outcome)
+        scaled = scaler.transform(_with_age(checked))
+        return scaled.select(PARCEL, "status", "year_missing", *outcome)
 
 
 @job

@@ -42,7 +42,7 @@ _ROW_ID = "_row_id"
 
 
 class PreparedProperties(NamedTuple):
-    """The three sets of ``measures``, what was learned for them, and how to ``widen`` their rows."""
+    """The three sets of ``measures``, what was learned for them, and how to ``widen`` the rows."""
 
     measures: Splits
     fences: Sequence[Fences]

@@ -150,7 +150,7 @@ def pin(df: DataFrame) -> DataFrame:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished jobs now rather than at its periodic clean-up."""
+    """Let Spark free the shuffle files of finished jobs now, not at its next periodic clean-up."""
     spark._jvm.System.gc()
 
 

@@ -83,6 +83,7 @@ def test_every_level_is_encoded_sparsely_and_too_many_are_an_error(spark):
     table = frame(spark, "kind string", [(text,) for text in ["", *map(str, range(999)), None]])
     vectorizer = Vectorizer(inputCols=["kind"])
     vectors = [row.features for row in vectorizer.fit(table).transform(table).collect()]
-    assert sorted(vector.indices.tolist() for vector in vectors) == [[], *([n] for n in range(1000))]
+    places = sorted(vector.indices.tolist() for vector in vectors)
+    assert places == [[], *([place] for place in range(1000))]
     with pytest.raises(ValueError, match="over 999 levels"):
         Vectorizer(inputCols=["kind"], maxLevels=999).fit(table)

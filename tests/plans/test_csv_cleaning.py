@@ -34,7 +34,9 @@ def test_a_file_is_profiled_and_cleaned_as_pandas_would(spark, odd_dir, tmp_path
     assert len(outputs.table("before/nulls_by_row")) == len(raw)
 
 
-@pytest.mark.parametrize(("content", "kind", "n_rows"), [("a,b\n", "number", 0), ("a,b\nx,y\n", "text", 1)])
+@pytest.mark.parametrize(
+    ("content", "kind", "n_rows"), [("a,b\n", "number", 0), ("a,b\nx,y\n", "text", 1)]
+)
 def test_a_file_may_lack_rows_or_numbers(spark, tmp_path, outputs, content, kind, n_rows):
     (tmp_path / "given.csv").write_text(content)
     result = clean_csv(spark, str(tmp_path / "given.csv"), output_dir=outputs.folder)

@@ -32,10 +32,12 @@ def judged(prepared):
     train, remaining = used[used.split == "train"], list(CANDIDATES)
     strongest = train[CANDIDATES].corrwith(train.logerror).abs().nlargest(3).index
     while len(remaining) > 3:
-        del remaining[np.abs(brute_force.least_squares(train[remaining], train.logerror)[1]).argmin()]
+        _, slopes = brute_force.least_squares(train[remaining], train.logerror)
+        del remaining[np.abs(slopes).argmin()]
 
     rows = []
-    for name, picks in {"kbest": [c for c in CANDIDATES if c in strongest], "rfe": remaining}.items():
+    selections = {"kbest": [name for name in CANDIDATES if name in strongest], "rfe": remaining}
+    for name, picks in selections.items():
         intercept, slopes = brute_force.least_squares(train[picks], train.logerror)
         for split, own in used.groupby("split"):
             figures = brute_force.holdout_figures(own.logerror, intercept + own[picks] @ slopes)
@@ -50,12 +52,13 @@ def test_both_selections_are_fitted_on_train_and_judged_on_every_set(
     result = error_model.property_scale_select_evaluate(spark, odd_dir, output_dir=outputs.folder)
     assert_rows(result, judged, 1e-6)
     assert len(outputs.splits()) == len(prepared)
-    assert outputs.table("splits/train")[CANDIDATES].agg(["min", "max"]).T.values.tolist() == [[0, 1]] * 7
+    train = outputs.table("splits/train")[CANDIDATES]
+    assert (set(train.min()), set(train.max())) == ({0}, {1})
     sse = (outputs.table("holdout/predictions").residual ** 2).sum()
     assert outputs.table("holdout/errors").sse.sum() == pytest.approx(sse)
 
 
-def test_parcels_are_scored_by_the_saved_winner(spark, odd_dir, prepared, judged, outputs, tmp_path):
+def test_the_saved_winner_scores_parcels(spark, odd_dir, prepared, judged, outputs, tmp_path):
     on_validate = (row for row in judged if row[1] == "validate")
     name, _, picks, slopes, intercept, *_ = min(on_validate, key=lambda row: row[7])
     parcels = read_pandas(odd_dir, PROPERTIES).rename(columns=SHORT_NAMES)
@@ -77,8 +80,9 @@ def test_parcels_are_scored_by_the_saved_winner(spark, odd_dir, prepared, judged
     scored = error_model.property_score_parcels(spark, odd_dir, output_dir=outputs.folder)
     assert_rows(scored, expected, 1e-6)
 
-    spark.read.parquet(f"{odd_dir}/{PROPERTIES}.parquet").write.parquet(f"{tmp_path}/{PROPERTIES}.parquet")
-    assert_rows(error_model.property_score_parcels(spark, str(tmp_path), outputs.path("model")), scored)
+    only_properties = odd_tables.write(tmp_path, {PROPERTIES: odd_tables.build()[PROPERTIES]})
+    again = error_model.property_score_parcels(spark, only_properties, outputs.path("model"))
+    assert_rows(again, scored)
 
 
 def test_three_spending_models_are_fitted_on_train(spark, odd_dir, outputs):
@@ -95,7 +99,8 @@ def test_three_spending_models_are_fitted_on_train(spark, odd_dir, outputs):
     expected = []
     for name, extra in extras.items():
         features = used[PLAIN].join(extra)
-        intercept, slopes = brute_force.least_squares(features[is_train], used.spending_score[is_train])
+        target = used.spending_score[is_train]
+        intercept, slopes = brute_force.least_squares(features[is_train], target)
         for split, own in used.assign(predicted=intercept + features @ slopes).groupby("split"):
             figures = brute_force.holdout_figures(own.spending_score, own.predicted)
             size = int((customers.split == split).sum())
@@ -106,7 +111,8 @@ def test_three_spending_models_are_fitted_on_train(spark, odd_dir, outputs):
 
 def test_without_rows_to_learn_from_only_counts_and_flags_are_given(spark, tmp_path):
     data_dir = odd_tables.write(tmp_path, odd_tables.build() | {TRANSACTIONS: [], CUSTOMERS: []})
-    evaluation = error_model.property_scale_select_evaluate(spark, data_dir).drop("selector", "split")
+    evaluation = error_model.property_scale_select_evaluate(spark, data_dir)
+    evaluation = evaluation.drop("selector", "split")
     assert_rows(evaluation, [(None, None, None, 0, 0, None, None, None, None)] * 6)
     scored = error_model.property_score_parcels(spark, data_dir).drop("parcelid", "year_missing")
     assert_rows(scored.distinct(), [("incomplete", "kbest", None), ("outlier", "kbest", None)])
