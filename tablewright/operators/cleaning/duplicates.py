@@ -66,7 +66,7 @@ def identify_rows(df: DataFrame, name: str = "row_id", by: Names | None = None)
 
 
 def _is_negative_zero(value: Column) -> Column:
-    return value.eqNullSafe(0) & (F.atan2(value, -1.0) < 0)
+    return value.eqNullSafe(0) & (F.pow(value, -1) < 0)
 
 
 def _blocks_of_copies(counted: DataFrame) -> DataFrame:
