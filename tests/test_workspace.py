@@ -19,6 +19,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark, cut_lineage):
     assert files_below_shared_root(spark) - before
 
 
+def test_only_a_staged_table_can_be_discarded(spark):
+    before, staged = files_below_shared_root(spark), workspace.stage(spark.range(5))
+    with pytest.raises(KeyError):
+        workspace.discard(spark.read.parquet(*staged.inputFiles()))
+    workspace.discard(staged)
+    assert not files_below_shared_root(spark) - before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
