@@ -18,7 +18,7 @@ from tablewright.llm.sharding import assign_shards, write_shards
 from tablewright.llm.similarity.join import JaccardJoin
 from tablewright.llm.toxicity.classifier import ToxicityModel
 from tablewright.session import build_session
-from tablewright.workspace import release_shuffles, stage
+from tablewright.workspace import discard, release_shuffles, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +57,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    docs, superseded = read_documents(spark, sf_dir), []
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
+        discard(*superseded)
         release_shuffles(spark)
+        superseded = [docs]
     return docs
 
 
