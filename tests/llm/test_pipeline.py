@@ -18,7 +18,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus_dir, monke
 
     def record(result):
         results.append(stage(result))
-        return results[-1]
+        return stage(results[-1])
 
     monkeypatch.setattr(corpus_pipeline, "read_documents", lambda *arguments: docs)
     monkeypatch.setattr(corpus_pipeline, "stage", record)
