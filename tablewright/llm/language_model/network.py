@@ -19,8 +19,8 @@ from tablewright.llm.ragged import Ragged, offsets_of, ranges
 
 Weights = dict[str, np.ndarray]
 
-# Scores are clipped to this size, so that their exponentials stay finite in single precision.
-_LARGEST_SCORE = 30.0
+# Within this factor of 1, a sum of exponentials is safe in single precision.
+_SAFE_ODDS = 1e15
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,7 @@ class Network:
     def with_parameters(self, parameters: np.ndarray) -> Network:
         return Network(self.shape, self.symbols, parameters)
 
-    def score(self, texts: Ragged, batch_size: int = 64) -> np.ndarray:
+    def score(self, texts: Ragged, batch_size: int = 128) -> np.ndarray:
         """The natural log-probability of each text, its end included."""
         windows, offsets = Windows.cut(texts, self.boundary, self.shape)
         batches = map(self.log_probabilities, windows.batches(batch_size))
@@ -147,7 +147,8 @@ class Network:
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """For each target; 0 past the end of a text."""
         state, targets = self._forward(windows), windows.targets
-        of_class = np.log(state.odds.ravel()[state.wanted] / state.total_odds)
+        chances = state.odds.ravel()[state.wanted] / state.total_odds
+        of_class = np.log(chances + np.finfo(chances.dtype).tiny)
         return (of_class.reshape(targets.shape) + self.symbols.log_share[targets]) * (targets >= 0)
 
     def trained(self, batches: Iterable[Windows], rate: float) -> tuple[Network, int]:
@@ -207,18 +208,20 @@ class Network:
         current = _as_rows(embedded[:, self.shape.overlap :])
         queries = _times(current, weights["query"]).reshape(len(rows), -1, self.shape.width)
 
-        attention = _exponentiate(queries @ _transposed(embedded))
-        attention *= np.exp(weights["by_distance"])[self._distance] * (self._distance >= 0)
-        attention *= 1 / _row_sums(attention)
+        scores = queries @ _transposed(embedded)
+        scores += np.where(self._distance >= 0, weights["by_distance"][self._distance], -np.inf)
+        attention, total = _odds(scores)
+        attention *= 1 / total
         context = attention @ embedded
 
         hidden = _times(current, weights["from_current"])
         hidden += _times(_as_rows(context), weights["from_context"])
-        hidden += weights["hidden_bias"]
-        np.maximum(hidden, 0, out=hidden)
+        by_window = hidden.reshape(len(rows), -1)
+        by_window += np.tile(weights["hidden_bias"], self.shape.stride)
+        np.maximum(by_window, np.zeros_like(by_window[0]), out=by_window)
         hidden[:, -1] = 1
-        odds = _times(hidden, weights["output"])
-        total = _row_sums(_exponentiate(odds)).ravel()
+        odds, total = _odds(_times(hidden, weights["output"]))
+        total = total.ravel()
         wanted = self.symbols.word_class[windows.targets.ravel()]
         wanted += np.arange(0, odds.size, self.shape.classes)
         return _Activations(
@@ -246,8 +249,13 @@ def _layout(shape: Shape) -> dict[str, tuple[int, ...]]:
     }
 
 
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+def _odds(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators and denominators of a softmax. Scores are shifted only if they need it."""
+    with np.errstate(over="ignore"):
+        totals = _row_sums(odds := np.exp(scores))
+    if not 1 / _SAFE_ODDS < totals.min() <= totals.max() < _SAFE_ODDS:
+        totals = _row_sums(odds := np.exp(scores - scores.max(axis=-1, keepdims=True)))
+    return odds, totals
 
 
 def _as_rows(array: np.ndarray) -> np.ndarray:

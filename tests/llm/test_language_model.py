@@ -44,7 +44,9 @@ def test_the_gradient_matches_finite_differences(network):
     assert network.gradient(windows) == pytest.approx(slopes, abs=1e-7)
 
 
-def test_the_chances_of_all_next_symbols_add_up_to_one(network):
+@pytest.mark.parametrize("scale", [1, 30])
+def test_the_chances_of_all_next_symbols_add_up_to_one(network, scale):
+    network = network.with_parameters(scale * network.parameters.astype(np.float32))
     inputs = np.tile([8, 0, 3, 2, 7, 1, 4], (N_SYMBOLS, 1))
     targets = np.repeat(np.arange(N_SYMBOLS)[:, None], SHAPE.stride, axis=1)
     chances = np.exp(network.log_probabilities(Windows(inputs, targets)))
