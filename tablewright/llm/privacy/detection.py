@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import compress, pairwise
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from tablewright.llm.privacy.names import GIVEN_NAMES, TITLES
+from tablewright.llm.ragged import offsets_of
 
 GIVEN_NAME, SURNAME = "given_name", "surname"
 
@@ -40,7 +44,7 @@ _PATTERNS = [
 _MENTION = regex.compile("|".join(_PATTERNS))
 _NAME_ALONE = regex.compile(rf"\b{_NAME}\b")
 
-# Every text with a mention matches this, which RE2 checks far faster than the patterns run.
+# No mention spans lines, and each line with one matches this, which RE2 checks far faster.
 CLUE = (
     rf"[\p{{Nd}}@]|{_HEX}:{_HEX}:|{_SECRET_LABEL}|{_SECRET_PREFIX}"
     rf"|(?:{_GIVEN}|(?:{_TITLE})\.?) \p{{Lu}}"
@@ -58,9 +62,23 @@ class Mention(NamedTuple):
     value: str
 
 
-def find_mentions(text: str) -> list[Mention]:
-    """In order. A name that the text has introduced is also found where it stands alone."""
-    spans = list(_matches(text))
+def mentions_per_text(texts: pa.Array) -> list[list[Mention]]:
+    """:func:`find_mentions` for many texts, searching only the lines that hold a clue."""
+    found = [[] for _ in range(len(texts))]
+    places = pc.indices_nonzero(pc.match_substring_regex(texts, CLUE))
+    split = pc.split_pattern(texts.take(places), "\n")
+    lines, firsts = split.flatten(), split.offsets.to_numpy()
+    has_clue = pc.match_substring_regex(lines, CLUE).to_numpy(zero_copy_only=False)
+    starts = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
+    for place, first, end in zip(places.to_pylist(), firsts, firsts[1:]):
+        bounds = pairwise((starts[first : end + 1] - starts[first]).tolist())
+        found[place] = find_mentions(texts[place].as_py(), compress(bounds, has_clue[first:end]))
+    return found
+
+
+def find_mentions(text: str, stretches: Iterable[tuple[int, int]] | None = None) -> list[Mention]:
+    """In order. A name that the stretches introduce is found wherever it stands alone."""
+    spans = [span for bounds in stretches or [(0, len(text))] for span in _matches(text, *bounds)]
     names = {text[start:end]: kind for start, end, kind in spans if kind in (GIVEN_NAME, SURNAME)}
     if names:
         gaps = zip([0, *(span[1] for span in spans)], [*(span[0] for span in spans), len(text)])
@@ -82,8 +100,8 @@ def in_format_of(written: str, kind: str, value: str) -> str:
     return "".join([*result, *characters])
 
 
-def _matches(text: str) -> Iterator[tuple[int, int, str]]:
-    for match in _MENTION.finditer(text):
+def _matches(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    for match in _MENTION.finditer(text, start, end):
         spans = ((*span, kind) for kind in _MENTION.groupindex for span in match.spans(kind))
         yield from sorted(spans)
 

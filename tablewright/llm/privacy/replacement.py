@@ -5,16 +5,15 @@ from __future__ import annotations
 from functools import reduce
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tablewright.llm.privacy.detection import CLUE, GIVEN_NAME, find_mentions, in_format_of
+from tablewright.llm.privacy.detection import GIVEN_NAME, in_format_of, mentions_per_text
 from tablewright.llm.privacy.surrogates import propose
 from tablewright.llm.rows import TEXT, unused_name, whole_text, with_fields
-from tablewright.llm.tasks import Fields, per_text
+from tablewright.llm.tasks import BATCH_BYTES, Fields, per_text
 from tablewright.operators.relational.joins import join_lookup
 from tablewright.workspace import stage
 
@@ -71,11 +70,10 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
 
 def _mentions() -> Column:
     def find(texts: pa.Array) -> Fields:
-        clued = pc.if_else(pc.match_substring_regex(texts, CLUE), texts, "").to_pylist()
-        return {"mentions": [find_mentions(text) if text else [] for text in clued]}
+        return {"mentions": mentions_per_text(texts)}
 
     schema = "mentions array<struct<start: int, end: int, kind: string, value: string>>"
-    return per_text(find, schema, whole_text())["mentions"]
+    return per_text(find, schema, whole_text(), BATCH_BYTES)["mentions"]
 
 
 def _derived_key(affected: DataFrame) -> bytes:

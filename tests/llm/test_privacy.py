@@ -11,7 +11,7 @@ import pytest
 import regex
 
 from tablewright.llm import jobs
-from tablewright.llm.privacy.detection import CLUE, find_mentions
+from tablewright.llm.privacy.detection import CLUE, find_mentions, mentions_per_text
 from tablewright.llm.privacy.names import GIVEN_NAMES
 from tablewright.llm.privacy.replacement import assign_surrogates, replace_personal_data
 from tablewright.llm.privacy.surrogates import propose
@@ -58,6 +58,13 @@ def test_mentions_are_found_and_never_without_a_clue(text):
     assert pc.match_substring_regex(pa.array([text]), CLUE)[0].as_py()
 
 
+def test_skipping_lines_without_a_clue_loses_no_mention():
+    lines = [*MENTIONS, *corpora.AWKWARD_TEXTS[1:], "Vornak alone"]
+    texts = ["\n".join(Random(n_lines).sample(lines, n_lines)) for n_lines in range(len(lines) + 1)]
+    assert mentions_per_text(pa.array(texts)) == [find_mentions(text) for text in texts]
+    assert mentions_per_text(pa.array(["nothing"])) == [[]]
+
+
 @pytest.mark.parametrize("unit", ["Abcdef", "a.", "a-", "1", "1 ", "a:", "Dr ", "@a"])
 def test_long_near_misses_do_not_stall_the_search(unit):
     started = time.process_time()
