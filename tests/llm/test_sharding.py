@@ -44,7 +44,7 @@ def test_a_dominant_text_is_divided_alike_in_any_layout(full_shuffles, spark):
 
 def test_odd_rows_get_a_slot_each(spark):
     docs = corpora.unruly(spark, [*corpora.AWKWARD_TEXTS, "long " * 200_000])
-    odd = F.lit([NAN, -1e300, 0.0])[F.col("doc_id") % 3]
+    odd = F.get(F.lit([NAN, -1e300, 0.0]), (F.col("doc_id") % 3).cast("int"))
     docs = docs.withColumns({"odd": odd, "blank": F.lit(None).cast("int")})
     sharded = assign_shards(docs, ["odd", "blank", "a.b", "doc_id"], n_shards=5)
     assert_balanced(to_pandas(sharded), 5)
