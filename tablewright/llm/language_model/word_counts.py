@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -54,7 +55,7 @@ class WordCounts:
 
     def look_up_frequent(self) -> Column:
         """A struct of a text's sums over its end and its frequent words, and its ``rare`` words."""
-        frequent = self.table.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+        frequent = self._frequent().toArrow()
         index = pd.Index(frequent["word"].to_numpy())
         logs, n_ends = np.log10(np.append(frequent["n"].to_numpy(), 0) + 1), self.n_texts
 
@@ -88,6 +89,14 @@ class WordCounts:
             )
         )
 
+    def _frequent(self) -> DataFrame:
+        """The highest classes of count that fit. A sorted limit would gather more in one task."""
+        grade = F.floor(4 * F.log2("n"))
+        sizes = sorted(self.table.groupBy(grade).count().collect(), reverse=True)
+        totals = accumulate(size for _, size in sizes)
+        too_low = (own for (own, _), total in zip(sizes, totals) if total > FREQUENT_WORDS)
+        return self.table.where(grade > next(too_low, -1))
+
 
 def _word_hashes(texts: pa.Array) -> Ragged:
     hashes = Words.split(texts, lower=True).hashes()
