@@ -2,7 +2,10 @@
 
 Of every window of words, the k-gram with the smallest hash is kept as a fingerprint. Texts that
 share a window therefore share a fingerprint inside it. Fingerprints are joined, and each hit is
-extended word by word to both sides, so exactly the shared windows are found.
+extended to the few windows around it, of which those that an item also has are kept.
+
+Both joins are with distinct values, so a stock phrase that many items and many documents use makes
+no pairs of them. Items are looked up last, and only for the windows that are really shared.
 
 Tasks first test their fingerprints against a bitmap of fixed size, which keeps nearly all of the
 corpus out of the join however large the benchmark is.
@@ -58,9 +61,11 @@ def find_contamination(
     and one with a null id hits words but is not listed.
     """
     keyed, key = with_row_key(docs)
-    counts, hits = _search(keyed, key, benchmark, settings)
+    counts, shared, item_windows = _search(keyed, key, benchmark, settings)
+    sources = _look_up(shared.select(key, "window").distinct(), item_windows, "window")
+    items = sources.groupBy(key).agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     n_hit = F.coalesce("n_hit", F.lit(0))
-    results = counts.join(hits, key, "left").select(
+    results = counts.join(_coverage(shared, key).join(items, key), key, "left").select(
         key,
         "n_words",
         *named(
@@ -78,38 +83,48 @@ def remove_contaminated(
 ) -> DataFrame:
     """The rows that share no window with the benchmark, unchanged."""
     keyed, key = with_row_key(docs)
-    _, hits = _search(keyed, key, benchmark, settings)
-    return attach(keyed, broadcast_if_small(stage(hits.select(key))), key, "left_anti")
+    _, shared, _ = _search(keyed, key, benchmark, settings)
+    contaminated = stage(shared.select(key).distinct())
+    return attach(keyed, broadcast_if_small(contaminated), key, "left_anti")
 
 
 def _search(
     docs: DataFrame, key: str, benchmark: DataFrame, settings: Winnowing
-) -> tuple[DataFrame, DataFrame]:
-    """Every document's number of words, and the hits of those that have any."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's number of words, each place of a shared window, and each item's windows."""
     items = with_fields(benchmark.select("item_id", TEXT), _item_seeds(settings))
     tests = stage(items.select(F.col("item_id").cast("string"), F.inline("seeds")))
     scanned = with_fields(spread(docs.select(key, TEXT)), _document_seeds(tests, settings))
     seeded = stage(scanned.drop(TEXT))
 
-    theirs = tests.drop("position").withColumnsRenamed({"before": "left", "after": "right"})
-    ours, on = seeded.select(key, F.inline("seeds")), ["fingerprint", "span"]
-    # A passage that very many documents quote is a hot key unless the items are broadcast.
-    small = broadcast_if_small(theirs)
-    pairs = join_lookup(ours, theirs, on) if small is theirs else ours.join(small, on)
-    gram_end = F.col("position") + F.least("span", F.lit(settings.gram_words))
-    start = F.col("position") - _agreeing("before", "left")
-    end = gram_end + _agreeing("after", "right")
-    stretches = pairs.select(key, "item_id", "span", *named(start=start, end=end))
-    hits = (
-        stretches.where(F.col("end") - F.col("start") >= F.col("span"))
-        .groupBy(key)
-        .agg(
-            _merged(F.array_sort(F.collect_set(F.struct("start", "end")))).alias("spans"),
-            F.array_sort(F.collect_set("item_id")).alias("items"),
-        )
-    )
+    seeds = seeded.select(key, F.inline("seeds"))
+    hits = _look_up(seeds, tests.select("fingerprint"), "fingerprint")
+    item_windows = _extended(tests, "item_id").select("window", "item_id")
+    shared = _look_up(_extended(hits, key), item_windows.select("window"), "window")
+    return seeded.select(key, "n_words"), stage(shared), item_windows
+
+
+def _look_up(ours: DataFrame, theirs: DataFrame, on: str) -> DataFrame:
+    """Join the distinct rows of the benchmark's side: broadcast if small, else with salted keys."""
+    distinct = stage(theirs.distinct())
+    small = broadcast_if_small(distinct)
+    return join_lookup(ours, distinct, on) if small is distinct else ours.join(small, on)
+
+
+def _extended(seeds: DataFrame, owner: str) -> DataFrame:
+    """Every ``window`` that holds a seed's gram, as a hash, with its ``start`` and ``end``."""
+    slack, lead = F.size("before"), F.col("lead")
+    around = [F.slice("before", 1, lead), F.slice("after", 1, slack - lead)]
+    window, start = F.xxhash64("fingerprint", "span", lead, *around), F.col("position") - lead
+    shifted = seeds.withColumn("lead", F.explode(F.sequence(F.lit(0), slack)))
+    return shifted.select(owner, *named(window=window, start=start, end=start + F.col("span")))
+
+
+def _coverage(shared: DataFrame, key: str) -> DataFrame:
+    """Per document, the ``spans`` that its shared windows cover and their ``n_hit`` words."""
+    windows = shared.groupBy(key).agg(F.collect_set(F.struct("start", "end")).alias("windows"))
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
-    return seeded.select(key, "n_words"), hits.withColumn("n_hit", n_hit)
+    return windows.select(key, _merged(F.col("windows")).alias("spans")).withColumn("n_hit", n_hit)
 
 
 def _item_seeds(settings: Winnowing) -> Column:
@@ -200,19 +215,17 @@ def _with_context(
     return {"n_words": words.lengths, "seeds": by_text}
 
 
-def _agreeing(ours: str, theirs: str) -> Column:
-    """How many leading words two arrays have in common."""
-    same = F.zip_with(ours, theirs, lambda one, other: one == other)
-    return F.array_position(F.array_append(same, False), False) - 1
-
-
 def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch made into one."""
+    """Sorted spans, with those that overlap or touch made into one.
+
+    With starts and ends sorted apart, a gap lies wherever the next start exceeds an end.
+    """
+    starts, ends = F.sort_array(spans.start), F.sort_array(spans.end)
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.element_at(merged, -1)
-        longer = F.struct(*named(start=last.start, end=F.greatest(last.end, span.end)))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.start <= last.end, extended).otherwise(F.array_append(merged, span))
+    def pair(start: Column, end: Column) -> Column:
+        return F.struct(*named(start=start, end=end))
 
-    return F.aggregate(spans, F.slice(spans, 1, 1), add)
+    between = F.zip_with(ends, F.slice(starts, 2, F.size(spans)), pair)
+    gaps = F.filter(between, lambda gap: gap.start < gap.end)
+    first, last = F.array_min(spans.start), F.array_max(spans.end)
+    return F.zip_with(F.array_prepend(gaps.end, first), F.array_append(gaps.start, last), pair)

@@ -4,6 +4,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.llm import jobs, sql
 from tablewright.llm.decontamination import (
@@ -84,3 +85,18 @@ def test_the_job_agrees_with_sql(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     overlap = jobs.benchmark_overlap(spark, data_dir)
     corpora.assert_agrees_with_sql(overlap, data_dir, sql.BENCHMARK_OVERLAP)
+
+
+def test_a_phrase_of_all_items_and_documents_makes_no_pairs_of_them(spark):
+    phrase = "which of the following statements about it is true"
+    numbers = spark.range(30_000, numPartitions=3)
+    items = numbers.selectExpr("id AS item_id", f"concat('q', id, ' {phrase} a', id) AS text")
+    opening = "concat(IF(id % 10000 = 7, 'q', 'd'), id)"
+    docs = numbers.selectExpr("id AS doc_id", f"concat({opening}, ' {phrase} of', id) AS text")
+    found = find_contamination(docs, items).where("contaminated")
+    expected = [(number, 10, [str(number)]) for number in (7, 10_007, 20_007)]
+    assert_rows(found.select("doc_id", "n_hit", "items"), expected)
+
+    instruction = F.concat(F.lit(f"Say {phrase}. "), "text")
+    instructed = (table.withColumn("text", instruction) for table in (docs, items))
+    assert remove_contaminated(*instructed).isEmpty()
