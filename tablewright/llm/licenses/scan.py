@@ -4,6 +4,9 @@ Sets A and B reach a coefficient of t only if they share ``t / (2 - t)`` of each
 differ by at most that factor. That bound prunes twice: a template is a candidate only if the whole
 document holds enough of it, and it is compared only with passages of a fitting size.
 
+A long template is sought in any stretch of words, whatever the layout. A short one must be a line,
+sentence or paragraph of its own, as a stretch could match it and leave out the licence's very name.
+
 Each row is decided by built-in functions alone, without a join or a shuffle of its own.
 """
 
@@ -19,7 +22,10 @@ from tablewright.llm.licenses.templates import Template, common_templates
 from tablewright.llm.rows import spread, whole_text, with_fields
 from tablewright.workspace import small_table
 
-_TEMPLATES = "array<struct<license: string, bigrams: array<string>>>"
+# From this many distinct bigrams on, a template counts as long.
+LONG_TEMPLATE = 20
+
+_TEMPLATES = "array<struct<license: string, bigrams: array<string>, length: int>>"
 
 # A paragraph ends at a line without words, which may still hold comment marks.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -27,24 +33,24 @@ _SENTENCE_BREAK = r"(?<=[.!?])\s"
 
 
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[Template] | None = None,
-    threshold: float = 0.8,
-    max_paragraphs: int = 6,
+    docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.8
 ) -> DataFrame:
     """Add the ``matches`` of each text, best first, and the ``license`` and ``dice`` of the best.
 
-    Passages are the whole text, its lines, its sentences and its runs of up to ``max_paragraphs``
-    paragraphs. Each counts for the template that it resembles most, and ties go to the first
-    identifier. Case and punctuation do not matter. A text without a match, such as a null or empty
-    one, has no ``matches`` and null for the other two.
+    Passages are the whole text, its lines, sentences and paragraphs, and the stretch closest to
+    each long template. Each counts for the template that it resembles most, and ties go to the
+    first identifier. Case and punctuation do not matter. A text without a match, such as a null or
+    empty one, has no ``matches`` and null for the other two.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and up to 1, not {threshold}")
     # The margin keeps rounding from pruning a pair that lies exactly on the threshold.
-    least_share = threshold / (2 - threshold) - 1e-9
+    least_share = threshold / (2 - threshold) * (1 - 1e-9)
     catalogue, vocabulary = _prepare(docs, common_templates() if templates is None else templates)
 
+    def is_known(pair: Column) -> Column:
+        return pair.isin(vocabulary)
+
     def candidates(known: Column) -> Column:
         def is_covered(template: Column) -> Column:
             shared = F.size(F.array_intersect(template.bigrams, known))
@@ -53,7 +59,11 @@ def scan_licenses(
         return F.filter(catalogue, is_covered)
 
     def matches(candidates: Column) -> Column:
-        sets = F.transform(_passages(max_paragraphs), lambda text: F.array_distinct(_bigrams(text)))
+        long = F.filter(candidates, lambda template: F.size(template.bigrams) >= LONG_TEMPLATE)
+        sets = F.concat(
+            F.transform(_passages(), lambda text: F.array_distinct(_bigrams(text))),
+            F.transform(long, lambda template: _closest_stretch(template, is_known, least_share)),
+        )
         nearest = F.transform(sets, lambda bigrams: _nearest(bigrams, candidates, least_share))
         found = F.sort_array(F.filter(nearest, lambda match: -match.distance >= threshold))
         return F.when(F.size(candidates) > 0, found).otherwise(F.array())
@@ -66,7 +76,7 @@ def scan_licenses(
         best, each = F.get(found, 0), F.transform(F.array_distinct(found.license), best_of)
         return F.struct(*named(license=best.license, dice=-best.distance, matches=each))
 
-    known = F.array_distinct(F.filter(_bigrams(whole_text()), lambda pair: pair.isin(vocabulary)))
+    known = F.array_distinct(F.filter(_bigrams(whole_text()), is_known))
     return with_fields(spread(docs), _let(_let(_let(known, candidates), matches), summary))
 
 
@@ -74,8 +84,9 @@ def _prepare(docs: DataFrame, templates: Sequence[Template]) -> tuple[Column, li
     """The templates' bigram sets as one literal, and all the bigrams that occur in them."""
     rows = (template._asdict() for template in templates)
     table = small_table(docs.sparkSession, rows, "license string, text string")
-    sets = table.select("license", F.array_distinct(_bigrams(F.col("text"))).alias("bigrams"))
-    listed = F.sort_array(F.collect_list(F.struct("license", "bigrams")))
+    pairs = _bigrams(F.col("text"))
+    sets = table.select("license", *named(bigrams=F.array_distinct(pairs), length=F.size(pairs)))
+    listed = F.sort_array(F.collect_list(F.struct("license", "bigrams", "length")))
     figures = [F.to_json(listed), F.array_distinct(F.flatten(listed.bigrams))]
     as_json, vocabulary = sets.where(F.size("bigrams") > 0).agg(*figures).first()
     return F.from_json(F.lit(as_json), _TEMPLATES), vocabulary
@@ -93,18 +104,64 @@ def _bigrams(text: Column) -> Column:
     return _let(F.regexp_extract_all(normal, F.lit(r"[\p{L}\p{N}]++"), 0), pair_up)
 
 
-def _passages(max_paragraphs: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def from_each(_: Column, index: Column) -> Column:
-            lengths = range(1, max_paragraphs + 1)
-            return F.array(*(F.array_join(F.slice(paragraphs, index + 1, n), " ") for n in lengths))
+def _passages() -> Column:
+    text = whole_text()
+    breaks = (r"\n", _SENTENCE_BREAK, rf"\n|{_SENTENCE_BREAK}", _PARAGRAPH_BREAK)
+    return F.array_distinct(F.concat(F.array(text), *(F.split(text, by) for by in breaks)))
 
-        return F.flatten(F.transform(paragraphs, from_each))
 
-    text = whole_text()
-    parts = (F.split(text, by) for by in (r"\n", _SENTENCE_BREAK, rf"\n|{_SENTENCE_BREAK}"))
-    paragraph_runs = _let(F.split(text, _PARAGRAPH_BREAK), runs)
-    return F.array_distinct(F.concat(F.array(text), *parts, paragraph_runs))
+def _closest_stretch(
+    template: Column, is_known: Callable[[Column], Column], least_share: float
+) -> Column:
+    """The bigram set of the stretch of fitting length that is most like a template, if any.
+
+    Taking in one more of the template's bigrams never lowers the coefficient, so a stretch need
+    only begin where a run of them begins, and only if enough of them follow within reach.
+    """
+    size = F.size(template.bigrams)
+    enough = F.ceil(least_share * size).cast("int")
+    reach = F.least(template.length / least_share, F.lit(2.0**30)).cast("int")
+
+    def mark(pair: Column) -> Column:
+        """A hash whose lowest bit tells whether the template has the bigram."""
+        is_shared = is_known(pair) & F.array_contains(template.bigrams, pair)
+        return F.shiftleft(F.xxhash64(pair), 1) + is_shared.cast("int")
+
+    def openings(places: Column) -> Column:
+        def opens(place: Column, index: Column) -> Column:
+            continues = F.get(places, index - 1).eqNullSafe(place - 1)
+            return ~continues & (F.get(places, index + enough - 1) < place + reach)
+
+        return F.filter(places, opens)
+
+    def best(marks: Column) -> Column:
+        def from_place(place: Column) -> Column:
+            prefix = _best_prefix(F.array_distinct(F.slice(marks, place, reach)), size)
+            return prefix.withField("place", place)
+
+        places = F.transform(marks, lambda mark, index: F.when(mark % 2 != 0, index + 1))
+        return F.array_max(F.transform(_let(F.array_compact(places), openings), from_place))
+
+    def stretch(pairs: Column) -> Column:
+        def cut(found: Column) -> Column:
+            return F.slice(F.array_distinct(F.slice(pairs, found.place, reach)), 1, found.size)
+
+        return _let(_let(F.transform(pairs, mark), best), cut)
+
+    return _let(_bigrams(whole_text()), stretch)
+
+
+def _best_prefix(marks: Column, template_size: Column) -> Column:
+    """The highest ``dice`` that the first few of some distinct marks reach, and their ``size``."""
+
+    def take(so_far: Column, mark: Column) -> Column:
+        size, shared = so_far.size + 1, so_far.shared + (mark % 2 != 0).cast("int")
+        own = F.struct(*named(dice=2 * shared / (size + template_size), size=size))
+        return F.struct(*named(size=size, shared=shared, best=F.greatest(so_far.best, own)))
+
+    zero = F.lit(0)
+    nothing = F.struct(*named(dice=F.lit(0.0), size=zero))
+    return F.aggregate(marks, F.struct(*named(size=zero, shared=zero, best=nothing)), take).best
 
 
 def _nearest(bigrams: Column, candidates: Column, least_share: float) -> Column:

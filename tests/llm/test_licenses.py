@@ -1,6 +1,6 @@
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 from tablewright.llm import jobs
@@ -63,3 +63,38 @@ def test_the_job_finds_the_notices_and_nothing_else(spark, sample_dir):
     rows = matches.merge(read_pandas(sample_dir, "documents"))
     assert rows.license.notna().any()
     assert (rows.license.notna() == rows.text.str.contains("Licens|rights reserved")).all()
+
+
+def test_a_long_licence_is_found_in_any_layout(spark):
+    filler = corpora.prose(Random(21), 400)
+    notice = templates.GNU_NOTICE.format(name="GNU General Public License", version="3")
+
+    def run_on(text):
+        return " ".join(re.findall(r"\w+", text))
+
+    cases = {
+        f"{filler} {run_on(templates.BSD_3_CLAUSE)} {filler}": ["BSD-3-Clause"],
+        "\n\n".join([filler, *textwrap.wrap(templates.MIT, 30), filler]): ["MIT"],
+        run_on(f"{filler * 50} {notice} {templates.ISC} {filler}"): ["GPL-3.0", "ISC"],
+        f" {filler} ".join(textwrap.wrap(run_on(templates.MIT), 200)): [],
+        f"{filler}\nSPDX-License-Identifier: Zlib": [],
+    }
+    scanned = scan_licenses(corpora.texts(spark, cases))
+    assert dict(scanned.select("text", "matches.license").collect()) == cases
+
+
+def test_the_closest_stretch_is_the_best_of_all_stretches(spark):
+    random = Random(22)
+    lexicon = [f"w{number}" for number in range(15)]
+    wording = random.choices(lexicon, k=40)
+    template, values, expected = " ".join(wording), [], []
+    for number in range(60):
+        changed = [word if random.random() > 0.1 else random.choice(lexicon) for word in wording]
+        words = [*random.choices(lexicon, k=number % 20), *changed, *random.choices(lexicon, k=15)]
+        stretches = (" ".join(words[a:b]) for a, b in combinations(range(len(words) + 1), 2))
+        best = max(dice(stretch, template) for stretch in stretches)
+        values.append(" ".join(words))
+        expected.append((number, best if best >= 0.8 else None))
+    assert 10 < sum(best is None for _, best in expected) < 50
+    scanned = scan_licenses(corpora.texts(spark, values), [Template("L", template)])
+    assert_rows(scanned.select("doc_id", "dice"), expected)
