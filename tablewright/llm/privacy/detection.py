@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tablewright.llm.privacy.names import GIVEN_NAMES, TITLES
+from tablewright.llm.privacy.names import GIVEN_NAMES, PARTICLES, STREET_TYPES, TITLES
 from tablewright.llm.ragged import offsets_of
 
 GIVEN_NAME, SURNAME = "given_name", "surname"
@@ -23,6 +23,11 @@ _SECRET_PREFIX = "(?:AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-)"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _TITLE = "|".join(TITLES.split())
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{Ll}\p{M}]++(?:['’-]?\p{Lu}[\p{Ll}\p{M}]++)*+"
+_STREET_TYPE = "|".join(STREET_TYPES.split())
+_PARTICLE = f"(?:(?:{'|'.join(PARTICLES)}) )?"
+_SURNAME = rf"(?:\p{{Lu}}\. ?){{0,2}}{_PARTICLE}(?P<surname>{_NAME})\b"
+# The first of two may be a given name that is in no list. It is replaced as a surname is.
+_SURNAMES = rf"{_SURNAME}(?: (?!(?:{_TITLE})\b|(?:{_GIVEN}) \p{{Lu}}){_SURNAME})?"
 
 # The group named after a kind is the part that is replaced. Earlier patterns win.
 _PATTERNS = [
@@ -38,8 +43,9 @@ _PATTERNS = [
     r"(?:\+\d{1,3}[ .-]?|(?<!\w))(?P<phone>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})\b",
     r"\+\d{1,3}[ .-](?P<phone>\(?\d(?:\)?[ .-]?\d){6,11})\b",
     r"\+\d{1,3}?(?P<phone>\d{7,10})\b",
-    rf"\b(?P<given_name>{_GIVEN})(?: (?P<given_name>{_GIVEN})| \p{{Lu}}\.)? (?P<surname>{_NAME})\b",
-    rf"\b(?:(?:{_TITLE})\.? ){{1,3}}+(?!(?:{_GIVEN}) \p{{Lu}})(?P<surname>{_NAME})\b",
+    rf"(?<![\w.,-])(?P<street>[0-9]{{1,5}}(?: {_NAME}){{1,3}}?) (?:{_STREET_TYPE})\b",
+    rf"\b(?P<given_name>{_GIVEN})(?: (?P<given_name>{_GIVEN}))? {_SURNAMES}",
+    rf"\b(?:(?:{_TITLE})\.? ){{1,3}}+(?!(?:{_GIVEN}) {_PARTICLE}\p{{Lu}}){_SURNAMES}",
 ]
 _MENTION = regex.compile("|".join(_PATTERNS))
 _NAME_ALONE = regex.compile(rf"\b{_NAME}\b")
@@ -47,7 +53,7 @@ _NAME_ALONE = regex.compile(rf"\b{_NAME}\b")
 # No mention spans lines, and each line with one matches this, which RE2 checks far faster.
 CLUE = (
     rf"[\p{{Nd}}@]|{_HEX}:{_HEX}:|{_SECRET_LABEL}|{_SECRET_PREFIX}"
-    rf"|(?:{_GIVEN}|(?:{_TITLE})\.?) \p{{Lu}}"
+    rf"|(?:{_GIVEN}|(?:{_TITLE})\.?) {_PARTICLE}\p{{Lu}}"
 )
 
 _NUMBERED_KINDS = ("card", "iban", "national_id", "phone")

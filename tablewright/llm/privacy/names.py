@@ -1,4 +1,4 @@
-"""What is known about personal names and about the letters of their scripts."""
+"""What is known about the names of people and streets, and about the letters of their scripts."""
 
 from __future__ import annotations
 
@@ -21,6 +21,12 @@ GIVEN_NAMES = {
 # Forms of address that announce a surname.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
 
+# Words that may stand before a surname. They identify nobody and are kept.
+PARTICLES = ("da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von")
+
+# Words that end a street address. They are kept too.
+STREET_TYPES = "Ave Avenue Blvd Boulevard Lane Rd Road St Street Terrace"
+
 # Surname endings that show gender, and are therefore kept.
 GENDERED_ENDINGS = "ová ova ska ski ая ев ева ий ин ина ов ова ας ης ος ου"
 

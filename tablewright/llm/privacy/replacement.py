@@ -25,9 +25,9 @@ _MOST_ATTEMPTS = 64
 def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """Rewrite each ``text``, and add ``n_replaced`` and the ``spans`` of the surrogates in it.
 
-    E-mail and IP addresses, phone, card, bank and national id numbers, secrets and people's names
-    are replaced. An entity gets the same surrogate wherever and however it is written. Surrogates
-    differ from each other, and but for given names also from every real value in the corpus.
+    E-mail, IP and street addresses, phone, card, bank and national id numbers, secrets and people's
+    names are replaced. An entity gets the same surrogate wherever and however it is written.
+    Surrogates differ from each other, and but for given names from every real value in the corpus.
 
     With the same secret ``key``, another corpus gets the same surrogates, but for collisions.
     Without a key, one is derived from the original texts. Texts without personal data, null and

@@ -43,7 +43,7 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind in ("ipv6", "secret") and set(value) <= set(string.hexdigits + ":"):
         digits = "0123456789" + ("ABCDEF" if value.isupper() else "abcdef")
         return "".join(c if c == ":" else random.choice(digits) for c in value + "0" * extra)
-    if kind in ("phone", "national_id"):
+    if kind in ("phone", "national_id", "street"):
         first = value[0] if value[0] in "01" else random.choice("2345678")
         return first + _lookalike(value[1:], random, extra)
     return _lookalike(value, random, extra)

@@ -34,6 +34,12 @@ MENTIONS = {
     'PASSWORD = "notarealone"': [("secret", "notarealone")],
     "ask Ms. O'Quill": [("surname", "O'Quill")],
     "Mr. Peter Vornak": [("given_name", "Peter"), ("surname", "Vornak")],
+    "Dr. Zelda Q. Vornak came": [("surname", "Zelda"), ("surname", "Vornak")],
+    "Prof. Z. Q. Vornak": [("surname", "Vornak")],
+    "Ms. Emma van der Quill": [("given_name", "Emma"), ("surname", "Quill")],
+    "Luis Vornak Quill": [("given_name", "Luis"), ("surname", "Vornak"), ("surname", "Quill")],
+    "Mr Vornak Mrs Quill": [("surname", "Vornak"), ("surname", "Quill")],
+    "at 42 Old Blorg Road, on the Main Road": [("street", "42 Old Blorg")],
     "version 1.2.3.4.5 of 2020-01-02 cost 3.14159265358979 at 10:30:15, Anna said": [],
 }
 
