@@ -9,7 +9,16 @@ from tablewright.workspace import stage
 from tests.llm import corpora
 
 
-def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus_dir, monkeypatch):
+def lose_executor(spark):
+    """Forget all shuffle outputs and cached blocks, as when their executor is gone."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
+def test_each_stage_acts_on_what_was_kept_and_survives_a_loss(spark, corpus_dir, monkeypatch):
     docs = read_documents(spark, corpus_dir)
     without_ids = docs.where("doc_id IN (60, 115)").withColumn("doc_id", F.lit(None).cast("bigint"))
     docs = docs.union(without_ids).union(docs.where("doc_id = 61"))
@@ -17,6 +26,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus_dir, monke
     results = [docs]
 
     def record(result):
+        rows = Counter(result.collect())
+        lose_executor(spark)
+        assert Counter(result.collect()) == rows
         results.append(stage(result))
         return stage(results[-1])
 
