@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.rows import whole_text
 from tablewright.llm.tasks import Fields, per_text
+from tablewright.llm.words import Words, shingle_sets
 
 LEVEL = 3
 CHUNK_BYTES = 1024
@@ -26,16 +28,23 @@ CHUNK_BYTES = 1024
 # Bytes, and the share of them that prose in Latin script roughly compresses to at this level.
 PROSE_RATIOS = {64: 1.0, 256: 0.72, 1024: 0.56, 4096: 0.47, 16384: 0.42, 65536: 0.39, 1048576: 0.36}
 
-# The prose curve counts as this many documents when a band is fitted.
+# The prose curve and the outer limits count as this many documents when a band is fitted.
 _PRIOR_DOCUMENTS = 20
 
+# Ratios are counted in this many steps per unit, so their histogram does not grow with the corpus.
+_STEPS = 4096
+
+# The standard deviation of a normal distribution, in median absolute deviations.
+_DEVIATION_PER_MAD = 1.4826
+
 
 def compressed_sizes() -> Column:
     """A struct of a text's ``n_bytes``, its ``compressed_bytes``, and the ``chunk_sizes``.
 
     The last chunk reaches back so as to be full. A text shorter than one chunk has none.
+    ``family`` is the smallest hash of three words in a row, which near copies mostly share.
     """
-    schema = "n_bytes bigint, compressed_bytes bigint, chunk_sizes array<int>"
+    schema = "n_bytes bigint, compressed_bytes bigint, chunk_sizes array<int>, family bigint"
     return per_text(_compress, schema, whole_text())
 
 
@@ -43,27 +52,46 @@ def compressed_sizes() -> Column:
 class CompressionBands:
     """Limits as multiples of the ratio that is typical of a length.
 
-    ``factors`` scales the prose curve per octave of length, so that it suits a corpus.
+    Per octave of length, ``factors`` scales the prose curve so that it suits a corpus, and
+    ``widths`` tells by what share a ratio may differ from that. No band reaches beyond ``lowest``
+    and ``highest``. Good prose may quote keys and numbers, which only ever raise its ratio, so the
+    upper limit leaves room for a share of ``most_noise`` that does not compress at all.
     """
 
     lowest: float = 0.65
     highest: float = 1.3
     most_odd_chunks: float = 0.25
     factors: Mapping[int, float] = field(default_factory=dict)
+    widths: Mapping[int, float] = field(default_factory=dict)
+    most_noise: float = 0.25
 
-    def fitted_to(self, measured: DataFrame) -> CompressionBands:
-        """Centre the bands on all documents of a table that has the :func:`compressed_sizes`.
+    def fitted_to(self, measured: DataFrame, deviations: float = 3.5) -> CompressionBands:
+        """Fit the bands to all documents of a table that has the :func:`compressed_sizes`.
 
-        Only documents within the present limits count, and equal sizes only once, so neither junk
-        nor a much copied text can pull a band away.
+        A band reaches so many ``deviations`` from the median, as estimated from the median absolute
+        deviation. The default is the usual limit for outliers (Iglewicz and Hoaglin, 1993).
+
+        Only documents within the outer limits count, and those of equal sizes and family only once,
+        so neither gross junk nor a much copied text can pull a band away.
         """
         n_bytes = F.col("n_bytes")
         ratio = F.try_divide("compressed_bytes", n_bytes)
-        sizes = measured.select(n_bytes, "compressed_bytes").distinct()
-        usual = sizes.where(F.isnull(self._fault(ratio, n_bytes)) & (n_bytes >= min(PROSE_RATIOS)))
-        total = F.sum((ratio / _prose_ratio(n_bytes)).cast("decimal(12, 9)")).cast("double")
-        factor = (total + _PRIOR_DOCUMENTS) / (F.count("*") + _PRIOR_DOCUMENTS)
-        return replace(self, factors=dict(usual.groupBy(_octave(n_bytes)).agg(factor).collect()))
+        # In a large corpus many unrelated texts have the same sizes, and all of them must count.
+        family = ["family"] if "family" in measured.columns else []
+        sizes = measured.select(n_bytes, "compressed_bytes", *family).distinct()
+        is_within = F.isnull(replace(self, widths={})._fault(ratio, n_bytes))
+        usual = sizes.where(is_within & (n_bytes >= min(PROSE_RATIOS)))
+        step = F.round(_STEPS * ratio / _prose_ratio(n_bytes))
+        cells = usual.groupBy(_octave(n_bytes), step).count().collect()
+        factors, widths = {}, {}
+        for octave in {cell[0] for cell in cells}:
+            steps, counts = np.array([cell[1:] for cell in cells if cell[0] == octave]).T
+            centre = _median(steps, counts)
+            deviation = _DEVIATION_PER_MAD * _median(abs(steps - centre), counts) / centre
+            trust = float(counts.sum() / (counts.sum() + _PRIOR_DOCUMENTS))
+            factors[octave] = trust * centre / _STEPS + (1 - trust)
+            widths[octave] = trust * deviations * deviation + (1 - trust) * self._widest
+        return replace(self, factors=factors, widths=widths)
 
     def judge(self, measured: DataFrame) -> DataFrame:
         """To a table with the :func:`compressed_sizes`, add ``ratio``, ``fault`` and ``in_band``.
@@ -82,14 +110,20 @@ class CompressionBands:
         judged = measured.withColumns({"ratio": ratio, "fault": fault})
         return judged.withColumn("in_band", F.isnull("fault"))
 
+    @property
+    def _widest(self) -> float:
+        return max(1 - self.lowest, self.highest - 1)
+
     def _fault(self, ratio: Column, n_bytes: Column) -> Column:
         """Null within the limits, and for a text so short that its ratio shows only the header."""
-        factors = F.array(*(F.lit(self.factors.get(octave, 1.0)) for octave in range(32)))
-        relative = ratio / (_prose_ratio(n_bytes) * factors[_octave(n_bytes)])
+        typical = _prose_ratio(n_bytes) * _by_octave(self.factors, 1.0, n_bytes)
+        width = _by_octave(self.widths, self._widest, n_bytes)
+        relative = ratio / typical
+        without_noise = F.least(ratio, (ratio - self.most_noise) / (1 - self.most_noise)) / typical
         return (
             F.when(n_bytes < min(PROSE_RATIOS), None)
-            .when(relative < self.lowest, "repetitive")
-            .when(relative > self.highest, "incompressible")
+            .when(relative < F.greatest(1 - width, F.lit(self.lowest)), "repetitive")
+            .when((relative > self.highest) | (without_noise > 1 + width), "incompressible")
         )
 
 
@@ -102,13 +136,23 @@ def _compress(texts: pa.Array) -> Fields:
         return [len(compress(text[start : start + CHUNK_BYTES])) for start in starts]
 
     encoded = texts.cast(pa.binary()).to_pylist()
+    sets = shingle_sets(Words.split(texts).hashes(), 3)
     return {
         "n_bytes": [len(text) for text in encoded],
         "compressed_bytes": [len(compress(text)) for text in encoded],
         "chunk_sizes": [chunk_sizes(text) for text in encoded],
+        "family": np.where(sets.lengths > 0, np.append(sets.values, 0)[sets.offsets[:-1]], 0),
     }
 
 
+def _median(values: np.ndarray, counts: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=counts, method="inverted_cdf"))
+
+
+def _by_octave(values: Mapping[int, float], default: float, n_bytes: Column) -> Column:
+    return F.array(*(F.lit(values.get(octave, default)) for octave in range(32)))[_octave(n_bytes)]
+
+
 def _octave(n_bytes: Column) -> Column:
     return F.length(F.bin(n_bytes)) - 1
 

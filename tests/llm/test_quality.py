@@ -77,3 +77,25 @@ def test_the_job_keeps_the_documents_that_are_labelled_good(spark, sample_dir):
     labelled = to_pandas(verdicts).merge(read_pandas(sample_dir, "labels"))
     assert not labelled.kept[labelled.base_failed].any()
     assert labelled.kept[~labelled.base_failed & (labelled.quality == 1)].all()
+
+
+def test_the_bands_reject_junk_that_passes_the_base_rule(spark, sample_dir):
+    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+    verdicts = to_pandas(jobs.quality_verdicts(spark, data_dir).where("NOT base_failed"))
+    labelled = verdicts.merge(read_pandas(data_dir, "labels"))
+    assert labelled.query("quality == 1").kept.all()
+    # The shorter the texts, the more the ratios of junk and of prose overlap.
+    assert labelled.query("quality == 0").kept.mean() < 0.5
+    assert labelled.query("quality == 0 and word_chars >= 2048").kept.mean() < 0.1
+
+
+def test_the_width_of_a_band_follows_the_spread_of_all_documents(spark):
+    def fault(sizes):
+        schema = "n_bytes bigint, compressed_bytes bigint, chunk_sizes array<int>, family bigint"
+        rows = [(1000, size, [], family) for family, size in enumerate([500, *sizes])]
+        measured = spark.createDataFrame(rows, schema)
+        judged = CompressionBands().fitted_to(measured).judge(measured)
+        return judged.where("family = 0").first().fault
+
+    assert fault([*range(520, 600)] * 10) is None
+    assert fault([*range(520, 600)] + [*range(555, 565)] * 72) == "repetitive"
