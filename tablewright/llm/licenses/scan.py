@@ -4,8 +4,8 @@ Sets A and B reach a coefficient of t only if they share ``t / (2 - t)`` of each
 differ by at most that factor. That bound prunes twice: a template is a candidate only if the whole
 document holds enough of it, and it is compared only with passages of a fitting size.
 
-A long template is sought in any stretch of words, whatever the layout. A short one must be a line,
-sentence or paragraph of its own, as a stretch could match it and leave out the licence's very name.
+A template is sought in any stretch of words, whatever the layout. A stretch could resemble a short
+one and yet leave out the licence's very name, so it must also hold all bigrams of that name.
 
 Each row is decided by built-in functions alone, without a join or a shuffle of its own.
 """
@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
-from tablewright.llm.licenses.templates import Template, common_templates
+from tablewright.llm.licenses.templates import MARKED_NAME, Template, common_templates
 from tablewright.llm.rows import spread, whole_text, with_fields
 from tablewright.workspace import small_table
 
-# From this many distinct bigrams on, a template counts as long.
+# From this many distinct bigrams on, a template's wording tells its licence even without the name.
 LONG_TEMPLATE = 20
 
-_TEMPLATES = "array<struct<license: string, bigrams: array<string>, length: int>>"
+_TEMPLATES = (
+    "array<struct<license: string, bigrams: array<string>, length: int, naming: array<string>>>"
+)
 
 # A paragraph ends at a line without words, which may still hold comment marks.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -38,9 +40,10 @@ def scan_licenses(
     """Add the ``matches`` of each text, best first, and the ``license`` and ``dice`` of the best.
 
     Passages are the whole text, its lines, sentences and paragraphs, and the stretch closest to
-    each long template. Each counts for the template that it resembles most, and ties go to the
-    first identifier. Case and punctuation do not matter. A text without a match, such as a null or
-    empty one, has no ``matches`` and null for the other two.
+    each template. Each counts for the template that it resembles most, and ties go to the first
+    identifier. A stretch counts for a short :class:`Template` only if it holds the licence's name.
+    Case and punctuation do not matter. A text without a match, such as a null or empty one, has no
+    ``matches`` and null for the other two.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and up to 1, not {threshold}")
@@ -58,13 +61,14 @@ def scan_licenses(
 
         return F.filter(catalogue, is_covered)
 
-    def matches(candidates: Column) -> Column:
-        long = F.filter(candidates, lambda template: F.size(template.bigrams) >= LONG_TEMPLATE)
-        sets = F.concat(
-            F.transform(_passages(), lambda text: F.array_distinct(_bigrams(text))),
-            F.transform(long, lambda template: _closest_stretch(template, is_known, least_share)),
+    def matches(known: Column, candidates: Column) -> Column:
+        passages = F.transform(_passages(), lambda text: F.array_distinct(_bigrams(text)))
+        sought = _named_in(known, candidates)
+        stretches = F.transform(sought, lambda one: _closest_stretch(one, is_known, least_share))
+        nearest = F.concat(
+            F.transform(passages, lambda s: _nearest(s, candidates, least_share)),
+            F.transform(stretches, lambda s: _nearest(s, _named_in(s, candidates), least_share)),
         )
-        nearest = F.transform(sets, lambda bigrams: _nearest(bigrams, candidates, least_share))
         found = F.sort_array(F.filter(nearest, lambda match: -match.distance >= threshold))
         return F.when(F.size(candidates) > 0, found).otherwise(F.array())
 
@@ -77,7 +81,8 @@ def scan_licenses(
         return F.struct(*named(license=best.license, dice=-best.distance, matches=each))
 
     known = F.array_distinct(F.filter(_bigrams(whole_text()), is_known))
-    return with_fields(spread(docs), _let(_let(_let(known, candidates), matches), summary))
+    found = _let(known, lambda known: _let(candidates(known), lambda some: matches(known, some)))
+    return with_fields(spread(docs), _let(found, summary))
 
 
 def _prepare(docs: DataFrame, templates: Sequence[Template]) -> tuple[Column, list[str]]:
@@ -85,23 +90,50 @@ def _prepare(docs: DataFrame, templates: Sequence[Template]) -> tuple[Column, li
     rows = (template._asdict() for template in templates)
     table = small_table(docs.sparkSession, rows, "license string, text string")
     pairs = _bigrams(F.col("text"))
-    sets = table.select("license", *named(bigrams=F.array_distinct(pairs), length=F.size(pairs)))
-    listed = F.sort_array(F.collect_list(F.struct("license", "bigrams", "length")))
+    parts = named(bigrams=F.array_distinct(pairs), length=F.size(pairs))
+    sets = table.select("*", *parts).withColumn("naming", _naming())
+    listed = F.sort_array(F.collect_list(F.struct("license", "bigrams", "length", "naming")))
     figures = [F.to_json(listed), F.array_distinct(F.flatten(listed.bigrams))]
     as_json, vocabulary = sets.where(F.size("bigrams") > 0).agg(*figures).first()
     return F.from_json(F.lit(as_json), _TEMPLATES), vocabulary
 
 
+def _naming() -> Column:
+    """The bigrams of a template that a stretch must hold; null if a short one names no licence."""
+    marked = F.nullif(F.regexp_extract("text", MARKED_NAME, 1), F.lit(""))
+    words = _words(F.coalesce(marked, "license"))
+    around = F.filter("bigrams", lambda pair: F.arrays_overlap(F.split(pair, " "), words))
+    return (
+        F.when(F.size("bigrams") >= LONG_TEMPLATE, F.array())
+        .when(F.isnotnull(marked) & (F.size(words) > 1), F.array_distinct(_bigrams(marked)))
+        .when(F.size(around) > 0, around)
+    )
+
+
+def _named_in(bigrams: Column, templates: Column) -> Column:
+    """The templates whose licence some bigrams name, and those that need no name."""
+
+    def is_named(template: Column) -> Column:
+        return F.forall(template.naming, lambda pair: F.array_contains(bigrams, pair))
+
+    return F.filter(templates, is_named)
+
+
+def _words(text: Column) -> Column:
+    """The words in lower case, with both spellings of "licence" made one."""
+    normal = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(normal, F.lit(r"[\p{L}\p{N}]++"), 0)
+
+
 def _bigrams(text: Column) -> Column:
-    """Neighbouring words in lower case, with both spellings of "licence" made one."""
+    """Each pair of neighbouring :func:`_words`."""
 
     def pair_up(words: Column) -> Column:
         n = F.greatest(F.size(words) - 1, F.lit(0))
         firsts, seconds = F.slice(words, 1, n), F.slice(words, 2, n)
         return F.zip_with(firsts, seconds, lambda one, other: F.concat(one, F.lit(" "), other))
 
-    normal = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return _let(F.regexp_extract_all(normal, F.lit(r"[\p{L}\p{N}]++"), 0), pair_up)
+    return _let(_words(text), pair_up)
 
 
 def _passages() -> Column:
@@ -115,17 +147,19 @@ def _closest_stretch(
 ) -> Column:
     """The bigram set of the stretch of fitting length that is most like a template, if any.
 
-    Taking in one more of the template's bigrams never lowers the coefficient, so a stretch need
-    only begin where a run of them begins, and only if enough of them follow within reach.
+    Only stretches with all of its ``naming`` count. Taking in one more of the template's bigrams
+    never lowers the coefficient, so a stretch need only begin where a run of them begins, and only
+    if enough of them follow within reach.
     """
     size = F.size(template.bigrams)
     enough = F.ceil(least_share * size).cast("int")
     reach = F.least(template.length / least_share, F.lit(2.0**30)).cast("int")
 
     def mark(pair: Column) -> Column:
-        """A hash whose lowest bit tells whether the template has the bigram."""
+        """A hash whose two lowest bits tell whether the template and its name have the bigram."""
         is_shared = is_known(pair) & F.array_contains(template.bigrams, pair)
-        return F.shiftleft(F.xxhash64(pair), 1) + is_shared.cast("int")
+        bits = F.when(~is_shared, 0).when(F.array_contains(template.naming, pair), 3).otherwise(1)
+        return F.shiftleft(F.xxhash64(pair), 2) + bits
 
     def openings(places: Column) -> Column:
         def opens(place: Column, index: Column) -> Column:
@@ -136,7 +170,7 @@ def _closest_stretch(
 
     def best(marks: Column) -> Column:
         def from_place(place: Column) -> Column:
-            prefix = _best_prefix(F.array_distinct(F.slice(marks, place, reach)), size)
+            prefix = _best_prefix(F.array_distinct(F.slice(marks, place, reach)), template)
             return prefix.withField("place", place)
 
         places = F.transform(marks, lambda mark, index: F.when(mark % 2 != 0, index + 1))
@@ -151,17 +185,23 @@ def _closest_stretch(
     return _let(_bigrams(whole_text()), stretch)
 
 
-def _best_prefix(marks: Column, template_size: Column) -> Column:
-    """The highest ``dice`` that the first few of some distinct marks reach, and their ``size``."""
+def _best_prefix(marks: Column, template: Column) -> Column:
+    """The highest ``dice`` that the first few of some distinct marks reach, and their ``size``.
+
+    They must include all marks of the licence's name. Failing that, both figures are 0.
+    """
 
     def take(so_far: Column, mark: Column) -> Column:
-        size, shared = so_far.size + 1, so_far.shared + (mark % 2 != 0).cast("int")
-        own = F.struct(*named(dice=2 * shared / (size + template_size), size=size))
-        return F.struct(*named(size=size, shared=shared, best=F.greatest(so_far.best, own)))
+        size, shared = so_far.size + 1, so_far.shared + F.getbit(mark, F.lit(0))
+        missing = so_far.missing - F.getbit(mark, F.lit(1))
+        own = F.struct(*named(dice=2 * shared / (size + F.size(template.bigrams)), size=size))
+        best = F.greatest(so_far.best, F.when(missing == 0, own))
+        return F.struct(*named(size=size, shared=shared, missing=missing, best=best))
 
     zero = F.lit(0)
     nothing = F.struct(*named(dice=F.lit(0.0), size=zero))
-    return F.aggregate(marks, F.struct(*named(size=zero, shared=zero, best=nothing)), take).best
+    start = named(size=zero, shared=zero, missing=F.size(template.naming), best=nothing)
+    return F.aggregate(marks, F.struct(*start), take).best
 
 
 def _nearest(bigrams: Column, candidates: Column, least_share: float) -> Column:

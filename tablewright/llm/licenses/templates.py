@@ -4,8 +4,16 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+MARKED_NAME = r"(?s)\[\[(.*?)\]\]"
+
 
 class Template(NamedTuple):
+    """A licence's identifier and one of its wordings.
+
+    In a short wording, ``[[`` and ``]]`` enclose the words that name the licence. Without them,
+    those are the words that it has in common with the identifier.
+    """
+
     license: str
     text: str
 
@@ -82,18 +90,18 @@ GNU_NOTICE = """This program is free software: you can redistribute it and/or mo
 terms of the {name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version."""
 
-UNLICENSE_NOTICE = "This is free and unencumbered software released into the public domain."
+UNLICENSE_NOTICE = "This is [[free and unencumbered software]] released into the public domain."
 
 # How one-line notices begin, and how they name the licences.
 _PHRASES = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 _NAMES = {
-    "Apache-2.0": "the Apache License, Version 2.0",
-    "BSD-2-Clause": "the BSD 2-Clause License",
-    "BSD-3-Clause": "the BSD 3-Clause License",
-    "CC0-1.0": "CC0 1.0",
-    "ISC": "the ISC License",
-    "MIT": "the MIT License",
-    "MPL-2.0": "the Mozilla Public License 2.0",
+    "Apache-2.0": "the [[Apache License, Version 2.0]]",
+    "BSD-2-Clause": "the [[BSD 2-Clause]] License",
+    "BSD-3-Clause": "the [[BSD 3-Clause]] License",
+    "CC0-1.0": "[[CC0 1.0]]",
+    "ISC": "the [[ISC License]]",
+    "MIT": "the [[MIT License]]",
+    "MPL-2.0": "the [[Mozilla Public License 2.0]]",
 }
 _GNU_LICENSES = (
     ("AGPL", "GNU Affero General Public License", "3"),
@@ -127,12 +135,12 @@ def common_templates() -> list[Template]:
     names = dict(_NAMES)
     for family, name, version in _GNU_LICENSES:
         identifier = f"{family}-{float(version)}"
-        names[identifier] = f"the {name}, version {version}"
+        names[identifier] = f"the [[{name}, version {version}]]"
         texts.append((identifier, GNU_NOTICE.format(name=name, version=version)))
     for terms, name in _COMMONS_LICENSES.items():
         identifier = f"CC-{terms}-4.0"
-        names[identifier] = f"CC {terms} 4.0"
-        in_full = f"a Creative Commons {name} 4.0 International License"
+        names[identifier] = f"[[CC {terms} 4.0]]"
+        in_full = f"a [[Creative Commons {name} 4.0]] International License"
         texts.append((identifier, f"{_PHRASES[-1]} {in_full}"))
     for identifier, name in names.items():
         texts += [(identifier, f"{phrase} {name}") for phrase in _PHRASES]

@@ -98,3 +98,41 @@ def test_the_closest_stretch_is_the_best_of_all_stretches(spark):
     assert 10 < sum(best is None for _, best in expected) < 50
     scanned = scan_licenses(corpora.texts(spark, values), [Template("L", template)])
     assert_rows(scanned.select("doc_id", "dice"), expected)
+
+
+def test_a_short_notice_is_found_within_a_sentence_but_not_without_its_name(spark):
+    # The notices, their authors and their owners are made up for the test.
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Photo by Jane Doe on Flickr, licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Copyright 2020 Acme, all rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "Code released under the ISC License, data released under CC0 1.0": ["CC0-1.0", "ISC"],
+        "As we said before, this work is licensed under the Zlib License.": [],
+        "As we said before, this work is licensed under CC BY 3.0.": [],
+        "Unlike the MIT License that so many others chose, this work is licensed under the law": [],
+    }
+    scanned = scan_licenses(corpora.texts(spark, cases))
+    assert dict(scanned.select("text", "matches.license").collect()) == cases
+
+
+def test_each_template_is_found_amid_other_words_as_its_own_licence_only(spark):
+    filler, known = corpora.prose(Random(23), 40), templates.common_templates()
+    values = [" ".join([filler, *re.findall(r"\w+", text), filler]) for _, text in known]
+    scanned = scan_licenses(corpora.texts(spark, values)).orderBy("doc_id")
+    assert [row.matches for row in scanned.collect()] == [[(name, 1.0)] for name, _ in known]
+
+
+def test_the_closest_short_stretch_is_the_best_of_all_that_hold_the_name(spark):
+    random, wording = Random(24), "a b c d e f g h i j"
+    lexicon, name, values, expected = wording.split(), set(pairwise("hij")), [], []
+    for number in range(100):
+        changed = [word if random.random() > 0.15 else random.choice(lexicon) for word in lexicon]
+        words = [*"uvwxyz", *random.choices(lexicon, k=3), *changed, *random.choices(lexicon, k=3)]
+        stretches = (words[a:b] for a, b in combinations(range(len(words) + 1), 2))
+        scores = (dice(" ".join(s), wording) for s in stretches if name <= set(pairwise(s)))
+        values.append(" ".join(words))
+        expected.append((number, max((score for score in scores if score >= 0.8), default=None)))
+    assert 20 < sum(best is None for _, best in expected) < 80
+    known = [Template("L", wording.replace("h i j", "[[h i j]]"))]
+    scanned = scan_licenses(corpora.texts(spark, values), known)
+    assert_rows(scanned.select("doc_id", "dice"), expected)
