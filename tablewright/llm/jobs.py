@@ -29,6 +29,9 @@ SHARDS = {"dimensions": ("lang", "source", "size"), "n_shards": 40}
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.tablewright.surrogates.secret"
 
+# The path of a Parquet table of given names, with the columns name, gender and script.
+GIVEN_NAMES_SETTING = "spark.tablewright.surrogates.givenNames"
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is, under models learned from six sevenths of the corpus."""
@@ -39,9 +42,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with its personal data replaced, under the session's key if it has one."""
+    """Each text with its personal data replaced, under the session's key and names, if any."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
-    return replace_personal_data(_texts(spark, data_dir), key.encode() if key else None)
+    path = spark.conf.get(GIVEN_NAMES_SETTING, None)
+    names = spark.read.parquet(path) if path else None
+    return replace_personal_data(_texts(spark, data_dir), key.encode() if key else None, names)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import compress, pairwise
+from itertools import chain, compress, groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tablewright.llm.privacy.names import GIVEN_NAMES, PARTICLES, STREET_TYPES, TITLES
+from tablewright.llm.privacy.names import PARTICLES, STREET_TYPES, TITLES, given_name_lists
 from tablewright.llm.ragged import offsets_of
 
 GIVEN_NAME, SURNAME = "given_name", "surname"
@@ -20,7 +20,8 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEX = "[0-9A-Fa-f]{1,4}"
 _SECRET_LABEL = "(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)"
 _SECRET_PREFIX = "(?:AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-)"
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
+# Stands for the given names in a pattern until they are known.
+_GIVEN = "<given names>"
 _TITLE = "|".join(TITLES.split())
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{Ll}\p{M}]++(?:['’-]?\p{Lu}[\p{Ll}\p{M}]++)*+"
 _STREET_TYPE = "|".join(STREET_TYPES.split())
@@ -47,15 +48,18 @@ _PATTERNS = [
     rf"\b(?P<given_name>{_GIVEN})(?: (?P<given_name>{_GIVEN}))? {_SURNAMES}",
     rf"\b(?:(?:{_TITLE})\.? ){{1,3}}+(?!(?:{_GIVEN}) {_PARTICLE}\p{{Lu}}){_SURNAMES}",
 ]
-_MENTION = regex.compile("|".join(_PATTERNS))
 _NAME_ALONE = regex.compile(rf"\b{_NAME}\b")
 
 # No mention spans lines, and each line with one matches this, which RE2 checks far faster.
-CLUE = (
+_CLUE = (
     rf"[\p{{Nd}}@]|{_HEX}:{_HEX}:|{_SECRET_LABEL}|{_SECRET_PREFIX}"
     rf"|(?:{_GIVEN}|(?:{_TITLE})\.?) {_PARTICLE}\p{{Lu}}"
 )
 
+# RE2 cannot hold a long list of names. Beyond this many, any word that may be a name is a clue.
+_MOST_NAMES_IN_CLUE = 500
+_ANY_NAME = r"[\p{Lu}\p{Lt}\p{Lo}]\S*"
+
 _NUMBERED_KINDS = ("card", "iban", "national_id", "phone")
 
 
@@ -68,23 +72,55 @@ class Mention(NamedTuple):
     value: str
 
 
-def mentions_per_text(texts: pa.Array) -> list[list[Mention]]:
+class Patterns(NamedTuple):
+    """What matches a ``mention``, and the ``clue`` that each line with one holds."""
+
+    mention: regex.Pattern
+    clue: str
+
+    @classmethod
+    def knowing(cls, name_lists: Iterable[list[str]]) -> Patterns:
+        names = sorted(set(chain.from_iterable(name_lists)))
+        given = _any_of(names)
+        clue = _CLUE.replace(_GIVEN, given if len(names) <= _MOST_NAMES_IN_CLUE else _ANY_NAME)
+        return cls(regex.compile("|".join(_PATTERNS).replace(_GIVEN, given)), clue)
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for sorted words that branches letter by letter, so many cost little more time."""
+    branches = [
+        regex.escape(first, literal_spaces=True) + _any_of([word[1:] for word in group])
+        for first, group in groupby(filter(None, words), lambda word: word[0])
+    ]
+    branches += [""] * ("" in words)
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
+_COMMON = Patterns.knowing(given_name_lists())
+CLUE = _COMMON.clue
+
+
+def mentions_per_text(texts: pa.Array, patterns: Patterns = _COMMON) -> list[list[Mention]]:
     """:func:`find_mentions` for many texts, searching only the lines that hold a clue."""
     found = [[] for _ in range(len(texts))]
-    places = pc.indices_nonzero(pc.match_substring_regex(texts, CLUE))
+    places = pc.indices_nonzero(pc.match_substring_regex(texts, patterns.clue))
     split = pc.split_pattern(texts.take(places), "\n")
     lines, firsts = split.flatten(), split.offsets.to_numpy()
-    has_clue = pc.match_substring_regex(lines, CLUE).to_numpy(zero_copy_only=False)
+    has_clue = pc.match_substring_regex(lines, patterns.clue).to_numpy(zero_copy_only=False)
     starts = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
     for place, first, end in zip(places.to_pylist(), firsts, firsts[1:]):
         bounds = pairwise((starts[first : end + 1] - starts[first]).tolist())
-        found[place] = find_mentions(texts[place].as_py(), compress(bounds, has_clue[first:end]))
+        stretches = compress(bounds, has_clue[first:end])
+        found[place] = find_mentions(texts[place].as_py(), stretches, patterns)
     return found
 
 
-def find_mentions(text: str, stretches: Iterable[tuple[int, int]] | None = None) -> list[Mention]:
+def find_mentions(
+    text: str, stretches: Iterable[tuple[int, int]] | None = None, patterns: Patterns = _COMMON
+) -> list[Mention]:
     """In order. A name that the stretches introduce is found wherever it stands alone."""
-    spans = [span for bounds in stretches or [(0, len(text))] for span in _matches(text, *bounds)]
+    stretches = stretches or [(0, len(text))]
+    spans = [span for bounds in stretches for span in _matches(patterns.mention, text, *bounds)]
     names = {text[start:end]: kind for start, end, kind in spans if kind in (GIVEN_NAME, SURNAME)}
     if names:
         gaps = zip([0, *(span[1] for span in spans)], [*(span[0] for span in spans), len(text)])
@@ -97,6 +133,8 @@ def in_format_of(written: str, kind: str, value: str) -> str:
     """A canonical value with the punctuation, the case and the digit script of a mention."""
     if kind == "secret" or kind == "ipv4":
         return value
+    if kind == GIVEN_NAME:
+        return value.title()
     characters, result = iter(value), []
     for model in written:
         new = model if kind in _NUMBERED_KINDS and not model.isalnum() else next(characters, "")
@@ -106,9 +144,11 @@ def in_format_of(written: str, kind: str, value: str) -> str:
     return "".join([*result, *characters])
 
 
-def _matches(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
-    for match in _MENTION.finditer(text, start, end):
-        spans = ((*span, kind) for kind in _MENTION.groupindex for span in match.spans(kind))
+def _matches(
+    mention: regex.Pattern, text: str, start: int, end: int
+) -> Iterator[tuple[int, int, str]]:
+    for match in mention.finditer(text, start, end):
+        spans = ((*span, kind) for kind in mention.groupindex for span in match.spans(kind))
         yield from sorted(spans)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 # Common given names. The names of one list share a script and a gender, and replace each other.
 GIVEN_NAMES = {
     ("latin", "female"): """
@@ -40,3 +43,23 @@ LETTER_GROUPS = (
     "άέήίόύώ",
     "βγδζθκλμνξπρστφχψ",
 )
+
+
+def given_name_lists(table: Iterable[tuple[str, str, str]] = ()) -> list[list[str]]:
+    """Names that replace each other, from rows of name, gender and script and ``GIVEN_NAMES``.
+
+    The rows prevail over the built-in names. Names of several genders make a list of their own.
+    """
+    spellings, kinds = defaultdict(set), defaultdict(set)
+    for name, gender, script in table:
+        if name := (name or "").strip():
+            spellings[name.lower()].add(name.title() if name.islower() or name.isupper() else name)
+            kinds[name.lower()].add((str(script).lower(), str(gender).lower()))
+    for kind, names in GIVEN_NAMES.items():
+        for name in names.split():
+            spellings[name.lower()].add(name)
+            kinds.setdefault(name.lower(), {kind})
+    lists = defaultdict(list)
+    for name in sorted(spellings):
+        lists[frozenset(kinds[name])] += sorted(spellings[name])
+    return list(lists.values())

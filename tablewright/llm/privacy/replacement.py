@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tablewright.llm.privacy.detection import GIVEN_NAME, in_format_of, mentions_per_text
-from tablewright.llm.privacy.surrogates import propose
+from tablewright.llm.privacy.detection import GIVEN_NAME, Patterns, in_format_of, mentions_per_text
+from tablewright.llm.privacy.names import given_name_lists
+from tablewright.llm.privacy.surrogates import name_successors, propose
 from tablewright.llm.rows import TEXT, unused_name, whole_text, with_fields
 from tablewright.llm.tasks import BATCH_BYTES, Fields, per_text
 from tablewright.operators.relational.joins import join_lookup
@@ -22,7 +24,9 @@ _SPANS = "array<struct<start: int, end: int, kind: string>>"
 _MOST_ATTEMPTS = 64
 
 
-def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: bytes | None = None, given_names: DataFrame | None = None
+) -> DataFrame:
     """Rewrite each ``text``, and add ``n_replaced`` and the ``spans`` of the surrogates in it.
 
     E-mail, IP and street addresses, phone, card, bank and national id numbers, secrets and people's
@@ -32,13 +36,19 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     With the same secret ``key``, another corpus gets the same surrogates, but for collisions.
     Without a key, one is derived from the original texts. Texts without personal data, null and
     empty ones too, stay exactly as they are and are neither stored nor shuffled.
+
+    A name without a title is found by its given name. Only a few common ones are built in; a table
+    of ``given_names`` with ``name``, ``gender`` and ``script`` adds to them, and is held in memory.
     """
+    listed = [] if given_names is None else given_names.select("name", "gender", "script").collect()
+    name_lists = given_name_lists(listed)
     row, found, edits = (unused_name(docs, name) for name in ("row", "mentions", "edits"))
-    scanned = docs.withColumn(found, _mentions())
+    scanned = docs.withColumn(found, _mentions(Patterns.knowing(name_lists)))
     affected = scanned.where(F.size(found) > 0)
     affected = stage(affected.withColumn(row, F.monotonically_increasing_id()))
     mentions = affected.select(row, F.inline(found))
-    surrogates = assign_surrogates(mentions, _derived_key(affected) if key is None else key)
+    key = _derived_key(affected) if key is None else key
+    surrogates = assign_surrogates(mentions, key, name_successors(key, name_lists))
     in_order = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate")))
     by_row = join_lookup(mentions, surrogates, _ENTITY).groupBy(row).agg(in_order.alias(edits))
     rewritten = with_fields(affected.join(by_row, row), _rewritten(F.col(edits)))
@@ -47,7 +57,9 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     return together.withColumn("n_replaced", F.size("spans"))
 
 
-def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
+def assign_surrogates(
+    mentions: DataFrame, key: bytes, successors: Mapping[str, str] | None = None
+) -> DataFrame:
     """Each distinct ``kind`` and ``value`` with its ``surrogate``.
 
     A proposal fails if it is a real value or already given out. Of several entities with the same
@@ -57,7 +69,7 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     taken = pending.where(F.col("kind") != GIVEN_NAME).withColumnRenamed("value", "surrogate")
     accepted = []
     for attempt in range(_MOST_ATTEMPTS):
-        proposals = pending.withColumn("surrogate", _proposal(key, attempt))
+        proposals = pending.withColumn("surrogate", _proposal(key, attempt, successors))
         free = proposals.join(taken, ["kind", "surrogate"], "left_anti")
         winners = stage(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")))
         accepted.append(winners)
@@ -68,9 +80,9 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError(f"no free surrogates are left of the kind {pending.first().kind}")
 
 
-def _mentions() -> Column:
+def _mentions(patterns: Patterns) -> Column:
     def find(texts: pa.Array) -> Fields:
-        return {"mentions": mentions_per_text(texts)}
+        return {"mentions": mentions_per_text(texts, patterns)}
 
     schema = "mentions array<struct<start: int, end: int, kind: string, value: string>>"
     return per_text(find, schema, whole_text(), BATCH_BYTES)["mentions"]
@@ -83,10 +95,11 @@ def _derived_key(affected: DataFrame) -> bytes:
     return str(tuple(digests.agg(*(F.bit_xor(p.cast("bigint")) for p in parts)).first())).encode()
 
 
-def _proposal(key: bytes, attempt: int) -> Column:
+def _proposal(key: bytes, attempt: int, successors: Mapping[str, str] | None) -> Column:
     def propose_all(kinds: pa.Array, values: pa.Array) -> pa.Array:
         entities = zip(kinds.to_pylist(), values.to_pylist())
-        return pa.array([propose(key, *entity, attempt) for entity in entities], pa.string())
+        proposals = [propose(key, *entity, attempt, successors) for entity in entities]
+        return pa.array(proposals, pa.string())
 
     return F.arrow_udf(propose_all, "string")(*_ENTITY)
 

@@ -5,20 +5,26 @@ from __future__ import annotations
 import hmac
 import string
 import unicodedata
+from collections.abc import Iterable, Mapping
 from random import Random
 
 from tablewright.llm.privacy.detection import GIVEN_NAME, SURNAME
-from tablewright.llm.privacy.names import GENDERED_ENDINGS, GIVEN_NAMES, LETTER_GROUPS
+from tablewright.llm.privacy.names import GENDERED_ENDINGS, LETTER_GROUPS, given_name_lists
 
 # After this many collisions, an entity's format counts as crowded and grows by one character.
 _ATTEMPTS_PER_LENGTH = 4
 
 
-def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """A canonical value of the same kind and shape, which depends only on the arguments."""
+def propose(
+    key: bytes, kind: str, value: str, attempt: int, successors: Mapping[str, str] | None = None
+) -> str:
+    """A canonical value of the same kind and shape, which depends only on the arguments.
+
+    Given names follow the :func:`name_successors`, by default those of the built-in names.
+    """
     random, extra = _keyed(key, kind, value, attempt), attempt // _ATTEMPTS_PER_LENGTH
     if kind == GIVEN_NAME:
-        return _next_given_name(key, value)
+        return (successors or name_successors(key, given_name_lists()))[value]
     if kind == SURNAME:
         endings = (end for end in GENDERED_ENDINGS.split() if value[1:].endswith(end))
         ending = max(endings, key=len, default="")
@@ -49,16 +55,27 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     return _lookalike(value, random, extra)
 
 
-def _keyed(key: bytes, *parts: object) -> Random:
-    return Random(hmac.digest(key, "\0".join(map(str, parts)).encode(), "sha256"))
+def name_successors(key: bytes, name_lists: Iterable[list[str]]) -> dict[str, str]:
+    """Each name's successor in a keyed cycle through its list, so no two names get the same one.
 
+    A name that is alone in its list gets an invented one of the same script.
+    """
+    successors = {}
+    for spellings in name_lists:
+        names = list(dict.fromkeys(name.lower() for name in spellings))
+        _keyed(key, GIVEN_NAME, names[0]).shuffle(names)
+        successors.update(zip(names, names[1:] + names[:1]))
+    for name in [name for name, successor in successors.items() if name == successor]:
+        invented, random, attempt = name, _keyed(key, GIVEN_NAME, name), 0
+        while invented in successors or invented in successors.values():
+            invented = _lookalike(name, random, attempt // _ATTEMPTS_PER_LENGTH)
+            attempt += 1
+        successors[name] = invented
+    return successors
 
-def _next_given_name(key: bytes, name: str) -> str:
-    """The name's successor in a keyed cycle through its list, so no two names get the same one."""
-    lists = (names.lower().split() for names in GIVEN_NAMES.values())
-    names = next(names for names in lists if name in names)
-    _keyed(key, GIVEN_NAME, names[0]).shuffle(names)
-    return names[(names.index(name) + 1) % len(names)]
+
+def _keyed(key: bytes, *parts: object) -> Random:
+    return Random(hmac.digest(key, "\0".join(map(str, parts)).encode(), "sha256"))
 
 
 def _lookalike(model: str, random: Random, extra: int = 0) -> str:

@@ -154,3 +154,23 @@ def test_the_job_leaves_no_address_or_number_and_changes_nothing_else(spark, sam
     for old, new in zip(both.text_x, both.text_y):
         found = personal.findall(old)
         assert not any(value in new for value in found) if found else new == old
+
+
+def test_the_job_takes_a_full_table_of_given_names(spark, tmp_path):
+    rows = [(f"Q{word}", "unknown", "latin") for word in corpora.invent_words(Random(25), 10_000)]
+    genders = {"m": "KEVIN Jean-Luc Robin Sasha", "f": "zelda Yvette Robin Sasha", "x": "Solo"}
+    rows += [(name, gender, "latin") for gender in genders for name in genders[gender].split()]
+    values = ["Kevin Smith", "Dr. Zelda Quill", "Robin Quill", "Solo Quill", "Laura Quill"]
+    path = str(tmp_path / "names.parquet")
+    frame(spark, "name string, gender string, script string", rows).write.parquet(path)
+    documents = [(number, text, "en", "web", len(text)) for number, text in enumerate(values)]
+    frame(spark, corpora.DOCUMENTS, documents).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.conf.set(jobs.GIVEN_NAMES_SETTING, path)
+    try:
+        result = to_pandas(jobs.surrogate_texts(spark, str(tmp_path)).orderBy("doc_id"))
+    finally:
+        spark.conf.unset(jobs.GIVEN_NAMES_SETTING)
+    given, surnames = zip(*(text.split()[-2:] for text in result.text))
+    assert given[:3] == ("Jean-Luc", "Yvette", "Sasha") and given[3] != "Solo"
+    assert given[4] in set(GIVEN_NAMES["latin", "female"].split()) - {"Laura"}
+    assert not {"Smith", "Quill"} & set(surnames)
