@@ -2,13 +2,16 @@
 
 Most of a toxic document is ordinary, so the toxic dictionary takes only the windows that toxic
 documents hold significantly more often than others. The thresholds are calibrated on documents that
-the dictionaries in use were not made from.
+the dictionaries in use were not made from. Each size of window has dictionaries of its own, so that
+a phrase can be toxic although its words are not.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.ragged import Ragged
 from tablewright.llm.rows import ID, TEXT, spread, whole_text, with_fields
-from tablewright.llm.tasks import Fields, per_text
+from tablewright.llm.tasks import PIECE_BYTES, Fields, per_text, pieces
 from tablewright.llm.toxicity.dictionaries import Dictionaries, Thresholds, split_windows
 from tablewright.llm.words import Words, distinct_per_text, shingle_sets
 from tablewright.workspace import concurrently, stage
@@ -39,10 +42,10 @@ _GRADES = 2
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, a few grades of toxic window, and a logistic curve over their counts."""
+    """Per window size, two dictionaries and a few grades; one logistic curve over all counts."""
 
-    dictionaries: Dictionaries
-    thresholds: tuple[Thresholds, ...]
+    dictionaries: tuple[Dictionaries, ...]
+    thresholds: tuple[tuple[Thresholds, ...], ...]
     coefficients: tuple[float, ...]
 
     @classmethod
@@ -51,30 +54,27 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_labelled: int = 20_000,
-        window_words: int = 1,
+        window_words: int | Sequence[int] = (1, 2),
         dictionary_bytes: int = 64 * 1024,
     ) -> ToxicityModel:
         """Learn from the texts of at most ``max_labelled`` ids of ``labels``, chosen by hash.
 
         Labels with a null id or ``toxic`` are ignored, and an id is toxic if any of its labels says
         so. Copies and near copies count once. Without a toxic example nothing is predicted toxic.
+        ``window_words`` gives the sizes of window, whose evidence is weighed together.
         """
+        sizes = [window_words] if isinstance(window_words, int) else sorted(set(window_words))
+        if not sizes or sizes[0] < 1:
+            raise ValueError(f"windows must have one word or more, not {window_words}")
         examples = _examples(docs, labels, max_labelled)
-        counts = _window_counts(examples, window_words)
-        pooled = _pooled_by_stem(counts)
-
-        def train(left_out: int | None) -> Dictionaries:
-            toxic, ordinary = _telling_windows(counts, pooled, left_out, most=dictionary_bytes)
-            return Dictionaries.train(toxic, ordinary, window_words, dictionary_bytes)
-
-        steps = [lambda fold=fold: train(fold) for fold in [*range(_FOLDS), None]]
-        *by_fold, final = concurrently(docs.sparkSession, steps)
+        *by_fold, final = zip(*(_train(examples, size, dictionary_bytes) for size in sizes))
         return cls(final, *_calibrate(examples, by_fold))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_windows``, ``n_toxic_windows``, a ``score`` from 0 to 1, and ``predicted``.
 
-        Only the text matters. A null or empty one scores like any text without a toxic window.
+        Windows of all sizes count. Only the text matters. A null or empty one scores like any text
+        without a toxic window.
         """
         return with_fields(spread(docs), self._verdict())
 
@@ -86,9 +86,12 @@ class ToxicityModel:
         dictionaries, choices, weights = self.dictionaries, self.thresholds, self.coefficients
 
         def judge(texts: pa.Array) -> Fields:
-            n_windows, n_toxic = dictionaries.count_toxic(texts, choices)
+            n_windows, n_toxic = _count_toxic(texts, dictionaries, choices)
             score = _sigmoid(_features(n_windows, n_toxic) @ weights)
-            counts = {"n_windows": n_windows, "n_toxic_windows": n_toxic[:, 0]}
+            counts = {
+                "n_windows": n_windows * len(dictionaries),
+                "n_toxic_windows": n_toxic[:, ::_GRADES].sum(axis=1),
+            }
             return counts | {"score": score, "predicted": (score >= 0.5).astype(np.int32)}
 
         schema = "n_windows bigint, n_toxic_windows bigint, score double, predicted int"
@@ -121,6 +124,34 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return stage(one_each.withColumn("fold", F.pmod("family", F.lit(_FOLDS))))
 
 
+def _train(examples: DataFrame, window_words: int, n_bytes: int) -> list[Dictionaries]:
+    """Dictionaries for one size of window: without each fold in turn, and then from all folds."""
+    counts = _window_counts(examples, window_words)
+    # The stem of a phrase would be little more than its first word, so phrases stand alone.
+    alone = counts.withColumn("pooled", F.col("own"))
+    pooled = _pooled_by_stem(counts) if window_words == 1 else alone
+
+    def train(left_out: int | None) -> Dictionaries:
+        toxic, ordinary = _telling_windows(counts, pooled, left_out, most=n_bytes)
+        return Dictionaries.train(toxic, ordinary, window_words, n_bytes)
+
+    steps = [lambda fold=fold: train(fold) for fold in [*range(_FOLDS), None]]
+    return concurrently(examples.sparkSession, steps)
+
+
+def _count_toxic(
+    texts: pa.Array, by_size: Sequence[Dictionaries], choices: Sequence[Sequence[Thresholds]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of windows of any one size, and of toxic ones for each size and choice."""
+    columns = []
+    for dictionaries, own in zip(by_size, choices):
+        # Phrases seldom repeat, so large pieces would cost much memory and save little work.
+        parts = pieces(texts, _PIECE_BYTES if dictionaries.window_words == 1 else PIECE_BYTES)
+        n_windows, n_toxic = zip(*(dictionaries.count_toxic(part, own) for part in parts))
+        columns.append(np.vstack(n_toxic))
+    return np.concatenate(n_windows), np.hstack(columns)
+
+
 def _window_counts(examples: DataFrame, window_words: int) -> DataFrame:
     """For each window and fold, the numbers of toxic and of ordinary examples that hold it."""
 
@@ -186,14 +217,15 @@ def _telling_windows(
 
 
 def _calibrate(
-    examples: DataFrame, by_fold: list[Dictionaries]
-) -> tuple[tuple[Thresholds, ...], tuple[float, ...]]:
+    examples: DataFrame, by_fold: list[tuple[Dictionaries, ...]]
+) -> tuple[tuple[tuple[Thresholds, ...], ...], tuple[float, ...]]:
     """Window thresholds, each the one that makes the labels likeliest, and their logistic curve."""
+    n_sizes, n_choices = len(by_fold[0]), len(_CHOICES)
 
-    def counted(fold: int, dictionaries: Dictionaries) -> DataFrame:
+    def counted(fold: int, dictionaries: tuple[Dictionaries, ...]) -> DataFrame:
         def count(texts: pa.Array) -> Fields:
-            n_windows, n_toxic = dictionaries.count_toxic(texts, _CHOICES)
-            lists = Ragged.of_lengths(n_toxic.ravel(), np.full(len(texts), len(_CHOICES)))
+            n_windows, n_toxic = _count_toxic(texts, dictionaries, [_CHOICES] * n_sizes)
+            lists = Ragged.of_lengths(n_toxic.ravel(), np.full(len(texts), n_sizes * n_choices))
             return {"n_windows": n_windows, "n_toxic": lists.to_lists()}
 
         schema = "n_windows bigint, n_toxic array<bigint>"
@@ -203,13 +235,14 @@ def _calibrate(
     folds = reduce(DataFrame.union, (counted(*pair) for pair in enumerate(by_fold)))
     rows = folds.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
     toxic, n_windows = rows["toxic"].to_numpy().astype(float), rows["n_windows"].to_numpy()
-    n_toxic = rows["n_toxic"].combine_chunks().flatten().to_numpy().reshape(-1, len(_CHOICES))
+    n_toxic = rows["n_toxic"].combine_chunks().flatten().to_numpy().reshape(-1, n_sizes * n_choices)
     chosen = []
-    for _ in range(_GRADES):
-        trials = [[*chosen, choice] for choice in range(len(_CHOICES))]
+    for size, _ in product(range(n_sizes), range(_GRADES)):
+        trials = [[*chosen, size * n_choices + choice] for choice in range(n_choices)]
         fits = [_fit_logistic(_features(n_windows, n_toxic[:, trial]), toxic) for trial in trials]
         chosen, (_, weights) = min(zip(trials, fits), key=lambda pair: pair[1][0])
-    return tuple(_CHOICES[choice] for choice in chosen), tuple(weights.tolist())
+    thresholds = (_CHOICES[column % n_choices] for column in chosen)
+    return tuple(batched(thresholds, _GRADES)), tuple(weights.tolist())
 
 
 def _features(n_windows: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:

@@ -24,6 +24,21 @@ def test_a_window_of_two_words_tells_a_phrase_from_its_words():
     assert (n_windows.tolist(), n_toxic.ravel().tolist()) == ([3, 4, 0], [1, 0, 0])
 
 
+def test_a_phrase_of_ordinary_words_is_learned_by_default(spark):
+    random = Random(9)
+
+    def text(is_toxic):
+        # The insult is made up for the test. Both kinds of text hold its words equally often.
+        pairs = ["soggy turnip", "fresh weather"] if is_toxic else ["soggy weather", "fresh turnip"]
+        parts = corpora.invent_words(random, 80) + pairs * 3
+        return " ".join(random.sample(parts, len(parts)))
+
+    docs = corpora.texts(spark, [text(number % 2) for number in range(160)])
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, n % 2) for n in range(120)])
+    unseen = ToxicityModel.fit(docs, labels).score(docs.where("doc_id >= 120")).orderBy("doc_id")
+    assert to_pandas(unseen).predicted.tolist() == [0, 1] * 20
+
+
 def test_unseen_texts_of_any_length_are_classified(spark, model):
     random = Random(7)
     clean = [corpora.prose(random, n_words) for n_words in [*range(20, 400, 20), 100_000]]
