@@ -5,6 +5,7 @@ side on the same cached vectors. A model that fails is logged and listed, and th
 
 Every level of every category is a feature, and more than ``max_levels`` of them are an error. The
 scores follow from the rows, the seed and ``rows_per_task``, not from the layout or the machine.
+Unless it is given, ``rows_per_task`` follows from the number of training rows.
 """
 
 from __future__ import annotations
@@ -39,8 +40,11 @@ log = logging.getLogger(__name__)
 # MLlib's classifiers take no more classes than this.
 MAX_CLASSES = 100
 
-# Train is laid out in tasks of this many rows, by a hash of the row. Trees depend on the layout.
-ROWS_PER_TASK = 25_000
+# Train is laid out in tasks by a hash of the row, and trees depend on that layout. Each task of
+# some 200 stages reports to the driver, so beyond a few tasks they grow in size before in number.
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 250_000
+FEW_TASKS = 24
 
 _ROW_ID = "_row_id"
 
@@ -100,7 +104,7 @@ def compare_classifiers(
     estimators: Mapping[str, Estimator] | None = None,
     classes: Sequence = (),
     max_levels: int = MAX_LEVELS,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> Leaderboard:
     """Predict ``target``, where it is one of ``classes``, from all other columns but the key.
 
@@ -131,7 +135,7 @@ def compare_regressors(
     seed: int = 42,
     estimators: Mapping[str, Estimator] | None = None,
     max_levels: int = MAX_LEVELS,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> Leaderboard:
     """Predict ``target``, where it is known, from all other columns but the key.
 
@@ -166,6 +170,13 @@ def _split(df: DataFrame, key: Names, test_size: float, seed: int) -> Splits:
     return train_test_split(identify_rows(df, _ROW_ID), _ROW_ID, test_size, seed)
 
 
+def _training_tasks(n_rows: int, rows_per_task: int | None) -> int:
+    if rows_per_task is None:
+        share = math.ceil(n_rows / FEW_TASKS)
+        rows_per_task = min(max(share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+    return max(1, math.ceil(n_rows / rows_per_task))
+
+
 def _compare(
     splits: Splits,
     target: str,
@@ -173,12 +184,12 @@ def _compare(
     goal: _Goal,
     estimators: Mapping[str, Estimator],
     max_levels: int,
-    rows_per_task: int,
+    rows_per_task: int | None,
 ) -> Leaderboard:
     spark = splits.rows.sparkSession
     features = [field.name for field in fields_except(splits.train, [*key, target, _ROW_ID])]
     vectorizer = Vectorizer(inputCols=features, maxLevels=max_levels).fit(splits.train)
-    tasks = max(1, math.ceil(splits.sizes["train"] / rows_per_task))
+    tasks = _training_tasks(splits.sizes["train"], rows_per_task)
     laid_out = splits.train.repartition(tasks, _ROW_ID).sortWithinPartitions(_ROW_ID)
     given = {"_row": F.struct(*quoted([*(key or features), target])), "_label": goal.label}
     train, test = (
