@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, product
+from itertools import accumulate, batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.ragged import Ragged
 from tablewright.llm.rows import ID, TEXT, spread, whole_text, with_fields
-from tablewright.llm.tasks import PIECE_BYTES, Fields, per_text, pieces
-from tablewright.llm.toxicity.dictionaries import Dictionaries, Thresholds, split_windows
+from tablewright.llm.tasks import Fields, per_text
+from tablewright.llm.toxicity.dictionaries import (
+    Dictionaries,
+    Thresholds,
+    WindowCounter,
+    split_windows,
+)
 from tablewright.llm.words import Words, distinct_per_text, shingle_sets
 from tablewright.workspace import concurrently, stage
 
 _FOLDS = 3
-_PIECE_BYTES = 8 << 20
 _STEM_BYTES = (4, 5, 6, 7)
 
 # The kinds of example, toxic or not, and the folds that a window is counted in.
@@ -83,19 +87,20 @@ class ToxicityModel:
         return spread(docs).where(self._verdict()["predicted"] == 0)
 
     def _verdict(self) -> Column:
-        dictionaries, choices, weights = self.dictionaries, self.thresholds, self.coefficients
+        counters = list(map(WindowCounter, self.dictionaries, self.thresholds))
+        weights = self.coefficients
 
         def judge(texts: pa.Array) -> Fields:
-            n_windows, n_toxic = _count_toxic(texts, dictionaries, choices)
+            n_windows, n_toxic = _count_toxic(texts, counters)
             score = _sigmoid(_features(n_windows, n_toxic) @ weights)
             counts = {
-                "n_windows": n_windows * len(dictionaries),
+                "n_windows": n_windows * len(counters),
                 "n_toxic_windows": n_toxic[:, ::_GRADES].sum(axis=1),
             }
             return counts | {"score": score, "predicted": (score >= 0.5).astype(np.int32)}
 
         schema = "n_windows bigint, n_toxic_windows bigint, score double, predicted int"
-        return per_text(judge, schema, whole_text(), _PIECE_BYTES)
+        return per_text(judge, schema, whole_text())
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -139,17 +144,10 @@ def _train(examples: DataFrame, window_words: int, n_bytes: int) -> list[Diction
     return concurrently(examples.sparkSession, steps)
 
 
-def _count_toxic(
-    texts: pa.Array, by_size: Sequence[Dictionaries], choices: Sequence[Sequence[Thresholds]]
-) -> tuple[np.ndarray, np.ndarray]:
+def _count_toxic(texts: pa.Array, by_size: list[WindowCounter]) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of windows of any one size, and of toxic ones for each size and choice."""
-    columns = []
-    for dictionaries, own in zip(by_size, choices):
-        # Phrases seldom repeat, so large pieces would cost much memory and save little work.
-        parts = pieces(texts, _PIECE_BYTES if dictionaries.window_words == 1 else PIECE_BYTES)
-        n_windows, n_toxic = zip(*(dictionaries.count_toxic(part, own) for part in parts))
-        columns.append(np.vstack(n_toxic))
-    return np.concatenate(n_windows), np.hstack(columns)
+    n_windows, n_toxic = zip(*(counter.count(texts) for counter in by_size))
+    return n_windows[0], np.hstack(n_toxic)
 
 
 def _window_counts(examples: DataFrame, window_words: int) -> DataFrame:
@@ -193,7 +191,8 @@ def _telling_windows(
     def both(name: str) -> list[Column]:
         return [_total(name, toxic, left_out) for toxic in (True, False)]
 
-    sizes = [n or 1 for n in counts.agg(*map(F.sum, both("own"))).first()]
+    in_toxic, in_ordinary = both("own")
+    sizes, least = _sizes_and_cutoff(counts, in_toxic, in_ordinary, most)
 
     def evidence(name: str) -> Column:
         """The G statistic, or null unless the toxic examples have their enrichment."""
@@ -212,10 +211,26 @@ def _telling_windows(
     significant = pooled.where(evidence("pooled") > _SIGNIFICANT)
     return (
         best(significant.select("window", evidence("own").alias("merit")).distinct()),
-        best(counts.select("window", both("own")[1].alias("merit"))),
+        best(counts.where(in_ordinary >= least).select("window", in_ordinary.alias("merit"))),
     )
 
 
+def _sizes_and_cutoff(
+    counts: DataFrame, toxic: Column, ordinary: Column, most: int
+) -> tuple[list[int], int]:
+    """The sums of both counts, and the ordinary count that the ``most`` commonest windows reach.
+
+    They come from a histogram of that count, which cannot exceed the number of examples.
+    """
+    histogram = counts.groupBy(ordinary.alias("level")).agg(
+        F.count("*").alias("n"), F.sum(toxic).alias("toxic"), F.sum(ordinary).alias("ordinary")
+    )
+    rows = sorted(histogram.collect(), reverse=True)
+    sizes = [sum(row[kind] for row in rows) or 1 for kind in ("toxic", "ordinary")]
+    reached = zip(rows, accumulate(row.n for row in rows))
+    return sizes, next((row.level for row, n_windows in reached if n_windows >= most), 0)
+
+
 def _calibrate(
     examples: DataFrame, by_fold: list[tuple[Dictionaries, ...]]
 ) -> tuple[tuple[tuple[Thresholds, ...], ...], tuple[float, ...]]:
@@ -223,14 +238,16 @@ def _calibrate(
     n_sizes, n_choices = len(by_fold[0]), len(_CHOICES)
 
     def counted(fold: int, dictionaries: tuple[Dictionaries, ...]) -> DataFrame:
+        counters = [WindowCounter(of_size, _CHOICES) for of_size in dictionaries]
+
         def count(texts: pa.Array) -> Fields:
-            n_windows, n_toxic = _count_toxic(texts, dictionaries, [_CHOICES] * n_sizes)
+            n_windows, n_toxic = _count_toxic(texts, counters)
             lists = Ragged.of_lengths(n_toxic.ravel(), np.full(len(texts), n_sizes * n_choices))
             return {"n_windows": n_windows, "n_toxic": lists.to_lists()}
 
         schema = "n_windows bigint, n_toxic array<bigint>"
         unseen = examples.where(F.col("fold") == fold)
-        return with_fields(unseen, per_text(count, schema, F.col(TEXT), _PIECE_BYTES)).drop(TEXT)
+        return with_fields(unseen, per_text(count, schema, F.col(TEXT))).drop(TEXT)
 
     folds = reduce(DataFrame.union, (counted(*pair) for pair in enumerate(by_fold)))
     rows = folds.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])

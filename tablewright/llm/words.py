@@ -67,13 +67,22 @@ class Words(NamedTuple):
 
     def distinct(self) -> tuple[Ragged, Ragged]:
         """The bytes of each distinct word, and per text the numbers of its words among those."""
-        encoded = pa.array(self.hashes().values).dictionary_encode()
-        numbers = encoded.indices.to_numpy()
-        examples = np.empty(len(encoded.dictionary), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        sizes = self.sizes[examples]
-        spelled = Ragged.of_lengths(self.data[ranges(self.starts[examples], sizes)], sizes)
-        return spelled, Ragged(numbers, self.offsets)
+        examples, numbers = number_distinct(self.hashes().values)
+        return self.spelled(examples), Ragged(numbers, self.offsets)
+
+    def spelled(self, chosen: np.ndarray) -> Ragged:
+        """The bytes of the chosen words."""
+        sizes = self.sizes[chosen]
+        return Ragged.of_lengths(self.data[ranges(self.starts[chosen], sizes)], sizes)
+
+
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct value, and for every value its number among those."""
+    encoded = pa.array(values).dictionary_encode()
+    numbers = encoded.indices.to_numpy()
+    examples = np.empty(len(encoded.dictionary), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return examples, numbers
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

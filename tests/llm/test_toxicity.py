@@ -2,11 +2,13 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from tablewright.llm import jobs
 from tablewright.llm.corpus import read_documents, read_labels
-from tablewright.llm.toxicity.classifier import ToxicityModel
-from tablewright.llm.toxicity.dictionaries import Dictionaries, Thresholds
+from tablewright.llm.toxicity.classifier import ToxicityModel, _sizes_and_cutoff
+from tablewright.llm.toxicity.dictionaries import Dictionaries, Thresholds, WindowCounter
 from tests.llm import corpora
 from tests.support import frame, read_pandas, to_pandas
 
@@ -24,6 +26,65 @@ def test_a_window_of_two_words_tells_a_phrase_from_its_words():
     assert (n_windows.tolist(), n_toxic.ravel().tolist()) == ([3, 4, 0], [1, 0, 0])
 
 
+@pytest.fixture
+def phrases():
+    """Dictionaries of word pairs, and texts of the same words. All are made up for the test."""
+    random = Random(3)
+    words = [*corpora.invent_words(random, 30), "soggy", "turnip", "größe"]
+    pairs = pa.array([" ".join(random.sample(words, 2)).encode() for _ in range(60)])
+    texts = [" ".join(random.choices(words, k=n_words)) for n_words in range(60)]
+    return Dictionaries.train(pairs[:20], pairs[20:], window_words=2, n_bytes=1024), texts
+
+
+def toxic_pairs_one_by_one(dictionaries, text, choices):
+    def cost(content, window):
+        compress = zstandard.ZstdCompressor(
+            dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
+            compression_params=zstandard.ZstdCompressionParameters.from_level(
+                6, min_match=3, write_content_size=False
+            ),
+        ).compress
+        return len(compress(b" %b " % window + bytes(24))) - len(compress(b"  " + bytes(24)))
+
+    words = text.lower().encode().split()
+    pairs = [b" ".join(words[start : start + 2]) for start in range(len(words))]
+    costs = [(cost(dictionaries.toxic, pair), cost(dictionaries.ordinary, pair)) for pair in pairs]
+    return [sum(rest <= min(c.rest, other - c.saving) for rest, other in costs) for c in choices]
+
+
+@pytest.mark.parametrize("n_slots", [1, 97, 1 << 20])
+def test_remembered_verdicts_equal_those_of_compressing_every_window(phrases, n_slots):
+    dictionaries, texts = phrases
+    choices = [Thresholds(saving, rest) for saving in (2, 3, 5) for rest in (0, 2, 8, 64)]
+    expected = [toxic_pairs_one_by_one(dictionaries, text, choices) for text in texts]
+    assert any(map(any, expected))
+    counter = WindowCounter(dictionaries, choices, n_slots)
+    for start, end in [(0, 1), (0, 40), (20, 60), (0, 60)]:
+        n_windows, n_toxic = counter.count(pa.array(texts[start:end]))
+        assert n_windows.tolist() == list(range(start, end))
+        assert n_toxic.tolist() == expected[start:end]
+
+
+def test_a_window_of_earlier_texts_is_not_compressed_again(phrases, monkeypatch):
+    judge, judged = Dictionaries.judge, []
+
+    def recording(dictionaries, windows, choices):
+        judged.extend(windows.to_pylist())
+        return judge(dictionaries, windows, choices)
+
+    monkeypatch.setattr(Dictionaries, "judge", recording)
+    counter = WindowCounter(phrases[0], [Thresholds(saving=2, rest=8)])
+    for text in ["soggy turnip", "a soggy turnip", "A SOGGY TURNIP"]:
+        counter.count(pa.array([text, text]))
+    assert judged == [b"soggy turnip", b"turnip", b"a soggy"]
+
+
+@pytest.mark.parametrize(("most", "least"), [(1, 9), (2, 4), (3, 4), (4, 1), (5, 0)])
+def test_the_cutoff_keeps_the_commonest_windows_with_their_ties(spark, most, least):
+    counts = frame(spark, "bad bigint, good bigint", [(0, 4), (2, 9), (1, 4), (3, 1)])
+    assert _sizes_and_cutoff(counts, F.col("bad"), F.col("good"), most) == ([6, 18], least)
+
+
 def test_a_phrase_of_ordinary_words_is_learned_by_default(spark):
     random = Random(9)
 
