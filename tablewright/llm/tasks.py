@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -33,6 +34,21 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as ``value``, even where the library's classes cannot be imported."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_with_code(value: object) -> Broadcast:
+    """Broadcast objects of this library. A worker unpacks them once for all its tasks in a row."""
+    return SparkSession.active().sparkContext.broadcast(_WithCode(value))
+
+
 def pieces(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts, each holding at most ``n_bytes`` besides its last text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

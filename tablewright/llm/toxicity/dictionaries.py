@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence, Sized
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -87,7 +87,11 @@ class WindowCounter:
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of windows, and of toxic windows under each choice of thresholds."""
-        windows = split_windows(texts, self.dictionaries.window_words)
+        return self.count_in(split_words(texts))
+
+    def count_in(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The same from :func:`split_words`, which counters of all sizes can share."""
+        windows = _windows(words, self.dictionaries.window_words)
         verdicts = Ragged(self._verdicts(windows), windows.offsets)
         suspects = verdicts.where(verdicts.values.any(axis=1))
         is_toxic = np.unpackbits(suspects.values, axis=1, count=len(self.choices))
@@ -109,9 +113,17 @@ class WindowCounter:
         return verdicts
 
 
+def split_words(texts: pa.Array) -> Words:
+    """The words of the texts in lower case."""
+    return Words.split(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+
+
 def split_windows(texts: pa.Array, window_words: int) -> Words:
     """In lower case, the window that begins at each word; shorter ones at the end of a text."""
-    words = Words.split(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+    return _windows(split_words(texts), window_words)
+
+
+def _windows(words: Words, window_words: int) -> Words:
     if window_words == 1:
         return words
     text_ends = np.repeat(words.offsets[1:], np.diff(words.offsets))
@@ -137,6 +149,16 @@ def _costs(content: bytes, windows: pa.Array) -> np.ndarray:
             _LEVEL, min_match=3, write_content_size=False
         ),
     )
-    framed = pc.binary_join_element_wise(b" ", windows, _TAIL, b"").to_numpy(zero_copy_only=False)
-    lengths = np.fromiter(map(len, map(compressor.compress, framed)), np.int64, len(framed))
+    framed = pc.binary_join_element_wise(b" ", windows, _TAIL, b"")
+    lengths = np.fromiter(map(len, _compress_each(compressor, framed)), np.int64, len(framed))
     return lengths - len(compressor.compress(b" " + _TAIL))
+
+
+def _compress_each(compressor: zstandard.ZstdCompressor, values: pa.Array) -> Iterable[Sized]:
+    """Each value compressed alone, in one call on Arrow's buffer where the backend can do that."""
+    if not len(values) or "multi_compress_to_buffer" not in zstandard.backend_features:
+        return map(compressor.compress, values.to_pylist())
+    content = Ragged.of_bytes(values)
+    segments = np.column_stack([content.offsets[:-1], content.lengths]).tobytes()
+    buffer = zstandard.BufferWithSegments(content.values, segments)
+    return compressor.multi_compress_to_buffer(buffer)

@@ -1,4 +1,6 @@
+import os
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import jobs
 from tablewright.llm.corpus import read_documents, read_labels
+from tablewright.llm.toxicity import classifier
 from tablewright.llm.toxicity.classifier import ToxicityModel, _sizes_and_cutoff
 from tablewright.llm.toxicity.dictionaries import Dictionaries, Thresholds, WindowCounter
 from tests.llm import corpora
@@ -79,6 +82,51 @@ def test_a_window_of_earlier_texts_is_not_compressed_again(phrases, monkeypatch)
     assert judged == [b"soggy turnip", b"turnip", b"a soggy"]
 
 
+def test_a_worker_does_not_compress_a_window_again_in_its_next_task(spark, phrases, tmp_path):
+    class Recording(Dictionaries):
+        def judge(self, windows, choices):
+            with (tmp_path / str(os.getpid())).open("a") as record:
+                record.writelines(f"{window.decode()}\n" for window in windows.to_pylist())
+            return super().judge(windows, choices)
+
+    dictionaries = Recording(phrases[0].toxic, phrases[0].ordinary, window_words=2)
+    model = ToxicityModel((dictionaries,), ((Thresholds(2, 8), Thresholds(3, 4)),), (0.0,) * 5)
+    n_tasks = 8 * spark.sparkContext.defaultParallelism
+    docs = spark.range(n_tasks, numPartitions=n_tasks).withColumn("text", F.lit("soggy turnip"))
+    assert [row.n_windows for row in model.score(docs).collect()] == [2] * n_tasks
+    by_worker = [path.read_text() for path in tmp_path.iterdir()]
+    assert set(by_worker) == {"soggy turnip\nturnip\n"}
+    assert len(by_worker) < n_tasks
+
+
+@pytest.mark.parametrize("has_batches", [True, False])
+def test_windows_are_compressed_in_batches_where_possible(phrases, monkeypatch, has_batches):
+    dictionaries, texts = phrases
+    choices = [Thresholds(saving=2, rest=64), Thresholds(saving=3, rest=2)]
+    expected = [toxic_pairs_one_by_one(dictionaries, text, choices) for text in texts]
+    make, compressors = zstandard.ZstdCompressor, []
+
+    def recording(**settings):
+        compressors.append(Mock(wraps=make(**settings)))
+        return compressors[-1]
+
+    monkeypatch.setattr(zstandard, "ZstdCompressor", recording)
+    if not has_batches:
+        monkeypatch.setattr(zstandard, "backend_features", set())
+    assert dictionaries.count_toxic(pa.array(texts), choices)[1].tolist() == expected
+    assert [len(compressor.method_calls) <= 2 for compressor in compressors] == [has_batches] * 2
+
+
+def test_only_pairs_of_toxic_examples_are_tested_for_enrichment(spark, monkeypatch):
+    telling = Mock(wraps=classifier._telling_windows)
+    monkeypatch.setattr(classifier, "_telling_windows", telling)
+    # The insult is made up for the test.
+    rows = [("soggy turnip", True, 0), ("fresh turnip", False, 1)]
+    classifier._train(frame(spark, "text string, toxic boolean, fold int", rows), 2, 1024)
+    tested = [{row.window for row in call.args[1].collect()} for call in telling.call_args_list]
+    assert tested == [{b"soggy turnip", b"turnip"}] * 4
+
+
 @pytest.mark.parametrize(("most", "least"), [(1, 9), (2, 4), (3, 4), (4, 1), (5, 0)])
 def test_the_cutoff_keeps_the_commonest_windows_with_their_ties(spark, most, least):
     counts = frame(spark, "bad bigint, good bigint", [(0, 4), (2, 9), (1, 4), (3, 1)])
