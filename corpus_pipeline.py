@@ -7,6 +7,8 @@ source tables. All but the last return the columns that they were given, with ro
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,29 +20,49 @@ from tablewright.llm.sharding import assign_shards, write_shards
 from tablewright.llm.similarity.join import JaccardJoin
 from tablewright.llm.toxicity.classifier import ToxicityModel
 from tablewright.session import build_session
-from tablewright.workspace import discard, release_shuffles, stage
+from tablewright.workspace import discard, release_memory, release_shuffles, stage
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _releasing_memory(apply: Stage) -> Stage:
+    """Keep the memory left by earlier work, and by the stage's own many jobs, from adding up."""
+
+    @wraps(apply)
+    def released(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_memory(spark)
+        result = apply(spark, docs, sf_dir)
+        release_memory(spark)
+        return result
+
+    return released
+
+
+@_releasing_memory
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned from ``labels`` rejects. Null and empty texts stay."""
     return ToxicityModel.fit(docs, read_labels(spark, sf_dir)).remove_toxic(docs)
 
 
+@_releasing_memory
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group linked at 0.8 on five-word shingles. Texts without words stay."""
     return JaccardJoin(docs).representatives()
 
 
+@_releasing_memory
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a ``benchmark`` item, or a shorter item."""
     return remove_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
+@_releasing_memory
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each source, null included, its target: a row then occurs twice, once or not at all."""
     return Mix.plan(docs, **MIX).rows()
 
 
+@_releasing_memory
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot``. Each copy of a repeated row gets a slot of its own."""
     return assign_shards(docs, **SHARDS)

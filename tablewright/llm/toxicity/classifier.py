@@ -29,7 +29,7 @@ from tablewright.llm.toxicity.dictionaries import (
     split_words,
 )
 from tablewright.llm.words import Words, distinct_per_text, shingle_sets
-from tablewright.workspace import concurrently, stage
+from tablewright.workspace import concurrently, release_memory, stage
 
 _FOLDS = 3
 _STEM_BYTES = (4, 5, 6, 7)
@@ -145,7 +145,9 @@ def _train(examples: DataFrame, window_words: int, n_bytes: int) -> list[Diction
         return Dictionaries.train(toxic, ordinary, window_words, n_bytes)
 
     steps = [lambda fold=fold: train(fold) for fold in [*range(_FOLDS), None]]
-    return concurrently(examples.sparkSession, steps)
+    trained = concurrently(examples.sparkSession, steps)
+    release_memory(examples.sparkSession)
+    return trained
 
 
 def _count_toxic(texts: pa.Array, by_size: list[WindowCounter]) -> tuple[np.ndarray, np.ndarray]:
