@@ -9,7 +9,7 @@ still gives every text a proper probability.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -91,15 +91,27 @@ class Windows(NamedTuple):
         return cls(np.hstack([context, previous]), targets.reshape(previous.shape)), offsets
 
     def batches(self, size: int, order: np.ndarray | None = None) -> Iterator[Windows]:
-        for first in range(0, len(self.inputs), size):
-            rows = slice(first, first + size) if order is None else order[first : first + size]
-            yield Windows(self.inputs[rows], self.targets[rows])
+        inputs, targets = self if order is None else (ids.take(order, axis=0) for ids in self)
+        for first in range(0, len(inputs), size):
+            yield Windows(inputs[first : first + size], targets[first : first + size])
+
+
+class _Tables(NamedTuple):
+    """What depends on the parameters alone, so that it is not worked out again for each subword.
+
+    ``queries`` and ``from_current`` have a row per embedding, the biases one per place in a window.
+    """
+
+    queries: np.ndarray
+    from_current: np.ndarray
+    attention_bias: np.ndarray
+    hidden_bias: np.ndarray
 
 
 class _Activations(NamedTuple):
     rows: np.ndarray
     embedded: np.ndarray
-    current: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
@@ -120,8 +132,10 @@ class Network:
         self.boundary = len(symbols.embedding) - 1
         places = np.arange(shape.overlap + shape.stride)
         self._distance = places[shape.overlap :, None] - places
-        n_rows, width = _layout(shape)["embedding"]
-        self._embedding_cells = np.arange(n_rows * width).reshape(n_rows, width)
+        self._parts, start = {}, 0
+        for name, dimensions in _layout(shape).items():
+            end = start + math.prod(dimensions)
+            self._parts[name], start = (slice(start, end), dimensions), end
 
     @classmethod
     def initial(cls, shape: Shape, symbols: Symbols, seed: int) -> Network:
@@ -140,16 +154,13 @@ class Network:
     def score(self, texts: Ragged, batch_size: int = 128) -> np.ndarray:
         """The natural log-probability of each text, its end included."""
         windows, offsets = Windows.cut(texts, self.boundary, self.shape)
-        batches = map(self.log_probabilities, windows.batches(batch_size))
+        batches = self._log_probabilities(windows.batches(batch_size))
         by_window = np.concatenate([batch.sum(axis=1, dtype=float) for batch in batches])
         return np.add.reduceat(by_window, offsets[:-1])
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """For each target; 0 past the end of a text."""
-        state, targets = self._forward(windows), windows.targets
-        chances = state.odds.ravel()[state.wanted] / state.total_odds
-        of_class = np.log(chances + np.finfo(chances.dtype).tiny)
-        return (of_class.reshape(targets.shape) + self.symbols.log_share[targets]) * (targets >= 0)
+        return next(self._log_probabilities([windows]))
 
     def trained(self, batches: Iterable[Windows], rate: float) -> tuple[Network, int]:
         """The network after one Adam step per batch (Kingma and Ba, 2015), and the targets seen."""
@@ -167,9 +178,9 @@ class Network:
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the targets' mean negative log-probability."""
-        flat = np.zeros_like(self.parameters)
+        flat = np.zeros(len(self.parameters), self.parameters.dtype)
         weights, into = self._named(self.parameters), self._named(flat)
-        state = self._forward(windows)
+        state = self._forward(windows, weights, self._tables(weights))
         is_target = (windows.targets >= 0).ravel().astype(flat.dtype)
         share = is_target / is_target.sum()
 
@@ -182,59 +193,78 @@ class Network:
         d_hidden *= state.hidden > 0
         d_hidden[:, -1] = 0
         into["hidden_bias"][:] = is_target @ d_hidden
-        into["from_current"][:] = _outer_sum(state.current, d_hidden)
+        current = _as_rows(state.embedded[:, self.shape.overlap :])
+        into["from_current"][:] = _outer_sum(current, d_hidden)
         into["from_context"][:] = _outer_sum(_as_rows(state.context), d_hidden)
 
+        d_current = _times(d_hidden, weights["from_current"].T)
         d_context = _times(d_hidden, weights["from_context"].T).reshape(state.context.shape)
-        d_scores = d_context @ _transposed(state.embedded)
-        d_scores -= _row_sums(d_context * state.context)
+        d_embedded = state.attention.mT @ d_context
+        d_scores = d_context @ state.keys
+        d_scores -= _row_sums(np.multiply(d_context, state.context, out=d_context))
         d_scores *= state.attention
         is_past = self._distance >= 0
         into["by_distance"][:] = np.bincount(self._distance[is_past], d_scores.sum(axis=0)[is_past])
+        d_embedded += d_scores.mT @ state.queries
 
         d_queries = _as_rows(d_scores @ state.embedded)
-        into["query"][:] = _outer_sum(state.current, d_queries)
-        d_current = _times(d_hidden, weights["from_current"].T)
+        into["query"][:] = _outer_sum(current, d_queries)
         d_current += _times(d_queries, weights["query"].T)
-        d_embedded = state.attention.mT @ d_context + d_scores.mT @ state.queries
-        d_embedded[:, self.shape.overlap :] += d_current.reshape(d_context.shape)
-        cells = self._embedding_cells.take(state.rows, axis=0)
-        np.add.at(into["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
+        d_embedded[:, self.shape.overlap :] += d_current.reshape(state.context.shape)
+        _add_to_rows(into["embedding"], state.rows, d_embedded)
         return flat
 
-    def _forward(self, windows: Windows) -> _Activations:
-        weights, rows = self._named(self.parameters), self.symbols.embedding[windows.inputs]
+    def _tables(self, weights: Weights) -> _Tables:
+        return _Tables(
+            weights["embedding"] @ weights["query"],
+            weights["embedding"] @ weights["from_current"],
+            np.where(self._distance >= 0, weights["by_distance"].take(self._distance), -np.inf),
+            weights["hidden_bias"][None].repeat(self.shape.stride, axis=0),
+        )
+
+    def _log_probabilities(self, batches: Iterable[Windows]) -> Iterator[np.ndarray]:
+        weights = self._named(self.parameters)
+        tables, tiny = self._tables(weights), np.finfo(self.parameters.dtype).tiny
+
+        def of_batch(windows: Windows) -> np.ndarray:
+            state, targets = self._forward(windows, weights, tables), windows.targets
+            chances = state.odds.take(state.wanted) / state.total_odds
+            of_class = np.log(chances + tiny).reshape(targets.shape)
+            return (of_class + self.symbols.log_share.take(targets)) * (targets >= 0)
+
+        return map(of_batch, batches)
+
+    def _forward(self, windows: Windows, weights: Weights, tables: _Tables) -> _Activations:
+        rows = self.symbols.embedding.take(windows.inputs)
+        current_rows = rows[:, self.shape.overlap :].copy()
         embedded = weights["embedding"].take(rows, axis=0)
-        current = _as_rows(embedded[:, self.shape.overlap :])
-        queries = _times(current, weights["query"]).reshape(len(rows), -1, self.shape.width)
+        keys, queries = _transposed(embedded), tables.queries.take(current_rows, axis=0)
+
+        def attention_scores() -> np.ndarray:
+            scores = queries @ keys
+            scores += tables.attention_bias
+            return scores
 
-        scores = queries @ _transposed(embedded)
-        scores += np.where(self._distance >= 0, weights["by_distance"][self._distance], -np.inf)
-        attention, total = _odds(scores)
+        attention, total = _odds(attention_scores)
         attention *= 1 / total
         context = attention @ embedded
 
-        hidden = _times(current, weights["from_current"])
-        hidden += _times(_as_rows(context), weights["from_context"])
-        by_window = hidden.reshape(len(rows), -1)
-        by_window += np.tile(weights["hidden_bias"], self.shape.stride)
-        np.maximum(by_window, np.zeros_like(by_window[0]), out=by_window)
+        hidden = _times(_as_rows(context), weights["from_context"])
+        by_window = hidden.reshape(len(rows), -1, self.shape.hidden)
+        by_window += tables.from_current.take(current_rows, axis=0)
+        by_window += tables.hidden_bias
+        np.maximum(by_window, np.zeros(by_window.shape[1:], hidden.dtype), out=by_window)
         hidden[:, -1] = 1
-        odds, total = _odds(_times(hidden, weights["output"]))
-        total = total.ravel()
-        wanted = self.symbols.word_class[windows.targets.ravel()]
+        odds, total = _odds(lambda: _times(hidden, weights["output"]))
+        wanted = self.symbols.word_class.take(windows.targets.ravel())
         wanted += np.arange(0, odds.size, self.shape.classes)
         return _Activations(
-            rows, embedded, current, queries, attention, context, hidden, odds, total, wanted
+            rows, embedded, keys, queries, attention, context, hidden, odds, total.ravel(), wanted
         )
 
     def _named(self, flat: np.ndarray) -> Weights:
         """Views of a parameter vector's parts."""
-        views, start = {}, 0
-        for name, (n_rows, *n_columns) in _layout(self.shape).items():
-            end = start + n_rows * (n_columns[0] if n_columns else 1)
-            views[name], start = flat[start:end].reshape(n_rows, *n_columns), end
-        return views
+        return {name: flat[part].reshape(sizes) for name, (part, sizes) in self._parts.items()}
 
 
 def _layout(shape: Shape) -> dict[str, tuple[int, ...]]:
@@ -249,15 +279,30 @@ def _layout(shape: Shape) -> dict[str, tuple[int, ...]]:
     }
 
 
-def _odds(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numerators and denominators of a softmax. Scores are shifted only if they need it."""
+def _odds(new_scores: Callable[[], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators and denominators of a softmax, written over the scores.
+
+    Scores are made again and shifted only if they need it.
+    """
+    odds = new_scores()
     with np.errstate(over="ignore"):
-        totals = _row_sums(odds := np.exp(scores))
+        totals = _row_sums(np.exp(odds, out=odds))
     if not 1 / _SAFE_ODDS < totals.min() <= totals.max() < _SAFE_ODDS:
-        totals = _row_sums(odds := np.exp(scores - scores.max(axis=-1, keepdims=True)))
+        odds = new_scores()
+        odds -= odds.max(axis=-1, keepdims=True)
+        totals = _row_sums(np.exp(odds, out=odds))
     return odds, totals
 
 
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add to rows that may repeat. Taken as a complex number, two cells cost one step."""
+    if table.shape[1] % 2 == 0:
+        pair = np.result_type(table.dtype, np.complex64)
+        table, amounts = table.view(pair), amounts.view(pair)
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    np.add.at(table.ravel(), cells.ravel(), amounts.ravel())
+
+
 def _as_rows(array: np.ndarray) -> np.ndarray:
     return array.reshape(-1, array.shape[-1])
 

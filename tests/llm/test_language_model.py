@@ -1,5 +1,7 @@
 import math
+import tracemalloc
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import jobs, sql
+from tablewright.llm.language_model import network as network_module
 from tablewright.llm.language_model import word_counts
 from tablewright.llm.language_model.network import Network, Shape, Symbols, Windows
 from tablewright.llm.language_model.scoring import score_documents
@@ -70,6 +73,66 @@ def test_windows_score_each_token_once_and_only_from_its_past(network):
     assert network.score(ragged(texts), batch_size=3) == pytest.approx(expected)
 
 
+@pytest.fixture
+def full_size():
+    """A network of the default shape, and 128 windows without padding."""
+    shape, random = Shape(), np.random.default_rng(2)
+    network = Network.initial(shape, Symbols.from_counts(np.ones(2000), shape), seed=0)
+    text = random.integers(network.boundary, size=128 * shape.stride - 1).tolist()
+    return network, Windows.cut(ragged([text]), network.boundary, shape)[0]
+
+
+def test_only_products_that_depend_on_the_context_are_made_for_each_target(full_size):
+    network, windows = full_size
+    with patch.object(network_module, "_times", wraps=network_module._times) as times:
+        network.log_probabilities(windows)
+    n_products = sum(len(call.args[0]) * call.args[1].size for call in times.call_args_list)
+    shape = network.shape
+    assert n_products == windows.targets.size * shape.hidden * (shape.width + shape.classes)
+
+
+def test_scoring_holds_less_than_a_kilobyte_for_each_target(full_size):
+    network, windows = full_size
+    tracemalloc.start()
+    try:
+        network.log_probabilities(windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1000 * windows.targets.size
+
+
+@pytest.mark.parametrize("scale", [0.5, 3])
+@pytest.mark.parametrize("sizes", [(24, 8, 16), (6, 4, 5), (5, 2, 3), (2, 2, 4), (1, 1, 2)])
+def test_any_shape_follows_the_plain_formula_and_its_slope(sizes, scale):
+    shape, random = Shape(*sizes, hidden=6, classes=5, embeddings=6), np.random.default_rng(6)
+    symbols = Symbols.from_counts(np.arange(N_SYMBOLS), shape)
+    start = Network.initial(shape, symbols, seed=0)
+    parameters, direction = random.normal(0, scale, (2, len(start.parameters)))
+    windows, _ = Windows.cut(ragged([random.integers(8, size=50).tolist()]), start.boundary, shape)
+
+    def log_softmax(scores):
+        return scores - np.logaddexp.reduce(scores)
+
+    def plain(parameters):
+        weights, logs = start._named(parameters), np.zeros(windows.targets.shape)
+        for row, place in np.argwhere(windows.targets >= 0):
+            latest_first = windows.inputs[row, shape.overlap + place :: -1]
+            past = weights["embedding"][symbols.embedding[latest_first]]
+            scores = past @ (past[0] @ weights["query"]) + weights["by_distance"][: len(past)]
+            context = np.exp(log_softmax(scores)) @ past
+            hidden = past[0] @ weights["from_current"] + context @ weights["from_context"]
+            hidden = np.append(np.maximum(hidden + weights["hidden_bias"], 0)[:-1], 1)
+            by_class, target = log_softmax(hidden @ weights["output"]), windows.targets[row, place]
+            logs[row, place] = by_class[symbols.word_class[target]] + symbols.log_share[target]
+        return logs
+
+    network, step = start.with_parameters(parameters), 1e-7 * direction
+    slope = (plain(parameters - step) - plain(parameters + step)).sum() / 2e-7 / 51
+    assert network.log_probabilities(windows) == pytest.approx(plain(parameters))
+    assert network.gradient(windows) @ direction == pytest.approx(slope)
+
+
 def test_attention_learns_what_the_last_token_alone_cannot_tell():
     random, shape = Random(4), Shape(stride=8, overlap=4, classes=N_SYMBOLS, embeddings=N_SYMBOLS)
     texts = [random.choices(range(8), k=3) * 10 for _ in range(3000)]
