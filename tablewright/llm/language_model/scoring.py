@@ -14,8 +14,8 @@ from tablewright.llm.language_model.training import Training, train
 from tablewright.llm.language_model.word_counts import WordCounts
 from tablewright.llm.ragged import Ragged
 from tablewright.llm.rows import TEXT, spread, unused_name, whole_text, with_fields
-from tablewright.llm.tasks import Fields, per_text
-from tablewright.llm.tokens.vocabulary import PIECE_BYTES, Vocabulary
+from tablewright.llm.tasks import Fields, broadcast_with_code, per_text
+from tablewright.llm.tokens.vocabulary import PIECE_BYTES, Encoder, Vocabulary
 from tablewright.workspace import stage
 
 
@@ -46,10 +46,11 @@ def score_documents(
 
 
 def subword_ids(vocabulary: Vocabulary) -> Column:
-    """The ids of a text, packed into bytes."""
+    """The ids of a text, packed into bytes. A worker remembers words from task to task."""
+    encoder = broadcast_with_code(Encoder(vocabulary))
 
     def encode(texts: pa.Array) -> Fields:
-        return {"ids": vocabulary.encode(texts).to_bytes()}
+        return {"ids": encoder.value.encode(texts).to_bytes()}
 
     return per_text(encode, "ids binary", whole_text(), PIECE_BYTES)["ids"]
 

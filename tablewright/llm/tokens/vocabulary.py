@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -16,13 +17,16 @@ from tokenizers import Tokenizer
 
 from tablewright.llm.ragged import Ragged, run_starts
 from tablewright.llm.tokens.merging import Merges
-from tablewright.llm.words import Words
+from tablewright.llm.words import Words, number_distinct
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # Each distinct word of a piece is merged once, so larger pieces save work.
 PIECE_BYTES = 8 << 20
 
+# An encoder starts afresh once the hashes and ids of its words take more than this.
+REMEMBERED_BYTES = 16 << 20
+
 # The text rules that a vocabulary file must declare.
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -61,15 +65,15 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
-        spelled, words = Words.split(texts).distinct()
-        return _joined(self._encode_words(spelled), words)
+        return Encoder(self).encode(texts)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         spelled, words = Words.split(texts).distinct()
-        return words.sums(self._encode_words(spelled).lengths[words.values])
+        return words.sums(self.encode_words(spelled).lengths[words.values])
 
-    def _encode_words(self, spelled: Ragged) -> Ragged:
+    def encode_words(self, spelled: Ragged) -> Ragged:
+        """The token ids of each word, which is given by its bytes."""
         pre_tokens, words = self._pre_tokenize(spelled.to_bytes(pa.string()))
         content = Ragged.of_bytes(pre_tokens)
         symbols, last = self._inner_bytes[content.values], content.offsets[1:] - 1
@@ -103,6 +107,42 @@ class Vocabulary:
                 yield from (text for text, _ in self._pre_tokenizer.pre_tokenize_str(normal))
 
 
+class Encoder:
+    """Encodes piece after piece, and merges only the words that it does not remember."""
+
+    def __init__(self, vocabulary: Vocabulary, max_bytes: int = REMEMBERED_BYTES) -> None:
+        self._vocabulary, self._max_bytes = vocabulary, max_bytes
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The token ids of each text."""
+        words, hashes, spelled = self._numbered(Words.split(texts))
+        if len(hashes):
+            self._remember(hashes, self._vocabulary.encode_words(spelled))
+        encoded = _joined(self._ids, words)
+        if sum(part.nbytes for part in (self._hashes, *self._ids)) > self._max_bytes:
+            self._forget()
+        return encoded
+
+    def _numbered(self, words: Words) -> tuple[Ragged, np.ndarray, Ragged]:
+        """Per text the numbers of its words, and the hashes and bytes of those that are new."""
+        hashes = words.hashes().values
+        numbers = self._hashes.get_indexer(hashes).astype(np.int32)
+        unknown = np.flatnonzero(numbers < 0)
+        examples, among_new = number_distinct(hashes[unknown])
+        numbers[unknown], new = len(self._hashes) + among_new, unknown[examples]
+        return Ragged(numbers, words.offsets), hashes[new], words.spelled(new)
+
+    def _remember(self, hashes: np.ndarray, ids: Ragged) -> None:
+        self._hashes = pd.Index(np.append(self._hashes, hashes))
+        lengths = np.append(self._ids.lengths, ids.lengths)
+        self._ids = Ragged.of_lengths(np.append(self._ids.values, ids.values), lengths)
+
+    def _forget(self) -> None:
+        self._hashes = pd.Index(np.empty(0, np.uint64))
+        self._ids = Ragged(np.empty(0, self._vocabulary.id_type), np.zeros(1, np.int64))
+
+
 def _split_plain(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Runs of letters, single numbers and runs of anything else; and how many each word has."""
     content, offsets = Ragged.of_bytes(pc.utf8_lower(words))

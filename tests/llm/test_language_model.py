@@ -1,4 +1,5 @@
 import math
+import os
 import tracemalloc
 from random import Random
 from unittest.mock import patch
@@ -12,9 +13,10 @@ from tablewright.llm import jobs, sql
 from tablewright.llm.language_model import network as network_module
 from tablewright.llm.language_model import word_counts
 from tablewright.llm.language_model.network import Network, Shape, Symbols, Windows
-from tablewright.llm.language_model.scoring import score_documents
+from tablewright.llm.language_model.scoring import score_documents, subword_ids
 from tablewright.llm.language_model.training import Training
 from tablewright.llm.ragged import Ragged
+from tablewright.llm.tokens.vocabulary import Vocabulary
 from tests.llm import corpora
 from tests.support import assert_rows, to_pandas
 
@@ -155,6 +157,22 @@ def test_unseen_text_in_the_corpus_style_beats_the_same_words_shuffled(spark, vo
     assert muddled.score < natural.base_score < natural.score * 2 < 0
 
 
+def test_a_worker_does_not_encode_a_word_again_in_its_next_task(spark, vocabulary, tmp_path):
+    class Recording(Vocabulary):
+        def _pre_tokenize(self, words):
+            with (tmp_path / str(os.getpid())).open("a") as record:
+                record.writelines(f"{word}\n" for word in words.to_pylist())
+            return super()._pre_tokenize(words)
+
+    n_tasks = 8 * spark.sparkContext.defaultParallelism
+    docs = spark.range(n_tasks, numPartitions=n_tasks).withColumn("text", F.lit("red fox"))
+    found = [ids for (ids,) in docs.select(subword_ids(Recording())).collect()]
+    assert found == vocabulary.encode(pa.array(["red fox"] * n_tasks)).to_bytes().to_pylist()
+    by_worker = [path.read_text() for path in tmp_path.iterdir()]
+    assert set(by_worker) == {"red\nfox\n"}
+    assert len(by_worker) < n_tasks
+
+
 def test_rare_words_that_are_joined_count_like_frequent_ones(spark, corpus_dir, monkeypatch):
     monkeypatch.setattr(word_counts, "FREQUENT_WORDS", 20)
     scored = jobs.language_model_scores(spark, corpus_dir)

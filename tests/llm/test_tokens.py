@@ -1,5 +1,6 @@
 import os
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from tablewright.llm import jobs
 from tablewright.llm.ragged import Ragged
 from tablewright.llm.tokens.counts import count_tokens
 from tablewright.llm.tokens.merging import Merges
-from tablewright.llm.tokens.vocabulary import DEFAULT_FILE, Vocabulary
+from tablewright.llm.tokens.vocabulary import DEFAULT_FILE, REMEMBERED_BYTES, Encoder, Vocabulary
 from tests.llm import corpora
 from tests.support import assert_rows, read_pandas
 
@@ -54,6 +55,25 @@ def test_every_early_character_gets_the_ids_of_the_library(vocabulary, library_i
     assert found == [library_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize("max_bytes", [0, 100, REMEMBERED_BYTES])
+@settings(deadline=None, max_examples=50)
+@given(st.lists(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join))))
+def test_earlier_texts_do_not_change_the_ids(vocabulary, library_ids, max_bytes, batches):
+    encoder = Encoder(vocabulary, max_bytes)
+    for texts in batches * 2:
+        found = encoder.encode(pa.array(texts, pa.string())).to_lists().to_pylist()
+        assert found == [library_ids(text) for text in texts]
+
+
+@pytest.mark.parametrize(("max_bytes", "n_merged"), [(REMEMBERED_BYTES, [2, 1]), (50, [2, 1, 3])])
+def test_a_word_is_merged_again_only_after_the_memory_was_full(vocabulary, max_bytes, n_merged):
+    encoder = Encoder(vocabulary, max_bytes)
+    with patch.object(Merges, "apply", autospec=True, side_effect=Merges.apply) as merge:
+        for text in ["red fox red", "old red fox", "fox old red"]:
+            encoder.encode(pa.array([text]))
+    assert [len(call.args[1].lengths) for call in merge.call_args_list] == n_merged
+
+
 def test_very_long_words_and_texts_are_counted_whole(vocabulary, library_ids):
     random = Random(2)
     one_word = "".join(corpora.invent_words(random, 3000))
